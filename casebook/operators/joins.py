@@ -95,7 +95,8 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
         joined = joined.join(rows.withColumn("_matched", F.lit(True)), [key, *salts], how)
         if how == "left" and side.shards:
             # A key that is hot in this side has a match, if not in every one of its shards.
-            joined = joined.where(f"_matched OR coalesce(_shards[{index}], 1) = 1")
+            is_hot = f"{quoted(key)} IS NOT NULL AND coalesce(_shards[{index}], 1) > 1"
+            joined = joined.where(f"_matched OR NOT ({is_hot})")
         joined = joined.drop("_matched")
     return joined.drop("_shards", *salts)
 

@@ -46,7 +46,8 @@ def as_files(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every record of plain files as written, with its `shape`; only empty fields become null."""
-    return read_records(as_files(spark, source), COLUMNS).drop("error", "record_no", "record")
+    records = read_records(as_files(spark, source), COLUMNS)
+    return records.where("error IS NULL").drop("error", "record_no", "record")
 
 
 def read_archives(source: Source, database: Database, member: str = ARCHIVE_MEMBER) -> DataFrame:
