@@ -5,22 +5,35 @@ less (`34.0` is not an integer) than a register means. No result depends on the
 mode, time zone or parser policy.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted
 
+# What cleaning leaves of `dd/MM/yyyy`.
+CLEANED_DATE = "ddMMyyyy"
+
+_DATE_PARTS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
+
 
-def parse_date(column: str) -> Column:
-    """A date written as exactly eight digits, `ddMMyyyy`, from year 1 on."""
-    return F.expr(date_sql(column))
+def parse_date(column: str, layout: str = CLEANED_DATE) -> Column:
+    """A date from year 1 on, written exactly in `layout`: `dd`, `MM`, `yyyy` and separators."""
+    return F.expr(date_sql(column, layout))
 
 
-def date_sql(name: str) -> str:
+def date_sql(name: str, layout: str = CLEANED_DATE) -> str:
     """`parse_date` as SQL, for a column or for the variable of a lambda."""
+    parts = re.fullmatch("(dd|MM|yyyy)[-/. ]?(dd|MM|yyyy)[-/. ]?(dd|MM|yyyy)", layout)
+    if not parts or len(set(parts.groups())) < len(_DATE_PARTS):
+        raise ValueError(f"Unsupported date layout: {layout}")
     text = quoted(name)
-    iso = f"concat_ws('-', substr({text}, 5, 4), substr({text}, 3, 2), substr({text}, 1, 2))"
-    return _guarded(text, r"[0-9]{4}(?!0000)[0-9]{4}", f"try_cast({iso} AS DATE)")
+    iso = ", ".join(
+        f"substr({text}, {layout.index(part) + 1}, {len(part)})" for part in _DATE_PARTS
+    )
+    pattern = re.sub("dd|MM|yyyy", lambda part: _DATE_PARTS[part[0]], re.escape(layout))
+    return _guarded(text, pattern, f"try_cast(concat_ws('-', {iso}) AS DATE)")
 
 
 def parse_integer(column: str) -> Column:

@@ -33,7 +33,8 @@ def impute_missing_age(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
     patients = checkpoint(_patients(paciente, vacina))
     groups = checkpoint(
         patients.groupBy("schedule", "traits").agg(
-            F.expr("count(known_age) AS n_group"), F.expr("coalesce(sum(known_age), 0) AS sum_group")
+            F.expr("count(known_age) AS n_group"),
+            F.expr("coalesce(sum(known_age), 0) AS sum_group"),
         )
     )
     n_all, sum_all = groups.selectExpr("sum(n_group)", "sum(sum_group)").first()
@@ -50,7 +51,10 @@ def impute_missing_age(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
             f" / (n_{level} - {own_count} + {PRIOR_PATIENTS})"
         )
     return patients.join(F.broadcast(totals), ["schedule", "traits"]).selectExpr(
-        KEY, "known_age", f"{estimate} AS estimated_age", "coalesce(known_age, estimated_age) AS age"
+        KEY,
+        "known_age",
+        f"{estimate} AS estimated_age",
+        "coalesce(known_age, estimated_age) AS age",
     )
 
 

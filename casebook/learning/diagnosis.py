@@ -26,14 +26,18 @@ def suggest_diagnosis(evento: DataFrame, train_before: int = 2023) -> DataFrame:
     events = (
         evento.where(has_content("ds_reacao_ea"))
         .withColumns({"diagnosis": stored_name("ds_diagnostico"), "words": words("ds_reacao_ea")})
-        .withColumn("trains", F.expr(f"diagnosis IS NOT NULL AND year(dt_notificacao) < {train_before}"))
+        .withColumn(
+            "trains", F.expr(f"diagnosis IS NOT NULL AND year(dt_notificacao) < {train_before}")
+        )
     )
     training, returned = events.where("trains"), events.where("trains IS NOT TRUE")
     diagnoses = sorted(to_local(training.select("diagnosis").distinct())["diagnosis"])
     suggested = F.lit(None).cast("string")
     if diagnoses:
         features = min(MAX_FEATURES, MAX_MODEL_WEIGHTS // len(diagnoses))
-        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
+        hasher = HashingTF(
+            inputCol="words", outputCol="features", numFeatures=features, binary=True
+        )
         labels = StringIndexerModel.from_labels(diagnoses, inputCol="diagnosis", outputCol="label")
         # Most hashed features are unused, so add-one smoothing would drown the rarer diagnoses.
         model = NaiveBayes(smoothing=0.01).fit(labels.transform(hasher.transform(training)))

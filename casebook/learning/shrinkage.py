@@ -86,7 +86,8 @@ class GammaMixture:
         spans = np.log(shapes / rates) + np.linspace(-10, 6, _INTEGRATION_POINTS) / np.sqrt(shapes)
         edges = np.sort(np.hstack(spans), axis=1)
         points = (edges[:, 1:] + edges[:, :-1]) / 2
-        log_density = shapes * (np.log(rates) + points) - rates * np.exp(points) - _log_gamma(shapes)
+        scaled = rates * np.exp(points)
+        log_density = shapes * np.log(scaled) - scaled - _log_gamma(shapes)
         mass = np.exp(log_weights + log_density).sum(axis=0) * np.diff(edges)
         mass /= mass.sum(axis=1, keepdims=True)
         reached, rows = mass.cumsum(axis=1), np.arange(len(observed))

@@ -6,8 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.text import words
+from casebook.functions.text import stored_label, words
 from casebook.operators.integrity import stack
+from casebook.operators.joins import find_hot_keys
 from casebook.register.cases import age_band, is_severe
 from casebook.register.schema import KEY
 from casebook.sources.workspace import checkpoint
@@ -26,55 +27,68 @@ def predict_severity(
     A logistic regression learns from the cases with a verdict that were first notified before
     the year `train_before`. `severe` is the returned case's own verdict, null while it has none.
     """
-    labelled = checkpoint(
-        _case_traits(evento, vacina, paciente).withColumn(
-            "trains", F.expr(f"coalesce(severe IS NOT NULL AND year(notified) < {train_before}, false)")
-        )
-    )
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=N_FEATURES, binary=True)
-    training = hasher.transform(labelled.where("trains")).selectExpr("double(severe) label", "features")
-    returned = hasher.transform(labelled.where("NOT trains"))
+    cases = hasher.transform(checkpoint(_case_traits(evento, vacina, paciente)))
+    trains = f"severe IS NOT NULL AND year(notified) < {train_before}"
+    training = cases.where(trains).selectExpr("double(severe) AS label", "features")
+    returned = cases.where(f"({trains}) IS NOT TRUE")
 
     share = training.selectExpr("avg(label)").first()[0]
     if share in (None, 0, 1):
         return returned.select(KEY, "severe", F.lit(0.5 if share is None else share).alias("score"))
-    learner = LogisticRegression(regParam=1e-3, standardization=False, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(regParam=0.05, tol=1e-3)
     scored = learner.fit(training).transform(returned)
     return scored.select(KEY, "severe", F.get(vector_to_array("probability"), 1).alias("score"))
 
 
 def _case_traits(evento: DataFrame, vacina: DataFrame, paciente: DataFrame) -> DataFrame:
     """One row per case: its verdict, first day and the numbered traits of all its rows."""
-    events = evento.select(
+    events = _with_traits(
+        evento,
+        event=words("ds_evento_adverso"),
+        reaction=words("ds_reacao_ea"),
+        care=F.array(stored_label("ds_atendimento_medico")),
+    ).select(
         KEY,
-        F.lit(True).alias("is_case"),
+        "traits",
+        F.expr("true AS is_case"),
         F.when(F.isnotnull("ds_encerramento_grave"), is_severe()).alias("severe"),
         F.expr("dt_notificacao AS notified"),
-        _numbered(words("ds_evento_adverso"), words("ds_reacao_ea"), F.array("ds_atendimento_medico")),
     )
-    doses = vacina.select(KEY, _numbered(F.array(F.lower("ds_imuno"), F.lower("ds_dose_imuno"))))
-    person = F.array(F.lower("ds_sexo"), age_band().cast("string"), F.lower("ds_gestante"))
-    patients = paciente.select(KEY, _numbered(person, words("ds_doencas_pre_existentes")))
+    doses = _with_traits(
+        vacina, dose=F.array(stored_label("ds_imuno"), stored_label("ds_dose_imuno"))
+    )
+    patients = _with_traits(
+        paciente,
+        person=F.array(stored_label("ds_sexo"), age_band().cast("string")),
+        pregnant=F.array(stored_label("ds_gestante")),
+        condition=words("ds_doencas_pre_existentes"),
+    )
     return (
-        stack([events, doses, patients])
-        .where(f"{KEY} IS NOT NULL")
-        .withColumn("trait", F.explode_outer("traits"))
+        stack([events, doses.select(KEY, "traits"), patients.select(KEY, "traits")])
         .groupBy(KEY)
         .agg(
             F.expr("bool_or(is_case) AS is_case"),
             F.expr("bool_or(severe) AS severe"),
             F.expr("min(notified) AS notified"),
-            F.expr("collect_set(trait) AS traits"),
+            F.expr("flatten(collect_set(traits)) AS traits"),
         )
         .where("is_case")
     )
 
 
-def _numbered(*kinds: Column) -> Column:
-    """Arrays of texts as one array of numbers; equal texts of different kinds stay apart."""
+def _with_traits(rows: DataFrame, **kinds: Column) -> DataFrame:
+    """The keyed rows with arrays of texts as one array of numbers, `traits`.
+
+    The rows of a hot key are taken apart into single traits, so that its set stays bounded.
+    """
 
-    def number(texts: Column) -> Column:
-        kind = F.lit(str(texts))
-        return F.transform(texts, lambda text: F.pmod(F.hash(kind, text), _TRAIT_NUMBERS))
+    def number(kind: str) -> Column:
+        return F.transform(kinds[kind], lambda x: F.pmod(F.hash(F.lit(kind), x), _TRAIT_NUMBERS))
 
-    return F.concat(*map(number, kinds)).alias("traits")
+    keyed = rows.where(f"{KEY} IS NOT NULL")
+    numbered = keyed.withColumn("traits", F.concat(*map(number, kinds)))
+    if not (hot := list(find_hot_keys(keyed, KEY))):
+        return numbered
+    parts = F.when(F.col(KEY).isin(hot), F.expr("transform(traits, trait -> array(trait))"))
+    return numbered.withColumn("traits", F.explode(parts.otherwise(F.array("traits"))))

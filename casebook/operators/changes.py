@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, quoted_list
-from casebook.operators.joins import find_hot_keys, many_per_key, one_per_key, salted_join
+from casebook.operators.joins import filter_by_keys, find_hot_keys
 from casebook.operators.ordering import SLICE, sort_into_slices
 
 
 def replace_keys(target: DataFrame, key: str, changed: DataFrame, rows: DataFrame) -> DataFrame:
-    """`target` without any row of the distinct keys in `changed`, plus their new `rows`."""
-    untouched = salted_join(
-        key, many_per_key(target, key), one_per_key(changed.select(key)), how="left_anti"
-    )
+    """`target` without the distinct, checkpointed keys in `changed`, plus their new `rows`."""
+    untouched = filter_by_keys(target, key, changed, keep=False)
     return untouched.unionByName(rows.select(*target.columns)).select(*target.columns)
 
 

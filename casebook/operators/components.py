@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from casebook.sources.workspace import checkpoint
 
-# The most edges that a task contracts, and holds in memory, at once.
+# The most edges that a task reduces, and holds in memory, at once.
 EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of a two-column table of undirected edges with its `component`.
 
-    The label is an arbitrary member of the component. Each level contracts chunks of edges into
+    The label is an arbitrary member of the component. Each level reduces chunks of edges to
     stars. A node that several chunks put under different roots makes those roots neighbours in
     the next, smaller graph. Roots are picked by a hash that changes with the level, so even a
     long chain needs only a logarithmic number of levels, and a hub is never gathered in one task.
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, levels = edges.toDF("node", "root"), []
     for level in count():
         chunks = edges.hint("rebalance", "node")
-        contract = partial(_contract, level=level, chunk_size=EDGES_PER_CHUNK)
-        stars = checkpoint(chunks.mapInArrow(contract, chunks.schema))
+        to_stars = partial(_stars_by_chunk, level=level, chunk_size=EDGES_PER_CHUNK)
+        stars = checkpoint(chunks.mapInArrow(to_stars, chunks.schema))
         chosen = stars.groupBy("node").agg(
             F.expr(f"min(struct(xxhash64({level}, root), root)).root AS component")
         )
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(
+def _stars_by_chunk(
     batches: Iterator[pa.RecordBatch], level: int, chunk_size: int
 ) -> Iterator[pa.RecordBatch]:
     held, size = [], 0

@@ -53,6 +53,26 @@ def share_by(frame: DataFrame, column: str, count: str, share: str) -> DataFrame
     return counts.withColumn(share, percent(count, counts.agg(F.sum(count)).scalar()))
 
 
+def pool_small_groups(
+    frame: DataFrame, keys: Sequence[str], min_rows: int, name: str = "n_rows"
+) -> DataFrame:
+    """Count rows by `keys`, giving up keys from the last on where a group is under `min_rows`.
+
+    `n_keys` says how many keys a group still has; the others are null. Every row is counted in
+    exactly one group, and only the group without any key can be small.
+    """
+    groups = count_by(frame, keys, name=name).withColumn("n_keys", F.lit(len(keys)))
+    is_small = f"{quoted(name)} < {min_rows}"
+    for place, key in reversed(list(enumerate(keys))):
+        pooled = {
+            key: F.expr(f"if({is_small}, NULL, {quoted(key)})"),
+            "n_keys": F.expr(f"if({is_small}, {place}, n_keys)"),
+        }
+        grouped = groups.withColumns(pooled).groupBy("n_keys", *map(quoted, keys))
+        groups = grouped.agg(F.sum(quoted(name)).alias(name))
+    return groups
+
+
 def pivot_counts(
     frame: DataFrame,
     rows: str,

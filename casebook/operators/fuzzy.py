@@ -40,9 +40,10 @@ def join_within_edits(
 ) -> DataFrame:
     """Each typed row with its candidates: listed rows that agree in `on` and share a piece.
 
-    A typed name is cut into `max_edits + 1` pieces. That many edits leave one piece whole and
-    shift it by at most `max_edits`, so no listed name within reach is missed. `distance` is null
-    for a piece without candidates and for a candidate out of reach. Rows can repeat.
+    A typed name is cut into `max_edits + 1` pieces. Within that many edits some piece stays whole,
+    with no more edits before it than pieces before it, and likewise after it (Li and others, 2011).
+    So no listed name within reach is missed. `distance` is null for a piece without candidates
+    and for a candidate out of reach. Rows can repeat.
     """
     pieces, name, listed_name = max_edits + 1, quoted(name), quoted(listed_name)
     start = f"int(_piece * _length DIV {pieces})"
@@ -52,15 +53,14 @@ def join_within_edits(
     probes = typed.selectExpr("*", f"length({name}) AS _length", each_piece)
     probes = probes.selectExpr("*", f"substr({name}, {start} + 1, {size}) AS _text")
 
-    lengths = f"sequence(length({listed_name}) - {max_edits}, length({listed_name}) + {max_edits})"
-    nearby = f"""array_distinct(transform(
-        sequence(greatest({start} - {max_edits}, 0), {start} + {max_edits}),
-        at -> substr({listed_name}, at + 1, {size})))"""
+    either_way = f"explode(sequence(-{max_edits}, {max_edits}))"
     index = (
-        listed.selectExpr("*", f"explode({lengths}) AS _length")
-        .where("_length >= 0")
-        .selectExpr("*", each_piece)
-        .selectExpr("*", f"explode({nearby}) AS _text")
+        listed.selectExpr("*", f"{either_way} AS _growth")
+        .selectExpr("*", f"length({listed_name}) - _growth AS _length", each_piece)
+        .selectExpr("*", f"{either_way} AS _shift")
+        .where(f"abs(_shift) <= _piece AND abs(_growth - _shift) <= {max_edits} - _piece")
+        .selectExpr("*", f"substr({listed_name}, {start} + _shift + 1, {size}) AS _text")
+        .drop("_growth", "_shift")
     )
     return (
         probes.join(index, [on, "_length", "_piece", "_text"], "left")

@@ -9,7 +9,9 @@ from pyspark.sql.types import NumericType
 
 from casebook.functions.sql import array_literal, quoted, text_literal
 from casebook.operators.counting import count_by
+from casebook.operators.joins import filter_by_keys
 from casebook.operators.ordering import by_all_columns, top
+from casebook.sources.workspace import checkpoint
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,12 +28,18 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def key_violations(frame: DataFrame, key: str) -> DataFrame:
-    """Null and repeated keys, with their rows and the distinct versions among those."""
-    versions = count_by(frame, frame.columns, name="_copies")
+    """Null and repeated keys, with their rows and the distinct versions among those.
+
+    Keys are counted on their own first, so that only the offending rows are compared in full.
+    """
+    # Inside a struct, a null key is equal to itself.
+    wrapped = frame.selectExpr("*", f"struct({quoted(key)}) AS _key")
+    offending = count_by(wrapped, ["_key"]).where(f"n_rows > 1 OR _key.{quoted(key)} IS NULL")
+    rows = filter_by_keys(wrapped, "_key", checkpoint(offending))
     return (
-        versions.groupBy(key)
+        count_by(rows, frame.columns, name="_copies")
+        .groupBy(key)
         .agg(F.expr("sum(_copies) AS n_rows"), F.expr("count(*) AS n_versions"))
-        .where(f"n_rows > 1 OR {quoted(key)} IS NULL")
     )
 
 

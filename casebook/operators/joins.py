@@ -6,13 +6,14 @@ rules out chains of joins and joins with an aggregate. These operators salt such
 
 import math
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, quoted_list
 from casebook.sources.local import from_rows
+from casebook.sources.workspace import run_together
 
 # A key is hot, and is split, once it has more rows than this.
 ROWS_PER_SHARD = 200_000
@@ -24,6 +25,10 @@ MAX_HOT_KEYS = 1000
 # Below this size a whole input is light work for one task, and looking for hot keys is skipped.
 SMALL_INPUT_BYTES = 4 << 20
 
+# The most bytes of keys that are broadcast, counting the overhead of a row for each.
+MAX_BROADCAST_BYTES = 64 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 _SAMPLED_ROWS_PER_SHARD = 100
 _GROUP_SALTS = 1024
 
@@ -41,7 +46,7 @@ def find_hot_keys(frame: DataFrame, key: str) -> dict:
 
     They are found in a sample. Results never depend on it; only the balance of the tasks does.
     """
-    if _estimated_bytes(frame) < SMALL_INPUT_BYTES:
+    if _input_bytes(frame) < SMALL_INPUT_BYTES:
         return {}
     hits = min(_SAMPLED_ROWS_PER_SHARD, ROWS_PER_SHARD)
     counts = frame.select(key).sample(hits / ROWS_PER_SHARD, seed=0).groupBy(key).count()
@@ -68,13 +73,15 @@ def distinct_per_key(frame: DataFrame, key: str) -> Side:
 def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> DataFrame:
     """Join each of `others` to `first` on `key`, with exactly the rows of plain joins.
 
-    `how` is `inner`, `left` or `left_anti`. A side deals the rows of its hot keys into shards, and
-    the other sides repeat their rows of those keys for each shard. Every side is shuffled once.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. A side deals the rows of its hot keys
+    into shards, and the other sides repeat their rows of those keys for each shard. Every side is
+    shuffled once.
     """
-    if how not in ("inner", "left", "left_anti"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    if how == "left_anti" and any(side.shards for side in others):
-        raise ValueError("Reduce the right side of an anti join to its distinct keys")
+    if how.startswith("left_") and any(side.shards for side in others):
+        raise ValueError(f"Reduce the right side of a {how} join to its distinct keys")
+    others = tuple(_without_null_key(side, key) for side in others)
     sides = (first, *others)
     split = [index for index, side in enumerate(sides) if side.shards]
     if not split:
@@ -95,8 +102,7 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
         joined = joined.join(rows.withColumn("_matched", F.lit(True)), [key, *salts], how)
         if how == "left" and side.shards:
             # A key that is hot in this side has a match, if not in every one of its shards.
-            is_hot = f"{quoted(key)} IS NOT NULL AND coalesce(_shards[{index}], 1) > 1"
-            joined = joined.where(f"_matched OR NOT ({is_hot})")
+            joined = joined.where(f"_matched OR coalesce(_shards[{index}], 1) = 1")
         joined = joined.drop("_matched")
     return joined.drop("_shards", *salts)
 
@@ -105,24 +111,46 @@ def join_entities(
     parent: DataFrame, children: list[DataFrame], key: str, how: str = "left"
 ) -> DataFrame:
     """Follow the links from a table to its children. A null key matches nothing."""
-    keyed = [child.where(f"{quoted(key)} IS NOT NULL") for child in children]
-    return salted_join(key, *(many_per_key(rows, key) for rows in (parent, *keyed)), how=how)
+    sampling = [partial(many_per_key, rows, key) for rows in (parent, *children)]
+    return salted_join(key, *run_together(parent.sparkSession, sampling), how=how)
+
+
+def filter_by_keys(frame: DataFrame, key: str, keys: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows whose key is, or is not, among the distinct, checkpointed `keys`.
+
+    The keys are measured. If they are few they are broadcast, and the table is not shuffled.
+    """
+    how, keys = "left_semi" if keep else "left_anti", keys.select(key)
+    size = f"sum(octet_length(string({quoted(key)})) + {_ROW_OVERHEAD_BYTES})"
+    if (keys.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return frame.join(F.broadcast(keys), key, how)
+    return salted_join(key, many_per_key(frame, key), one_per_key(keys), how=how)
 
 
-def with_group_totals(frame: DataFrame, group: str, member: str, **totals: Column) -> DataFrame:
+def with_group_totals(
+    frame: DataFrame, group: str, member: str, having: str = "true", **totals: Column
+) -> DataFrame:
     """Add aggregates over each non-null `group` to its rows, as a window would, but spread.
 
     Rows are salted by `member`, and a group's totals go only to the salts that its rows have, so
-    a huge group is split while a small one is not multiplied.
+    a huge group is split while a small one is not multiplied. Only the groups whose totals meet
+    the SQL condition `having` are kept.
     """
     salted = frame.withColumn("_salt", F.expr(f"pmod(xxhash64({quoted(member)}), {_GROUP_SALTS})"))
     aggregated = salted.groupBy(group).agg(
-        F.collect_set("_salt").alias("_salt"), *(total.alias(name) for name, total in totals.items())
+        F.collect_set("_salt").alias("_salt"),
+        *(total.alias(name) for name, total in totals.items()),
     )
-    per_salt = aggregated.withColumn("_salt", F.explode("_salt"))
+    per_salt = aggregated.where(having).withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt, [group, "_salt"]).drop("_salt")
 
 
+def _without_null_key(side: Side, key: str) -> Side:
+    """A right side's null keys match nothing, so they need neither a shuffle nor shards."""
+    shards = {value: n for value, n in side.shards.items() if value is not None}
+    return Side(side.rows.where(f"{quoted(key)} IS NOT NULL"), shards)
+
+
 def _salted(rows: DataFrame, own: int, key: str, layout: DataFrame, split: list[int]) -> DataFrame:
     """Give a side one salt per split side: a hash for itself, and every value for the others."""
     # The partition id spreads exact copies and, unlike a random number, is the same on a retry.
@@ -139,7 +167,7 @@ def _salted(rows: DataFrame, own: int, key: str, layout: DataFrame, split: list[
     return salted.drop("_hot_key")
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
+def _input_bytes(frame: DataFrame) -> int:
     """The size of the tables that a frame reads, as the optimizer knows it."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))

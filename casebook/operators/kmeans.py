@@ -62,7 +62,7 @@ def _means(assigned: DataFrame, k: int) -> pd.DataFrame:
         for cluster, rows in sums.dropna().groupby("cluster")
     }
     if empty := [cluster for cluster in range(k) if cluster not in means]:
-        worst = assigned.orderBy(F.expr("-weight * distance"), "members").limit(len(empty)).collect()
+        worst = assigned.orderBy(F.expr("-weight * distance"), "members").take(len(empty))
         means |= {c: pd.Series(1.0, row.members) for c, row in zip(empty, worst, strict=True)}
     return pd.DataFrame(means).sort_index().sort_index(axis=1)
 

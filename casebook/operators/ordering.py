@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.functions.sql import array_literal, quoted, quoted_list
+from casebook.functions.sql import array_literal, quoted
 from casebook.sources.workspace import checkpoint
 
 SLICE = "_slice"
@@ -72,27 +72,30 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -
 def last_per_key(
     frame: DataFrame, key: str, order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """The row of each key that is greatest by the SQL expressions in `order`, nulls losing.
+    """The row of each key that is greatest by the columns or SQL in `order`, nulls losing.
 
     This is an aggregate, not a window: tasks reduce their own rows first, and streams can use it.
     """
-    return _pick(frame, key, "max_by", order, count_as)
+    return _pick(frame, key, "max", order, count_as)
 
 
 def first_per_key(
     frame: DataFrame, key: str, order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:
-    """The row of each key that is least by the SQL expressions in `order`, nulls losing."""
+    """The row of each key that is least by the columns or SQL in `order`, nulls losing."""
     nulls_last = [term for value in order for term in (f"isnull({value})", value)]
-    return _pick(frame, key, "min_by", nulls_last, count_as)
+    return _pick(frame, key, "min", nulls_last, count_as)
 
 
 def _pick(
     frame: DataFrame, key: str, choose: str, order: Sequence[str], count_as: str | None
 ) -> DataFrame:
-    values = quoted_list(name for name in frame.columns if name != key)
-    counted = [F.count("*").alias(count_as)] if count_as else []
+    """Compare whole rows, the order first, so that no value is shuffled twice."""
+    values = [name for name in frame.columns if name != key]
+    fields = [quoted(term) if term in values else f"{term} AS _{i}" for i, term in enumerate(order)]
+    fields += [quoted(name) for name in values if name not in order]
     picked = frame.groupBy(key).agg(
-        F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _row"), *counted
+        F.expr(f"{choose}(struct({', '.join(fields)})) AS _row"), F.expr("count(*) AS _rows")
     )
-    return picked.select(key, "_row.*", *picked.columns[2:])
+    counted = [f"_rows AS {quoted(count_as)}"] if count_as else []
+    return picked.selectExpr(quoted(key), *(f"_row.{quoted(name)}" for name in values), *counted)

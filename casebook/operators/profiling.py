@@ -89,6 +89,48 @@ def top_values(counts: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     return ranked.select("column_name", "position", "value", "n_rows")
 
 
+def value_shapes(
+    frame: DataFrame, columns: Sequence[str], missing_tokens: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """How each column's values are written: `9` stands for a digit and `a` for a run of letters.
+
+    In a column of codes, dates or numbers, the rare shapes are the faults.
+    """
+    counts = count_cells(frame, columns).where(null_if_missing("value", missing_tokens).isNotNull())
+    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), r"\p{L}+", "a")
+    return counts.groupBy(column_name(columns), shape.alias("shape")).agg(
+        F.expr("sum(n_rows) AS n_rows"), commonest("value", "n_rows").alias("example")
+    )
+
+
+def distribution_drift(counts: DataFrame, columns: Sequence[str], period: str) -> DataFrame:
+    """From cell counts by an integer `period`: how far each column moved since the period before.
+
+    `divergence` is Jensen and Shannon's, from 0 for equal shares to 1 for no value in common.
+    `top_mover` is the value whose share changed most, by `change_points` percentage points.
+    """
+    totals = counts.groupBy("position", period).agg(F.expr("sum(n_rows) AS total"))
+    sides = f"stack(2, {period}, n_rows / total, 0D, {period} + 1, 0D, n_rows / total)"
+    shares = (
+        counts.join(totals, ["position", period])
+        .selectExpr("position", "value", f"{sides} AS ({period}, now, before)")
+        .groupBy("position", period, "value")
+        .agg(F.expr("sum(now) AS now"), F.expr("sum(before) AS before"))
+    )
+    terms = (f"if({p} > 0, {p} * log2(2 * {p} / (now + before)), 0)" for p in ("now", "before"))
+    mover = "struct(-abs(now - before), value AS top_mover, 100 * (now - before) AS change_points)"
+    return (
+        shares.groupBy(column_name(columns), period)
+        .agg(
+            F.expr(f"sum({' + '.join(terms)}) / 2 AS divergence"),
+            F.expr(f"min({mover}) AS mover"),
+            F.expr("max(now) > 0 AND max(before) > 0 AS has_both"),
+        )
+        .where("has_both")
+        .select("column_name", period, "divergence", "mover.top_mover", "mover.change_points")
+    )
+
+
 def describe_counted_numbers(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     """From cell counts whose values are doubles: moments, extremes and exact quartiles."""
     described = describe_counted(counts.where("value IS NOT NULL"), "position")

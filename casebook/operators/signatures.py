@@ -29,21 +29,25 @@ def shared_signature_links(parts: Sequence[DataFrame], key: str) -> DataFrame:
         for i, part in enumerate(parts)
     ]
     wide = _keys_with_most_signatures(tables)
-    tables = [table.distinct() for table in tables]
-
     narrow = [table.where(~F.col("key").isin(wide)) for table in tables]
-    signatures = reduce(lambda left, right: left.join(right, "key"), narrow)
-    signed = signatures.selectExpr("key", f"struct({quoted_list(signatures.columns[1:])}) signature")
-    links = with_group_totals(signed, "signature", "key", other=F.min("key")).select("key", "other")
+    combined = reduce(lambda left, right: left.join(right, "key"), narrow)
+    links = with_group_totals(
+        combined.selectExpr("key", f"struct({quoted_list(combined.columns[1:])}) AS signature"),
+        group="signature",
+        member="key",
+        having="n_rows > 1",
+        n_rows=F.count("*"),
+        other=F.min("key"),
+    ).select("key", "other")
     if wide:
-        links = links.union(_links_of_wide_keys(tables, wide))
+        links = links.union(_links_of_wide_keys([table.distinct() for table in tables], wide))
     return links.where("key != other")
 
 
 def _keys_with_most_signatures(tables: list[DataFrame]) -> list:
     """At most `MAX_HOT_KEYS` keys whose rows multiply beyond the limit; others are written out."""
     rows = stack(table.selectExpr("key", f"{i} AS part") for i, table in enumerate(tables))
-    product = " * ".join(f"double(count_if(part = {i}))" for i in range(len(tables)))
+    product = " * ".join(f"greatest(count_if(part = {i}), 1D)" for i in range(len(tables)))
     sizes = rows.groupBy("key").agg(F.expr(f"{product} AS n"))
     widest = sizes.where(f"n > {MAX_SIGNATURES_PER_KEY}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
     return [row.key for row in widest.collect()]

@@ -20,12 +20,10 @@ def approx_distinct(
 
     The overall figures merge the groups' sketches, so the table is read once.
     """
-    measures = [
-        f"count({name}) AS n_filled, "
-        f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {_HLL_PRECISION}) AS sketch"
-        for name in map(quoted, columns)
-    ]
-    sketches = one_row_per_column(frame, measures, [group]).withColumn(
+    names = [quoted(name) for name in columns]
+    hashes = frame.selectExpr(group, *(f"nvl2({x}, xxhash64({x}), NULL) AS {x}" for x in names))
+    measures = [f"count({x}) n_filled, hll_sketch_agg({x}, {_HLL_PRECISION}) sketch" for x in names]
+    sketches = one_row_per_column(hashes, measures, [group]).withColumn(
         group, F.explode(F.array(group, F.lit(overall)))
     )
     placeholders = frame.sparkSession.range(1, len(columns) + 1, 1, 1).selectExpr(

@@ -47,4 +47,6 @@ def read_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
 def read_stream(spark: SparkSession, data_dir: str, table: str, **options) -> DataFrame:
     """A table as a stream of its files."""
     # Spark takes a plain path for a folder; as a pattern it may be a single file too.
-    return spark.readStream.load(f"{data_dir}/{{{table}.parquet}}", "parquet", SCHEMAS[table], **options)
+    return spark.readStream.load(
+        f"{data_dir}/{{{table}.parquet}}", "parquet", SCHEMAS[table], **options
+    )

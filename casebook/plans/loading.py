@@ -79,3 +79,8 @@ def repair_torn_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which delivered headers lack, add or reorder columns."""
     return deliveries.header_drift(read(spark, data_dir, "register_files"), COLUMNS)
+
+
+def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faulty records of each delivered archive."""
+    return intake.delivery_scorecard(spark, read(spark, data_dir, "register_archives"))

@@ -11,7 +11,7 @@ from casebook.operators.sampling import stratified_sample
 from casebook.operators.sketches import frequent_values
 from casebook.plans.inputs import read, read_all
 from casebook.plans.outputs import deliver
-from casebook.register import audits, linkage, places, profiles
+from casebook.register import audits, linkage, places, profiles, repairs
 from casebook.register.cases import cases
 from casebook.register.prepare import clean_rows
 from casebook.register.schema import KEY, REJECT_TERMS
@@ -118,6 +118,26 @@ def consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.consistency_violations(read(spark, data_dir, "flat_register"))
 
 
+def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which shapes keys, codes, dates and numbers are written."""
+    return profiles.code_shapes(read(spark, data_dir, "flat_register"))
+
+
+def date_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the dates that the load loses or misreads because of how they are written."""
+    return repairs.date_corrections(read(spark, data_dir, "flat_register"))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the labels that differ only in case or outer spaces to their usual form."""
+    return repairs.label_variants(read(spark, data_dir, "flat_register"))
+
+
+def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the use of each column's labels shifts from year to year."""
+    return profiles.label_drift(read(spark, data_dir, "flat_register"))
+
+
 def vaccine_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find vaccine names that disagree with the usual name of their code."""
     return audits.vaccine_code_conflicts(read(spark, data_dir, "vacina"))

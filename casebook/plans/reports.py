@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casebook.operators.counting import most_frequent, share_by, value_counts
 from casebook.plans.inputs import read, read_all
 from casebook.plans.outputs import deliver
-from casebook.register import patients, places, timelines, yearly
+from casebook.register import patients, places, publication, timelines, updates, yearly
 from casebook.register.prepare import tally
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import checkpoint
@@ -28,7 +28,9 @@ def severe_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.severe_share_by_year(_raw_events(spark, data_dir, "ds_encerramento_grave"))
 
 
-def conduct_by_year(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def conduct_by_year(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Cross-tabulate years and actions on the schedule by cell, and deliver `conduct_table`."""
     counts = checkpoint(yearly.conduct_counts(_raw_events(spark, data_dir, "ds_conduta")))
     deliver("conduct_table", yearly.conduct_table(counts), database)
@@ -66,6 +68,11 @@ def severity_by_prior_condition(spark: SparkSession, data_dir: str) -> DataFrame
     return patients.severity_by_prior_condition(*read_all(spark, data_dir, "evento", "paciente"))
 
 
+def severity_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the risk of a severe event for each single prior condition, adjusted for age."""
+    return patients.severity_by_condition(read(spark, data_dir, "flat_register"))
+
+
 def severity_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report cases and severe share by age band and sex, with subtotals."""
     return patients.severity_by_age_and_sex(*read_all(spark, data_dir, "evento", "paciente"))
@@ -101,7 +108,9 @@ def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.open_case_backlog(read(spark, data_dir, "evento"))
 
 
-def time_to_closure(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31)) -> DataFrame:
+def time_to_closure(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31)
+) -> DataFrame:
     """Estimate per year the share of cases still open after each number of days."""
     return timelines.time_to_closure(read(spark, data_dir, "evento"), as_of)
 
@@ -111,6 +120,17 @@ def severity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.severity_agreement(read(spark, data_dir, "evento"))
 
 
+def month_end_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce the update feed's closed and severe counts as they stood at each month's end."""
+    history = updates.status_history(read(spark, data_dir, "register_updates"))
+    return updates.month_end_status(history)
+
+
+def publishable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count notifications by year, place, sex and age, pooling groups too small to publish."""
+    return publication.publishable_counts(read(spark, data_dir, "flat_register"))
+
+
 def _raw_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return tally(read(spark, data_dir, "flat_register"), ["dt_notificacao", *columns])
 

@@ -1,7 +1,8 @@
 WITH declared AS (
     SELECT column_name, if(column_name ^@ 'dt_', 'date', 'int') AS declared_type
     FROM register_columns
-    WHERE column_name ^@ 'dt_' OR column_name IN ('ds_dia_duracao_ea', 'nu_mes_gestante', 'nu_idade')
+    WHERE column_name ^@ 'dt_'
+        OR column_name IN ('ds_dia_duracao_ea', 'nu_mes_gestante', 'nu_idade')
 ), spellings AS (
     SELECT
         column_name,

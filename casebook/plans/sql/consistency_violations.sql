@@ -7,7 +7,8 @@ WITH rules AS (
             AS dose_after_notified,
         nu_idade.$as_integer NOT BETWEEN 0 AND 120 AS age_out_of_range,
         nu_mes_gestante.$as_integer NOT BETWEEN 1 AND 9 AS month_out_of_range,
-        lower(ds_sexo.$cleaned.$trimmed) = 'masculino' AND lower(ds_gestante.$cleaned.$trimmed) = 'sim'
+        lower(ds_sexo.$cleaned.$trimmed) = 'masculino'
+            AND lower(ds_gestante.$cleaned.$trimmed) = 'sim'
             AS pregnant_male
     FROM (SELECT *, dt_notificacao.$cleaned.$as_date AS notified FROM kept_raw)
 )

@@ -18,9 +18,15 @@ SELECT
     item[2] AS ds_estrategia_imuno, (item[3]).$as_date AS dt_aplicacao_imuno,
     item[4] AS ds_relacao_imuno, item[5] AS ds_lote_imuno, item[6] AS ds_dose_imuno,
     item[7] AS ds_imuno, item[8] AS co_imuno
-FROM (SELECT nu_notificacao, unnest(listed) AS item, generate_subscripts(listed, 1) AS place FROM doses)
+FROM (
+    SELECT nu_notificacao, unnest(listed) AS item, generate_subscripts(listed, 1) AS place
+    FROM doses
+)
 UNION ALL BY NAME
 SELECT
     'medicamento' AS entity, nu_notificacao, place::INTEGER AS position,
     item[1] AS ds_relacao_medicamento, item[2] AS ds_medicamento
-FROM (SELECT nu_notificacao, unnest(listed) AS item, generate_subscripts(listed, 1) AS place FROM drugs)
+FROM (
+    SELECT nu_notificacao, unnest(listed) AS item, generate_subscripts(listed, 1) AS place
+    FROM drugs
+)

@@ -6,7 +6,8 @@ WITH counts AS (
         count(*) FILTER (
             cell.regexp_full_match(' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *')
         ) AS n_numeric,
-        count(try_cast(cell AS BIGINT)) FILTER (cell.regexp_full_match(' *[+-]?[0-9]+ *')) AS n_whole
+        count(try_cast(cell AS BIGINT)) FILTER (cell.regexp_full_match(' *[+-]?[0-9]+ *'))
+            AS n_whole
     FROM register_columns LEFT JOIN raw_cells USING (column_name, position)
     GROUP BY ALL
 )

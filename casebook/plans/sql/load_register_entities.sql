@@ -6,12 +6,14 @@ SELECT
 FROM kept_typed
 UNION ALL BY NAME
 SELECT
-    'medicamento' AS entity, nu_notificacao, ds_medicamento_uso, ds_relacao_medicamento, ds_medicamento
+    'medicamento' AS entity, nu_notificacao, ds_medicamento_uso, ds_relacao_medicamento,
+    ds_medicamento
 FROM kept_typed
 UNION ALL BY NAME
 SELECT
     'paciente' AS entity, nu_notificacao, ds_sexo, nu_mes_gestante, ds_mulher_amamentando,
-    ds_profissional_seguranca, ds_estrangeiro, st_comunidade_tradicional, ds_raca_cor_mae, ds_gestante,
+    ds_profissional_seguranca, ds_estrangeiro, st_comunidade_tradicional, ds_raca_cor_mae,
+    ds_gestante,
     nu_idade, ds_raca_cor, ds_profissional_saude, ds_doencas_pre_existentes
 FROM kept_typed
 UNION ALL BY NAME

@@ -4,7 +4,8 @@ WITH fates AS (
             WHEN nu_notificacao.$is_corrupt THEN 'corrupt_key'
             WHEN dt_notificacao.$present IS NULL THEN 'no_date'
             WHEN dt_notificacao.$cleaned.$as_date IS NULL THEN 'bad_date'
-            WHEN year(dt_notificacao.$cleaned.$as_date) NOT BETWEEN 2021 AND 2024 THEN 'outside_years'
+            WHEN year(dt_notificacao.$cleaned.$as_date) NOT BETWEEN 2021 AND 2024
+                THEN 'outside_years'
             WHEN nu_notificacao.$present IS NULL THEN 'null_key'
             ELSE 'counted'
         END AS found

@@ -15,7 +15,8 @@ WITH years AS (
             ds_class_gravidade_ea.$label = 'grave' AS at_first,
             ds_encerramento_grave.$says_yes AS at_last
         FROM evento
-        WHERE ds_encerramento_grave IS NOT NULL AND ds_class_gravidade_ea.$label IN ('grave', 'nao grave')
+        WHERE ds_encerramento_grave IS NOT NULL
+            AND ds_class_gravidade_ea.$label IN ('grave', 'nao grave')
     )
     GROUP BY ano
 )

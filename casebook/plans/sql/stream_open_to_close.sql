@@ -3,7 +3,8 @@ WITH marks AS (
     FROM usable_updates
     WHERE change_type != 'delete'
 ), openings AS (
-    SELECT nu_notificacao, min(changed_at) AS opened_at FROM marks WHERE status = 'aberto' GROUP BY ALL
+    SELECT nu_notificacao, min(changed_at) AS opened_at
+    FROM marks WHERE status = 'aberto' GROUP BY ALL
 )
 SELECT
     nu_notificacao,

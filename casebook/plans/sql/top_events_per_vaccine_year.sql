@@ -1,7 +1,8 @@
 SELECT
     ano,
     vaccine,
-    (row_number() OVER (PARTITION BY ano, vaccine ORDER BY count(*) DESC, event))::INTEGER AS position,
+    (row_number() OVER (PARTITION BY ano, vaccine ORDER BY count(*) DESC, event))::INTEGER
+        AS position,
     event,
     count(*) AS casos
 FROM named_sets, unnest(vaccines) v(vaccine), unnest(reactions) r(event)

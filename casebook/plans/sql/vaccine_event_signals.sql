@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE len(vaccines) > 0 AND len(reactions) > 0
     GROUP BY ALL
 ), pairs AS (
-    SELECT DISTINCT vaccine, event FROM counted, unnest(vaccines) v(vaccine), unnest(reactions) r(event)
+    SELECT DISTINCT vaccine, event
+    FROM counted, unnest(vaccines) v(vaccine), unnest(reactions) r(event)
 ), cells AS (
     SELECT
         vaccine,

@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from casebook.register import reshape, updates
 from casebook.register.schema import KEY, MODEL
 from casebook.sources.catalog import Database, ensure_database, scratch_database
 from casebook.sources.local import from_local, from_rows, to_local
-from casebook.sources.workspace import shared_folder
+from casebook.sources.workspace import run_together, shared_folder
 
 log = logging.getLogger(__name__)
 
 
-def create_model_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def create_model_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Create a database of empty tables for each valid model document, and list their columns.
 
     A database is named after its document's text, so running again changes nothing.
@@ -48,7 +51,8 @@ def overwrite_with_new_schema(
 ) -> DataFrame:
     """Replace a typed copy of the event table with an all-text extract of the flat register."""
     database = _with_copy(spark, data_dir, "evento", database)
-    database.overwrite_table("evento", reshape.events_as_text(read(spark, data_dir, "flat_register")))
+    extract = reshape.events_as_text(read(spark, data_dir, "flat_register"))
+    database.overwrite_table("evento", extract)
     return database.read_table("evento")
 
 
@@ -83,7 +87,10 @@ def year_partitioned_events(
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List null and repeated keys in the tables that should hold each key once."""
     unique = ["evento", *(link.child for link in MODEL.relationships if link.cardinality == "1:1")]
-    found = {name: integrity.key_violations(read(spark, data_dir, name), KEY) for name in unique}
+    checks = [
+        partial(integrity.key_violations, read(spark, data_dir, name), KEY) for name in unique
+    ]
+    found = dict(zip(unique, run_together(spark, checks), strict=True))
     return integrity.stack_labelled(found, "table_name")
 
 
@@ -127,7 +134,9 @@ def dedupe_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.latest_versions(read(spark, data_dir, "flat_register"))
 
 
-def upsert_events(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def upsert_events(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Merge the update feed into a copy of the event table."""
     database = _with_copy(spark, data_dir, "evento", database)
     updates.merge_events(read(spark, data_dir, "register_updates"), database)
@@ -148,7 +157,9 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.revision_diff(*read_all(spark, data_dir, "evento", "register_updates"))
 
 
-def status_history(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def status_history(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Store each notification's periods of unchanged status and severity."""
     database = database or scratch_database(spark, "history")
     history = updates.status_history(read(spark, data_dir, "register_updates"))
@@ -156,7 +167,9 @@ def status_history(spark: SparkSession, data_dir: str, database: Database | None
     return database.read_table("status_history")
 
 
-def _with_copy(spark: SparkSession, data_dir: str, table: str, database: Database | None) -> Database:
+def _with_copy(
+    spark: SparkSession, data_dir: str, table: str, database: Database | None
+) -> Database:
     """A database with a copy of an input table, since jobs never change their inputs."""
     database = database or scratch_database(spark, table)
     database.overwrite_table(table, read(spark, data_dir, table))

@@ -19,7 +19,8 @@ def stream_load_entities(
 ) -> DataFrame:
     """Append arriving register rows to the entity tables and summarise each stored column."""
     database = database or scratch_database(spark, "entities")
-    for query in register.start_entity_load(read_stream(spark, data_dir, "flat_register"), database):
+    raw = read_stream(spark, data_dir, "flat_register")
+    for query in register.start_entity_load(raw, database):
         query.awaitTermination()
     for table in database.list_tables():
         database.refresh_table(table)

@@ -17,6 +17,11 @@ def lot_severe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.lot_severe_clusters(*read_all(spark, data_dir, "evento", "vacina"))
 
 
+def lot_severity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the lots whose cases are severe more often than those of the same vaccine's others."""
+    return safety.lot_severity_outliers(*read_all(spark, data_dir, "evento", "vacina"))
+
+
 def coadministered_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which vaccines are given on one day, and how often those cases are severe."""
     return safety.coadministered_vaccines(*read_all(spark, data_dir, "evento", "vacina"))

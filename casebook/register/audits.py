@@ -21,7 +21,7 @@ from casebook.register.prepare import (
     suspect_key,
     typed_rows,
 )
-from casebook.register.schema import KEY, MAX_AGE, REJECT_TERMS, REPORT_YEARS
+from casebook.register.schema import KEY, MAX_AGE, REJECT_TERMS, REPORT_YEARS, Years
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import run_together
 
@@ -78,7 +78,7 @@ def quarantine(
 
 
 def reconcile(
-    raw: DataFrame, years: tuple[int, int] = REPORT_YEARS, reject_terms: Terms = REJECT_TERMS
+    raw: DataFrame, years: Years = REPORT_YEARS, reject_terms: Terms = REJECT_TERMS
 ) -> DataFrame:
     """The rows of each `fate` on the way to the severity report; the first that applies counts."""
     spellings = raw.groupBy(
@@ -94,7 +94,9 @@ def reconcile(
         "counted": F.lit(True),
     }
     fate = F.coalesce(*(F.when(applies, name) for name, applies in fates.items()))
-    totals = ", ".join(f"'{name}', coalesce(sum(if(fate = '{name}', count, 0)), 0)" for name in fates)
+    totals = ", ".join(
+        f"'{name}', coalesce(sum(if(fate = '{name}', count, 0)), 0)" for name in fates
+    )
     summed = dated.withColumn("fate", fate).selectExpr(f"map({totals}) AS totals")
     return summed.selectExpr("explode(totals) AS (fate, n_rows)")
 
@@ -124,7 +126,8 @@ def consistency_violations(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -
         "pregnant_male": (cleaned_label("ds_gestante") == "sim") & is_male,
     }
     checked = rows.select(KEY, F.posexplode(F.array(*rules.values())).alias("place", "is_broken"))
-    return checked.where("is_broken").select(KEY, F.get(array_literal(rules), "place").alias("rule"))
+    rule = F.get(array_literal(rules), "place")
+    return checked.where("is_broken").select(KEY, rule.alias("rule"))
 
 
 def vaccine_code_conflicts(vacina: DataFrame) -> DataFrame:

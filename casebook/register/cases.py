@@ -25,7 +25,9 @@ def plausible_age() -> Column:
 
 def age_band() -> Column:
     """The first year of the patient's decade of life, with one band from 80 on."""
-    return F.expr(f"if(nu_idade BETWEEN 0 AND {MAX_AGE}, least(nu_idade - nu_idade % 10, 80), NULL)")
+    return F.expr(
+        f"if(nu_idade BETWEEN 0 AND {MAX_AGE}, least(nu_idade - nu_idade % 10, 80), NULL)"
+    )
 
 
 def cases(evento: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.functions.parsing import parse_date
 from casebook.functions.sql import text_literal
 from casebook.functions.text import MISSING_TOKENS, contains_any, may_contain_once_cleaned
 from casebook.operators.cleaning import clean_columns
-from casebook.register.prepare import Terms, has_corrupt_key
-from casebook.register.schema import ARCHIVE_MEMBER, COLUMNS, REJECT_TERMS
+from casebook.register.prepare import Terms, clean_rows, has_corrupt_key
+from casebook.register.schema import ARCHIVE_MEMBER, COLUMNS, KEY, REJECT_TERMS
 from casebook.sources.catalog import Database
 from casebook.sources.deliveries import (
     PIPE_LATIN1,
@@ -67,9 +68,11 @@ def with_fate(records: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFra
 
     For all but the last, `detail` holds the archive's error or the record as written.
     """
-    fate = F.coalesce(
-        F.expr("CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN shape = 'long' THEN 'overlong' END"),
-        F.when(has_corrupt_key(reject_terms), "corrupt_key").otherwise("kept"),
+    fate = (
+        F.when(F.isnotnull("error"), "unreadable")
+        .when(F.expr("shape = 'long'"), "overlong")
+        .when(has_corrupt_key(reject_terms), "corrupt_key")
+        .otherwise("kept")
     )
     return records.withColumn("fate", fate).selectExpr(
         "* EXCEPT (error, record, shape)",
@@ -96,7 +99,37 @@ def unreadable_archives(database: Database) -> DataFrame:
 def warn_of_unreadable(database: Database) -> None:
     """Log how many archives the quarantine holds, if any."""
     if unreadable := unreadable_archives(database).count():
-        log.warning("%d unreadable archives are listed in %s.%s", unreadable, database.name, QUARANTINE)
+        log.warning(
+            "%d unreadable archives are listed in %s.%s", unreadable, database.name, QUARANTINE
+        )
+
+
+def delivery_scorecard(
+    spark: SparkSession, source: Source, member: str = ARCHIVE_MEMBER
+) -> DataFrame:
+    """The faults and the span of days in each archive that has records, to send back to its source.
+
+    Faults of the key and the date are counted among the records that a load would keep.
+    """
+    columns = [KEY, "dt_notificacao"]
+    records = read_records(as_archives(spark, source), columns, member, missing_tokens=())
+    chosen = records.where("error IS NULL").select("archive_id", "shape", *columns)
+    return (
+        clean_rows(chosen)
+        .withColumn("is_kept", F.expr("shape != 'long'") & ~contains_any(KEY, REJECT_TERMS))
+        .withColumn("day", F.when(F.col("is_kept"), parse_date("dt_notificacao")))
+        .groupBy("archive_id")
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr("count_if(shape = 'short') AS n_short"),
+            F.expr("count_if(shape = 'long') AS n_overlong"),
+            F.expr("count_if(shape != 'long' AND NOT is_kept) AS n_rejected"),
+            F.expr(f"count_if(is_kept AND {KEY} IS NULL) AS n_unkeyed"),
+            F.expr("count_if(is_kept AND day IS NULL) AS n_undated"),
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+        )
+    )
 
 
 def repair_torn_records(
@@ -113,7 +146,9 @@ def repair_torn_records(
     first_field = PIPE_LATIN1.field_pattern.removesuffix(re.escape(separator))
     neighbours = (
         blocks.selectExpr("*", "array_prepend(records, previous) AS heads")
-        .selectExpr(file_id, "header", "places", "inline(arrays_zip(heads, records)) AS (head, tail)")
+        .selectExpr(
+            file_id, "header", "places", "inline(arrays_zip(heads, records)) AS (head, tail)"
+        )
         .withColumn("lead", F.expr(f"regexp_extract(tail, {text_literal(first_field)})"))
     )
     fitting = (

@@ -13,7 +13,9 @@ from casebook.register.schema import KEY
 from casebook.sources.workspace import checkpoint
 
 
-def linked_case_clusters(vacina: DataFrame, paciente: DataFrame, localidade: DataFrame) -> DataFrame:
+def linked_case_clusters(
+    vacina: DataFrame, paciente: DataFrame, localidade: DataFrame
+) -> DataFrame:
     """The keys that chains of equal sex, age, town, lot and day of a dose connect.
 
     Each has its cluster's least key as `cluster_id`, and the `cluster_size`.

@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.measures import percent, risk_ratio
-from casebook.functions.text import has_content
+from casebook.functions.text import has_content, item_set
 from casebook.operators.counting import count_by
 from casebook.operators.profiling import one_row_per_column
-from casebook.register.cases import age_band, case_counts, cases, severity_label, with_case
+from casebook.register.cases import (
+    age_band,
+    case_counts,
+    cases,
+    is_severe,
+    severity_label,
+    with_case,
+)
+from casebook.register.prepare import tally
 from casebook.register.schema import KEY
+from casebook.sources.workspace import checkpoint
 
 # The patient columns that say `Sim` or `Nao` to membership of a risk group.
 RISK_FLAGS = (
@@ -36,6 +45,36 @@ def severity_by_prior_condition(evento: DataFrame, paciente: DataFrame) -> DataF
     )
 
 
+def severity_by_condition(raw: DataFrame) -> DataFrame:
+    """For each single prior condition, its rows' severe share against that of rows without any.
+
+    Conditions and severe events both come with age, so `adjusted_risk_ratio` compares only within
+    age bands and pools them after Mantel and Haenszel. Rows without a verdict are left out.
+    """
+    listed = "ds_doencas_pre_existentes"
+    bands = checkpoint(
+        tally(raw, ["nu_idade", "ds_encerramento_grave"], [listed])
+        .where("ds_encerramento_grave IS NOT NULL")
+        .withColumns({"band": F.coalesce(age_band(), F.lit(-1)), "severe": is_severe()})
+        .withColumn("condition", F.explode_outer(item_set(listed)))
+        .groupBy("condition", "band")
+        .agg(F.expr("sum(n_rows) AS n"), F.expr("sum(if(severe, n_rows, 0)) AS hits"))
+    )
+    healthy = bands.where("condition IS NULL").selectExpr("band", "n AS n0", "hits AS hits0")
+    pooled = "try_divide(sum(hits / (n + n0) * n0), sum(hits0 / (n + n0) * n))"
+    return (
+        bands.where("condition IS NOT NULL")
+        .join(healthy, "band", "left")
+        .groupBy("condition")
+        .agg(
+            F.expr("sum(n) AS casos"),
+            F.expr("sum(hits) AS graves"),
+            percent(F.sum("hits"), F.sum("n")).alias("percentual_grave"),
+            F.expr(f"{pooled} AS adjusted_risk_ratio"),
+        )
+    )
+
+
 def severity_by_age_and_sex(evento: DataFrame, paciente: DataFrame) -> DataFrame:
     """Cases and severe share by age band and sex, by each alone, and in total.
 

@@ -11,15 +11,19 @@ from casebook.operators import profiling
 from casebook.operators.cleaning import clean_columns, drop_matching
 from casebook.operators.counting import commonest
 from casebook.operators.sketches import approx_distinct
-from casebook.register.prepare import Terms, count_spellings, suspect_key
+from casebook.register.prepare import Terms, count_spellings, suspect_key, typed_rows
 from casebook.register.schema import (
     COLUMNS,
     DATE_COLUMNS,
     INTEGER_COLUMNS,
     KEY,
+    LABEL_COLUMNS,
     REJECT_TERMS,
+    REPORT_YEARS,
     TYPED_SCHEMA,
+    Years,
 )
+from casebook.sources.workspace import checkpoint
 
 # Columns that look numeric but would lose their leading zeros as numbers.
 CODE_COLUMNS = (KEY, "co_imuno", *DATE_COLUMNS)
@@ -101,6 +105,20 @@ def approx_distinct_by_year(raw: DataFrame, reject_terms: Terms = REJECT_TERMS)
     )
 
 
+def code_shapes(raw: DataFrame) -> DataFrame:
+    """The shapes of all keys, codes, dates and numbers; corrupt keys show without a reject term."""
+    return profiling.value_shapes(raw, (*CODE_COLUMNS, *INTEGER_COLUMNS))
+
+
+def label_drift(raw: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+    """How far the shares of each column's labels moved from the year before."""
+    rows = typed_rows(raw.select(suspect_key(), "dt_notificacao", *LABEL_COLUMNS))
+    dated = rows.withColumn("ano", F.year("dt_notificacao"))
+    compared = dated.where(F.col("ano").between(years[0] - 1, years[1]))
+    counts = profiling.count_cells(compared, LABEL_COLUMNS, by=["ano"])
+    return profiling.distribution_drift(checkpoint(counts), LABEL_COLUMNS, "ano")
+
+
 def _as_stored(columns: tuple[str, ...] | list[str]) -> Column:
     """The text that the load reads a value from: as written for integers, else cleaned."""
     integers = ", ".join(str(columns.index(name) + 1) for name in INTEGER_COLUMNS)

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from casebook.operators.ordering import first_per_key
 from casebook.register.cases import cases, severity_label
 from casebook.register.prepare import Terms, explode_items, kept_rows, typed_rows
-from casebook.register.schema import EVENT_COLUMNS, KEY, LIST_COLUMNS, REJECT_TERMS, REPORT_YEARS
+from casebook.register.schema import (
+    EVENT_COLUMNS,
+    KEY,
+    LIST_COLUMNS,
+    REJECT_TERMS,
+    REPORT_YEARS,
+    Years,
+)
 from casebook.sources.catalog import Database
 
 EVENTS_BY_YEAR = "evento_por_ano"
@@ -65,7 +72,7 @@ def store_events_by_year(evento: DataFrame, database: Database) -> None:
     database.overwrite_table(EVENTS_BY_YEAR, labelled.hint("rebalance", "ano"), ["ano"])
 
 
-def read_event_years(database: Database, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
+def read_event_years(database: Database, years: Years = REPORT_YEARS) -> DataFrame:
     """The stored events of some years; only their folders are read."""
     stored = database.read_table(EVENTS_BY_YEAR).where(F.col("ano").between(*years))
     return stored.select(KEY, *EVENT_COLUMNS, "ano", "condicao_grave")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from casebook.register import intake, profiles, yearly
 from casebook.register.load import load_archives, read_entities
 from casebook.register.prepare import Terms
-from casebook.register.schema import ARCHIVE_MEMBER, REJECT_TERMS, REPORT_YEARS
+from casebook.register.schema import ARCHIVE_MEMBER, REJECT_TERMS, REPORT_YEARS, Years
 from casebook.sources.catalog import Database
 from casebook.sources.local import to_local
 from casebook.sources.workspace import checkpoint, run_together
@@ -31,7 +31,7 @@ def run_register(
     source: intake.Source,
     database: Database,
     reject_terms: Terms = REJECT_TERMS,
-    years: yearly.Years = REPORT_YEARS,
+    years: Years = REPORT_YEARS,
     member: str = ARCHIVE_MEMBER,
 ) -> RunResult:
     """Load a table or a folder of archives into `database` and report on the stored events.

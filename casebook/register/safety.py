@@ -9,9 +9,16 @@ from casebook.functions.measures import percent, risk_ratio
 from casebook.functions.sql import text_literal
 from casebook.functions.text import stored_label, stored_name
 from casebook.operators.counting import count_by, widen
-from casebook.operators.joins import Side, distinct_per_key, one_per_key, salted_join
+from casebook.operators.joins import (
+    Side,
+    distinct_per_key,
+    one_per_key,
+    salted_join,
+    with_group_totals,
+)
 from casebook.register.cases import case_counts, cases, with_case
 from casebook.register.schema import KEY, LOT
+from casebook.sources.workspace import checkpoint
 
 # The outcomes that get a column of their own, by column name.
 OUTCOMES = {
@@ -61,6 +68,25 @@ def lot_severe_clusters(
     )
 
 
+def lot_severity_outliers(
+    evento: DataFrame, vacina: DataFrame, min_cases: int = 10, max_z: float = 3.09
+) -> DataFrame:
+    """Test each lot's severe share against that of its vaccine's other lots.
+
+    `z_score` is that of two proportions, and `max_z` by default the upper 99.9% limit of a funnel
+    plot. Lots under `min_cases` are too small to test, but count among the others.
+    """
+    lots = with_case(vacina.select(KEY, *LOT).dropna(), evento).groupBy(*LOT).agg(*case_counts())
+    compared = with_group_totals(checkpoint(lots), *LOT, n=F.sum("casos"), hits=F.sum("graves"))
+    variance = "hits / n * (1 - hits / n) * (1 / casos + try_divide(1, n - casos))"
+    return compared.where(f"casos >= {min_cases}").selectExpr(
+        *lots.columns,
+        "casos * try_divide(hits - graves, n - casos) AS expected_graves",
+        f"try_divide((graves - expected_graves) / casos, sqrt({variance})) AS z_score",
+        f"coalesce(z_score > {max_z}D, false) AS is_outlier",
+    )
+
+
 def coadministered_vaccines(evento: DataFrame, vacina: DataFrame) -> DataFrame:
     """The pairs of vaccines given on one day, with the cases that have them and the severe share.
 

@@ -16,8 +16,9 @@ REJECT_TERMS = ("BELGIUM",)
 # The member of a delivered archive that holds the register.
 ARCHIVE_MEMBER = "registro.csv"
 
-# The first and last year that reports cover by default.
-REPORT_YEARS = (2021, 2024)
+# The first and last year that a report covers.
+Years = tuple[int, int]
+REPORT_YEARS: Years = (2021, 2024)
 
 # The attributes of each entity, in the order of the delivered file.
 EVENT_COLUMNS = (
@@ -77,6 +78,21 @@ INTEGER_COLUMNS = ("ds_dia_duracao_ea", "nu_mes_gestante", "nu_idade")
 # Raw cells that are parallel lists, with one item per dose or per drug.
 LIST_COLUMNS = {"vacina": VACCINE_COLUMNS, "medicamento": MEDICATION_COLUMNS[1:]}
 
+# The columns that hold one label from a short list, and that reports group by.
+LABEL_COLUMNS = (
+    "ds_situacao_notificacao",
+    "ds_evolucao_caso",
+    "ds_casualidade",
+    "ds_conduta",
+    "ds_diagnostico",
+    "ds_tipo_encerramento",
+    "ds_class_gravidade_ea",
+    "ds_sexo",
+    "ds_raca_cor",
+    "no_estado_notificacao",
+    "ds_tipo_atendimento",
+)
+
 # Lot numbers are only unique within a vaccine.
 LOT = ("ds_imuno", "ds_lote_imuno")
 

@@ -11,8 +11,7 @@ from casebook.functions.text import item_set
 from casebook.operators.counting import by_frequency, count_by
 from casebook.operators.ordering import top_per_group
 from casebook.register.prepare import suspect_key, tally, typed_rows
-from casebook.register.schema import REPORT_YEARS
-from casebook.register.yearly import Years
+from casebook.register.schema import REPORT_YEARS, Years
 from casebook.sources.workspace import checkpoint
 
 _LISTS = {"vaccines": "ds_imuno", "events": "ds_evento_adverso"}
@@ -47,7 +46,9 @@ def count_pairs(reports: DataFrame, *strata: str) -> DataFrame:
     )
 
 
-def top_events_per_vaccine_year(raw: DataFrame, k: int = 5, years: Years = REPORT_YEARS) -> DataFrame:
+def top_events_per_vaccine_year(
+    raw: DataFrame, k: int = 5, years: Years = REPORT_YEARS
+) -> DataFrame:
     """The `k` single events most often notified with each vaccine in each year."""
     pairs = (
         named_in_reports(raw, "dt_notificacao")
@@ -96,7 +97,7 @@ def frequent_event_sets(raw: DataFrame, one_in: int = 1000, min_rows: int = 2) -
     weighted = checkpoint(event_sets(raw))
     total = weighted.selectExpr("coalesce(sum(casos), 0)").first()[0]
     needed = max(min_rows, math.ceil(total / one_in))
-    # FP-growth takes a share and rounds its product up; half a row keeps that exact.
+    # FP-growth takes the ceiling of a share of the rows; half a row of slack keeps that exact.
     miner = FPGrowth(itemsCol="events", minSupport=min((needed - 0.5) / max(total, 1), 1.0))
     found = miner.fit(_one_row_each(weighted)).freqItemsets
     return found.where(f"freq >= {needed}").selectExpr(
@@ -110,8 +111,9 @@ def frequent_event_sets(raw: DataFrame, one_in: int = 1000, min_rows: int = 2) -
 def _one_row_each(weighted: DataFrame, per_part: int = 10_000) -> DataFrame:
     """Repeat each set `casos` times, since FP-growth has no weights; common sets are spread."""
     parts = weighted.selectExpr("*", f"explode(sequence(0, casos - 1, {per_part})) AS done")
-    spread = parts.repartition(weighted.sparkSession.sparkContext.defaultParallelism, "events", "done")
-    return spread.selectExpr(f"explode(array_repeat(events, int(least(casos - done, {per_part})))) events")
+    tasks = weighted.sparkSession.sparkContext.defaultParallelism
+    copies = f"array_repeat(events, int(least(casos - done, {per_part})))"
+    return parts.repartition(tasks, "events", "done").selectExpr(f"explode({copies}) AS events")
 
 
 def _with_sets(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from casebook.operators.counting import count_by
 from casebook.operators.integrity import stack
 from casebook.operators.quantiles import QUARTILES
 from casebook.register.cases import cases, is_severe, with_case
-from casebook.register.schema import KEY, REPORT_YEARS
-from casebook.register.yearly import Years
+from casebook.register.schema import KEY, REPORT_YEARS, Years
 
 
 def monthly_volume_trend(evento: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:

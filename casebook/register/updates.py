@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.measures import percent
 from casebook.functions.text import cleaned_label, may_contain_once_cleaned, null_if_missing
 from casebook.operators.changes import collapse_runs, replace_keys
-from casebook.operators.joins import many_per_key, one_per_key, salted_join
+from casebook.operators.joins import Side, filter_by_keys, find_hot_keys, one_per_key, salted_join
 from casebook.operators.ordering import last_per_key
 from casebook.register.cases import is_severe
 from casebook.register.prepare import explode_items, has_corrupt_key, typed_rows
@@ -25,14 +26,16 @@ REJECTED_UPDATES = "rejected_updates"
 def usable_updates(
     updates: DataFrame, columns: Sequence[str], lists: Sequence[str] = ()
 ) -> DataFrame:
-    """The updates with a sound key: their order, whether they are `deleted`, and typed `columns`."""
+    """The updates with a sound key: their order, whether `deleted`, and typed `columns`."""
     chosen = updates.selectExpr(
         KEY, "update_id", "changed_at", "change_type = 'delete' AS deleted", *columns
     )
     return typed_rows(chosen, lists).where(f"{KEY} IS NOT NULL")
 
 
-def last_updates(updates: DataFrame, columns: Sequence[str], lists: Sequence[str] = ()) -> DataFrame:
+def last_updates(
+    updates: DataFrame, columns: Sequence[str], lists: Sequence[str] = ()
+) -> DataFrame:
     """The last of each key's `usable_updates`."""
     return last_per_key(usable_updates(updates, columns, lists), KEY, ["changed_at", "update_id"])
 
@@ -74,11 +77,13 @@ def merge_doses(updates: DataFrame, database: Database, table: str = "vacina") -
 def revision_diff(evento: DataFrame, updates: DataFrame) -> DataFrame:
     """Each stored value that `merge_events` would replace with another, both as text."""
     latest = last_updates(updates, EVENT_COLUMNS).where("NOT deleted")
-    revised = latest.selectExpr(KEY, f"struct({', '.join(EVENT_COLUMNS)}) AS new")
+    revised = checkpoint(latest.selectExpr(KEY, f"struct({', '.join(EVENT_COLUMNS)}) AS new"))
+    stored = Side(filter_by_keys(evento, KEY, revised), find_hot_keys(evento, KEY))
     fields = ", ".join(f"'{name}', string({name}), string(new.{name})" for name in EVENT_COLUMNS)
     return (
-        salted_join(KEY, many_per_key(evento, KEY), one_per_key(revised))
-        .selectExpr(KEY, f"stack({len(EVENT_COLUMNS)}, {fields}) (column_name, old_value, new_value)")
+        salted_join(KEY, stored, one_per_key(revised))
+        .selectExpr(KEY, f"stack({len(EVENT_COLUMNS)}, {fields})")
+        .toDF(KEY, "column_name", "old_value", "new_value")
         .where("old_value IS DISTINCT FROM new_value")
         .distinct()
     )
@@ -95,3 +100,26 @@ def status_history(updates: DataFrame) -> DataFrame:
         }
     )
     return collapse_runs(states, KEY, "changed_at", "update_id", ["status", "severe", "deleted"])
+
+
+def month_end_status(history: DataFrame) -> DataFrame:
+    """From a `status_history`: the notifications as they stood after each month with a change.
+
+    A period adds to the counts in the month it starts and takes away in the month it ends, so the
+    work does not depend on how long it lasts.
+    """
+    monthly = (
+        history.where("NOT deleted")
+        .selectExpr("status", "severe", "stack(2, valid_from, 1, valid_to, -1) AS (moment, step)")
+        .where("moment IS NOT NULL")
+        .groupBy(F.expr("last_day(moment) AS month_end"))
+        .agg(
+            F.expr("sum(step) AS casos"),
+            F.expr("sum(if(status = 'encerrado', step, 0)) AS encerrados"),
+            F.expr("sum(if(severe, step, 0)) AS graves"),
+        )
+    )
+    # The window sees one row per month.
+    totals = (f"sum({name}) OVER (ORDER BY month_end) AS {name}" for name in monthly.columns[1:])
+    standing = monthly.selectExpr("month_end", *totals)
+    return standing.withColumn("percentual_grave", percent("graves", "casos"))

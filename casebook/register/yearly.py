@@ -11,9 +11,7 @@ from casebook.functions.measures import percent_of, within_years
 from casebook.operators.counting import widen
 from casebook.operators.integrity import stack_labelled
 from casebook.register.cases import is_severe
-from casebook.register.schema import KEY, REPORT_YEARS
-
-Years = tuple[int, int]
+from casebook.register.schema import KEY, REPORT_YEARS, Years
 
 
 def annual_volume(events: DataFrame) -> DataFrame:
@@ -76,7 +74,9 @@ def condense(evento: DataFrame) -> DataFrame:
 def all_reports(events: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     """The four reports as one long table of `report`, `ano`, `label` and `value`."""
     share = severe_share_by_year(events, years)
-    classes = share.selectExpr("ano", "stack(2, 'grave', grave, 'nao grave', nao_grave) (label, value)")
+    classes = share.selectExpr(
+        "ano", "stack(2, 'grave', grave, 'nao grave', nao_grave) (label, value)"
+    )
     reports = {
         "volume": annual_volume(events).toDF("ano", "value"),
         "gravidade": classes.where("value IS NOT NULL"),

@@ -80,7 +80,9 @@ class Database:
 
     def overwrite_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite several tables at the same time."""
-        run_together(self.spark, [partial(self.overwrite_table, *table) for table in tables.items()])
+        run_together(
+            self.spark, [partial(self.overwrite_table, *table) for table in tables.items()]
+        )
 
     def rewrite_table(self, table: str, rows: DataFrame) -> None:
         """Replace an unpartitioned table's rows with `rows`, which may be computed from it.

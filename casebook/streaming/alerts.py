@@ -25,7 +25,7 @@ def start_lot_alerts(
     threshold: int = 3,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add a row to `lot_alerts`, once, when a stream of events gives a lot `threshold` severe cases.
+    """Add a row to `lot_alerts`, once, when arriving events give a lot `threshold` severe cases.
 
     The view `alerted_lots` has those lots' current figures. The state holds one row per severe
     case, and a lot only adds up the cases that are new, so no lot keeps a list of them.

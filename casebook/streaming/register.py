@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from casebook.register.audits import CORRUPT_ROWS
 from casebook.register.load import typed_entities
 from casebook.register.prepare import corrupt_rows, typed_rows
-from casebook.register.schema import KEY, REPORT_YEARS
-from casebook.register.yearly import Years, severe_share_by_year
+from casebook.register.schema import KEY, REPORT_YEARS, Years
+from casebook.register.yearly import severe_share_by_year
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import run_together
 from casebook.streaming.sinks import for_each_batch, stream_writer

@@ -85,7 +85,8 @@ class RunningTable:
             database.move_table(table.log, table._folder(newest))
         columns = ", ".join(table._folded(name) for name in schema.names)
         database.create_view(
-            name, f"SELECT {columns} FROM {database.qualified(table.log)} GROUP BY {quoted_list(keys)}"
+            name,
+            f"SELECT {columns} FROM {database.qualified(table.log)} GROUP BY {quoted_list(keys)}",
         )
         return table
 
@@ -99,7 +100,8 @@ class RunningTable:
         rows = changes.selectExpr(*map(quoted, self.schema.names), f"{batch}L AS {BATCH}")
         compacts = self._folder(batch) != self._folder(batch - 1)
         if compacts:
-            rows = rows.unionByName(self.as_of(batch - 1).selectExpr("*", f"{batch - 1}L AS {BATCH}"))
+            folded = self.as_of(batch - 1).selectExpr("*", f"{batch - 1}L AS {BATCH}")
+            rows = rows.unionByName(folded)
         write_batch_folder(rows, self._folder(batch), batch, self.database.file_format)
         if compacts:
             self.database.move_table(self.log, self._folder(batch))

@@ -63,7 +63,9 @@ def start_daily_updates(
         )
 
     sums = dict.fromkeys(("n_upserts", "n_deletes", "n_late"), "sum")
-    counts = RunningTable.create(database, DAILY_UPDATES, count(fields).schema, ["dia", state], **sums)
+    counts = RunningTable.create(
+        database, DAILY_UPDATES, count(fields).schema, ["dia", state], **sums
+    )
     database.create_table(LATE_UPDATES, fields.schema, batched=True)
 
     def write(sightings: DataFrame, batch: int) -> None:
@@ -107,7 +109,8 @@ def start_case_spans(
     def write(arrived: DataFrame, batch: int) -> None:
         earliest = F.expr("min(opened_at) AS opened_at")
         milestones.add(arrived.groupBy(KEY, "closed_at").agg(earliest), batch)
-        known = milestones.as_of(batch).join(milestones.changes(batch).select(KEY), KEY, "left_semi")
+        touched = milestones.changes(batch).select(KEY)
+        known = milestones.as_of(batch).join(touched, KEY, "left_semi")
         spans.add(_pair(known, find_hot_keys(database.read_table(milestones.log), KEY)), batch)
 
     return for_each_batch(marks, database, CASE_SPANS, write, interval, "append")
@@ -116,7 +119,9 @@ def start_case_spans(
 def with_overdue(spans: DataFrame, as_of: datetime, allowed_days: int = 30) -> DataFrame:
     """Flag the cases that took, or by `as_of` have taken, more than `allowed_days` to close."""
     end = f"coalesce(closed_at, TIMESTAMP_NTZ'{as_of}')"
-    return spans.selectExpr("*", f"{end} > opened_at + INTERVAL {24 * allowed_days} HOURS AS overdue")
+    return spans.selectExpr(
+        "*", f"{end} > opened_at + INTERVAL {24 * allowed_days} HOURS AS overdue"
+    )
 
 
 def _pair(milestones: DataFrame, hot_keys: dict) -> DataFrame:

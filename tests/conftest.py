@@ -56,6 +56,7 @@ def as_if_large(settings, monkeypatch) -> None:
         }
     )
     monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 3)
     monkeypatch.setattr(signatures, "MAX_SIGNATURES_PER_KEY", 3)
 

@@ -90,7 +90,9 @@ def cleaned(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(c for c in decomposed if c.isascii() and (c.isalnum() or c.isspace() or c == "_"))
+    return "".join(
+        c for c in decomposed if c.isascii() and (c.isalnum() or c.isspace() or c == "_")
+    )
 
 
 def present(text: str | None) -> str | None:

@@ -21,6 +21,7 @@ from tests.support import (
     present,
     read_rows,
     rows,
+    typed,
     unzipped,
     zipped,
 )
@@ -80,22 +81,43 @@ def test_torn_records_are_mended_across_block_borders(spark, data_dir, tiny_bloc
     assert_same_rows(loading.repair_torn_records(spark, data_dir), expected)
 
 
+def test_the_scorecard_counts_the_faults_of_each_archive(spark, data_dir):
+    expected = []
+    for archive in read_rows(data_dir, "register_archives"):
+        header, records = delimited(unzipped(archive["payload"]))
+        fitting = [named(header, record) for record in records if len(record) <= len(header)]
+        kept = [(key, typed("dt_notificacao", d)) for key, d, *_ in fitting if not is_corrupt(key)]
+        days = [day for _, day in kept if day]
+        faults = (
+            sum(len(record) < len(header) for record in records),
+            len(records) - len(fitting),
+            len(fitting) - len(kept),
+            sum(present(key) is None for key, _ in kept),
+            len(kept) - len(days),
+        )
+        if records:
+            span = (min(days, default=None), max(days, default=None))
+            expected.append((archive["archive_id"], len(records), *faults, *span))
+    assert_same_rows(loading.delivery_scorecard(spark, data_dir), expected)
+
+
 def test_every_archive_is_listed(spark, data_dir):
     expected = []
     for archive in read_rows(data_dir, "register_archives"):
         archive_id, path = archive["archive_id"], archive["source_path"]
-        try:
-            entries, opened = zipfile.ZipFile(io.BytesIO(archive["payload"] or b"")).infolist(), True
-        except zipfile.BadZipFile:
-            entries, opened = [], False
+        content = io.BytesIO(archive["payload"] or b"")
+        opened = zipfile.is_zipfile(content)
+        entries = zipfile.ZipFile(content).infolist() if opened else []
         listed = [(i, path, e.filename, e.file_size) for i, e in enumerate(entries, start=1)]
-        expected += [(archive_id, *e, opened, not opened) for e in listed or [(0, path, None, None)]]
+        for entry in listed or [(0, path, None, None)]:
+            expected.append((archive_id, *entry, opened, not opened))
     result = loading.list_archive_members(spark, data_dir)
     assert_same_rows(result.withColumn("error", F.expr("error != '' IS TRUE")), expected)
 
 
 def test_bad_quoting_costs_no_other_record(spark):
-    content = b'"a"|b\n5" wide|x"y\n"two\r\n\r\nlines"|""\n""\nlone\rreturn|1\n"never closed|2\nlast|3'
+    content = b'"a"|b\n5" wide|x"y\n"two\r\n\r\nlines"|""\n""\n'
+    content += b'lone\rreturn|1\n"never closed|2\nlast|3'
     records = deliveries.read_records(payloads(spark, content), ["a", "b"])
     assert rows(records.select("a", "b")) == [
         ('5" wide', 'x"y'),
@@ -110,7 +132,9 @@ def test_bad_quoting_costs_no_other_record(spark):
 def test_long_quoted_fields_are_read_whole_in_any_dialect(spark):
     text = 'ação "€";\n' * 20_000
     content = f'b;a\n"{text.replace(chr(34), 2 * chr(34))}";1\n'.encode()
-    records = deliveries.read_records(payloads(spark, content), ["a", "b"], None, Dialect(";", "utf8"))
+    records = deliveries.read_records(
+        payloads(spark, content), ["a", "b"], None, Dialect(";", "utf8")
+    )
     assert rows(records.select("a", "b")) == [("1", text)]
 
 
@@ -122,7 +146,9 @@ def test_one_large_archive_is_spread_over_tasks(spark, tiny_blocks, as_if_large)
     assert max(sizes) < 5000
 
 
-def test_a_folder_reads_like_a_table_even_if_files_are_too_large_for_a_row(spark, data_dirs, tmp_path):
+def test_a_folder_reads_like_a_table_even_if_files_are_too_large_for_a_row(
+    spark, data_dirs, tmp_path
+):
     folder = tmp_path / "in box 100%"
     for table in ("register_archives", "register_files"):
         (folder / table).mkdir(parents=True)
@@ -142,14 +168,16 @@ def test_a_folder_reads_like_a_table_even_if_files_are_too_large_for_a_row(spark
         return deliveries.header_drift(files, COLUMNS).drop("first_received", "last_received")
 
     compare("register_archives", records)
-    compare("register_archives", lambda archives: archives.select(deliveries.content_digest(archives)))
+    compare(
+        "register_archives", lambda archives: archives.select(deliveries.content_digest(archives))
+    )
     compare("register_files", headers)
 
 
 def test_headers_are_decoded_and_end_at_the_first_line_break(spark):
-    files = payloads(spark, b"b|a|\xe9\nx", b"b|a|\xe9\r\xe9", b"\na").withColumn("received_at", F.lit(0))
+    files = payloads(spark, b"b|a|\xe9\nx", b"b|a|\xe9\r\xe9", b"\na")
     assert_same_rows(
-        deliveries.header_drift(files, ["a", "b", "c"]),
+        deliveries.header_drift(files.withColumn("received_at", F.lit(0)), ["a", "b", "c"]),
         [("b|a|é", 2, 0, 0, ["c"], ["é"], True), ("", 1, 0, 0, ["a", "b", "c"], [""], False)],
     )
 

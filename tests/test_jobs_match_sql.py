@@ -15,6 +15,7 @@ SPLITTING_JOBS = [
     "corrupt_key_audit",
     "drug_spelling_clusters",
     "join_entities",
+    "key_violations",
     "linked_case_clusters",
     "lot_severe_clusters",
     "profile_numeric_columns",

@@ -35,33 +35,38 @@ def table(result) -> pd.DataFrame:
 def test_severity_scores_beat_the_base_rate_on_later_cases(spark, data_dirs):
     scored = table(surveillance.predict_severity(spark, data_dirs["sample"]))
     assert scored[KEY].is_unique and scored.score.between(0, 1).all()
-    judged = scored.dropna().astype({"severe": int})
-    n_severe, n_other = judged.severe.sum(), (1 - judged.severe).sum()
-    ranks = judged.score.rank()[judged.severe == 1].sum() - n_severe * (n_severe + 1) / 2
-    assert len(judged) > 1000 and ranks / (n_severe * n_other) > 0.8
-    assert ((judged.score - judged.severe) ** 2).mean() < 0.9 * judged.severe.var()
+    decided = scored.dropna().astype({"severe": int})
+    n_severe, n_other = decided.severe.sum(), (1 - decided.severe).sum()
+    ranks = decided.score.rank()[decided.severe == 1].sum() - n_severe * (n_severe + 1) / 2
+    assert len(decided) > 1000 and ranks / (n_severe * n_other) > 0.8
+    assert ((decided.score - decided.severe) ** 2).mean() < 0.9 * decided.severe.var()
 
 
 def test_severity_scores_ignore_the_verdicts_of_the_cases_they_score(spark, data_dirs):
     evento, *others = read_all(spark, data_dirs["odd"], "evento", "vacina", "paciente")
     scored = rows(triage.predict_severity(evento, *others))
-    judged = F.col(KEY).isin([key for key, severe, _ in scored if severe])
-    verdict = F.when(judged, "Nao").otherwise(F.col("ds_encerramento_grave"))
+    decided = F.col(KEY).isin([key for key, severe, _ in scored if severe])
+    verdict = F.when(decided, "Nao").otherwise(F.col("ds_encerramento_grave"))
     again = triage.predict_severity(evento.withColumn("ds_encerramento_grave", verdict), *others)
     assert any(severe for _, severe, _ in scored)
-    assert {k: s for k, _, s in rows(again)} == pytest.approx({k: s for k, _, s in scored}, abs=1e-9)
+    assert {k: s for k, _, s in rows(again)} == pytest.approx(
+        {k: s for k, _, s in scored}, abs=1e-9
+    )
 
 
 @pytest.mark.parametrize(("verdict", "score"), [("Sim", 1.0), ("Nao", 0.0), (None, 0.5)])
 def test_severity_scores_with_nothing_to_tell_apart(spark, tmp_path, verdict, score):
     evento = [{KEY: "old", "dt_notificacao": date(2021, 1, 1), "ds_encerramento_grave": verdict}]
-    folder = data_folder(tmp_path, evento=[*evento, {KEY: "new"}, {}], vacina=[{KEY: "x"}], paciente=[])
+    folder = data_folder(
+        tmp_path, evento=[*evento, {KEY: "new"}, {}], vacina=[{KEY: "x"}], paciente=[]
+    )
     expected = [("new", None, score)] + [("old", None, score)] * (verdict is None)
     assert_same_rows(surveillance.predict_severity(spark, folder), expected)
 
 
 def test_suggested_diagnoses_are_mostly_right_on_later_events(spark, data_dirs):
-    diagnosed = table(surveillance.suggest_diagnosis(spark, data_dirs["sample"])).dropna(subset="diagnosis")
+    suggested = table(surveillance.suggest_diagnosis(spark, data_dirs["sample"]))
+    diagnosed = suggested.dropna(subset="diagnosis")
     assert len(diagnosed) > 1000 and (diagnosed.diagnosis == diagnosed.suggested).mean() > 0.6
 
 
@@ -99,8 +104,12 @@ def test_an_age_never_affects_its_own_estimate(spark, data_dirs):
 
 
 def test_the_only_known_age_estimates_all_but_itself(spark, tmp_path, data_dirs):
-    patients = [{KEY: k, "nu_idade": age} for k, age in [("a", 40), ("a", 30), ("b", 999), (None, 5)]]
-    result = surveillance.impute_missing_age(spark, data_folder(tmp_path, paciente=patients, vacina=[]))
+    patients = [
+        {KEY: k, "nu_idade": age} for k, age in [("a", 40), ("a", 30), ("b", 999), (None, 5)]
+    ]
+    result = surveillance.impute_missing_age(
+        spark, data_folder(tmp_path, paciente=patients, vacina=[])
+    )
     assert_same_rows(result, [("a", 30, None, 30.0), ("b", None, 30.0, 30.0)])
     assert surveillance.impute_missing_age(spark, data_dirs["empty"]).isEmpty()
 
@@ -164,7 +173,9 @@ def test_shrinkage_finds_a_real_signal_but_not_a_fluke_or_a_confounder(spark, tm
     counts |= {("new", "odd", "40"): 1, ("infant", "crying", "0"): 200, ("infant", "e0", "0"): 20}
     columns = ("ds_imuno", "ds_evento_adverso", "nu_idade")
     register = [dict(zip(columns, cell)) for cell in Counter(counts).elements()]
-    result = surveillance.shrunken_signal_scores(spark, data_folder(tmp_path, flat_register=register))
+    result = surveillance.shrunken_signal_scores(
+        spark, data_folder(tmp_path, flat_register=register)
+    )
     scores = table(result).set_index(["vaccine", "event"]).sort_values("position")
 
     assert list(scores.index[scores.is_signal]) == [("v0", "harm")] == list(scores.index[:1])

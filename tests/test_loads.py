@@ -53,11 +53,15 @@ def expected_log(data_dir) -> tuple[list[tuple], list[dict]]:
     for archive in sorted(archives, key=lambda a: (a["received_at"], a["archive_id"])):
         payload = archive["payload"]
         if unzipped(payload) is None or payload in seen:
-            log.append((archive["archive_id"], "duplicate" if payload in seen else "unreadable", 0, 0, 0))
+            log.append(
+                (archive["archive_id"], "duplicate" if payload in seen else "unreadable", 0, 0, 0)
+            )
             continue
         seen.add(payload)
         kept, fates = sort_records(payload)
-        log.append((archive["archive_id"], "loaded", len(kept), fates["corrupt_key"], fates["overlong"]))
+        log.append(
+            (archive["archive_id"], "loaded", len(kept), fates["corrupt_key"], fates["overlong"])
+        )
         loaded += kept
     return log, loaded
 
@@ -116,7 +120,9 @@ def test_the_whole_run_equals_the_reports_on_the_kept_records(spark, data_dir, d
     for report in (result.volume, result.severe_share, result.conduct):
         assert report.ano.dropna().is_monotonic_decreasing
 
-    expected = [("volume", year, None, float(n)) for year, n in rows(sql_result("annual_volume", flat))]
+    expected = [
+        ("volume", year, None, float(n)) for year, n in rows(sql_result("annual_volume", flat))
+    ]
     for year, severe, other, share in rows(sql_result("severe_share_by_year", flat)):
         counts = {"grave": severe, "nao grave": other}
         expected += [("gravidade", year, k, float(n)) for k, n in counts.items() if n is not None]

@@ -47,7 +47,9 @@ def test_copies_of_one_row_are_spread_and_numbered_consecutively(spark, as_if_la
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     keys = ["a" * 9 + "bcdde" + "-" * 7, "a" * 5 + "b" * 11 + "dx----", "abbc" + "d" * 8 + "yyyyy"]
     first, *others = (
-        from_rows(spark, [(k.strip("-") or None, i % 4) for i, k in enumerate(ks)], f"k string, v{t} int")
+        from_rows(
+            spark, [(k.strip("-") or None, i % 4) for i, k in enumerate(ks)], f"k string, v{t} int"
+        )
         for t, ks in enumerate(keys)
     )
     sides = [joins.many_per_key(table, "k") for table in (first, *others)]
@@ -89,7 +91,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
 def test_no_name_within_reach_is_missed(spark, max_edits):
     rng = random.Random(3)
-    typed, listed = ({"".join(rng.choices("abc", k=rng.randint(0, 8))) for _ in range(120)} for _ in "12")
+    typed, listed = (
+        {"".join(rng.choices("abc", k=rng.randint(0, 8))) for _ in range(120)} for _ in "12"
+    )
     found = join_within_edits(
         from_rows(spark, product([1], typed), "g int, a string"),
         "a",
@@ -108,7 +112,9 @@ def test_a_stratified_sample_is_exact_even_and_independent_of_row_order(spark, a
     sizes = Counter(stratum for _, stratum in rows(frame))
     assert Counter(row[1:] for row in sample) == {s: math.ceil(s[1] / 20) for s in sizes.items()}
     assert 160 < sum(stratum == 3 and int(key) < 5000 for key, stratum, _ in sample) < 240
-    assert_same_rows(stratified_sample(frame.repartition(3).sort(F.desc("k")), "k", ["s"], 20), sample)
+    assert_same_rows(
+        stratified_sample(frame.repartition(3).sort(F.desc("k")), "k", ["s"], 20), sample
+    )
 
 
 def test_pivot_columns_are_sorted_and_distinct(spark):
@@ -130,7 +136,9 @@ def test_too_many_pivot_labels_are_an_error(spark, monkeypatch):
 
 def test_numeric_profiles_agree_with_pandas(spark, as_if_large):
     rng = random.Random(4)
-    table = pd.DataFrame({"x": [rng.choice([5.0, rng.gauss(0, 50), math.nan]) for _ in range(3000)]})
+    table = pd.DataFrame(
+        {"x": [rng.choice([5.0, rng.gauss(0, 50), math.nan]) for _ in range(3000)]}
+    )
     table["few"] = pd.Series([1.0, 2.0, 3.0, 10.0])
     table["none"] = math.nan
     frame = spark.createDataFrame(table)
@@ -140,13 +148,17 @@ def test_numeric_profiles_agree_with_pandas(spark, as_if_large):
     ]
     assert_same_rows(profiling.describe_numeric(frame, frame.columns), expected)
     approximate = profiling.describe_numeric(frame, frame.columns, exact=False)
-    assert_same_rows(approximate.drop("q1", "median", "q3"), [row[:5] + row[8:] for row in expected])
+    assert_same_rows(
+        approximate.drop("q1", "median", "q3"), [row[:5] + row[8:] for row in expected]
+    )
     assert [median for (median,) in rows(approximate.select("median"))] == [5.0, 2.0, None]
 
 
 def test_types_are_inferred_from_all_values(spark):
     cells = [("007", "1", "1", "1", "NA"), ("008", "NA", "1e2", "1d", None)]
-    frame = from_rows(spark, cells, "code string, whole string, real string, text string, no string")
+    frame = from_rows(
+        spark, cells, "code string, whole string, real string, text string, no string"
+    )
     inferred = profiling.infer_types(frame, keep_text=["code"])
     assert rows(inferred) == [("007", 1, 1.0, "1", None), ("008", None, 100.0, "1d", None)]
     assert rows(profiling.list_columns(inferred))[:3] == [
@@ -158,4 +170,6 @@ def test_types_are_inferred_from_all_values(spark):
 
 def test_the_null_report_takes_columns_of_any_type(spark):
     report = profiling.null_report(spark.sql("VALUES (1, '-', 1), (NULL, 'NA', 2) AS t(a, b, c)"))
-    assert rows(report) == [("a", 1, 2, 1, 0, True), ("b", 2, 2, 1, 1, True), ("c", 3, 2, 0, 0, False)]
+    assert rows(report) == [
+        ("a", 1, 2, 1, 0, True), ("b", 2, 2, 1, 1, True), ("c", 3, 2, 0, 0, False)
+    ]

@@ -60,7 +60,9 @@ def test_a_staged_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
 
 
 def test_a_model_document_gives_schemas_and_links():
-    attributes = [{"name": "Id", "type": "int", "pk": True}, {"name": "1st", "type": "date", "pk": 1}]
+    attributes = [
+        {"name": "Id", "type": "int", "pk": True}, {"name": "1st", "type": "date", "pk": 1}
+    ]
     links = [{"from": "A", "to": "B", "cardinality": "1:N"}, "not a link"]
     model = EntityModel.from_json(document(("A", attributes), relationships=links))
     assert model.entities["a"].simpleString() == "struct<Id:int,1st:date>"
@@ -139,7 +141,9 @@ def test_merging_again_changes_nothing(spark, data_dirs, database):
 
 
 def test_missing_local_values_become_null(spark):
-    table = pd.DataFrame({"text": ["a", float("nan")], "day": [None, date(21, 3, 15)], "x": [1, None]})
+    table = pd.DataFrame(
+        {"text": ["a", float("nan")], "day": [None, date(21, 3, 15)], "x": [1, None]}
+    )
     assert rows(from_local(spark, table)) == [("a", None, 1.0), (None, date(21, 3, 15), None)]
 
 

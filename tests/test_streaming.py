@@ -29,7 +29,9 @@ def run_in_parts(spark, data_dirs, tmp_path, monkeypatch, settings):
         random.Random(6).shuffle(arriving)
         for part in range(4):
             if part < 3:
-                write_table(inbox / f"{table}.parquet" / f"{part}.parquet", table, arriving[part::3])
+                write_table(
+                    inbox / f"{table}.parquet" / f"{part}.parquet", table, arriving[part::3]
+                )
             database = ensure_database(spark, unique_name("stream"), str(location))
             result = jobs()[job](spark, str(inbox), database)
             if part == 1:
@@ -41,7 +43,9 @@ def run_in_parts(spark, data_dirs, tmp_path, monkeypatch, settings):
 
 
 def forget_last_commit(location: Path) -> None:
-    commits = [*location.glob("_checkpoints/*/commits/1"), *location.glob("_checkpoints/*/commits/.1.*")]
+    commits = [
+        *location.glob("_checkpoints/*/commits/1"), *location.glob("_checkpoints/*/commits/.1.*")
+    ]
     assert commits
     for file in commits:
         file.unlink()

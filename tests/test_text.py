@@ -103,7 +103,9 @@ def test_matching_and_dropping_partition_the_rows(spark, terms, matched):
     keys = ["N1", "N1", "BELGIUM", "x BELGIUM y", "belgium", None]
     frame = texts(spark, keys)
     assert_same_rows(rows_matching(frame, "a.text", terms), zip(matched))
-    assert_same_rows(drop_matching(frame, "a.text", terms), zip(k for k in keys if k not in matched))
+    assert_same_rows(
+        drop_matching(frame, "a.text", terms), zip(k for k in keys if k not in matched)
+    )
 
 
 def test_literal_terms_are_not_patterns(spark):
@@ -114,7 +116,8 @@ def test_literal_terms_are_not_patterns(spark):
 @pytest.mark.parametrize("terms", [["BELGIUM"], ["TEL", "UM"], ["^B.*M$"]])
 def test_the_cheap_test_misses_no_match(spark, terms):
     frame = texts(spark, ["BEL-GIUM", "ＢELGIUM", "℡", "BELGIU㎆", "NT-1", "", None])
-    exact, cheap = contains_any(clean_text("a.text"), terms), may_contain_once_cleaned("a.text", terms)
+    exact = contains_any(clean_text("a.text"), terms)
+    cheap = may_contain_once_cleaned("a.text", terms)
     matches = [chance for match, chance in rows(frame.select(exact, cheap)) if match]
     assert matches and all(matches)
 
@@ -125,8 +128,20 @@ def test_the_cheap_test_misses_no_match(spark, terms):
     [
         (
             parse_date,
-            {"15032021": date(2021, 3, 15), "15030021": date(21, 3, 15), "10101582": date(1582, 10, 10)},
-            ["5032021", "31022021", "20210315", "15/03/2021", " 15032021", "15032021\n", "01010000"],
+            {
+                "15032021": date(2021, 3, 15),
+                "15030021": date(21, 3, 15),
+                "10101582": date(1582, 10, 10),
+            },
+            [
+                "5032021",
+                "31022021",
+                "20210315",
+                "15/03/2021",
+                " 15032021",
+                "15032021\n",
+                "01010000",
+            ],
         ),
         (
             parse_integer,
@@ -141,3 +156,11 @@ def test_parsers_give_null_for_what_does_not_fit(spark, settings, ansi, parse, v
     settings({"spark.sql.ansi.enabled": ansi})
     parsed = rows(texts(spark, [*valid, *invalid, "", None]).select(parse("a.text")))
     assert [value for (value,) in parsed] == [*valid.values(), *[None] * (len(invalid) + 2)]
+
+
+def test_dates_in_other_layouts(spark):
+    frame = texts(spark, ["2021-03-15", "15.03.2021", "15/03/2021"])
+    parsed = frame.select(parse_date("a.text", "yyyy-MM-dd"), parse_date("a.text", "dd.MM.yyyy"))
+    assert rows(parsed) == [(date(2021, 3, 15), None), (None, date(2021, 3, 15)), (None, None)]
+    with pytest.raises(ValueError, match="layout"):
+        parse_date("a.text", "dd/MM/yy")
