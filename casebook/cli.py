@@ -45,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load a folder of ZIP archives and print the reports")
     load.add_argument("folder")
     load.add_argument("--member", default=ARCHIVE_MEMBER, help="the file to read in each archive")
+    load.add_argument(
+        "--plain", dest="member", action="store_const", const=None, help="the files are not zipped"
+    )
     load.add_argument("--reject", nargs="*", default=REJECT_TERMS, help="patterns of corrupt keys")
     load.add_argument("--years", nargs=2, type=int, default=REPORT_YEARS, metavar=("FIRST", "LAST"))
     load.add_argument("--incremental", action="store_true", help="add only the new archives")

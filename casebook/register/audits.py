@@ -23,7 +23,7 @@ from casebook.register.prepare import (
 )
 from casebook.register.schema import KEY, MAX_AGE, REJECT_TERMS, REPORT_YEARS, Years
 from casebook.sources.catalog import Database
-from casebook.sources.workspace import run_together
+from casebook.sources.workspace import checkpoint, run_together
 
 # The table of flat rows that were rejected for their key.
 CORRUPT_ROWS = "corrupt_rows"
@@ -134,7 +134,7 @@ def vaccine_code_conflicts(vacina: DataFrame) -> DataFrame:
     """The names found with a vaccine code besides its most frequent, usual name."""
     named = vacina.select("co_imuno", stored_label("ds_imuno").alias("other_name")).dropna()
     compared = with_group_totals(
-        count_by(named, named.columns),
+        checkpoint(count_by(named, named.columns)),
         group="co_imuno",
         member="other_name",
         usual_name=commonest("other_name", "n_rows"),

@@ -33,12 +33,14 @@ def load_new_archives(
     source: intake.Source,
     database: Database,
     reject_terms: Terms = REJECT_TERMS,
-    member: str = ARCHIVE_MEMBER,
+    member: str | None = ARCHIVE_MEMBER,
 ) -> None:
     """Add the archives that `load_log` does not list yet to the entity tables, and log them.
 
     An archive's status is `unreadable`, `duplicate` if the same bytes came before, or `loaded`.
     """
+    if database.holds("evento/_SUCCESS", "evento/_spark_metadata", "_versions"):
+        raise ValueError(f"{database.name} is kept by full loads, merges or a stream; use another")
     spark, log_schema = database.spark, StructType.fromDDL(_LOG_COLUMNS)
     schemas = {
         **MODEL.entities,
@@ -51,7 +53,7 @@ def load_new_archives(
     runs = finished_batches(spark, database.folder(LOAD_LOG))
     run = max(runs, default=0) + 1
     log = read_batches(spark, database.folder(LOAD_LOG), runs, log_schema, database.file_format)
-    pending = _unlogged(intake.as_archives(spark, source), log)
+    pending = _unlogged(intake.as_archives(spark, source, member), log)
     if pending is None:
         return
 

@@ -33,10 +33,14 @@ QUARANTINE = "quarantine"
 Source = DataFrame | str
 
 
-def as_archives(spark: SparkSession, source: Source) -> DataFrame:
-    """A table of delivered archives as it is, or the ZIP files of a folder as such a table."""
+def as_archives(spark: SparkSession, source: Source, member: str | None) -> DataFrame:
+    """A table of delivered archives as it is, or the ZIP files of a folder as such a table.
+
+    Without a `member` to unpack, every file of the folder is taken as a plain register file.
+    """
     if isinstance(source, str):
-        return deliveries_in_folder(spark, source, "archive_id", "*.[zZ][iI][pP]")
+        pattern = "*.[zZ][iI][pP]" if member else "*"
+        return deliveries_in_folder(spark, source, "archive_id", pattern)
     return source
 
 
@@ -56,7 +60,8 @@ def read_archives(source: Source, database: Database, member: str = ARCHIVE_MEMB
 
     Unreadable archives and over-long records go to the database's quarantine instead.
     """
-    blocks = checkpoint(read_blocks(as_archives(database.spark, source), COLUMNS, member))
+    archives = as_archives(database.spark, source, member)
+    blocks = checkpoint(read_blocks(archives, COLUMNS, member))
     records = with_fate(parse_blocks(blocks, COLUMNS, missing_tokens=MISSING_TOKENS), ())
     database.overwrite_table(QUARANTINE, set_aside(records))
     warn_of_unreadable(database)
@@ -112,7 +117,7 @@ def delivery_scorecard(
     Faults of the key and the date are counted among the records that a load would keep.
     """
     columns = [KEY, "dt_notificacao"]
-    records = read_records(as_archives(spark, source), columns, member, missing_tokens=())
+    records = read_records(as_archives(spark, source, member), columns, member, missing_tokens=())
     chosen = records.where("error IS NULL").select("archive_id", "shape", *columns)
     return (
         clean_rows(chosen)

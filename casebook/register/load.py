@@ -45,6 +45,7 @@ def load_register(raw: DataFrame, database: Database, reject_terms: Terms = REJE
 
     Rejected rows go to `corrupt_rows`, and counts of values lost in typing to `cast_failures`.
     """
+    _require_replaceable(database)
     run_together(
         database.spark,
         [
@@ -59,13 +60,14 @@ def load_archives(
     source: intake.Source,
     database: Database,
     reject_terms: Terms = REJECT_TERMS,
-    member: str = ARCHIVE_MEMBER,
+    member: str | None = ARCHIVE_MEMBER,
     **side_tables: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Replace the entity tables with the kept records of a table or a folder of archives.
 
     Unreadable archives, over-long records and corrupt keys go to `quarantine`. Each of
-    `side_tables` names a further table and computes it from the kept raw rows.
+    `side_tables` names a further table and computes it from the kept raw rows. Without a
+    `member`, the deliveries are plain files.
     """
 
     def store(table: str, compute: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
@@ -75,7 +77,8 @@ def load_archives(
         store(intake.QUARANTINE, intake.set_aside, records)
         intake.warn_of_unreadable(database)
 
-    archives = intake.as_archives(database.spark, source)
+    _require_replaceable(database)
+    archives = intake.as_archives(database.spark, source, member)
     with staged_records(archives, reject_terms, member) as records:
         raw = intake.accepted(records)
         steps = [partial(store, table, compute, raw) for table, compute in side_tables.items()]
@@ -84,13 +87,21 @@ def load_archives(
 
 
 @contextmanager
-def staged_records(archives: DataFrame, reject_terms: Terms, member: str) -> Iterator[DataFrame]:
+def staged_records(
+    archives: DataFrame, reject_terms: Terms, member: str | None
+) -> Iterator[DataFrame]:
     """The archives' records with their fates, unpacked and parsed once for all their readers."""
     records = read_records(archives, COLUMNS, member, missing_tokens=())
     with staged(intake.with_fate(records, reject_terms)) as copy:
         yield copy
 
 
+def _require_replaceable(database: Database) -> None:
+    """Tables that grow have a record of their progress, which replacing them would falsify."""
+    if database.holds("evento/batch-*", "evento/_spark_metadata"):
+        raise ValueError(f"{database.name} is kept by incremental loads or a stream; use another")
+
+
 def _entity_steps(raw: DataFrame, database: Database, reject_terms: Terms) -> list[Step]:
     def store(name: str, rows: DataFrame) -> None:
         database.create_table(name, MODEL.entities[name])

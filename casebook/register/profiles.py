@@ -1,5 +1,7 @@
 """Column profiles of the raw register."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,7 @@ from casebook.functions.text import MISSING_TOKENS
 from casebook.operators import profiling
 from casebook.operators.cleaning import clean_columns, drop_matching
 from casebook.operators.counting import commonest
+from casebook.operators.integrity import stack
 from casebook.operators.sketches import approx_distinct
 from casebook.register.prepare import Terms, count_spellings, suspect_key, typed_rows
 from casebook.register.schema import (
@@ -28,6 +31,9 @@ from casebook.sources.workspace import checkpoint
 # Columns that look numeric but would lose their leading zeros as numbers.
 CODE_COLUMNS = (KEY, "co_imuno", *DATE_COLUMNS)
 
+# Columns are sketched in a few narrow scans, which is faster than one task updating all sketches.
+_SKETCH_SCANS = 4
+
 
 def text_profile(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """Values, distinct values and the most frequent value of each cleaned text column."""
@@ -97,12 +103,16 @@ def completeness_by_state(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) ->
 
 def approx_distinct_by_year(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """Estimated distinct cleaned values of each column, per year, for `unknown` and for `all`."""
-    cleaned = clean_columns(raw, COLUMNS, missing_tokens=MISSING_TOKENS)
-    year = F.year(parse_date("dt_notificacao")).cast("string")
-    kept = drop_matching(cleaned, KEY, reject_terms)
-    return approx_distinct(
-        kept.withColumn("period", F.coalesce(year, F.lit("unknown"))), COLUMNS, "period"
-    )
+    marked = raw.withColumns({"_key": suspect_key(reject_terms), "_day": F.col("dt_notificacao")})
+    period = F.coalesce(F.year(parse_date("_day")).cast("string"), F.lit("unknown"))
+
+    def estimate(columns: Sequence[str]) -> DataFrame:
+        chosen = marked.select("_key", "_day", *columns)
+        cleaned = clean_columns(chosen, missing_tokens=MISSING_TOKENS)
+        kept = drop_matching(cleaned, "_key", reject_terms)
+        return approx_distinct(kept.withColumn("period", period), columns, "period")
+
+    return stack(estimate(COLUMNS[scan::_SKETCH_SCANS]) for scan in range(_SKETCH_SCANS))
 
 
 def code_shapes(raw: DataFrame) -> DataFrame:
@@ -119,7 +129,7 @@ def label_drift(raw: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     return profiling.distribution_drift(checkpoint(counts), LABEL_COLUMNS, "ano")
 
 
-def _as_stored(columns: tuple[str, ...] | list[str]) -> Column:
+def _as_stored(columns: Sequence[str]) -> Column:
     """The text that the load reads a value from: as written for integers, else cleaned."""
     integers = ", ".join(str(columns.index(name) + 1) for name in INTEGER_COLUMNS)
     return F.expr(f"if(position IN ({integers}), spelling, cleaned)")

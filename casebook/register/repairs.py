@@ -23,6 +23,7 @@ def date_corrections(raw: DataFrame) -> DataFrame:
     """
     spellings = (
         count_spellings(raw, DATE_COLUMNS)
+        .where(F.col("spelling").rlike(_WRITTEN_DATE))
         .groupBy(column_name(DATE_COLUMNS), "spelling", "cleaned")
         .agg(F.expr("sum(n_rows) AS n_rows"))
     )
@@ -31,7 +32,7 @@ def date_corrections(raw: DataFrame) -> DataFrame:
         "*",
         f"length({first}) = 4 AS year_first",
         f"if(year_first, {last}, {first}) AS day",
-        f"int(nullif(if(year_first, {first}, {last}), '')) AS year",
+        f"try_cast(if(year_first, {first}, {last}) AS INT) AS year",
     )
     day = f"concat(if(year < 100, year + 2000, year), '-', {month}, '-', day)"
     return parts.selectExpr(

@@ -32,7 +32,7 @@ def run_register(
     database: Database,
     reject_terms: Terms = REJECT_TERMS,
     years: Years = REPORT_YEARS,
-    member: str = ARCHIVE_MEMBER,
+    member: str | None = ARCHIVE_MEMBER,
 ) -> RunResult:
     """Load a table or a folder of archives into `database` and report on the stored events.
 

@@ -4,6 +4,8 @@ Each takes typed events: either the rows of the event table or a `tally` of the
 Volume counts rows, while the others count the rows that have a notification number.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from casebook.operators.counting import widen
 from casebook.operators.integrity import stack_labelled
 from casebook.register.cases import is_severe
 from casebook.register.schema import KEY, REPORT_YEARS, Years
+from casebook.sources.local import TooManyRowsError
+
+log = logging.getLogger(__name__)
 
 
 def annual_volume(events: DataFrame) -> DataFrame:
@@ -59,8 +64,16 @@ def conduct_cells(counts: DataFrame) -> DataFrame:
 
 
 def conduct_table(counts: DataFrame) -> DataFrame:
-    """`conduct_counts` with one row per year, newest first, and one column per action."""
-    return widen(counts, "ano", "ds_conduta", "casos").orderBy(F.desc("ano"))
+    """`conduct_counts` with one row per year, newest first, and one column per action.
+
+    With more actions than a table can have columns, it stays one row per year and action.
+    """
+    try:
+        table = widen(counts, "ano", "ds_conduta", "casos")
+    except TooManyRowsError as error:
+        log.warning("The conduct table stays in its long form: %s", error)
+        table = counts
+    return table.orderBy(F.desc("ano"))
 
 
 def condense(evento: DataFrame) -> DataFrame:

@@ -9,13 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from casebook.functions.sql import quoted, text_literal
-from casebook.sources.workspace import (
-    matching_paths,
-    qualified_path,
-    run_together,
-    shared_folder,
-    unique_name,
-)
+from casebook.sources.local import empty_frame
+from casebook.sources.paths import matching_paths, qualified_path
+from casebook.sources.workspace import run_together, shared_folder, unique_name
 
 
 @dataclass(frozen=True)
@@ -39,6 +35,10 @@ class Database:
         """Where the table's files go."""
         return f"{self.location}/{table}"
 
+    def holds(self, *patterns: str) -> bool:
+        """Whether any file or folder under the location matches one of the glob patterns."""
+        return any(matching_paths(self.spark, self.folder(pattern)) for pattern in patterns)
+
     def create_table(self, table: str, schema: StructType, batched: bool = False) -> None:
         """Create an empty typed table unless it exists. `batched` prepares it for `write_batch`."""
         options = "OPTIONS (recursiveFileLookup 'true')" if batched else ""
@@ -142,5 +142,4 @@ def read_batches(
     """The rows of some numbered batches, untouched by any other that is being written."""
     if paths := [batch_folder(folder, batch) for batch in batches]:
         return spark.read.load(paths, file_format, schema)
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
-    return spark.range(1).selectExpr(*nulls).where("false")
+    return empty_frame(spark, schema)

@@ -19,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casebook.functions.sql import array_literal, quoted, text_literal
 from casebook.sources import unpacking
+from casebook.sources.local import from_rows
+from casebook.sources.paths import listed_paths
 from casebook.sources.unpacking import Dialect
 
 PIPE_LATIN1 = Dialect()
@@ -35,16 +37,27 @@ def deliveries_in_folder(
     pattern: str = "*",
     max_payload_bytes: int = MAX_PAYLOAD_BYTES,
 ) -> DataFrame:
-    """The non-empty files under a folder as deliveries, identified by a hash of their path."""
+    """The files under a folder as deliveries. An empty file is a failed transfer, received now.
+
+    The id is a hash of path, size and time, so a file that is replaced, or that was still being
+    copied at the last look, counts as a new delivery.
+    """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    identity = (
-        f"xxhash64(path) AS {quoted(id_column)}",
-        "path AS source_path",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+    small = files.where(f"length <= {max_payload_bytes}")
+    large = files.where(f"length > {max_payload_bytes}").drop("content")
+    listed = from_rows(spark, zip(listed_paths(files)), "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti")
+    return (
+        small.unionByName(large.withColumn("stored_at", large.path), allowMissingColumns=True)
+        .unionByName(empty, allowMissingColumns=True)
+        .selectExpr(
+            f"xxhash64(path, length, modificationTime) AS {quoted(id_column)}",
+            "path AS source_path",
+            "coalesce(CAST(modificationTime AS TIMESTAMP_NTZ), localtimestamp()) AS received_at",
+            "content AS payload",
+            "stored_at",
+        )
     )
-    small = files.where(f"length <= {max_payload_bytes}").selectExpr(*identity, "content payload")
-    large = files.where(f"length > {max_payload_bytes}").selectExpr(*identity, "path stored_at")
-    return small.unionByName(large, allowMissingColumns=True)
 
 
 def read_delimited(

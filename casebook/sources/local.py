@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from casebook.functions.sql import quoted
+
 MAX_LOCAL_ROWS = 100_000
 
 
@@ -37,3 +39,9 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> Da
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to be empty, and removes from unions and joins."""
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

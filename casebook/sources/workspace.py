@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from casebook.sources.paths import file_system_of, qualified_path
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,7 +57,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(frame.schema).parquet(folder)
     finally:
-        file_system, made_here = _file_system(spark, folder)
+        file_system, made_here = file_system_of(spark, folder)
         file_system.delete(made_here, True)
 
 
@@ -77,20 +79,3 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The absolute URI of a path on the session's default file system."""
-    file_system, hadoop_path = _file_system(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    file_system, hadoop_path = _file_system(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
-
-
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

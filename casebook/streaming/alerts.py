@@ -47,7 +47,7 @@ def start_lot_alerts(
     )
 
     def write(changed_cases: DataFrame, batch: int) -> None:
-        with cached(changed_cases) as changed:
+        with cached(changed_cases.hint("rebalance", KEY)) as changed:
             gains = (
                 salted_join(KEY, one_per_key(changed), lots)
                 .groupBy(*LOT)

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StructType
 
 from casebook.functions.sql import quoted, quoted_list
 from casebook.sources.catalog import Database, finished_batches, read_batches, write_batch_folder
+from casebook.sources.local import empty_frame
 
 BATCH = "batch_id"
 
@@ -41,8 +42,11 @@ def for_each_batch(
     output_mode: str = "update",
 ) -> StreamingQuery:
     """Start a stream. `write` must give the same outcome if it is called twice for one batch."""
-    writer = stream_writer(stream, database, name, interval)
-    return writer.outputMode(output_mode).foreachBatch(write).start()
+    # A stream's own session has adaptive execution turned off. A union takes the session of its
+    # first input, so this hands each batch over to the caller's.
+    no_rows = empty_frame(database.spark, stream.schema)
+    writer = stream_writer(stream, database, name, interval).outputMode(output_mode)
+    return writer.foreachBatch(lambda rows, batch: write(no_rows.union(rows), batch)).start()
 
 
 def with_first_sighting(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -102,7 +106,9 @@ class RunningTable:
         if compacts:
             folded = self.as_of(batch - 1).selectExpr("*", f"{batch - 1}L AS {BATCH}")
             rows = rows.unionByName(folded)
-        write_batch_folder(rows, self._folder(batch), batch, self.database.file_format)
+        # Without rebalancing, every state partition would write a small file of its own.
+        sized = rows.hint("rebalance", *self.keys)
+        write_batch_folder(sized, self._folder(batch), batch, self.database.file_format)
         if compacts:
             self.database.move_table(self.log, self._folder(batch))
         self.database.refresh_table(self.log)

@@ -69,7 +69,8 @@ def start_daily_updates(
     database.create_table(LATE_UPDATES, fields.schema, batched=True)
 
     def write(sightings: DataFrame, batch: int) -> None:
-        with cached(sightings.where("is_new").drop("is_new")) as new:
+        fresh = sightings.where("is_new").drop("is_new")
+        with cached(fresh.hint("rebalance", "update_id")) as new:
             run_together(
                 database.spark,
                 [

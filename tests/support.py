@@ -52,8 +52,8 @@ def rows(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(result: DataFrame | Sequence[tuple], expected: Iterable[Sequence]) -> None:
     """The rows are equal in any order, floats nearly so."""
 
-    def order(row: tuple) -> list[str]:
-        return [repr(value) for value in row if not isinstance(value, float)]
+    def order(row: tuple) -> str:
+        return repr([value for value in row if not isinstance(value, float)])
 
     found = sorted(rows(result) if isinstance(result, DataFrame) else result, key=order)
     wanted = sorted(map(tuple, expected), key=order)

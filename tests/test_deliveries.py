@@ -1,5 +1,6 @@
 """Reading files and archives. The damaged files here are made up for the tests."""
 
+import hashlib
 import io
 import zipfile
 from itertools import pairwise
@@ -149,14 +150,14 @@ def test_one_large_archive_is_spread_over_tasks(spark, tiny_blocks, as_if_large)
 def test_a_folder_reads_like_a_table_even_if_files_are_too_large_for_a_row(
     spark, data_dirs, tmp_path
 ):
-    folder = tmp_path / "in box 100%"
+    folder = tmp_path / "in box +100%"
     for table in ("register_archives", "register_files"):
         (folder / table).mkdir(parents=True)
         for place, delivery in enumerate(read_rows(data_dirs["odd"], table)):
             (folder / table / str(place)).write_bytes(delivery["payload"] or b"")
 
     def compare(table, compute):
-        stored = read(spark, data_dirs["odd"], table).where("length(payload) > 0")
+        stored = read(spark, data_dirs["odd"], table)
         found = deliveries.deliveries_in_folder(spark, str(folder / table), "id", "*", 1000)
         assert 0 < found.where("stored_at IS NOT NULL").count() < found.count()
         assert_same_rows(compute(found), rows(compute(stored)))
@@ -167,10 +168,12 @@ def test_a_folder_reads_like_a_table_even_if_files_are_too_large_for_a_row(
     def headers(files):
         return deliveries.header_drift(files, COLUMNS).drop("first_received", "last_received")
 
+    def digests(archives):
+        digest = deliveries.content_digest(archives)
+        return archives.select(F.nullif(digest, F.lit(hashlib.sha256().digest())))
+
     compare("register_archives", records)
-    compare(
-        "register_archives", lambda archives: archives.select(deliveries.content_digest(archives))
-    )
+    compare("register_archives", digests)
     compare("register_files", headers)
 
 

@@ -167,3 +167,13 @@ def test_stops_between_and_within_writes_leave_no_trace(spark, data_dirs, databa
     assert_entities_hold(database, records)
     quarantined = database.read_table(intake.QUARANTINE).where("fate != 'unreadable'")
     assert quarantined.count() == sum(rejected + overlong for *_, rejected, overlong in log)
+
+
+def test_full_and_incremental_loads_refuse_each_other_s_database(spark, data_dirs, database):
+    archives = read(spark, data_dirs["odd"], "register_archives")
+    database.overwrite_table("evento", spark.range(1))
+    with pytest.raises(ValueError, match="kept by full loads"):
+        load_new_archives(archives, database)
+    database.write_batch("evento", 1, spark.range(1))
+    with pytest.raises(ValueError, match="kept by incremental loads"):
+        load_archives(archives, database)

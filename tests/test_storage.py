@@ -15,7 +15,8 @@ from casebook.register.reshape import EVENTS_BY_YEAR
 from casebook.register.schema import KEY, MODEL
 from casebook.sources.catalog import ensure_database
 from casebook.sources.local import TooManyRowsError, from_local, to_local
-from casebook.sources.workspace import matching_paths, shared_folder, staged
+from casebook.sources.paths import matching_paths
+from casebook.sources.workspace import shared_folder, staged
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
