@@ -4,7 +4,6 @@ Adaptive execution only splits a skewed join whose two inputs come straight from
 rules out chains of joins and joins with an aggregate. These operators salt such keys themselves.
 """
 
-import math
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -41,17 +40,23 @@ class Side:
     shards: dict = field(default_factory=dict)
 
 
-def find_hot_keys(frame: DataFrame, key: str) -> dict:
-    """The hot values of `key`, null included, each with the number of shards it should have.
+def find_hot_keys(frame: DataFrame, key: str, distinct: bool = False) -> dict:
+    """The values of `key`, null included, with too many rows, and the shards that each needs.
 
     They are found in a sample. Results never depend on it; only the balance of the tasks does.
+    With `distinct`, a row that the sample holds more than once stands only for itself.
     """
     if _input_bytes(frame) < SMALL_INPUT_BYTES:
         return {}
-    hits = min(_SAMPLED_ROWS_PER_SHARD, ROWS_PER_SHARD)
-    counts = frame.select(key).sample(hits / ROWS_PER_SHARD, seed=0).groupBy(key).count()
-    hottest = counts.where(f"count > {hits}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {value: min(math.ceil(n / hits), MAX_SHARDS) for value, n in hottest.collect()}
+    one_in = max(ROWS_PER_SHARD // _SAMPLED_ROWS_PER_SHARD, 1)
+    if distinct:
+        copies = frame.sample(1 / one_in, seed=0).groupBy(*map(quoted, frame.columns))
+        sample = copies.agg(F.expr(f"if(count(*) = 1, {one_in}, 1) AS _rows"))
+    else:
+        sample = frame.selectExpr(quoted(key), f"{one_in} AS _rows").sample(1 / one_in, seed=0)
+    sizes = sample.groupBy(key).agg(F.expr(f"ceil(sum(_rows) / {ROWS_PER_SHARD}) AS _shards"))
+    hottest = sizes.where("_shards > 1").orderBy(F.desc("_shards")).take(MAX_HOT_KEYS)
+    return {value: min(shards, MAX_SHARDS) for value, shards in hottest}
 
 
 def one_per_key(frame: DataFrame) -> Side:
@@ -67,7 +72,7 @@ def many_per_key(frame: DataFrame, key: str) -> Side:
 def distinct_per_key(frame: DataFrame, key: str) -> Side:
     """A side of the distinct rows that have a key."""
     keyed = frame.where(f"{quoted(key)} IS NOT NULL")
-    return Side(keyed.distinct(), find_hot_keys(keyed, key))
+    return Side(keyed.distinct(), find_hot_keys(keyed, key, distinct=True))
 
 
 def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> DataFrame:

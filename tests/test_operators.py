@@ -66,6 +66,13 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_lar
     assert sum(sizes) == 30_000 and max(sizes) < 6000
 
 
+def test_copies_do_not_make_a_key_hot_once_they_are_collapsed(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 1000)
+    frame = spark.range(30_000).selectExpr("id % 2 AS k", "if(k = 0, id % 20, id) AS v")
+    assert joins.many_per_key(frame, "k").shards == pytest.approx({0: 15, 1: 15}, abs=2)
+    assert joins.distinct_per_key(frame, "k").shards == pytest.approx({1: 15}, abs=2)
+
+
 def test_components_of_chains_and_hubs_cut_into_small_chunks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
     rng = random.Random(1)

@@ -13,7 +13,7 @@ from casebook.plans.inputs import read
 from casebook.register import updates
 from casebook.register.reshape import EVENTS_BY_YEAR
 from casebook.register.schema import KEY, MODEL
-from casebook.sources.catalog import ensure_database
+from casebook.sources.catalog import ensure_database, finished_batches, read_batches
 from casebook.sources.local import TooManyRowsError, from_local, to_local
 from casebook.sources.paths import matching_paths
 from casebook.sources.workspace import shared_folder, staged
@@ -45,6 +45,16 @@ def test_a_table_is_created_once_and_overwritten_with_any_schema(spark, tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["it's a 100% folder"]
 
 
+def test_writing_a_batch_again_replaces_it(spark, database):
+    schema = spark.range(1).schema
+    database.create_table("t", schema, batched=True)
+    for batch, size in [(1, 5), (2, 1), (1, 2)]:
+        database.write_batch("t", batch, spark.range(size))
+    assert_same_rows(database.read_table("t"), [(0,), (0,), (1,)])
+    assert finished_batches(spark, database.folder("t")) == [1, 2]
+    assert read_batches(spark, database.folder("t"), [1], schema, "parquet").count() == 2
+
+
 def test_a_failed_rewrite_leaves_the_old_rows(spark, database):
     database.overwrite_table("t", spark.range(3))
     with pytest.raises(PySparkException):
