@@ -30,3 +30,11 @@ def as_column(column: Column | str) -> Column:
 def array_literal(values: Iterable, element_type: str = "string") -> Column:
     """A constant array that is one node of the plan, however many values it has."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def computed_once(sql: str) -> Column:
+    """A costly expression that Spark will not copy into the filters it pushes down.
+
+    It is wrapped in a generator of one row, which no filter on its result can pass.
+    """
+    return F.expr(f"explode(array({sql}))")

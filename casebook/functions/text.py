@@ -65,6 +65,22 @@ def clean_text(text: Column | str, missing_tokens: Sequence[str] = ()) -> Column
     return _apply(kernels.cleaned, text, missing_tokens)
 
 
+def clean_latin1(text: Column | str) -> Column:
+    """`clean_text` for text that was decoded from Latin-1, without leaving the JVM.
+
+    Use it for a column or two in a plan with no other Python step. Over many columns,
+    `clean_columns` is several times faster, because it cleans each distinct value only once.
+    """
+    upper_half = [chr(code) for code in range(0x80, 0x100)]
+    folds = dict(zip(upper_half, kernels.cleaned(pa.array(upper_half)).to_pylist(), strict=True))
+    singles = {character: fold for character, fold in folds.items() if len(fold) == 1}
+    folded = F.translate(as_column(text), "".join(singles), "".join(singles.values()))
+    for character, fold in folds.items():
+        if len(fold) > 1:
+            folded = F.replace(folded, F.lit(character), F.lit(fold))
+    return strip_punctuation(folded)
+
+
 def cleaned_label(text: Column | str) -> Column:
     """Cleaned text in lower case, without white space of any kind at either end."""
     return F.lower(F.btrim(as_column(text), F.lit(kernels.WHITE_SPACE)))

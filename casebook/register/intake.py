@@ -3,14 +3,19 @@
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.functions.parsing import parse_date
-from casebook.functions.sql import text_literal
-from casebook.functions.text import MISSING_TOKENS, contains_any, may_contain_once_cleaned
-from casebook.operators.cleaning import clean_columns
-from casebook.register.prepare import Terms, clean_rows, has_corrupt_key
+from casebook.functions.sql import computed_once, text_literal
+from casebook.functions.text import (
+    MISSING_TOKENS,
+    clean_latin1,
+    contains_any,
+    may_contain_once_cleaned,
+    null_if_missing,
+)
+from casebook.register.prepare import Terms
 from casebook.register.schema import ARCHIVE_MEMBER, COLUMNS, KEY, REJECT_TERMS
 from casebook.sources.catalog import Database
 from casebook.sources.deliveries import (
@@ -76,7 +81,7 @@ def with_fate(records: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFra
     fate = (
         F.when(F.isnotnull("error"), "unreadable")
         .when(F.expr("shape = 'long'"), "overlong")
-        .when(has_corrupt_key(reject_terms), "corrupt_key")
+        .when(_is_corrupt(KEY, reject_terms), "corrupt_key")
         .otherwise("kept")
     )
     return records.withColumn("fate", fate).selectExpr(
@@ -116,13 +121,17 @@ def delivery_scorecard(
 
     Faults of the key and the date are counted among the records that a load would keep.
     """
-    columns = [KEY, "dt_notificacao"]
-    records = read_records(as_archives(spark, source, member), columns, member, missing_tokens=())
-    chosen = records.where("error IS NULL").select("archive_id", "shape", *columns)
+    records = read_records(
+        as_archives(spark, source, member),
+        [KEY, "dt_notificacao"],
+        member,
+        missing_tokens=MISSING_TOKENS,
+    )
     return (
-        clean_rows(chosen)
-        .withColumn("is_kept", F.expr("shape != 'long'") & ~contains_any(KEY, REJECT_TERMS))
-        .withColumn("day", F.when(F.col("is_kept"), parse_date("dt_notificacao")))
+        records.where("error IS NULL")
+        .withColumn("is_kept", F.expr("shape != 'long'") & ~_is_corrupt(KEY, REJECT_TERMS))
+        .withColumn("day", F.when(F.col("is_kept"), clean_latin1("dt_notificacao")))
+        .withColumn("day", parse_date("day"))
         .groupBy("archive_id")
         .agg(
             F.expr("count(*) AS n_records"),
@@ -154,16 +163,15 @@ def repair_torn_records(
         .selectExpr(
             file_id, "header", "places", "inline(arrays_zip(heads, records)) AS (head, tail)"
         )
-        .withColumn("lead", F.expr(f"regexp_extract(tail, {text_literal(first_field)})"))
+        .withColumn("lead", computed_once(f"regexp_extract(tail, {text_literal(first_field)})"))
     )
-    fitting = (
+    torn = (
         neighbours.where(may_contain_once_cleaned("lead", reject_terms))
-        .withColumns({half: F.expr(split_fields(half)) for half in ("head", "tail")})
+        .withColumn("head", computed_once(split_fields("head")))
+        .withColumn("tail", computed_once(split_fields("tail")))
         .where("array_size(head) + array_size(tail) = array_size(header) + 1")
-        .selectExpr("* EXCEPT (lead)", "head[0] AS head_key", "tail[0] AS tail_key")
-    )
-    torn = clean_columns(fitting, ["head_key", "tail_key"]).where(
-        contains_any("tail_key", reject_terms) & ~contains_any("head_key", reject_terms)
+        .selectExpr("*", "head[0] AS head_key", "tail[0] AS tail_key")
+        .where(_is_corrupt("tail_key", reject_terms) & ~_is_corrupt("head_key", reject_terms))
     )
     mended = r"""concat(
         slice(head, 1, size(head) - 1),
@@ -172,3 +180,9 @@ def repair_torn_records(
     return torn.withColumn("fields", F.expr(without_tokens(mended, MISSING_TOKENS))).selectExpr(
         file_id, "element_at(header, size(head)) AS torn_column", *named_fields("fields", COLUMNS)
     )
+
+
+def _is_corrupt(field: str, reject_terms: Terms) -> Column:
+    """Whether a field of a delivered file, which is Latin-1, holds a reject term once cleaned."""
+    is_match = contains_any(clean_latin1(null_if_missing(field)), reject_terms)
+    return F.when(may_contain_once_cleaned(field, reject_terms), is_match).otherwise(False)

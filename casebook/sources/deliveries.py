@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casebook.functions.sql import array_literal, quoted, text_literal
+from casebook.functions.sql import array_literal, computed_once, quoted, text_literal
 from casebook.sources import unpacking
 from casebook.sources.local import from_rows
 from casebook.sources.paths import listed_paths
@@ -131,9 +131,8 @@ def parse_blocks(
     records = blocks.selectExpr("*", "array_size(header) AS width").selectExpr(
         "* EXCEPT (header, previous, records)", "posexplode_outer(records) AS (i, record)"
     )
-    # As a generator, the split is not repeated inside filters that Spark pushes down.
-    fields = f"explode(array({without_tokens(split_fields('record', dialect), missing_tokens)}))"
-    return records.withColumn("fields", F.expr(fields)).selectExpr(
+    fields = computed_once(without_tokens(split_fields("record", dialect), missing_tokens))
+    return records.withColumn("fields", fields).selectExpr(
         id_column,
         "error",
         "first_record + i AS record_no",

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from casebook.functions import kernels
 from casebook.functions.parsing import parse_date, parse_double, parse_integer, parse_long
 from casebook.functions.text import (
+    clean_latin1,
     clean_text,
     contains_any,
     fold_ascii,
@@ -21,7 +22,7 @@ from casebook.functions.text import (
     strip_punctuation,
 )
 from casebook.operators.cleaning import clean_columns, drop_matching, rows_matching
-from tests.support import assert_same_rows, cleaned, rows
+from tests.support import assert_same_rows, cleaned, physical_plan, rows
 
 CLEANED = {
     "São Paulo": "Sao Paulo",
@@ -51,6 +52,13 @@ def test_cleaning_in_one_step_and_in_two(spark):
     assert rows(texts(spark, CLEANED).select(both)) == [(text, text) for text in CLEANED.values()]
 
 
+def test_latin1_is_cleaned_the_same_without_python(spark):
+    values = [f"<{chr(code)}x" for code in range(256)] + [None]
+    result = texts(spark, values).repartition(1).select("*", clean_latin1("a.text"))
+    assert_same_rows(result, zip(values, map(cleaned, values)))
+    assert "Python" not in physical_plan(result)
+
+
 def test_every_assigned_character_is_cleaned_by_its_decomposition():
     characters = map(chr, range(sys.maxunicode + 1))
     assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Cs")]
