@@ -1,27 +1,35 @@
 """Exact searches by edit distance that use equi-joins instead of comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted
 
-# Longer stems are shuffled as their digest, so that a long text does not cost its length squared.
-_MAX_PLAIN_STEM = 63
+# One less than the length of a digest, so that no text can be mistaken for one.
+_MAX_PLAIN_ID = 63
+
+
+def text_id(column: str) -> Column:
+    """A short text itself, and a long one's SHA-256."""
+    text = quoted(column)
+    return F.expr(f"if(length({text}) > {_MAX_PLAIN_ID}, sha2({text}, 256), {text})")
 
 
 def one_edit_links(words: DataFrame) -> DataFrame:
-    """Links (`word`, `other`) among the distinct texts of a one-column table.
+    """Links (`word`, `other`), by `text_id`, among the distinct texts of a one-column table.
 
     Texts are connected by these links exactly if a chain of single insertions, deletions or
     substitutions connects them. Each text yields its stems: itself, and itself without one
     character. A text is linked to a stem that is a text, and to the least of the texts that lose
-    the same place to give the same stem. That is a star, not all pairs.
+    the same place to give the same stem. That is a star, not all pairs. Only ids are shuffled, so
+    a long text does not send its length squared.
     """
     stems = (
-        words.toDF("word")
-        .selectExpr("word", "explode(sequence(0, length(word))) AS place")
-        .selectExpr("*", "if(place = 0, word, overlay(word PLACING '' FROM place FOR 1)) AS stem")
-        .withColumn("stem", F.expr(f"if(length(stem) > {_MAX_PLAIN_STEM}, sha2(stem, 256), stem)"))
+        words.toDF("text")
+        .withColumn("word", text_id("text"))
+        .selectExpr("*", "explode(sequence(0, length(text))) AS place")
+        .selectExpr("*", "if(place = 0, text, overlay(text PLACING '' FROM place FOR 1)) AS stem")
+        .select("word", "place", text_id("stem").alias("stem"))
     )
     # A stem has at most one text per place and character, which bounds these windows.
     return (

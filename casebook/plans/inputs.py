@@ -5,6 +5,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 
 from casebook.register.schema import MODEL, RAW_SCHEMA
 
+# A stream works off a backlog in batches of this size, and a stop loses at most one of them.
+STREAM_BATCH_BYTES = 256 << 30
+
 
 def _deliveries(id_column: str) -> StructType:
     return (
@@ -44,9 +47,10 @@ def read_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
     return [read(spark, data_dir, table) for table in tables]
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, **options) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = STREAM_BATCH_BYTES
+) -> DataFrame:
     """A table as a stream of its files."""
     # Spark takes a plain path for a folder; as a pattern it may be a single file too.
-    return spark.readStream.load(
-        f"{data_dir}/{{{table}.parquet}}", "parquet", SCHEMAS[table], **options
-    )
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return spark.readStream.load(pattern, "parquet", SCHEMAS[table], maxBytesPerTrigger=batch_bytes)

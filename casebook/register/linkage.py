@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casebook.functions.text import stored_name
 from casebook.operators.components import connected_components
 from casebook.operators.counting import commonest, value_counts
-from casebook.operators.fuzzy import one_edit_links
+from casebook.operators.fuzzy import one_edit_links, text_id
 from casebook.operators.joins import with_group_totals
 from casebook.operators.signatures import shared_signature_links
 from casebook.register.schema import KEY
@@ -37,12 +37,12 @@ def drug_spelling_clusters(medicamento: DataFrame) -> DataFrame:
     named = medicamento.select(stored_name("ds_medicamento").alias("spelling"))
     spellings = checkpoint(value_counts(named, "spelling"))
     members = connected_components(one_edit_links(spellings.select("spelling")))
-    labelled = spellings.join(members.toDF("spelling", "component"), "spelling", "left")
+    labelled = spellings.withColumn("node", text_id("spelling")).join(members, "node", "left")
     clustered = with_group_totals(
-        labelled.withColumn("component", F.coalesce("component", "spelling")),
+        labelled.withColumn("component", F.coalesce("component", "node")),
         group="component",
         member="spelling",
         canonical=commonest("spelling", "n_rows"),
         cluster_rows=F.sum("n_rows"),
     )
-    return clustered.drop("component")
+    return clustered.drop("node", "component")

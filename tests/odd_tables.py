@@ -70,7 +70,9 @@ VALUES = {
     "ds_lote_imuno": ["A-1", "A-1", "Ignorado", "1: A-1; 2: B-2; 3: C-3"],
     "ds_imuno": ["Covid-19", "Covid-19", "COVID-19 ", "Gripe", "1: Gripe; 2: BCG", "BCG"],
     "co_imuno": ["001", "01", "002"],
-    "ds_medicamento": ["abc", "ABC ", "abd", "ab", "abdd", "bac", "x", "1: abc; 2: zzzz"],
+    "ds_medicamento": [
+        "abc", "ABC ", "abd", "ab", "abdd", "bac", "1: abc; 2: z", "x" * 63, "x" * 64
+    ],
     "ds_sexo": ["Feminino", "Feminino", "Masculino", " masculino\t", "Ignorado"],
     "no_estado": ["São Brás", "SAO BRAS ", "Pará"],
     "no_municipio": ["Itá", "ita ", "Itaa", "Iat", "Vila d´Água", "Vla d Agu", "Vila Nova", "X"],

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.operators import components, counting, joins, ordering, profiling
-from casebook.operators.fuzzy import join_within_edits, one_edit_links
+from casebook.operators.fuzzy import join_within_edits, one_edit_links, text_id
 from casebook.operators.sampling import stratified_sample
 from casebook.sources.local import TooManyRowsError, from_rows
 from tests.support import assert_same_rows, rows
@@ -90,7 +90,9 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     rng = random.Random(2)
     words = {"".join(rng.choices("abç🙂", k=rng.randint(1, 6))) for _ in range(150)}
     words |= {"x" * 63, "x" * 64, "x" * 64 + "y", "z" * 200, "z" * 100 + "!" + "z" * 99}
-    links = rows(one_edit_links(from_rows(spark, zip(words), "word string")))
+    frame = from_rows(spark, zip(words), "word string")
+    word_of = dict(rows(frame.select(text_id("word"), "word")))
+    links = [(word_of[one], word_of[other]) for one, other in rows(one_edit_links(frame))]
     pairs = [(a, b) for a, b in product(words, words) if a < b and edit_distance(a, b) == 1]
     assert groups_of(links) == groups_of(pairs)
 

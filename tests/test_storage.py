@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -70,6 +71,12 @@ def test_a_staged_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert matching_paths(spark, file) == []
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_model_document_gives_schemas_and_links():
     attributes = [
         {"name": "Id", "type": "int", "pk": True}, {"name": "1st", "type": "date", "pk": 1}

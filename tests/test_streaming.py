@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from casebook.cli import jobs
+from casebook.plans.inputs import read_stream
 from casebook.sources.catalog import ensure_database
 from casebook.sources.workspace import unique_name
 from casebook.streaming import alerts, sinks, updates
@@ -75,3 +76,26 @@ def test_each_lot_is_alerted_once(run_in_parts):
     lots, database = run_in_parts("stream_lot_alerts", "evento")
     alerted = database.read_table(alerts.LOT_ALERTS).where("graves >= 3")
     assert_same_rows([row[:2] for row in rows(alerted)], [row[:2] for row in rows(lots)])
+
+
+def test_a_running_stream_with_its_state_on_disk(spark, data_dirs, database, tmp_path, settings):
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    settings(
+        {
+            "spark.sql.streaming.stateStore.providerClass": provider,
+            "spark.sql.shuffle.partitions": 2,
+        }
+    )
+    table = "register_updates"
+    feed = read_rows(data_dirs["odd"], table)
+    for part in range(4):
+        write_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, feed[part::4])
+    one_file_at_a_time = read_stream(spark, str(tmp_path), table, batch_bytes=1)
+    query = updates.start_daily_updates(one_file_at_a_time, database, interval="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 4
+    counts = database.read_table(updates.DAILY_UPDATES)
+    assert_matches_sql(counts, "stream_daily_updates", data_dirs["odd"])
