@@ -35,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="say what a job returns and why")
+    describe.add_argument("job", choices=jobs(), metavar="job")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
@@ -67,6 +71,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(jobs()[options.job]))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     if options.database and "database" not in inspect.signature(job).parameters:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, quoted_list
 from casebook.operators.integrity import stack
-from casebook.operators.joins import MAX_HOT_KEYS, with_group_totals
+from casebook.operators.joins import MAX_HOT_KEYS, MAX_SHARDS
 
 # The signatures of a key that may have more than this many are never written out.
 MAX_SIGNATURES_PER_KEY = 10_000
@@ -18,8 +18,8 @@ def shared_signature_links(parts: Sequence[DataFrame], key: str) -> DataFrame:
     """Pairs of keys that connect all keys sharing a signature.
 
     A key has a signature for each choice of one of its rows, without nulls, from every part. Keys
-    with equal signatures are linked to the least of them, not to each other. Put the most
-    selective part first.
+    with equal signatures form a tree of two levels, not all pairs. Put the most selective part
+    first.
     """
     tables = [
         part.dropna().selectExpr(
@@ -31,19 +31,26 @@ def shared_signature_links(parts: Sequence[DataFrame], key: str) -> DataFrame:
     wide = _keys_with_most_signatures(tables)
     narrow = [table.where(~F.col("key").isin(wide)) for table in tables]
     combined = reduce(lambda left, right: left.join(right, "key"), narrow)
-    links = with_group_totals(
-        combined.selectExpr("key", f"struct({quoted_list(combined.columns[1:])}) AS signature"),
-        group="signature",
-        member="key",
-        having="n_rows > 1",
-        n_rows=F.count("*"),
-        other=F.min("key"),
-    ).select("key", "other")
+    links = _links_to_least(combined, quoted_list(combined.columns[1:]))
     if wide:
         links = links.union(_links_of_wide_keys([table.distinct() for table in tables], wide))
     return links.where("key != other")
 
 
+def _links_to_least(signed: DataFrame, signature: str) -> DataFrame:
+    """Link each key to the least of its signature and salt, and those to the least of them all."""
+    # Leading with a hash lets the sort compare numbers, not whole signatures.
+    group = f"PARTITION BY digest, {signature}, salt"
+    return (
+        signed.selectExpr(
+            "*", f"xxhash64({signature}) digest", f"pmod(hash(key), {MAX_SHARDS}) salt"
+        )
+        .withColumn("other", F.expr(f"min(key) OVER ({group})"))
+        .withColumn("salt", F.expr("if(key = other, -1, salt)"))
+        .selectExpr("key", f"min(other) OVER ({group}) AS other")
+    )
+
+
 def _keys_with_most_signatures(tables: list[DataFrame]) -> list:
     """At most `MAX_HOT_KEYS` keys whose rows multiply beyond the limit; others are written out."""
     rows = stack(table.selectExpr("key", f"{i} AS part") for i, table in enumerate(tables))

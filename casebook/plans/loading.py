@@ -16,7 +16,12 @@ from casebook.sources.catalog import Database, scratch_database
 def archives_to_entity_tables(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load the archives into the five entity tables and summarise each stored column."""
+    """Load the archives into the five entity tables and summarise each stored column.
+
+    The summary is computed from the tables as read back, so it shows what was really stored: rows,
+    filled and distinct values, and extremes. A resent archive is loaded again; only the incremental
+    load recognises it.
+    """
     database = database or scratch_database(spark, "entities")
     load_archives(read(spark, data_dir, "register_archives"), database)
     return summarise_tables(read_entities(database))
@@ -25,7 +30,11 @@ def archives_to_entity_tables(
 def archives_to_yearly_reports(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load and profile the archives, and return the four yearly reports as one long table."""
+    """Load and profile the archives, and return the four yearly reports as one long table.
+
+    `report` is `volume`, `gravidade`, `percentual_grave` or `conduta`. `label` is the severity
+    class or the action where the report has one.
+    """
     database = database or scratch_database(spark, "reports")
     return run_register(read(spark, data_dir, "register_archives"), database).reports
 
@@ -33,7 +42,11 @@ def archives_to_yearly_reports(
 def load_register_entities(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load the flat register into the five entity tables and return all their rows."""
+    """Load the flat register into the five entity tables and return all their rows.
+
+    `entity` names each row's table, and the other tables' columns are null in it. List cells stay
+    whole, so every table has one row per kept input row.
+    """
     database = database or scratch_database(spark, "entities")
     load_register(read(spark, data_dir, "flat_register", as_found=True), database)
     return stack_labelled(read_entities(database), "entity")
@@ -45,7 +58,11 @@ def resume_archive_load(
     database: Database | None = None,
     backfill_before: str = "2022-01-01",
 ) -> DataFrame:
-    """Load the older archives in one run and the rest in a second, and return the load log."""
+    """Load the older archives in one run and the rest in a second, and return the load log.
+
+    This is how a database is backfilled and then kept current. The log has each archive's status
+    and its loaded, rejected and over-long records.
+    """
     database = database or scratch_database(spark, "arrivals")
     archives = read(spark, data_dir, "register_archives")
     load_new_archives(archives.where(archives.received_at < backfill_before), database)
@@ -54,33 +71,56 @@ def resume_archive_load(
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what each archive holds, and the archives that cannot be opened."""
+    """List what each archive holds, and the archives that cannot be opened.
+
+    Only directories are read, so this is a cheap look before a load, and it does not notice damage
+    inside a member.
+    """
     return deliveries.list_archive_members(read(spark, data_dir, "register_archives"))
 
 
 def read_archived_register(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Read the register in all archives as one raw table, setting aside what cannot be read."""
+    """Read the register in all archives as one raw table, setting aside what cannot be read.
+
+    Text stays as written, apart from missing tokens, for those who need the register before
+    cleaning. Rows with corrupt keys are still there.
+    """
     database = database or scratch_database(spark, "intake")
     return intake.read_archives(read(spark, data_dir, "register_archives"), database)
 
 
 def read_delimited_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all delivered files, and flag the records that do not fit their header."""
+    """Read all delivered files, and flag the records that do not fit their header.
+
+    `shape` is `ok`, `short` or `long`. Only empty fields become null, so the result shows exactly
+    what was sent.
+    """
     return intake.read_files(spark, read(spark, data_dir, "register_files"))
 
 
 def repair_torn_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the delivered records that a line break tore in two."""
+    """Recover the delivered records that a line break tore in two.
+
+    A load keeps the first half as a short row and rejects the second. This gives the whole record,
+    uncleaned, with the line break back in its field.
+    """
     return intake.repair_torn_records(spark, read(spark, data_dir, "register_files"))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which delivered headers lack, add or reorder columns."""
+    """Show which delivered headers lack, add or reorder columns.
+
+    A load fills absent columns with nulls and ignores new ones without complaint, so check this
+    first. There is one row per distinct header line.
+    """
     return deliveries.header_drift(read(spark, data_dir, "register_files"), COLUMNS)
 
 
 def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the faulty records of each delivered archive."""
+    """Count the faulty records of each delivered archive.
+
+    The counts show which senders to ask for a new export. Archives without records are left out.
+    """
     return intake.delivery_scorecard(spark, read(spark, data_dir, "register_archives"))

@@ -25,17 +25,27 @@ ALARM_TERMS = ("falta de ar", "desmaio", "convuls(ao|oes)", "garganta fech")
 
 
 def clean_register_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip accents and punctuation from every text cell of the flat register."""
+    """Strip accents and punctuation from every text cell of the flat register.
+
+    Missing tokens become null and the integer columns keep their text. No row is dropped.
+    """
     return clean_rows(read(spark, data_dir, "flat_register"))
 
 
 def clean_unicode_text(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Clean every text column of any table, whatever the script and length of its values."""
+    """Clean every text column of any table, whatever the script and length of its values.
+
+    Ligatures and full-width forms become ASCII, and characters without an ASCII form vanish.
+    """
     return clean_columns(read(spark, data_dir, table))
 
 
 def cleaning_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the raw spellings that cleaning merges into one value."""
+    """Find the raw spellings that cleaning merges into one value.
+
+    Most merges are wanted, but one between keys or between numbers makes different things look the
+    same.
+    """
     return profiles.cleaning_collisions(read(spark, data_dir, "flat_register"))
 
 
@@ -45,7 +55,10 @@ def quarantine_corrupt_rows(
     database: Database | None = None,
     reject_terms: Sequence[str] = REJECT_TERMS,
 ) -> DataFrame:
-    """Store and return the rows with a corrupt key, and deliver the others as `kept_rows`."""
+    """Store and return the rows with a corrupt key, and deliver the others as `kept_rows`.
+
+    Both parts stay exactly as delivered, so that the rejected rows can be traced and mended.
+    """
     raw = read(spark, data_dir, "flat_register")
     split = audits.quarantine(raw, database or scratch_database(spark, "quarantine"), reject_terms)
     deliver("kept_rows", split.kept, database)
@@ -53,7 +66,10 @@ def quarantine_corrupt_rows(
 
 
 def corrupt_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every notification number before and after the corrupt ones are removed."""
+    """Count every notification number before and after the corrupt ones are removed.
+
+    A sound number is nearly unique, so corrupt ones stand out at the top of the ranking.
+    """
     audit = audits.audit_keys(read(spark, data_dir, "flat_register"))
     if audit.has_null_key:
         log.warning("Some rows of the register have no notification number")
@@ -63,7 +79,10 @@ def corrupt_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_event_terms(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = ALARM_TERMS
 ) -> DataFrame:
-    """Find the events whose free text matches any of the regular expressions in `terms`."""
+    """Find the events whose free text matches any of the regular expressions in `terms`.
+
+    The search is case-sensitive. Terms are trimmed, and a blank one matches nothing.
+    """
     described = read(spark, data_dir, "evento").select(KEY, "dt_notificacao", "ds_reacao_ea")
     return rows_matching(described, "ds_reacao_ea", terms)
 
@@ -71,7 +90,10 @@ def search_event_terms(
 def infer_column_types(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Infer each column's type from all its values, and deliver the `typed_register`."""
+    """Infer each column's type from all its values, and deliver the `typed_register`.
+
+    The counts of numeric and whole values show how few cells keep a column from being a number.
+    """
     raw = read(spark, data_dir, "flat_register")
     report = checkpoint(profiling.type_report(raw, keep_text=profiles.CODE_COLUMNS))
     deliver("typed_register", profiling.apply_types(raw, report), database)
@@ -79,104 +101,174 @@ def infer_column_types(
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing and the blank values of every register column."""
+    """Count the missing and the blank values of every register column.
+
+    Blank values, such as `-`, are not null but hold nothing once cleaned.
+    """
     return profiling.null_report(read(spark, data_dir, "flat_register"))
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each text column of the cleaned register."""
+    """Describe each text column of the cleaned register.
+
+    Filled values, exact distinct values and the most frequent one give a first check that a load
+    makes sense.
+    """
     return profiles.text_profile(read(spark, data_dir, "flat_register"))
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the register's numeric columns, with exact quartiles."""
+    """Describe the register's numeric columns, with exact quartiles.
+
+    Implausible numbers such as an age of 999 are counted, since finding them is the point.
+    """
     return profiles.numeric_profile(read(spark, data_dir, "flat_register"))
 
 
 def top_values_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent values of every column of the cleaned register."""
+    """List the ten most frequent values of every column of the cleaned register.
+
+    Placeholders and variant spellings show up here before they distort a report.
+    """
     return profiles.top_values(read(spark, data_dir, "flat_register"))
 
 
 def cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the dates and integers that cannot be read as such."""
+    """Count the dates and integers that cannot be read as such.
+
+    The load stores them as null. `top_failure` shows the commonest one, which usually names the
+    cause.
+    """
     return profiles.cast_failures(read(spark, data_dir, "flat_register"))
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw row between the register and the severity report."""
+    """Account for every raw row between the register and the severity report.
+
+    It explains why the report's total is below the number of rows delivered. The six fates add up
+    to that number.
+    """
     return audits.reconcile(read(spark, data_dir, "flat_register"))
 
 
 def completeness_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how completely each state fills in each field, year by year."""
+    """Score how completely each state fills in each field, year by year.
+
+    A cell counts as filled if anything is left of it after cleaning, whether or not it is valid.
+    """
     return profiles.completeness_by_state(read(spark, data_dir, "flat_register"))
 
 
 def consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the notifications whose fields are impossible or contradict each other."""
+    """List the notifications whose fields are impossible or contradict each other.
+
+    The rules cover the order of dates, the ranges of age and month of pregnancy, and pregnant men.
+    The list is for correction at the source.
+    """
     return audits.consistency_violations(read(spark, data_dir, "flat_register"))
 
 
 def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which shapes keys, codes, dates and numbers are written."""
+    """Show in which shapes keys, codes, dates and numbers are written.
+
+    Rare shapes reveal corrupt keys and stray formats without knowing what to look for.
+    """
     return profiles.code_shapes(read(spark, data_dir, "flat_register"))
 
 
 def date_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the dates that the load loses or misreads because of how they are written."""
+    """Recover the dates that the load loses or misreads because of how they are written.
+
+    There is one row per column and spelling, ready to be joined to the raw register.
+    """
     return repairs.date_corrections(read(spark, data_dir, "flat_register"))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the labels that differ only in case or outer spaces to their usual form."""
+    """Map the labels that differ only in case or outer spaces to their usual form.
+
+    Reports compare labels exactly, so without this mapping one category appears as several.
+    """
     return repairs.label_variants(read(spark, data_dir, "flat_register"))
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the use of each column's labels shifts from year to year."""
+    """Measure how far the use of each column's labels shifts from year to year.
+
+    A jump often means that a form or a coding habit changed, and that the years cannot be compared
+    as they are.
+    """
     return profiles.label_drift(read(spark, data_dir, "flat_register"))
 
 
 def vaccine_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vaccine names that disagree with the usual name of their code."""
+    """Find vaccine names that disagree with the usual name of their code.
+
+    Each is a misspelt name or a wrong code, and moves doses to another vaccine in the reports.
+    """
     return audits.vaccine_code_conflicts(read(spark, data_dir, "vacina"))
 
 
 def match_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match hand-typed home towns to the official list, allowing two edits."""
+    """Match hand-typed home towns to the official list, allowing two edits.
+
+    Case, accents and punctuation are ignored, and the state must match. Places without a match keep
+    their row.
+    """
     return places.match_place_names(*read_all(spark, data_dir, "localidade", "municipios"))
 
 
 def linked_case_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the notifications that seem to concern one patient under different numbers."""
+    """Group the notifications that seem to concern one patient under different numbers.
+
+    A patient who is notified twice is counted twice in every report. Only keys that are linked to
+    another are returned.
+    """
     tables = read_all(spark, data_dir, "vacina", "paciente", "localidade")
     return linkage.linked_case_clusters(*tables)
 
 
 def drug_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unify the spellings of each drug under one name, without a dictionary."""
+    """Unify the spellings of each drug under one name, without a dictionary.
+
+    Spellings one edit apart belong together, and the most frequent one of each cluster is
+    `canonical`.
+    """
     return linkage.drug_spelling_clusters(read(spark, data_dir, "medicamento"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every register column, per year and overall."""
+    """Estimate the distinct values of every register column, per year and overall.
+
+    Unlike the exact profile it shuffles no values, only sketches. Estimates are typically within
+    1%.
+    """
     return profiles.approx_distinct_by_year(read(spark, data_dir, "flat_register"))
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of the stored numeric columns."""
+    """Estimate the quartiles of the stored numeric columns.
+
+    Each is a value of the column whose rank is off by at most 0.1%, found in one pass without a
+    sort.
+    """
     evento, paciente = read_all(spark, data_dir, "evento", "paciente")
     durations = profiling.approx_quartiles(evento, ["ds_dia_duracao_ea"])
     return durations.union(profiling.approx_quartiles(paciente, ["nu_mes_gestante", "nu_idade"]))
 
 
 def approx_frequent_lots(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the few lots named in at least `min_share` of the doses, from a sketch."""
+    """Find the few lots named in at least `min_share` of the doses, from a sketch.
+
+    Its memory is fixed, however many lots there are.
+    """
     return frequent_values(read(spark, data_dir, "vacina"), "ds_lote_imuno", min_share)
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
-    """Draw a repeatable sample of cases from every year and severity, to be checked by eye."""
+    """Draw a repeatable sample of cases from every year and severity, to be checked by eye.
+
+    It is meant for review by eye. Even the smallest stratum gives a case.
+    """
     strata = cases(read(spark, data_dir, "evento")).selectExpr(KEY, "year(notified) ano", "severe")
     return stratified_sample(strata, KEY, ["ano", "severe"], one_in)

@@ -14,120 +14,196 @@ from casebook.sources.workspace import checkpoint
 
 
 def annual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the notifications of each year."""
+    """Count the notifications of each year.
+
+    It reads the flat register. Rows without a valid date are counted under a null year.
+    """
     return yearly.annual_volume(_raw_events(spark, data_dir))
 
 
 def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each year's severe and other notifications."""
+    """Count each year's severe and other notifications.
+
+    It reads the flat register. A notification without a verdict counts as not severe, and one
+    without a number is not counted.
+    """
     return yearly.severity_by_year(_raw_events(spark, data_dir, "ds_encerramento_grave"))
 
 
 def severe_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what percentage of each year's notifications was severe."""
+    """Report what percentage of each year's notifications was severe.
+
+    It reads the flat register. The share is null for a year that lacks either class.
+    """
     return yearly.severe_share_by_year(_raw_events(spark, data_dir, "ds_encerramento_grave"))
 
 
 def conduct_by_year(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Cross-tabulate years and actions on the schedule by cell, and deliver `conduct_table`."""
+    """Cross-tabulate years and actions on the schedule by cell, and deliver `conduct_table`.
+
+    The actions are those found in the data. The result has a row per cell; `conduct_table` has a
+    column per action.
+    """
     counts = checkpoint(yearly.conduct_counts(_raw_events(spark, data_dir, "ds_conduta")))
     deliver("conduct_table", yearly.conduct_table(counts), database)
     return yearly.conduct_cells(counts)
 
 
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the notified adverse events by frequency."""
+    """Rank the notified adverse events by frequency.
+
+    A stored text that names several events counts as one category; `top_events_per_vaccine_year`
+    counts single events.
+    """
     return _ranked(read(spark, data_dir, "evento"), "ds_evento_adverso")
 
 
 def diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the diagnoses by frequency."""
+    """Rank the diagnoses by frequency.
+
+    Events without a diagnosis are a category of their own.
+    """
     return _ranked(read(spark, data_dir, "evento"), "ds_diagnostico")
 
 
 def top_vaccines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List the `k` vaccines named most often."""
+    """List the `k` vaccines named most often.
+
+    These are counts of doses in notifications. They follow how much a vaccine is used and say
+    nothing about its risk.
+    """
     ranked = _ranked(read(spark, data_dir, "vacina"), "ds_imuno", k)
     return ranked.select("position", "ds_imuno", "casos")
 
 
 def share_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how notifications are shared among the sexes."""
+    """Report how notifications are shared among the sexes.
+
+    These are shares of notifications, not rates in the population.
+    """
     return share_by(read(spark, data_dir, "paciente"), "ds_sexo", "casos", "percentual")
 
 
 def share_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how notifications are shared among races."""
+    """Report how notifications are shared among races.
+
+    These are shares of notifications, not rates in the population.
+    """
     return share_by(read(spark, data_dir, "paciente"), "ds_raca_cor", "casos", "percentual")
 
 
 def severity_by_prior_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count severe and other events of patients with and without prior conditions."""
+    """Count severe and other events of patients with and without prior conditions.
+
+    An event without a patient row counts as having no prior condition.
+    """
     return patients.severity_by_prior_condition(*read_all(spark, data_dir, "evento", "paciente"))
 
 
 def severity_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the risk of a severe event for each single prior condition, adjusted for age."""
+    """Compare the risk of a severe event for each single prior condition, adjusted for age.
+
+    A ratio above 1 means more severe cases than among patients of the same age without any
+    condition.
+    """
     return patients.severity_by_condition(read(spark, data_dir, "flat_register"))
 
 
 def severity_by_age_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report cases and severe share by age band and sex, with subtotals."""
+    """Report cases and severe share by age band and sex, with subtotals.
+
+    `level` says which of the two a row is split by, which tells a subtotal from an unknown age or
+    sex.
+    """
     return patients.severity_by_age_and_sex(*read_all(spark, data_dir, "evento", "paciente"))
 
 
 def severity_by_risk_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the risk of a severe event inside and outside each flagged group of patients."""
+    """Compare the risk of a severe event inside and outside each flagged group of patients.
+
+    Cases whose flag is unknown count on neither side.
+    """
     return patients.severity_by_risk_group(*read_all(spark, data_dir, "evento", "paciente"))
 
 
 def place_rollup_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report notifications per 100,000 residents for towns, states and the country."""
+    """Report notifications per 100,000 residents for towns, states and the country.
+
+    Towns without notifications are listed too, since they may be failing to report.
+    """
     return places.place_rollup_rates(*read_all(spark, data_dir, "localidade", "municipios"))
 
 
 def monthly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the number of notifications month by month."""
+    """Trace the number of notifications month by month.
+
+    The moving mean and the change on a year before separate a lasting rise or fall from noise and
+    season.
+    """
     return timelines.monthly_volume_trend(read(spark, data_dir, "evento"))
 
 
 def weekly_state_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the weeks in which a state notifies far more cases than before."""
+    """Flag the weeks in which a state notifies far more cases than before.
+
+    A spike has at least five cases and more than twice the mean of the eight weeks before.
+    """
     return timelines.weekly_state_spikes(*read_all(spark, data_dir, "evento", "localidade"))
 
 
 def reporting_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for each vaccine the days between a dose and its notification."""
+    """Measure for each vaccine the days between a dose and its notification.
+
+    Doses dated after their notification are errors, and are counted apart in `n_negative`.
+    """
     return timelines.reporting_delay_quartiles(*read_all(spark, data_dir, "evento", "vacina"))
 
 
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every day the cases waiting for closure, and those waiting over 60 days."""
+    """Count for every day the cases waiting for closure, and those waiting over 60 days.
+
+    It goes by the dates of notification and closure, not by the status text.
+    """
     return timelines.open_case_backlog(read(spark, data_dir, "evento"))
 
 
 def time_to_closure(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31)
 ) -> DataFrame:
-    """Estimate per year the share of cases still open after each number of days."""
+    """Estimate per year the share of cases still open after each number of days.
+
+    A plain mean over closed cases would flatter recent years, whose slow cases are still open at
+    `as_of`.
+    """
     return timelines.time_to_closure(read(spark, data_dir, "evento"), as_of)
 
 
 def severity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per year how well the first severity class agrees with the final verdict."""
+    """Measure per year how well the first severity class agrees with the final verdict.
+
+    The reports rely on the verdict. Cohen's `kappa` says how far the first class could stand in
+    while a case is open.
+    """
     return timelines.severity_agreement(read(spark, data_dir, "evento"))
 
 
 def month_end_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the update feed's closed and severe counts as they stood at each month's end."""
+    """Reproduce the update feed's closed and severe counts as they stood at each month's end.
+
+    It shows how later corrections, reopenings and withdrawals have changed the figures.
+    """
     history = updates.status_history(read(spark, data_dir, "register_updates"))
     return updates.month_end_status(history)
 
 
 def publishable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count notifications by year, place, sex and age, pooling groups too small to publish."""
+    """Count notifications by year, place, sex and age, pooling groups too small to publish.
+
+    A group under five rows gives up its town, then its age band, sex, state and year, until it is
+    large enough.
+    """
     return publication.publishable_counts(read(spark, data_dir, "flat_register"))
 
 

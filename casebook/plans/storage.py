@@ -49,7 +49,11 @@ def create_model_tables(
 def overwrite_with_new_schema(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Replace a typed copy of the event table with an all-text extract of the flat register."""
+    """Replace a typed copy of the event table with an all-text extract of the flat register.
+
+    Rows and schema change under the same name. Keeping dates and durations as text preserves the
+    values that typing would turn into null.
+    """
     database = _with_copy(spark, data_dir, "evento", database)
     extract = reshape.events_as_text(read(spark, data_dir, "flat_register"))
     database.overwrite_table("evento", extract)
@@ -57,7 +61,11 @@ def overwrite_with_new_schema(
 
 
 def preview_entity_tables(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """Show the first rows of each entity table, the same on every run."""
+    """Show the first rows of each entity table, the same on every run.
+
+    Rows are ordered by all their columns and shown as arrays of text, for a check by eye after a
+    load.
+    """
     previews = {
         name: integrity.first_rows_as_text(read(spark, data_dir, name), rows)
         for name in MODEL.entities
@@ -66,7 +74,11 @@ def preview_entity_tables(spark: SparkSession, data_dir: str, rows: int = 10) ->
 
 
 def report_local_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the patients per sex and age over as a pandas table, and take it back unchanged."""
+    """Hand the patients per sex and age over as a pandas table, and take it back unchanged.
+
+    This is the way to charts and notebooks: ages stay integers, missing values stay null, and a
+    report that is too large is an error.
+    """
     report = (
         read(spark, data_dir, "paciente")
         .groupBy("ds_sexo", "nu_idade")
@@ -78,14 +90,21 @@ def report_local_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_partitioned_events(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Store the events in one folder per year, and read back the years of the reports."""
+    """Store the events in one folder per year, and read back the years of the reports.
+
+    Rows gain `ano` and the label `condicao_grave`. Yearly reports on this table skip the files of
+    all other years.
+    """
     database = database or scratch_database(spark, "years")
     reshape.store_events_by_year(read(spark, data_dir, "evento"), database)
     return reshape.read_event_years(database)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List null and repeated keys in the tables that should hold each key once."""
+    """List null and repeated keys in the tables that should hold each key once.
+
+    `n_versions` tells harmless copies (1) from rows that disagree and need a decision.
+    """
     unique = ["evento", *(link.child for link in MODEL.relationships if link.cardinality == "1:1")]
     checks = [
         partial(integrity.key_violations, read(spark, data_dir, name), KEY) for name in unique
@@ -95,7 +114,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orphans, childless events and broken cardinalities for the four declared links."""
+    """Count orphans, childless events and broken cardinalities for the four declared links.
+
+    Joins lose the first two and multiply the last, so this says how far joined figures can be
+    trusted.
+    """
     children = {
         link.child: (read(spark, data_dir, link.child), link.cardinality)
         for link in MODEL.relationships
@@ -104,25 +127,40 @@ def relationship_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every dose a repeatable, gapless primary key."""
+    """Give every dose a repeatable, gapless primary key.
+
+    `id_vacina` follows the order of all columns, so it does not depend on how the rows are stored.
+    """
     return with_surrogate_key(read(spark, data_dir, "vacina"), "id_vacina")
 
 
 def join_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild one wide table by following the links from events to their four children."""
+    """Rebuild one wide table by following the links from events to their four children.
+
+    Every event stays, and orphans do not. An event is repeated for each combination of its child
+    rows; `case_documents` avoids that.
+    """
     evento, *children = read_all(spark, data_dir, *MODEL.entities)
     return joins.join_entities(evento, children, KEY)
 
 
 def case_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one record per case, with its doses and drugs nested."""
+    """Build one record per case, with its doses and drugs nested.
+
+    Unlike a join, this multiplies no rows, which suits a search index or a case viewer. The lists
+    are sorted, without repeats and never null.
+    """
     return reshape.case_documents(*read_all(spark, data_dir, "evento", "vacina", "medicamento"))
 
 
 def explode_one_to_many(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Store the flat register's list cells as a table of doses and a table of drugs."""
+    """Store the flat register's list cells as a table of doses and a table of drugs.
+
+    Items at the same `position` of parallel lists belong together. The plain load leaves them in
+    one cell, where they cannot be counted.
+    """
     database = database or scratch_database(spark, "items")
     tables = reshape.doses_and_drugs(read(spark, data_dir, "flat_register"))
     database.overwrite_tables(tables)
@@ -130,14 +168,22 @@ def explode_one_to_many(
 
 
 def dedupe_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest version of each notification in the flat register."""
+    """Keep the latest version of each notification in the flat register.
+
+    Latest means last received, then last closed, then last investigated. The result has the event
+    columns, and the key is unique in it.
+    """
     return reshape.latest_versions(read(spark, data_dir, "flat_register"))
 
 
 def upsert_events(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Merge the update feed into a copy of the event table."""
+    """Merge the update feed into a copy of the event table.
+
+    Each key's last update replaces, adds or deletes its event, so corrections need no full reload.
+    Untouched rows stay as they are.
+    """
     database = _with_copy(spark, data_dir, "evento", database)
     updates.merge_events(read(spark, data_dir, "register_updates"), database)
     return database.read_table("evento")
@@ -146,21 +192,32 @@ def upsert_events(
 def replace_vaccine_rows(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Merge the update feed into a copy of the dose table."""
+    """Merge the update feed into a copy of the dose table.
+
+    Doses have no key of their own, so a notification's last update replaces all of them.
+    """
     database = _with_copy(spark, data_dir, "vacina", database)
     updates.merge_doses(read(spark, data_dir, "register_updates"), database)
     return database.read_table("vacina")
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show field by field what merging the update feed would change in the events."""
+    """Show field by field what merging the update feed would change in the events.
+
+    Run it before a merge to catch a faulty feed. New and withdrawn notifications have nothing to
+    compare and are left out.
+    """
     return updates.revision_diff(*read_all(spark, data_dir, "evento", "register_updates"))
 
 
 def status_history(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Store each notification's periods of unchanged status and severity."""
+    """Store each notification's periods of unchanged status and severity.
+
+    A merge keeps only the last version. With these periods, a report can be made as of any past
+    moment.
+    """
     database = database or scratch_database(spark, "history")
     history = updates.status_history(read(spark, data_dir, "register_updates"))
     database.overwrite_table("status_history", history)

@@ -17,7 +17,10 @@ from casebook.streaming import alerts, register, updates
 def stream_load_entities(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Append arriving register rows to the entity tables and summarise each stored column."""
+    """Append arriving register rows to the entity tables and summarise each stored column.
+
+    The tables end up as a full load would make them, without reading old files again.
+    """
     database = database or scratch_database(spark, "entities")
     raw = read_stream(spark, data_dir, "flat_register")
     for query in register.start_entity_load(raw, database):
@@ -30,7 +33,10 @@ def stream_load_entities(
 def stream_severe_share(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Keep the yearly severity report current as register rows arrive."""
+    """Keep the yearly severity report current as register rows arrive.
+
+    The stored table `severe_share` is replaced after every batch.
+    """
     database = database or scratch_database(spark, "share")
     raw = read_stream(spark, data_dir, "flat_register")
     register.start_severe_share(raw, database).awaitTermination()
@@ -40,7 +46,10 @@ def stream_severe_share(
 def stream_current_cases(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Maintain the current state of every notification from the update feed."""
+    """Maintain the current state of every notification from the update feed.
+
+    The order of arrival does not matter: an older update never overrides a newer one.
+    """
     database = database or scratch_database(spark, "cases")
     feed = read_stream(spark, data_dir, "register_updates")
     updates.start_current_cases(feed, database).awaitTermination()
@@ -50,7 +59,10 @@ def stream_current_cases(
 def stream_daily_updates(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Count each day's updates per state, once each, and those over a week late apart."""
+    """Count each day's updates per state, once each, and those over a week late apart.
+
+    A day is that of the change, not of its arrival. The late updates are listed in `late_updates`.
+    """
     database = database or scratch_database(spark, "daily")
     feed = read_stream(spark, data_dir, "register_updates")
     updates.start_daily_updates(feed, database).awaitTermination()
@@ -63,7 +75,10 @@ def stream_open_to_close(
     database: Database | None = None,
     as_of: datetime = datetime(2025, 4, 1),
 ) -> DataFrame:
-    """Pair each case's opening with its closure, and flag those not closed within 30 days."""
+    """Pair each case's opening with its closure, and flag those not closed within 30 days.
+
+    A closure may arrive before its opening. Cases that are still open are measured at `as_of`.
+    """
     database = database or scratch_database(spark, "spans")
     feed = read_stream(spark, data_dir, "register_updates")
     updates.start_case_spans(feed, database).awaitTermination()
@@ -73,7 +88,11 @@ def stream_open_to_close(
 def stream_lot_alerts(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Raise one alert per vaccine lot that reaches three severe cases, and return those lots."""
+    """Raise one alert per vaccine lot that reaches three severe cases, and return those lots.
+
+    The alerts themselves are stored in `lot_alerts`, with the figures of the moment they were
+    raised.
+    """
     database = database or scratch_database(spark, "alerts")
     evento, vacina = read_stream(spark, data_dir, "evento"), read(spark, data_dir, "vacina")
     alerts.start_lot_alerts(evento, vacina, database).awaitTermination()

@@ -8,71 +8,118 @@ from casebook.register import safety, signals
 
 
 def vaccine_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate vaccines against the outcomes of their cases."""
+    """Cross-tabulate vaccines against the outcomes of their cases.
+
+    The columns are fixed, so that tables from different runs line up.
+    """
     return safety.vaccine_outcome_crosstab(*read_all(spark, data_dir, "evento", "vacina"))
 
 
 def lot_severe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the vaccine lots whose severe cases bunch within two weeks."""
+    """Find the vaccine lots whose severe cases bunch within two weeks.
+
+    A bunch is the usual first sign of a fault in making or storing a lot.
+    """
     return safety.lot_severe_clusters(*read_all(spark, data_dir, "evento", "vacina"))
 
 
 def lot_severity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the lots whose cases are severe more often than those of the same vaccine's others."""
+    """Flag the lots whose cases are severe more often than those of the same vaccine's others.
+
+    Unlike a count of severe cases, this does not favour the large lots.
+    """
     return safety.lot_severity_outliers(*read_all(spark, data_dir, "evento", "vacina"))
 
 
 def coadministered_vaccines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report which vaccines are given on one day, and how often those cases are severe."""
+    """Report which vaccines are given on one day, and how often those cases are severe.
+
+    A pair with a much higher severe share than either vaccine has is worth a closer look.
+    """
     return safety.coadministered_vaccines(*read_all(spark, data_dir, "evento", "vacina"))
 
 
 def vaccine_medication_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each vaccine's severe share with and without each drug."""
+    """Compare each vaccine's severe share with and without each drug.
+
+    It is a screen for interactions. A high ratio may also reflect the illness that the drug treats.
+    """
     tables = read_all(spark, data_dir, "evento", "vacina", "medicamento")
     return safety.vaccine_medication_pairs(*tables)
 
 
 def top_events_per_vaccine_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the five most notified adverse events for each vaccine and year."""
+    """List the five most notified adverse events for each vaccine and year.
+
+    It splits the raw list cells, so an event counts whether it was notified alone or with others.
+    """
     return signals.top_events_per_vaccine_year(read(spark, data_dir, "flat_register"))
 
 
 def vaccine_event_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen every vaccine and adverse event for disproportionate reporting."""
+    """Screen every vaccine and adverse event for disproportionate reporting.
+
+    A signal says that an event is notified unusually often with a vaccine, not that the vaccine
+    causes it.
+    """
     return signals.vaccine_event_signals(read(spark, data_dir, "flat_register"))
 
 
 def shrunken_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank vaccine and event pairs by empirical-Bayes ratios, adjusted for age, sex and year."""
+    """Rank vaccine and event pairs by empirical-Bayes ratios, adjusted for age, sex and year.
+
+    Plain ratios of rare pairs swing wildly. These are pulled towards the typical ratio unless many
+    rows support them.
+    """
     return shrinkage.shrunken_signal_scores(read(spark, data_dir, "flat_register"))
 
 
 def frequent_event_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of adverse events that are often notified together."""
+    """Find the sets of adverse events that are often notified together.
+
+    A set is frequent if one in a thousand rows with events, and at least two rows, list all of it.
+    """
     return signals.frequent_event_sets(read(spark, data_dir, "flat_register"))
 
 
 def symptom_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group notifications into eight typical profiles by the events they list."""
+    """Group notifications into eight typical profiles by the events they list.
+
+    The profiles reduce thousands of combinations of events to a few that can be followed over time.
+    """
     return symptoms.symptom_profile_clusters(read(spark, data_dir, "flat_register"))
 
 
 def severity_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how prior conditions change the odds of a severe event, given age and sex."""
+    """Estimate how prior conditions change the odds of a severe event, given age and sex.
+
+    Older patients have both more conditions and more severe events, which a plain cross-tab cannot
+    tell apart.
+    """
     return odds.severity_odds_model(read(spark, data_dir, "flat_register"))
 
 
 def predict_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score newer and open cases by how likely they are to prove severe."""
+    """Score newer and open cases by how likely they are to prove severe.
+
+    The score puts the open cases in order for investigation.
+    """
     return triage.predict_severity(*read_all(spark, data_dir, "evento", "vacina", "paciente"))
 
 
 def suggest_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a diagnosis for newer and undiagnosed events from their free text."""
+    """Suggest a diagnosis for newer and undiagnosed events from their free text.
+
+    Where an event has a diagnosis of its own, the two can be compared to see how good the
+    suggestions are.
+    """
     return diagnosis.suggest_diagnosis(read(spark, data_dir, "evento"))
 
 
 def impute_missing_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every patient's age, to fill the missing and impossible ones."""
+    """Estimate every patient's age, to fill the missing and impossible ones.
+
+    Known ages get an estimate too, made without them, which shows how far the others can be
+    trusted.
+    """
     return ages.impute_missing_age(*read_all(spark, data_dir, "paciente", "vacina"))

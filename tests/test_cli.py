@@ -18,6 +18,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert listed.keys() == jobs().keys() and all(listed.values())
+    main(["describe", "annual_volume"])
+    assert capsys.readouterr().out.startswith(listed["annual_volume"] + "\n\n")
 
 
 def test_a_job_writes_its_result_and_its_tables(spark, tmp_path):
