@@ -12,6 +12,9 @@ from casebook.register.prepare import tally
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import checkpoint
 
+# The last day that the register is taken to cover, unless a job is told another.
+LAST_DAY = date(2025, 3, 31)
+
 
 def annual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the notifications of each year.
@@ -161,6 +164,14 @@ def reporting_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.reporting_delay_quartiles(*read_all(spark, data_dir, "evento", "vacina"))
 
 
+def notification_nowcast(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
+    """Estimate each recent day's final number of cases from those received so far.
+
+    Notifications take time to arrive, so raw counts always seem to fall in the last days.
+    """
+    return timelines.notification_nowcast(read(spark, data_dir, "evento"), as_of)
+
+
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every day the cases waiting for closure, and those waiting over 60 days.
 
@@ -169,9 +180,7 @@ def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.open_case_backlog(read(spark, data_dir, "evento"))
 
 
-def time_to_closure(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 31)
-) -> DataFrame:
+def time_to_closure(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """Estimate per year the share of cases still open after each number of days.
 
     A plain mean over closed cases would flatter recent years, whose slow cases are still open at

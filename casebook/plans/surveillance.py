@@ -15,6 +15,14 @@ def vaccine_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return safety.vaccine_outcome_crosstab(*read_all(spark, data_dir, "evento", "vacina"))
 
 
+def causality_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of each vaccine's severe cases were found consistent with it as the cause.
+
+    A notification only says that an event followed a dose. This says what investigation found.
+    """
+    return safety.causality_by_vaccine(*read_all(spark, data_dir, "evento", "vacina"))
+
+
 def lot_severe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vaccine lots whose severe cases bunch within two weeks.
 
@@ -65,6 +73,14 @@ def vaccine_event_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.vaccine_event_signals(read(spark, data_dir, "flat_register"))
 
 
+def first_signal_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the month in which each vaccine and event would first have given a signal.
+
+    It shows how early monthly screening warns, and how many of its warnings fade again.
+    """
+    return signals.first_signal_month(read(spark, data_dir, "flat_register"))
+
+
 def shrunken_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank vaccine and event pairs by empirical-Bayes ratios, adjusted for age, sex and year.
 

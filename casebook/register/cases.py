@@ -31,13 +31,17 @@ def age_band() -> Column:
 
 
 def cases(evento: DataFrame) -> DataFrame:
-    """One row per case: `severe` if any row is, its first `notified` and last `closed` day."""
+    """One row per case, `severe` if any of its rows is.
+
+    It was `notified` and `received` on the first such day of its rows, and `closed` on the last.
+    """
     return (
         evento.where(f"{KEY} IS NOT NULL")
         .groupBy(KEY)
         .agg(
             F.bool_or(is_severe()).alias("severe"),
             F.expr("min(dt_notificacao) AS notified"),
+            F.expr("min(dt_recebimento_notificacao) AS received"),
             F.expr("max(dt_encerramento) AS closed"),
         )
     )

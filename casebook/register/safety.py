@@ -16,7 +16,7 @@ from casebook.operators.joins import (
     salted_join,
     with_group_totals,
 )
-from casebook.register.cases import case_counts, cases, with_case
+from casebook.register.cases import case_counts, cases, is_severe, with_case
 from casebook.register.schema import KEY, LOT
 from casebook.sources.workspace import checkpoint
 
@@ -29,6 +29,10 @@ OUTCOMES = {
 }
 OTHER_OUTCOMES = "outros"
 
+# The World Health Organization's classes of causality. A finding starts with a code such as `A1`.
+CAUSALITY = {"A": "consistent", "B": "indeterminate", "C": "coincidental", "D": "unclassifiable"}
+_CAUSALITY_CODE = r"^ *([A-D])[0-9]*(?: |\z)"
+
 
 def vaccine_outcome_crosstab(
     evento: DataFrame, vacina: DataFrame, outcomes: Mapping[str, str] = OUTCOMES
@@ -42,6 +46,30 @@ def vaccine_outcome_crosstab(
     return widen(pairs, "ds_imuno", "outcome", "n_rows", [*outcomes, OTHER_OUTCOMES], fill=0)
 
 
+def causality_by_vaccine(evento: DataFrame, vacina: DataFrame) -> DataFrame:
+    """Each vaccine's severe cases by the class of causality that their investigation found.
+
+    A case with several findings takes the one that points most to the vaccine.
+    """
+    letter = f"nullif(regexp_extract(upper(ds_casualidade), r'{_CAUSALITY_CODE}'), '')"
+    findings = (
+        evento.groupBy(KEY)
+        .agg(F.bool_or(is_severe()).alias("severe"), F.expr(f"min({letter}) AS class"))
+        .where("severe")
+    )
+    vaccines = distinct_per_key(vacina.select(KEY, stored_name("ds_imuno").alias("vaccine")), KEY)
+    return (
+        salted_join(KEY, vaccines, one_per_key(findings))
+        .groupBy("vaccine")
+        .agg(
+            F.expr("count(*) AS graves"),
+            *(F.expr(f"count_if(class = '{c}') AS {name}") for c, name in CAUSALITY.items()),
+            F.expr("count_if(class IS NULL) AS unassessed"),
+        )
+        .withColumn("percent_consistent", percent("consistent", F.expr("graves - unassessed")))
+    )
+
+
 def lot_severe_clusters(
     evento: DataFrame, vacina: DataFrame, span_days: int = 14, min_severe: int = 2
 ) -> DataFrame:

@@ -69,26 +69,31 @@ def vaccine_event_signals(raw: DataFrame, min_rows: int = 3) -> DataFrame:
     """
     counts = count_pairs(_with_sets(tally(raw, lists=list(_LISTS.values()))))
     total = counts.where("vaccine IS NULL AND event IS NULL").select("n").scalar()
-    tables = (
-        counts.where(f"n >= {min_rows}")
-        .join(counts.where("event IS NULL").selectExpr("vaccine", "n AS n_vaccine"), "vaccine")
-        .join(counts.where("vaccine IS NULL").selectExpr("event", "n AS n_event"), "event")
-        .withColumn("total", total)
-        .selectExpr(
-            "vaccine",
-            "event",
-            "n AS a",
-            "n_vaccine - n AS b",
-            "n_event - n AS c",
-            "total - n_vaccine - n_event + n AS d",
-        )
-    )
-    margin = f"exp(-{_Z_95}D * sqrt(1 / a + 1 / b + 1 / c + 1 / d))"
+    return _with_ratios(_with_margins(counts, min_rows).withColumn("total", total))
+
+
+def first_signal_month(raw: DataFrame, years: Years = REPORT_YEARS, min_rows: int = 3) -> DataFrame:
+    """Replay the screen of `vaccine_event_signals` on the rows notified up to each month.
+
+    A pair is tested in the months that bring it new rows. Pairs that ever gave a signal are
+    returned, with the first such month, their rows by then, and the outcome of the last test.
+    """
+    reports = named_in_reports(raw, "dt_notificacao").where(within_years("dt_notificacao", *years))
+    dated = reports.selectExpr("*", "trunc(dt_notificacao, 'month') AS mes", "1 AS n_rows")
+    so_far = F.expr("sum(n) OVER (PARTITION BY vaccine, event ORDER BY mes)")
+    counts = count_pairs(dated, "mes").withColumn("n", so_far)
+    totals = counts.where("vaccine IS NULL AND event IS NULL").selectExpr("mes", "n AS total")
     return (
-        tables.withColumn("prr", risk_ratio("a", F.expr("a + b"), "c", F.expr("c + d")))
-        .withColumn("ror", F.expr("if(least(b, c, d) > 0, double(a) * d / (double(b) * c), NULL)"))
-        .withColumn("ror_low", F.expr(f"if(least(b, c, d) > 0, ror * {margin}, NULL)"))
-        .withColumn("is_signal", F.expr("coalesce(ror_low > 1, false)"))
+        _with_ratios(_with_margins(counts, min_rows, "mes").join(totals, "mes"), "mes")
+        .groupBy("vaccine", "event")
+        .agg(
+            F.expr("min(if(is_signal, mes, NULL)) AS first_month"),
+            F.expr("min(if(is_signal, a, NULL)) AS rows_by_then"),
+            F.expr("count(*) AS n_tests"),
+            F.expr("count_if(is_signal) AS n_signals"),
+            F.expr("max_by(is_signal, mes) AS still_signal"),
+        )
+        .where("n_signals > 0")
     )
 
 
@@ -108,6 +113,34 @@ def frequent_event_sets(raw: DataFrame, one_in: int = 1000, min_rows: int = 2) -
     )
 
 
+def _with_margins(counts: DataFrame, min_rows: int, *strata: str) -> DataFrame:
+    """The pairs of `count_pairs` with enough rows, with those of their vaccine and their event."""
+    vaccines = counts.where("event IS NULL").selectExpr(*strata, "vaccine", "n AS n_vaccine")
+    events = counts.where("vaccine IS NULL").selectExpr(*strata, "event", "n AS n_event")
+    pairs = counts.where(f"n >= {min_rows}")
+    return pairs.join(vaccines, [*strata, "vaccine"]).join(events, [*strata, "event"])
+
+
+def _with_ratios(pairs: DataFrame, *strata: str) -> DataFrame:
+    """From a pair's margins and the `total`: its two-by-two table and reporting ratios."""
+    tables = pairs.selectExpr(
+        *strata,
+        "vaccine",
+        "event",
+        "n AS a",
+        "n_vaccine - n AS b",
+        "n_event - n AS c",
+        "total - n_vaccine - n_event + n AS d",
+    )
+    margin = f"exp(-{_Z_95}D * sqrt(1 / a + 1 / b + 1 / c + 1 / d))"
+    return (
+        tables.withColumn("prr", risk_ratio("a", F.expr("a + b"), "c", F.expr("c + d")))
+        .withColumn("ror", F.expr("if(least(b, c, d) > 0, double(a) * d / (double(b) * c), NULL)"))
+        .withColumn("ror_low", F.expr(f"if(least(b, c, d) > 0, ror * {margin}, NULL)"))
+        .withColumn("is_signal", F.expr("coalesce(ror_low > 1, false)"))
+    )
+
+
 def _one_row_each(weighted: DataFrame, per_part: int = 10_000) -> DataFrame:
     """Repeat each set `casos` times, since FP-growth has no weights; common sets are spread."""
     parts = weighted.selectExpr("*", f"explode(sequence(0, casos - 1, {per_part})) AS done")

@@ -75,6 +75,39 @@ def reporting_delay_quartiles(evento: DataFrame, vacina: DataFrame) -> DataFrame
     )
 
 
+def notification_nowcast(evento: DataFrame, as_of: date, days: int = 365) -> DataFrame:
+    """For each of the last `days`, the cases received by `as_of` and those to be expected in all.
+
+    `completeness` is the share of cases that arrive within the time that has passed since. Long
+    delays cannot have been seen yet for recent days, so it is estimated from the hazards of the
+    delay in reverse time (Lawless, 1994).
+    """
+    spans = (
+        cases(evento)
+        .where(f"received BETWEEN notified AND DATE'{as_of}'")
+        .selectExpr("datediff(received, notified) delay", f"datediff(DATE'{as_of}', notified) age")
+        .where(f"age < {days}")
+        .selectExpr("stack(2, delay, 1, 0, age, 0, 1) AS (lag, arrived, casos)")
+    )
+    lags = evento.sparkSession.range(0, days, 1, 1).selectExpr(
+        "int(id) lag", "0 arrived", "0 casos"
+    )
+    counts = stack([spans, lags]).groupBy("lag").sum("arrived", "casos").toDF(*lags.columns)
+    # The windows see one row per day of the report.
+    observable = "sum(arrived - casos) OVER (ORDER BY lag) + casos"
+    longer = Window.orderBy(F.desc("lag")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("sooner", F.expr(f"1 - coalesce(try_divide(arrived, {observable}), 0)"))
+        .withColumn("completeness", F.coalesce(F.product("sooner").over(longer), F.lit(1.0)))
+        .selectExpr(
+            f"date_sub(DATE'{as_of}', lag) AS dia",
+            "casos",
+            "completeness",
+            "try_divide(casos, completeness) AS expected_casos",
+        )
+    )
+
+
 def open_case_backlog(
     evento: DataFrame, years: Years = REPORT_YEARS, overdue_after_days: int = 60
 ) -> DataFrame:

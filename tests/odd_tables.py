@@ -61,6 +61,7 @@ VALUES = {
         "Edema; Rubor; Dor",
         "Tontura",
     ],
+    "ds_casualidade": ["A.1 - Consistente", " b - x", "C", "D - ?", "Dúvida", "E - x"],
     "ds_conduta": ["Mantido", "mantido", "Mantido.", "nu.ll", "ano", "Contra-indicação"],
     "ds_diagnostico": ["R50 - Febre", "r50 - febre ", "R51", "Ω"],
     "ds_encerramento_grave": ["Sim", "S.I.M", "assim", "1: Não; 2: sím", "Não", "Não", "s im"],
@@ -161,6 +162,7 @@ def write(folder: Path, keep_rows: bool = True) -> str:
     rng = random.Random(7)
     contents = [file_content(rng) for _ in range(9)]
     flat = [raw_row(rng) for _ in range(400)]
+    flat += [raw_row(rng) | {"ds_imuno": "BCG", "ds_evento_adverso": "Tontura"} for _ in range(30)]
     tables = {
         "flat_register": flat + flat[:20],
         "register_updates": update_rows(rng),
