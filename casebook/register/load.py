@@ -103,8 +103,15 @@ def _require_replaceable(database: Database) -> None:
 
 
 def _entity_steps(raw: DataFrame, database: Database, reject_terms: Terms) -> list[Step]:
+    """The five writes. They are refused if a wrong folder or member would empty a filled table."""
+
     def store(name: str, rows: DataFrame) -> None:
         database.create_table(name, MODEL.entities[name])
         database.overwrite_table(name, rows)
 
-    return [partial(store, *entity) for entity in typed_entities(raw, reject_terms).items()]
+    entities = typed_entities(raw, reject_terms)
+    if database.holds("evento/part-*") and entities["evento"].isEmpty():
+        database.create_table("evento", MODEL.entities["evento"])
+        if not database.read_table("evento").isEmpty():
+            raise ValueError(f"The source has no usable rows; {database.name} is left as it was")
+    return [partial(store, *entity) for entity in entities.items()]

@@ -96,6 +96,18 @@ def test_a_load_replaces_older_tables_and_the_remains_of_a_stopped_one(spark, da
     assert_entities_hold(database, kept_records(data_dirs["odd"]))
 
 
+def test_a_source_without_rows_empties_no_table(spark, data_dirs, database):
+    database.overwrite_table("evento", spark.range(3))
+    with pytest.raises(ValueError, match="no usable rows"):
+        load_archives(read(spark, data_dirs["odd"], "register_archives"), database, member="typo")
+    assert database.read_table("evento").count() == 3
+
+
+def test_loading_nothing_twice_is_allowed(spark, data_dirs, database):
+    for _ in range(2):
+        assert loading.load_register_entities(spark, data_dirs["empty"], database).isEmpty()
+
+
 def test_a_flat_load_stores_what_it_rejects_and_loses(spark, data_dirs, database):
     odd = data_dirs["odd"]
     load_register(read(spark, odd, "flat_register"), database)
