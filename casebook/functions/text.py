@@ -37,6 +37,7 @@ MISSING_TOKENS = (
 
 # Spelt out because the `\s` of Java's patterns lacks the separators U+001C to U+001F.
 _WHITE_SPACE_CLASS = r"\x09-\x0D\x1C-\x20"
+_PUNCTUATION = f"[^A-Za-z0-9_{_WHITE_SPACE_CLASS}]+"
 
 
 def null_if_missing(column: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -54,7 +55,7 @@ def fold_ascii(text: Column | str) -> Column:
 
 def strip_punctuation(text: Column | str) -> Column:
     """Drop everything but ASCII letters, digits, underscores and white space."""
-    return F.regexp_replace(as_column(text), f"[^A-Za-z0-9_{_WHITE_SPACE_CLASS}]+", "")
+    return F.regexp_replace(as_column(text), _PUNCTUATION, "")
 
 
 def clean_text(text: Column | str, missing_tokens: Sequence[str] = ()) -> Column:
@@ -130,14 +131,15 @@ def may_contain_once_cleaned(column: str, terms: Iterable[str]) -> Column:
     """A cheap test on raw text that is true wherever its cleaned form contains one of `terms`.
 
     Cleaning only removes characters from ASCII text, so such a text can match a plain term only
-    if it already has each of the term's characters. This rules out nearly every row inside the
-    JVM and leaves few to clean.
+    if it already has each of the term's characters; a pattern is tried on what would remain. This
+    rules out nearly every row inside the JVM and leaves few to clean.
     """
     raw = quoted(column)
     chances = [f"octet_length({raw}) != char_length({raw})"]
     for term in _trimmed(terms):
         needed = [f"contains({raw}, {text_literal(letter)})" for letter in dict.fromkeys(term)]
-        chances.append(" AND ".join(needed) if _is_plain(term) else "true")
+        tried = f"regexp_replace({raw}, r'{_PUNCTUATION}', '') RLIKE {text_literal(term)}"
+        chances.append(" AND ".join(needed) if _is_plain(term) else tried)
     return F.expr(" OR ".join(chances))
 
 

@@ -15,7 +15,7 @@ from casebook.sources.workspace import checkpoint
 
 N_FEATURES = 1 << 14
 
-# Traits are numbered by a hash below this, which bounds a case's set however many rows it has.
+# Traits are numbered by a hash below this, which bounds how many distinct ones a case can have.
 _TRAIT_NUMBERS = 1 << 20
 
 

@@ -178,7 +178,7 @@ def type_report(
     Columns without values stay text, as do those in `keep_text`, such as codes with leading zeros.
     """
     columns = text_columns(frame)
-    # Only the total of each value is filtered, so the tokens are not looked up for every cell.
+    # Missing tokens get a weight of 0 after counting, so they are not looked up for every cell.
     counts = count_cells(frame, columns).withColumn(
         "n_rows", F.nvl2(null_if_missing("value", missing_tokens), "n_rows", F.lit(0))
     )

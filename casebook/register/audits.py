@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from casebook.functions.measures import within_years
 from casebook.functions.parsing import date_sql, parse_date
 from casebook.functions.sql import array_literal
-from casebook.functions.text import cleaned_label, contains_any, null_if_missing, stored_label
-from casebook.operators.cleaning import rows_matching
+from casebook.functions.text import (
+    MISSING_TOKENS,
+    cleaned_label,
+    contains_any,
+    null_if_missing,
+    stored_label,
+)
+from casebook.operators.cleaning import clean_columns, rows_matching
 from casebook.operators.counting import by_frequency, commonest, count_by
 from casebook.operators.joins import with_group_totals
 from casebook.operators.ordering import with_position
@@ -44,11 +50,21 @@ class Quarantined(NamedTuple):
 
 
 def audit_keys(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> KeyAudit:
-    """Count each cleaned key before and after rejection, most frequent first."""
-    counts = count_by(clean_rows(raw.select(KEY)), [KEY], name="n_before")
-    n_after = F.when(contains_any(KEY, reject_terms), 0).otherwise(F.col("n_before"))
-    order = [F.isnull(KEY), *by_frequency(KEY, "n_before")]
-    ranked = with_position(counts.withColumn("n_after", n_after), order)
+    """Count each cleaned key before and after rejection, most frequent first.
+
+    Rows are rejected by their `suspect_key`, as in the reports. A plain search of the keys that
+    remain then confirms that this shortcut let none through.
+    """
+    keys = raw.select(KEY).withColumn("_suspect", suspect_key(reject_terms))
+    counts = (
+        clean_columns(keys, missing_tokens=MISSING_TOKENS)
+        .groupBy(KEY)
+        .agg(
+            F.expr("count(*) AS n_before"),
+            F.count_if(~contains_any("_suspect", reject_terms)).alias("n_after"),
+        )
+    )
+    ranked = with_position(counts, [F.isnull(KEY), *by_frequency(KEY, "n_before")])
     survivors = rows_matching(ranked.where("n_after > 0"), KEY, reject_terms)
     unkeyed = ranked.where(f"{KEY} IS NULL")
     n_unkeyed, n_survivors = (

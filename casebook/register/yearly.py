@@ -52,7 +52,10 @@ def conduct_counts(events: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
 
 
 def conduct_cells(counts: DataFrame) -> DataFrame:
-    """`conduct_counts` for every year and action that occurs; null for a cell without rows."""
+    """`conduct_counts` for every year and action that occurs; null for a cell without rows.
+
+    The lists gathered here have at most one entry per year of the report.
+    """
     years = counts.agg(F.collect_set("ano")).scalar()
     return (
         counts.groupBy("ds_conduta")

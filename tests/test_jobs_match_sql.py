@@ -42,3 +42,14 @@ def test_job_matches_its_sql_on_sample_odd_and_empty_tables(spark, job, data_dir
 
 def test_splitting_hot_keys_changes_no_result(spark, data_dirs, as_if_large):
     run_together(spark, [partial(check, spark, job, data_dirs["odd"]) for job in SPLITTING_JOBS])
+
+
+@pytest.mark.parametrize("job", ["surrogate_keys", "drug_spelling_clusters", "revision_diff"])
+def test_a_result_outlives_all_that_executors_hold(spark, job, data_dirs, as_if_large):
+    result = jobs()[job](spark, data_dirs["odd"])
+    result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        executor.blockManager().removeRdd(cached)
+    assert_matches_sql(result, job, data_dirs["odd"])

@@ -126,8 +126,9 @@ def test_the_cheap_test_misses_no_match(spark, terms):
     frame = texts(spark, ["BEL-GIUM", "ＢELGIUM", "℡", "BELGIU㎆", "NT-1", "", None])
     exact = contains_any(clean_text("a.text"), terms)
     cheap = may_contain_once_cleaned("a.text", terms)
-    matches = [chance for match, chance in rows(frame.select(exact, cheap)) if match]
-    assert matches and all(matches)
+    outcomes = rows(frame.select(exact, cheap))
+    assert (True, True) in outcomes and (False, False) in outcomes
+    assert all(chance for match, chance in outcomes if match)
 
 
 @pytest.mark.parametrize("ansi", [True, False])
