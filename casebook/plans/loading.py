@@ -67,7 +67,7 @@ def resume_archive_load(
     archives = read(spark, data_dir, "register_archives")
     load_new_archives(archives.where(archives.received_at < backfill_before), database)
     load_new_archives(archives, database)
-    return database.read_table(LOAD_LOG).drop("received_at", "digest", "run")
+    return database.read_table(LOAD_LOG).drop("source_path", "received_at", "digest", "run")
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ LOAD_LOG = "load_log"
 
 _LOG_COLUMNS = (
     "archive_id bigint, status string, n_loaded bigint, n_rejected bigint, n_overlong bigint, "
-    "received_at timestamp_ntz, digest binary, run int"
+    "source_path string, received_at timestamp_ntz, digest binary, run int"
+)
+_QUARANTINE_COLUMNS = (
+    "archive_id bigint, source_path string, record_no bigint, fate string, detail string"
 )
-_QUARANTINE_COLUMNS = "archive_id bigint, record_no bigint, fate string, detail string"
 
 
 def load_new_archives(
@@ -83,7 +85,9 @@ def _unlogged(archives: DataFrame, log: DataFrame) -> DataFrame | None:
 def _with_original(pending: DataFrame, log: DataFrame, run: int) -> DataFrame:
     """Each pending archive's digest, and the `original_id` of the first archive with its bytes."""
     digest = F.coalesce(content_digest(pending), F.lit(b"")).alias("digest")
-    arrivals = pending.select("archive_id", "received_at", digest, F.lit(run).alias("run"))
+    arrivals = pending.select(
+        "archive_id", "source_path", "received_at", digest, F.lit(run).alias("run")
+    )
     known = checkpoint(arrivals).unionByName(log.select(*arrivals.columns))
     first = F.expr("min_by(archive_id, struct(run, received_at, archive_id))")
     return with_group_totals(known, "digest", "archive_id", original_id=first).where(f"run = {run}")

@@ -57,7 +57,7 @@ def as_files(spark: SparkSession, source: Source) -> DataFrame:
 def read_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every record of plain files as written, with its `shape`; only empty fields become null."""
     records = read_records(as_files(spark, source), COLUMNS)
-    return records.where("error IS NULL").drop("error", "record_no", "record")
+    return records.where("error IS NULL").drop("source_path", "error", "record_no", "record")
 
 
 def read_archives(source: Source, database: Database, member: str = ARCHIVE_MEMBER) -> DataFrame:
@@ -92,12 +92,13 @@ def with_fate(records: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFra
 
 def accepted(records: DataFrame) -> DataFrame:
     """The archive id and register columns of the records whose fate is to be kept."""
-    return records.where("fate = 'kept'").drop("record_no", "fate", "detail")
+    return records.where("fate = 'kept'").drop("source_path", "record_no", "fate", "detail")
 
 
 def set_aside(records: DataFrame) -> DataFrame:
     """The quarantine's rows: where each came from, its fate and the detail."""
-    return records.where("fate != 'kept'").select("archive_id", "record_no", "fate", "detail")
+    rejected = records.where("fate != 'kept'")
+    return rejected.select("archive_id", "source_path", "record_no", "fate", "detail")
 
 
 def unreadable_archives(database: Database) -> DataFrame:
@@ -132,7 +133,7 @@ def delivery_scorecard(
         .withColumn("is_kept", F.expr("shape != 'long'") & ~_is_corrupt(KEY, REJECT_TERMS))
         .withColumn("day", F.when(F.col("is_kept"), clean_latin1("dt_notificacao")))
         .withColumn("day", parse_date("day"))
-        .groupBy("archive_id")
+        .groupBy("archive_id", "source_path")
         .agg(
             F.expr("count(*) AS n_records"),
             F.expr("count_if(shape = 'short') AS n_short"),

@@ -108,7 +108,7 @@ def read_blocks(
     """
     blocks = _expand(
         deliveries,
-        deliveries.columns[:1],
+        [deliveries.columns[0], "source_path"],
         partial(unpacking.block_rows, member=member, columns=tuple(columns), dialect=dialect),
         "error string, header array<string>, places array<int>, first_record bigint, "
         "previous string, records array<string>",
@@ -124,8 +124,9 @@ def parse_blocks(
 ) -> DataFrame:
     """One row per record, with `columns` as text matched by name against its own file's header.
 
-    Rows also have the delivery's id, `record_no`, the `record` as written and its `shape`: `ok`,
-    `short` or `long` beside the header. An unreadable delivery gives one row with only an `error`.
+    Rows also have the delivery's id and `source_path`, the `record_no`, the `record` as written and
+    its `shape`: `ok`, `short` or `long` beside the header. An unreadable delivery gives one row
+    with an `error` instead.
     """
     id_column = quoted(blocks.columns[0])
     records = blocks.selectExpr("*", "array_size(header) AS width").selectExpr(
@@ -134,6 +135,7 @@ def parse_blocks(
     fields = computed_once(without_tokens(split_fields("record", dialect), missing_tokens))
     return records.withColumn("fields", fields).selectExpr(
         id_column,
+        "source_path",
         "error",
         "first_record + i AS record_no",
         "record",

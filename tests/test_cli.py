@@ -44,3 +44,6 @@ def test_a_folder_of_archives_is_loaded_and_reported(spark, tmp_path, capsys):
     (tmp_path / "again.zip").write_bytes(zipped({"data.csv": REGISTER}))
     main([*load, "--database", "growing", "--incremental"])
     assert spark.table("whole.evento").count() == spark.table("growing.evento").count() == 4
+    assert spark.table("whole.quarantine").first().source_path.endswith("/delivery.ZIP")
+    resent = spark.table("growing.load_log").where("status = 'duplicate'")
+    assert resent.first().source_path.endswith("/again.zip")

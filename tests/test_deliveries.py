@@ -39,7 +39,8 @@ def named(header, record):
 
 
 def payloads(spark, *contents):
-    return spark.createDataFrame(list(enumerate(contents)), "file_id bigint, payload binary")
+    files = [(place, f"inbox/{place}", content) for place, content in enumerate(contents)]
+    return spark.createDataFrame(files, "file_id bigint, source_path string, payload binary")
 
 
 def test_files_read_as_with_a_csv_reader(spark, data_dir, tiny_blocks):
@@ -57,12 +58,13 @@ def test_archives_give_their_records_or_go_to_quarantine(spark, data_dir, databa
     expected, set_aside = [], []
     for archive in read_rows(data_dir, "register_archives"):
         content = unzipped(archive["payload"])
+        origin = (archive["archive_id"], archive["source_path"])
         if content is None:
-            set_aside.append((archive["archive_id"], None, "unreadable"))
+            set_aside.append((*origin, None, "unreadable"))
         header, records = delimited(content)
         for number, record in enumerate(records, start=1):
             if len(record) > len(header):
-                set_aside.append((archive["archive_id"], number, "overlong"))
+                set_aside.append((*origin, number, "overlong"))
             else:
                 expected.append((archive["archive_id"], *map(present, named(header, record))))
     assert_same_rows(loading.read_archived_register(spark, data_dir, database), expected)
@@ -98,7 +100,8 @@ def test_the_scorecard_counts_the_faults_of_each_archive(spark, data_dir):
         )
         if records:
             span = (min(days, default=None), max(days, default=None))
-            expected.append((archive["archive_id"], len(records), *faults, *span))
+            origin = (archive["archive_id"], archive["source_path"])
+            expected.append((*origin, len(records), *faults, *span))
     assert_same_rows(loading.delivery_scorecard(spark, data_dir), expected)
 
 

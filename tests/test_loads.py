@@ -175,7 +175,7 @@ def test_stops_between_and_within_writes_leave_no_trace(spark, data_dirs, databa
     load_new_archives(archives, database)
 
     log, records = expected_log(data_dirs["odd"])
-    assert_same_rows(database.read_table(LOAD_LOG).drop("received_at", "digest", "run"), log)
+    assert_same_rows([entry[:5] for entry in rows(database.read_table(LOAD_LOG))], log)
     assert_entities_hold(database, records)
     quarantined = database.read_table(intake.QUARANTINE).where("fate != 'unreadable'")
     assert quarantined.count() == sum(rejected + overlong for *_, rejected, overlong in log)
