@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter that `describe` lists; repeat it to give a list",
+    )
     _add_database_options(run, required=False)
     run.set_defaults(command=_run)
 
@@ -72,15 +80,20 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _describe(options: argparse.Namespace) -> None:
-    print(inspect.getdoc(jobs()[options.job]))
+    job = jobs()[options.job]
+    print(inspect.getdoc(job))
+    for name, default in _defaults(job).items():
+        print(f"\nParameter {name}, by default {default}")
 
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     if options.database and "database" not in inspect.signature(job).parameters:
         raise SystemExit(f"{options.job} stores no tables; use --output for its result")
-    target = {"database": _database(options)} if options.database else {}
-    result = job(_session(), options.data_dir, **target)
+    arguments = _arguments(job, options.set)
+    if options.database:
+        arguments["database"] = _database(options)
+    result = job(_session(), options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -100,6 +113,34 @@ def _load(options: argparse.Namespace) -> None:
         print(report.to_string(index=False), end="\n\n")
 
 
+def _defaults(job: Callable) -> dict[str, object]:
+    """The parameters of a job that can be set, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    optional = [parameter for parameter in parameters if parameter.default is not parameter.empty]
+    return {
+        parameter.name: parameter.default for parameter in optional if parameter.name != "database"
+    }
+
+
+def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read each `NAME=VALUE` as the type of that parameter's default."""
+    defaults, arguments = _defaults(job), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise SystemExit(f"{job.__name__} has no parameter {name}")
+        match default := defaults[name]:
+            case tuple():
+                arguments[name] = (*arguments.get(name, ()), text)
+            case date():
+                arguments[name] = type(default).fromisoformat(text)
+            case int() | float():
+                arguments[name] = type(default)(text)
+            case _:
+                arguments[name] = text
+    return arguments
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("casebook").getOrCreate()
 

@@ -30,6 +30,21 @@ def test_a_job_writes_its_result_and_its_tables(spark, tmp_path):
     assert wide.count() * (len(wide.columns) - 1) == cells.count()
 
 
+def test_parameters_are_read_as_their_type(spark, tmp_path):
+    def run(job: str, *assignments: str):
+        chosen = [f"--set={assignment}" for assignment in assignments]
+        main(["run", job, sample_dir("sf0.001"), "--output", str(tmp_path / job), *chosen])
+        return spark.read.parquet(str(tmp_path / job))
+
+    assert run("top_vaccines", "k=3").count() == 3
+    nowcast = run("notification_nowcast", "as_of=2021-06-30")
+    assert nowcast.selectExpr("string(max(dia))").first()[0] == "2021-06-30"
+    found = run("search_event_terms", "terms=febre", "terms=dor")
+    assert 0 < found.where("ds_reacao_ea LIKE '%dor%'").count() < found.count()
+    with pytest.raises(SystemExit, match="no parameter"):
+        run("diagnoses", "k=3")
+
+
 def test_a_database_is_refused_for_a_job_that_stores_nothing():
     with pytest.raises(SystemExit, match="stores no tables"):
         main(["run", "diagnoses", "anywhere", "--database", "unused"])
