@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, levels = edges.toDF("node", "root"), []
     for level in count():
         chunks = edges.hint("rebalance", "node")
-        to_stars = partial(_stars_by_chunk, level=level, chunk_size=EDGES_PER_CHUNK)
+        to_stars = partial(spanning_stars, level=level, chunk_size=EDGES_PER_CHUNK)
         stars = checkpoint(chunks.mapInArrow(to_stars, chunks.schema))
         chosen = stars.groupBy("node").agg(
             F.expr(f"min(struct(xxhash64({level}, root), root)).root AS component")
@@ -45,9 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _stars_by_chunk(
-    batches: Iterator[pa.RecordBatch], level: int, chunk_size: int
+def spanning_stars(
+    batches: Iterator[pa.RecordBatch], level: int = 0, chunk_size: int = EDGES_PER_CHUNK
 ) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's edges, a chunk at a time, to one per node that connect the same nodes."""
     held, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, chunk_size):
