@@ -32,6 +32,11 @@ def identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash"))
 
 
+def uniform(key: Column) -> Column:
+    """A number from 0 up to 1 that depends only on the key, for samples that repeat exactly."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and a `text` that is never null."""
     return docs.select(doc_id(), text().alias("text"))

@@ -8,11 +8,23 @@ lists of ids, its job returns their SHA-256, so that runs can be compared.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebook.llm import byte_bpe, corpus, exact_dedup, sharding, simhash
-from casebook.plans.inputs import read
+from casebook.llm import (
+    byte_bpe,
+    corpus,
+    cross_entropy,
+    decontamination,
+    exact_dedup,
+    licenses,
+    personal_data,
+    sharding,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from casebook.plans.inputs import read, read_all
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -30,6 +42,50 @@ def load_tokenizer(folder: str | None = None) -> byte_bpe.Tokenizer:
     return byte_bpe.Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the fifth of the ids whose labels no model may learn from."""
+    return F.expr("crc32(cast(string(doc_id) AS binary)) % 5 <=> 0")
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of those documents whose label is not held out."""
+    docs, labels = read_all(spark, data_dir, "documents", "labels")
+    return toxicity.fit(docs, labels.where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much more each document is like those labelled good than like the whole corpus."""
+    good = read(spark, data_dir, "labels").where((F.col("quality") == 1) & ~is_held_out())
+    return cross_entropy.score_documents(read(spark, data_dir, "documents"), good)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, and mark those on which the model can be judged fairly."""
+    docs = read(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, fit_toxicity(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data as `kind:start:end`, and count what the patterns found.
+
+    The tagger that adds to the patterns is trained on their matches in the same documents.
+    """
+    docs = read(spark, data_dir, "documents")
+    model = personal_data.fit(personal_data.label_by_patterns(docs))
+    found = personal_data.find_personal_data(docs, model)
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    return found.selectExpr("*", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in personal_data.KINDS
+        ),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -77,3 +133,21 @@ def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 24) -> Da
         "slot",
         sharding.shard_of(F.col("doc_id"), sharding.grown(tree)).alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document which benchmark items it holds, so that tests stay unseen."""
+    return decontamination.flag_contaminated(*read_all(spark, data_dir, "documents", "benchmark"))
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document states, with where and how fully it states them."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from each document the passages of 50 words or more that an earlier one has."""
+    cleaned = substring_dedup.remove_repeats(read(spark, data_dir, "documents"), window=50)
+    # One space between words; the pattern skips the single spaces that are right already.
+    spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
