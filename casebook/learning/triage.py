@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from casebook.functions.text import stored_label, words
 from casebook.operators.integrity import stack
-from casebook.operators.joins import find_hot_keys
 from casebook.register.cases import age_band, is_severe
 from casebook.register.schema import KEY
 from casebook.sources.workspace import checkpoint
@@ -42,7 +41,7 @@ def predict_severity(
 
 
 def _case_traits(evento: DataFrame, vacina: DataFrame, paciente: DataFrame) -> DataFrame:
-    """One row per case: its verdict, first day and the numbered traits of all its rows."""
+    """One row per case: its verdict, first day and the distinct traits of all its rows."""
     events = _with_traits(
         evento,
         event=words("ds_evento_adverso"),
@@ -66,29 +65,23 @@ def _case_traits(evento: DataFrame, vacina: DataFrame, paciente: DataFrame) -> D
     )
     return (
         stack([events, doses.select(KEY, "traits"), patients.select(KEY, "traits")])
+        .selectExpr("* EXCEPT (traits)", "explode(traits) AS trait")
         .groupBy(KEY)
         .agg(
             F.expr("bool_or(is_case) AS is_case"),
             F.expr("bool_or(severe) AS severe"),
             F.expr("min(notified) AS notified"),
-            F.expr("flatten(collect_set(traits)) AS traits"),
+            F.expr("sort_array(collect_set(trait)) AS traits"),
         )
         .where("is_case")
     )
 
 
 def _with_traits(rows: DataFrame, **kinds: Column) -> DataFrame:
-    """The keyed rows with arrays of texts as one array of numbers, `traits`.
-
-    The rows of a hot key are taken apart into single traits, so that its set stays bounded.
-    """
+    """The keyed rows with arrays of texts as one array of numbers, `traits`."""
 
     def number(kind: str) -> Column:
         return F.transform(kinds[kind], lambda x: F.pmod(F.hash(F.lit(kind), x), _TRAIT_NUMBERS))
 
     keyed = rows.where(f"{KEY} IS NOT NULL")
-    numbered = keyed.withColumn("traits", F.concat(*map(number, kinds)))
-    if not (hot := list(find_hot_keys(keyed, KEY))):
-        return numbered
-    parts = F.when(F.col(KEY).isin(hot), F.expr("transform(traits, trait -> array(trait))"))
-    return numbered.withColumn("traits", F.explode(parts.otherwise(F.array("traits"))))
+    return keyed.withColumn("traits", F.array_distinct(F.concat(*map(number, kinds))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, quoted_list
-from casebook.operators.joins import filter_by_keys, find_hot_keys
+from casebook.operators.joins import filter_by_keys, find_hot_keys, with_shards
 from casebook.operators.ordering import SLICE, sort_into_slices
 
 
@@ -31,8 +31,8 @@ def collapse_runs(
         f"{quoted(sequence)} AS _sequence",
         f"struct({quoted_list(state)}) AS _state",
     )
-    if hot := list(find_hot_keys(changes, key)):
-        changes, is_hot = changes.distinct(), F.col(key).isin(hot)
+    if (hot := find_hot_keys(changes, key)) is not None:
+        changes, is_hot = with_shards(changes.distinct(), key, hot), F.isnotnull("_shards")
         sliced = sort_into_slices(changes.where(is_hot), [key, "_time", "_sequence"])
         stitched = _stitch(_runs(sliced, [key, SLICE]), key)
         runs = _runs(changes.where(~is_hot), [key]).unionByName(stitched)

@@ -4,28 +4,25 @@ Adaptive execution only splits a skewed join whose two inputs come straight from
 rules out chains of joins and joins with an aggregate. These operators salt such keys themselves.
 """
 
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.sql import quoted, quoted_list
-from casebook.sources.local import from_rows
-from casebook.sources.workspace import run_together
+from casebook.functions.sql import quoted
+from casebook.sources.workspace import checkpoint, input_bytes, run_together
 
 # A key is hot, and is split, once it has more rows than this.
 ROWS_PER_SHARD = 200_000
-MAX_SHARDS = 10_000
-
-# Bounds what is collected and broadcast. Further keys take the ordinary, unsalted path.
-MAX_HOT_KEYS = 1000
 
 # Below this size a whole input is light work for one task, and looking for hot keys is skipped.
 SMALL_INPUT_BYTES = 4 << 20
 
-# The most bytes of keys that are broadcast, counting the overhead of a row for each.
+# The most bytes of a lookup table, and of a table of hot keys, that are broadcast.
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_HOT_KEY_BYTES = 256 << 20
 
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLED_ROWS_PER_SHARD = 100
@@ -34,29 +31,55 @@ _GROUP_SALTS = 1024
 
 @dataclass(frozen=True)
 class Side:
-    """An input of `salted_join`, with the number of shards that each of its hot keys needs."""
+    """An input of `salted_join`, with the `shards` that `find_hot_keys` gives its hot keys."""
 
     rows: DataFrame
-    shards: dict = field(default_factory=dict)
+    shards: DataFrame | None = None
+
+
+class Lookup:
+    """A table with few rows per key, computed once and measured, to be joined to a large one.
+
+    It is broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted.
+    """
+
+    def __init__(self, table: DataFrame, key: str, is_stored: bool = False) -> None:
+        self.table, self.key = table if is_stored else checkpoint(table), key
+        size = _measured_bytes(self.table)
+        self.is_empty, self.is_small = size == 0, size <= MAX_BROADCAST_BYTES
 
+    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join the table to `rows`; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return salted_join(self.key, many_per_key(rows, self.key), one_per_key(self.table), how=how)
 
-def find_hot_keys(frame: DataFrame, key: str, distinct: bool = False) -> dict:
-    """The values of `key`, null included, with too many rows, and the shards that each needs.
+
+def find_hot_keys(frame: DataFrame, key: str, distinct: bool = False) -> DataFrame | None:
+    """A table of every `_hot_key`, null included, and the `_shards` it needs; None without any.
 
     They are found in a sample. Results never depend on it; only the balance of the tasks does.
     With `distinct`, a row that the sample holds more than once stands only for itself.
     """
-    if _input_bytes(frame) < SMALL_INPUT_BYTES:
-        return {}
+    if input_bytes(frame) < SMALL_INPUT_BYTES:
+        return None
     one_in = max(ROWS_PER_SHARD // _SAMPLED_ROWS_PER_SHARD, 1)
     if distinct:
         copies = frame.sample(1 / one_in, seed=0).groupBy(*map(quoted, frame.columns))
         sample = copies.agg(F.expr(f"if(count(*) = 1, {one_in}, 1) AS _rows"))
     else:
         sample = frame.selectExpr(quoted(key), f"{one_in} AS _rows").sample(1 / one_in, seed=0)
-    sizes = sample.groupBy(key).agg(F.expr(f"ceil(sum(_rows) / {ROWS_PER_SHARD}) AS _shards"))
-    hottest = sizes.where("_shards > 1").orderBy(F.desc("_shards")).take(MAX_HOT_KEYS)
-    return {value: min(shards, MAX_SHARDS) for value, shards in hottest}
+    return _keys_to_split(sample, key, f"sum(_rows) / {ROWS_PER_SHARD}")
+
+
+def with_shards(rows: DataFrame, key: str, shards: DataFrame) -> DataFrame:
+    """Add the `_shards` of hot keys, and null for the others.
+
+    If there are too many to broadcast, this is a plain join that adaptive execution can split.
+    """
+    if _measured_bytes(shards) <= MAX_HOT_KEY_BYTES:
+        shards = F.broadcast(shards)
+    return rows.join(shards, F.expr(f"{quoted(key)} <=> _hot_key"), "left").drop("_hot_key")
 
 
 def one_per_key(frame: DataFrame) -> Side:
@@ -84,28 +107,23 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
-    if how.startswith("left_") and any(side.shards for side in others):
+    if how.startswith("left_") and any(side.shards is not None for side in others):
         raise ValueError(f"Reduce the right side of a {how} join to its distinct keys")
     others = tuple(_without_null_key(side, key) for side in others)
-    sides = (first, *others)
-    split = [index for index, side in enumerate(sides) if side.shards]
+    split = {i: side.shards for i, side in enumerate((first, *others)) if side.shards is not None}
     if not split:
         return reduce(lambda joined, side: joined.join(side.rows, key, how), others, first.rows)
 
-    layout = from_rows(
-        first.rows.sparkSession,
-        [
-            (value, [side.shards.get(value, 1) for side in sides])
-            for value in {value for side in sides for value in side.shards}
-        ],
-        f"_hot_key {first.rows.schema[key].dataType.simpleString()}, _shards array<int>",
-    )
+    numbered = (shards.withColumn("_side", F.lit(index)) for index, shards in split.items())
+    by_side = (f"max(if(_side = {index}, _shards, 1))" for index in range(len(others) + 1))
+    layout = reduce(lambda upper, lower: upper.union(lower), numbered).groupBy("_hot_key")
+    layout = checkpoint(layout.agg(F.expr(f"array({', '.join(by_side)}) AS _shards")))
     salts = [f"_salt_{index}" for index in split]
-    joined = _salted(first.rows, 0, key, layout, split)
+    joined = _salted(first.rows, 0, key, layout, list(split))
     for index, side in enumerate(others, start=1):
-        rows = _salted(side.rows, index, key, layout, split).drop("_shards")
+        rows = _salted(side.rows, index, key, layout, list(split)).drop("_shards")
         joined = joined.join(rows.withColumn("_matched", F.lit(True)), [key, *salts], how)
-        if how == "left" and side.shards:
+        if how == "left" and index in split:
             # A key that is hot in this side has a match, if not in every one of its shards.
             joined = joined.where(f"_matched OR coalesce(_shards[{index}], 1) = 1")
         joined = joined.drop("_matched")
@@ -120,16 +138,26 @@ def join_entities(
     return salted_join(key, *run_together(parent.sparkSession, sampling), how=how)
 
 
+def pair_within(frame: DataFrame, key: str, member: str, other: str) -> DataFrame:
+    """Each row with every greater `member` of its key as `other`, for results that list pairs.
+
+    Pairs grow with the square of a key's rows, so rows are counted exactly and a large key's pairs
+    are made by a grid of shards, each with about as many pairs as a shard of a join has rows.
+    """
+    frame = checkpoint(frame)
+    shards = _keys_to_split(frame, key, f"count(*) / {math.isqrt(ROWS_PER_SHARD)}")
+    partners = frame.selectExpr(quoted(key), f"{quoted(member)} AS {quoted(other)}")
+    pairs = salted_join(key, Side(frame, shards), Side(partners, shards))
+    return pairs.where(f"{quoted(member)} < {quoted(other)}")
+
+
 def filter_by_keys(frame: DataFrame, key: str, keys: DataFrame, keep: bool = True) -> DataFrame:
     """The rows whose key is, or is not, among the distinct, checkpointed `keys`.
 
     The keys are measured. If they are few they are broadcast, and the table is not shuffled.
     """
-    how, keys = "left_semi" if keep else "left_anti", keys.select(key)
-    size = f"sum(octet_length(string({quoted(key)})) + {_ROW_OVERHEAD_BYTES})"
-    if (keys.selectExpr(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-        return frame.join(F.broadcast(keys), key, how)
-    return salted_join(key, many_per_key(frame, key), one_per_key(keys), how=how)
+    listed = Lookup(keys.select(key), key, is_stored=True)
+    return listed.onto(frame, "left_semi" if keep else "left_anti")
 
 
 def with_group_totals(frame: DataFrame, group: str, member: str, **totals: Column) -> DataFrame:
@@ -147,17 +175,29 @@ def with_group_totals(frame: DataFrame, group: str, member: str, **totals: Colum
     return salted.join(per_salt, [group, "_salt"]).drop("_salt")
 
 
+def _keys_to_split(frame: DataFrame, key: str, shards: str) -> DataFrame | None:
+    sizes = frame.groupBy(F.expr(f"{quoted(key)} AS _hot_key"))
+    hot = checkpoint(sizes.agg(F.expr(f"int(ceil({shards})) AS _shards")).where("_shards > 1"))
+    return None if hot.isEmpty() else hot
+
+
+def _measured_bytes(stored: DataFrame) -> int:
+    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
+    return stored.selectExpr(size).first()[0] or 0
+
+
 def _without_null_key(side: Side, key: str) -> Side:
     """A right side's null keys match nothing, so they need neither a shuffle nor shards."""
-    shards = {value: n for value, n in side.shards.items() if value is not None}
+    shards = None if side.shards is None else side.shards.where("_hot_key IS NOT NULL")
     return Side(side.rows.where(f"{quoted(key)} IS NOT NULL"), shards)
 
 
 def _salted(rows: DataFrame, own: int, key: str, layout: DataFrame, split: list[int]) -> DataFrame:
     """Give a side one salt per split side: a hash for itself, and every value for the others."""
+    hashable = (f"string({quoted(c)})" if "map<" in kind else quoted(c) for c, kind in rows.dtypes)
     # The partition id spreads exact copies and, unlike a random number, is the same on a retry.
-    row_hash = f"xxhash64({quoted_list(rows.columns)}, spark_partition_id())"
-    salted = rows.join(F.broadcast(layout), F.expr(f"{quoted(key)} <=> _hot_key"), "left")
+    row_hash = f"xxhash64({', '.join(hashable)}, spark_partition_id())"
+    salted = with_shards(rows, key, layout)
     for index in split:
         shards = f"coalesce(_shards[{index}], 1)"
         salt = (
@@ -166,10 +206,4 @@ def _salted(rows: DataFrame, own: int, key: str, layout: DataFrame, split: list[
             else f"explode(sequence(0, {shards} - 1))"
         )
         salted = salted.withColumn(f"_salt_{index}", F.expr(salt))
-    return salted.drop("_hot_key")
-
-
-def _input_bytes(frame: DataFrame) -> int:
-    """The size of the tables that a frame reads, as the optimizer knows it."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return salted

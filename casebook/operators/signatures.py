@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, quoted_list
 from casebook.operators.integrity import stack
-from casebook.operators.joins import MAX_HOT_KEYS, MAX_SHARDS
+from casebook.operators.joins import Lookup, many_per_key, salted_join
+from casebook.sources.workspace import checkpoint
 
 # The signatures of a key that may have more than this many are never written out.
 MAX_SIGNATURES_PER_KEY = 10_000
 
+_SIGNATURE_SALTS = 10_000
+
 
 def shared_signature_links(parts: Sequence[DataFrame], key: str) -> DataFrame:
     """Pairs of keys that connect all keys sharing a signature.
@@ -28,12 +31,12 @@ def shared_signature_links(parts: Sequence[DataFrame], key: str) -> DataFrame:
         )
         for i, part in enumerate(parts)
     ]
-    wide = _keys_with_most_signatures(tables)
-    narrow = [table.where(~F.col("key").isin(wide)) for table in tables]
+    wide = _keys_with_many_signatures(tables)
+    narrow = tables if wide.is_empty else [wide.onto(table, "left_anti") for table in tables]
     combined = reduce(lambda left, right: left.join(right, "key"), narrow)
     links = _links_to_least(combined, quoted_list(combined.columns[1:]))
-    if wide:
-        links = links.union(_links_of_wide_keys([table.distinct() for table in tables], wide))
+    if not wide.is_empty:
+        links = links.union(_links_of_wide_keys(tables, wide))
     return links.where("key != other")
 
 
@@ -43,7 +46,7 @@ def _links_to_least(signed: DataFrame, signature: str) -> DataFrame:
     group = f"PARTITION BY digest, {signature}, salt"
     return (
         signed.selectExpr(
-            "*", f"xxhash64({signature}) digest", f"pmod(hash(key), {MAX_SHARDS}) salt"
+            "*", f"xxhash64({signature}) digest", f"pmod(hash(key), {_SIGNATURE_SALTS}) salt"
         )
         .withColumn("other", F.expr(f"min(key) OVER ({group})"))
         .withColumn("salt", F.expr("if(key = other, -1, salt)"))
@@ -51,23 +54,29 @@ def _links_to_least(signed: DataFrame, signature: str) -> DataFrame:
     )
 
 
-def _keys_with_most_signatures(tables: list[DataFrame]) -> list:
-    """At most `MAX_HOT_KEYS` keys whose rows multiply beyond the limit; others are written out."""
+def _keys_with_many_signatures(tables: list[DataFrame]) -> Lookup:
+    """All keys whose rows multiply beyond the limit."""
     rows = stack(table.selectExpr("key", f"{i} AS part") for i, table in enumerate(tables))
     product = " * ".join(f"greatest(count_if(part = {i}), 1D)" for i in range(len(tables)))
     sizes = rows.groupBy("key").agg(F.expr(f"{product} AS n"))
-    widest = sizes.where(f"n > {MAX_SIGNATURES_PER_KEY}").orderBy(F.desc("n")).limit(MAX_HOT_KEYS)
-    return [row.key for row in widest.collect()]
+    return Lookup(sizes.where(f"n > {MAX_SIGNATURES_PER_KEY}").select("key"), "key")
+
 
+def _links_of_wide_keys(tables: list[DataFrame], wide: Lookup) -> DataFrame:
+    """Two keys share a signature exactly if they share a row in every part, so test the parts.
 
-def _links_of_wide_keys(tables: list[DataFrame], wide: list) -> DataFrame:
-    """Two keys share a signature exactly if they share a row in every part, so test the parts."""
+    Every join is salted, so neither a common row nor a wide key is left to one task.
+    """
     links = None
-    for i, table in enumerate(tables):
-        of_wide = table.where(F.col("key").isin(wide)).withColumnRenamed("key", "other")
+    for table in tables:
+        table = checkpoint(table.toDF("key", "part").distinct())
+        of_wide = wide.onto(table, "left_semi").toDF("other", "part")
         if links is None:
-            shared = table.join(of_wide, f"part_{i}")
+            shared = salted_join("part", many_per_key(table, "part"), many_per_key(of_wide, "part"))
         else:
-            shared = links.join(table, "key").join(of_wide, ["other", f"part_{i}"], "left_semi")
-        links = shared.where("key != other").select("key", "other").distinct()
+            owned = "struct(other, part) AS owned"
+            tried = salted_join("key", many_per_key(links, "key"), many_per_key(table, "key"))
+            owners = Lookup(of_wide.selectExpr(owned), "owned")
+            shared = owners.onto(tried.selectExpr("key", "other", owned), "left_semi")
+        links = checkpoint(shared.where("key != other").select("key", "other").distinct())
     return links

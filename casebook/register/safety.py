@@ -10,9 +10,9 @@ from casebook.functions.sql import text_literal
 from casebook.functions.text import stored_label, stored_name
 from casebook.operators.counting import count_by, widen
 from casebook.operators.joins import (
-    Side,
     distinct_per_key,
     one_per_key,
+    pair_within,
     salted_join,
     with_group_totals,
 )
@@ -119,19 +119,17 @@ def coadministered_vaccines(evento: DataFrame, vacina: DataFrame) -> DataFrame:
     """The pairs of vaccines given on one day, with the cases that have them and the severe share.
 
     Doses are reduced to distinct names per case and day before they are paired, so a day yields
-    only pairs that the report has to list, however many rows repeat them.
+    only pairs that the report has to list, however many rows repeat them. The pairs of a day with
+    very many names are made by many tasks.
     """
     doses = vacina.select(KEY, "dt_aplicacao_imuno", stored_label("ds_imuno").alias("vaccine"))
-    names = distinct_per_key(doses.dropna(), KEY)
-    pairs = (
-        names.rows.withColumnRenamed("vaccine", "vaccine_a")
-        .join(names.rows.withColumnRenamed("vaccine", "vaccine_b"), [KEY, "dt_aplicacao_imuno"])
-        .where("vaccine_a < vaccine_b")
-        .select(KEY, "vaccine_a", "vaccine_b")
-        .distinct()
+    visits = with_case(doses.dropna(), evento).selectExpr(
+        f"struct({KEY}, dt_aplicacao_imuno) AS visit", "vaccine AS vaccine_a", "severe"
     )
     return (
-        salted_join(KEY, Side(pairs, names.shards), one_per_key(cases(evento)))
+        pair_within(visits, "visit", "vaccine_a", "vaccine_b")
+        .select(f"visit.{KEY}", "vaccine_a", "vaccine_b", "severe")
+        .distinct()
         .groupBy("vaccine_a", "vaccine_b")
         .agg(*case_counts())
         .withColumn("percentual_grave", percent("graves", "casos"))

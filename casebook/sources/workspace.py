@@ -1,6 +1,5 @@
 """The shared folder for intermediate results, and running independent jobs side by side."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,18 +19,26 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    A session on a single machine may leave it unset and is then given a temporary folder.
+    A session that names none gets a folder in its warehouse. On a cluster that will not do if the
+    warehouse is a plain local path.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="casebook-"))
+        context.setCheckpointDir(f"{warehouse}/casebook_work")
         folder = context.getCheckpointDir()
     return qualified_path(spark, folder)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, as the optimizer knows it."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
 def unique_name(label: str) -> str:
     """A name for a folder or database that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -125,7 +125,7 @@ def with_overdue(spans: DataFrame, as_of: datetime, allowed_days: int = 30) -> D
     )
 
 
-def _pair(milestones: DataFrame, hot_keys: dict) -> DataFrame:
+def _pair(milestones: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
     """Each opening with the first closure at or after it."""
     openings = milestones.where("closed_at IS NULL").select(KEY, "opened_at")
     closures = Side(milestones.select(KEY, "closed_at"), hot_keys)
