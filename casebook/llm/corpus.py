@@ -8,8 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators import joins
-from casebook.sources.workspace import checkpoint
+from casebook.operators.joins import Lookup
 
 # Tasks work on this much text at a time, or on a single text that is longer.
 PIECE_BYTES = 1 << 20
@@ -73,25 +72,6 @@ def map_texts(
     return docs.mapInArrow(run, f"{others.toDDL()}, {columns}")
 
 
-class Lookup:
-    """A table with few rows per key, computed once and measured, to be joined to a large one.
-
-    It is broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted.
-    """
-
-    def __init__(self, table: DataFrame, key: str) -> None:
-        self.table, self.key = checkpoint(table), key
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
-        self.is_small = (self.table.select(size).first()[0] or 0) <= joins.MAX_BROADCAST_BYTES
-
-    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to `rows`; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        sides = joins.many_per_key(rows, self.key), joins.one_per_key(self.table)
-        return joins.salted_join(self.key, *sides, how=how)
-
-
 def label_lookup(labels: DataFrame, column: str) -> Lookup:
     """One boolean `label` per `doc_id`: whether any of its rows has a 1 in `column`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm import corpus
-from casebook.llm.corpus import Lookup
+from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"

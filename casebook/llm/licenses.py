@@ -156,7 +156,7 @@ def align(template: Sequence, text: Sequence, diagonal: int, band: int) -> dict[
             i -= 1
         else:
             j -= 1
-    return pairs
+    return dict(reversed(pairs.items()))
 
 
 def _is_whole(run: range, pairs: dict[int, int]) -> bool:

@@ -196,19 +196,25 @@ def _spans(texts: pa.Array, model: Tagger | None) -> pa.Array:
 
 
 def _added(text: str, base: list[Span], tagged: Sequence[Span]) -> Iterator[Span]:
-    """The tagger's plausible spans that overlap none of the sorted `base`."""
+    """The tagger's spans, grown to whole words, if plausible and clear of the sorted `base`."""
     reach = list(accumulate((span.end for span in base), max, initial=0))
-    for span in tagged:
-        if reach[bisect_left(base, (span.end,))] <= span.start and _is_plausible(text, span):
-            yield span
-
-
-def _is_plausible(text: str, span: Span) -> bool:
-    value = text[span.start : span.end]
-    if span.tag == EMAIL:
-        return len(value) >= _MIN_EMAIL_LENGTH and bool(re.search(r"\w\W*(@|\Wat\W)\W*\w", value, re.I))
-    around = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
-    return len(_digits(value)) in _DIGITS[span.tag] and not re.search("[0-9A-Za-z]", around)
+    done = 0
+    for start, end, tag in tagged:
+        if start < done:
+            continue
+        while start > done and text[start - 1 : start + 1].isalnum():
+            start -= 1
+        while end < len(text) and text[end - 1 : end + 1].isalnum():
+            end += 1
+        done = end
+        if reach[bisect_left(base, (end,))] <= start and _is_plausible(tag, text[start:end]):
+            yield Span(start, end, tag)
+
+
+def _is_plausible(tag: int, value: str) -> bool:
+    if tag == EMAIL:
+        return len(value) >= _MIN_EMAIL_LENGTH and bool(re.search(r"(?i).(@|\Wat\W).", value))
+    return len(_digits(value)) in _DIGITS[tag] and not any(map(str.isalpha, value))
 
 
 def _redacted(text: str, spans: list[dict]) -> Iterator[str]:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from casebook.llm import corpus
-from casebook.llm.corpus import Lookup
 from casebook.llm.words import ranges, split_words
 from casebook.operators.components import connected_components, spanning_stars
+from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
 SEED = 42

@@ -30,7 +30,6 @@ from casebook.llm.words import Words, bounds_of, pair_hashes, run_hashes, split_
 _SIEVE_SPARE_BITS = 4
 
 _DIGEST_BYTES = 16
-_LATEST = np.iinfo(np.int64).max
 
 _PATHS = "path binary, block long, n_words long, first_doc long, starts array<long>"
 _CLEANED = "doc_id long, n_words long, n_removed long, text string"
@@ -58,20 +57,27 @@ def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_B
     def ask_graph(block: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         return graph.ask(block, walks(rows).sieved(answers)[2])
 
+    def compact(block: int, rows: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+        return walks(rows).paths(block, answers)
+
     sieved = sieve.totals(blocks.map(ask_sieve, REQUESTS))
     counted = graph.totals(blocks.join(sieved, ask_graph, REQUESTS))
-    paths = blocks.join(
-        sieved.union(counted), lambda block, rows, answers: walks(rows).paths(block, answers), _PATHS
-    )
+    repeats = _with_source(blocks.join(sieved.union(counted), compact, _PATHS))
+    return blocks.join(repeats, lambda _, rows, found: walks(rows).without(found), _CLEANED)
+
 
-    # A path has one row per block, however often it occurs, and both uses read one shuffle.
+def _with_source(paths: DataFrame) -> DataFrame:
+    """The paths that a block may have to remove, each with the first document that has it."""
+    # A path has one row per block, however often it occurs, and both uses read this one shuffle.
     paths = paths.repartition("path")
-    earliest = F.min(F.struct("first_doc", "block", "starts", "n_words")).alias("source")
-    sourced = paths.join(paths.groupBy("path").agg(earliest).hint("merge"), "path")
-    repeats = sourced.where("first_doc > source.first_doc OR size(starts) > 1").selectExpr(
-        "block", "starts", "n_words", "source.first_doc AS source_doc"
+    earliest = "min(struct(isnull(first_doc), first_doc, block, starts, n_words)) AS source"
+    sources = paths.groupBy("path").agg(F.expr(earliest))
+    return (
+        paths.join(sources.hint("merge"), "path")
+        .where("source.first_doc IS NOT NULL")
+        .where("first_doc IS DISTINCT FROM source.first_doc OR size(starts) > 1")
+        .selectExpr("block", "starts", "n_words", "source.first_doc AS source_doc")
     )
-    return blocks.join(repeats, lambda _, rows, found: walks(rows).without(found), _CLEANED)
 
 
 @dataclass(frozen=True)
@@ -102,20 +108,18 @@ class _Walks:
         return pair_hashes(self.nodes[self.starts], self.nodes[self.starts + 1])
 
     def sieved(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The edges that may be repeated.
-
-        Gives their coordinates, those of them that the next one follows directly, and as keys
-        their hashes and then those of the nodes between such neighbours.
-        """
+        """Where edges may be repeated, where their nodes are, and the hashes of both."""
         passed = self.sieve.look_up(answers, self.edges)[0] > 1
-        starts = self.starts[passed]
-        followed = np.flatnonzero(np.diff(starts) == 1)
-        return starts, followed, np.concatenate([self.edges[passed], self.nodes[starts[followed] + 1]])
+        edges = self.starts[passed]
+        nodes = np.flatnonzero(_covered(edges, edges + 2, len(self.nodes)))
+        return edges, nodes, np.concatenate([self.edges[passed], self.nodes[nodes]])
 
     def paths(self, block: int, answers: pa.Table) -> pa.Table:
         """The repeated nonbranching paths, each with its coordinates and first document here."""
-        starts, followed, keys = self.sieved(answers)
+        starts, nodes, keys = self.sieved(answers)
         on_edge, on_node = np.split(self.graph.look_up(answers, keys)[0], [len(starts)])
+        followed = np.flatnonzero(np.diff(starts) == 1)
+        on_node = on_node[nodes.searchsorted(starts[followed] + 1)]
         unbranched = followed[(on_edge[followed] == on_node) & (on_node == on_edge[followed + 1])]
         is_head, is_tail = on_edge > 1, on_edge > 1
         is_head[unbranched + 1], is_tail[unbranched] = False, False
@@ -132,37 +136,28 @@ class _Walks:
             "starts": heads,
         }
         by_path = pa.table(found).group_by(["path", "block", "n_words"], use_threads=False)
-        return by_path.aggregate([("first_doc", "min"), ("starts", "list")]).rename_columns(list(found))
+        merged = by_path.aggregate([("first_doc", "min"), ("starts", "list")])
+        return merged.rename_columns(list(found))
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The documents without the paths whose source is an earlier document."""
-        words, path = self.words, pc.list_parent_indices(repeats["starts"].combine_chunks())
+        path = pc.list_parent_indices(repeats["starts"].combine_chunks())
         heads = pc.list_flatten(repeats["starts"]).to_numpy()
-        later = self._doc_at(heads) > repeats["source_doc"].take(path).to_numpy()
         ends = heads + repeats["n_words"].take(path).to_numpy()
-        removed = _covered(heads[later], ends[later], len(words.starts))
-
-        text_ends = words.offsets[1:] - 1
-        next_starts = np.minimum(np.append(words.starts[1:], _LATEST), text_ends[words.text_of])
-        toggles = np.zeros(len(words.data), bool)
-        toggles[words.starts[removed]] = True
-        toggles[next_starts[removed]] ^= True
-        kept = ~np.logical_xor.accumulate(toggles)
-        kept[text_ends] = False
-        lost = np.where(removed, next_starts - words.starts, 0)
-        sizes = np.diff(words.offsets) - 1 - np.diff(bounds_of(lost)[words.first])
-        offsets, data = bounds_of(sizes).astype(np.int32), words.data[kept]
+        later = pc.greater(self._doc_at(heads), repeats["source_doc"].take(path))
+        later = np.array(later.fill_null(True))
+        removed = _covered(heads[later], ends[later], len(self.words.starts))
         return pa.table(
             {
                 "doc_id": self.rows["doc_id"],
-                "n_words": words.counts,
-                "n_removed": np.diff(bounds_of(removed)[words.first]),
-                "text": pa.StringArray.from_buffers(len(sizes), *map(pa.py_buffer, (offsets, data))),
+                "n_words": self.words.counts,
+                "n_removed": np.diff(bounds_of(removed)[self.words.first]),
+                "text": self.words.texts_without(removed),
             }
         )
 
-    def _doc_at(self, coordinates: np.ndarray) -> np.ndarray:
-        return self.rows["doc_id"].fill_null(_LATEST).to_numpy()[self.words.text_of[coordinates]]
+    def _doc_at(self, coordinates: np.ndarray) -> pa.Array:
+        return self.rows["doc_id"].take(self.words.text_of[coordinates])
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Score toxicity with a Kneser-Ney model of toxic text and one of ordinary text.
 
 A text is read as a sequence of symbols. A word, or the stem that it begins with, is a symbol if
-the labelled documents show that one class uses it far more than the other. All other words are
+the labelled documents show that toxic texts use it far more than others. All other words are
 one neutral symbol, so that topic and language do not pass for toxicity.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm import corpus
-from casebook.llm.corpus import Lookup
 from casebook.llm.words import Words, bounds_of, pair_hashes, run_hashes, split_terms
+from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
 # The labelled text of each class that a model is fitted on. It bounds the size of the model.
@@ -25,8 +25,8 @@ TRAINING_BYTES = 32 << 20
 THRESHOLD = 0.5
 DISCOUNT = 0.75
 
-# A word or stem is a symbol if its G statistic reaches this, which is p < 0.0001, and one class
-# has it in this many times the share of documents that the other does.
+# A word or stem is a symbol if its G statistic reaches this, which is p < 0.0001, and its share of
+# toxic documents is this many times its share of ordinary ones.
 _MIN_EVIDENCE = 15.1
 _MIN_RATIO = 10
 
@@ -189,7 +189,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The words and stems whose share of documents differs clearly between the classes."""
+    """The words and stems that a clearly greater share of the toxic documents has."""
 
     def terms_and_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
         which, terms = _terms(words)
@@ -206,8 +206,8 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
         for having, size in cells
         for seen, share in ((having, pooled), (size - having, 1 - pooled))
     )
-    shares = [having / size for having, size in cells]
-    telling = (evidence >= _MIN_EVIDENCE) & (F.greatest(*shares) >= _MIN_RATIO * F.least(*shares))
+    in_toxic, in_ordinary = (having / size for having, size in cells)
+    telling = (evidence >= _MIN_EVIDENCE) & (in_toxic >= _MIN_RATIO * in_ordinary)
     terms = _count_by_class(examples, terms_and_texts).where(telling)
     terms = terms.select("key", evidence.alias("evidence")).toArrow()
     return terms.sort_by("key").sort_by("evidence")["key"].to_numpy()

@@ -66,6 +66,20 @@ class Words:
         kept[self.ends], data[self.ends] = True, ord(" ")
         return data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
+    def texts_without(self, removed: np.ndarray) -> pa.Array:
+        """The texts without the words marked `removed` and what follows each up to the next."""
+        text_ends = self.offsets[1:] - 1
+        stops = np.minimum(np.append(self.starts[1:], len(self.data)), text_ends[self.text_of])
+        toggles = np.zeros(len(self.data), bool)
+        toggles[self.starts[removed]] = True
+        toggles[stops[removed]] ^= True
+        kept = ~np.logical_xor.accumulate(toggles)
+        kept[text_ends] = False
+        lost = np.diff(bounds_of(np.where(removed, stops - self.starts, 0))[self.first])
+        offsets = bounds_of(np.diff(self.offsets) - 1 - lost).astype(np.int32)
+        buffers = map(pa.py_buffer, (offsets, self.data[kept]))
+        return pa.StringArray.from_buffers(len(self.counts), *buffers)
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, unchanged."""
