@@ -19,7 +19,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casebook.functions.sql import array_literal, computed_once, quoted, text_literal
 from casebook.sources import unpacking
-from casebook.sources.local import from_rows
 from casebook.sources.paths import listed_paths
 from casebook.sources.unpacking import Dialect
 
@@ -45,8 +44,7 @@ def deliveries_in_folder(
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     small = files.where(f"length <= {max_payload_bytes}")
     large = files.where(f"length > {max_payload_bytes}").drop("content")
-    listed = from_rows(spark, zip(listed_paths(files)), "path string")
-    empty = listed.join(files.select("path"), "path", "left_anti")
+    empty = listed_paths(files).join(files.select("path"), "path", "left_anti")
     return (
         small.unionByName(large.withColumn("stored_at", large.path), allowMissingColumns=True)
         .unionByName(empty, allowMissingColumns=True)

@@ -1,7 +1,5 @@
 """Paths on whatever file system the session uses, through Hadoop's interface."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,12 +21,39 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
 
 
-def listed_paths(files: DataFrame) -> list[str]:
-    """The path of every file that a source found, including the empty ones that its scan skips."""
-    # As one text the list takes one call to the JVM, and not one per file.
-    strings = _java_class(files.sparkSession, "org.apache.hadoop.util.StringUtils")
-    uris = strings.join("\n", files._jdf.inputFiles()).split()
-    return [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = file_system_of(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    file_system, draft = file_system_of(spark, f"{path}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, file_system_of(spark, path)[1]):
+        raise OSError(f"Cannot create {path}")
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The `path` of every file that a source found, including the empty ones that its scan skips.
+
+    Spark's own index of the files is dealt out to tasks, without passing through Python.
+    """
+    spark = files.sparkSession
+    index = _java_class(spark, "java.util.Arrays").asList(files._jdf.inputFiles())
+    as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
+    uris = spark._jsparkSession.createDataset(spark._jsc.parallelize(index).rdd(), as_text)
+    decoded = "url_decode(replace(value, '+', '%2B'))"
+    return DataFrame(uris.toDF(), spark).selectExpr(f"replace({decoded}, ':///', ':/') AS path")
 
 
 def _java_class(spark: SparkSession, name: str):

@@ -11,6 +11,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -18,8 +19,8 @@ from pyarrow import fs
 
 BLOCK_CHARACTERS = 1 << 20
 
-# A quote that is still open after this many lines is taken as ordinary text.
-MAX_LINES_PER_RECORD = 100_000
+# A file of up to this many blocks is kept from the checking pass instead of being read again.
+KEPT_BLOCKS = 32
 
 # What reading a cut-off, damaged, encrypted or foreign file as a ZIP archive raises.
 _DAMAGE = (
@@ -28,12 +29,17 @@ _DAMAGE = (
     lzma.LZMAError,
     EOFError,
     KeyError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
+class StorageError(Exception):
+    """Storage did not hand over a file's bytes. That may pass, so it fails the task instead."""
+
+
 @dataclass(frozen=True)
 class Dialect:
     """How a delimited file is written. Fields may be quoted with `"`, which is doubled inside."""
@@ -47,14 +53,16 @@ class Dialect:
         separator = re.escape(self.separator)
         return rf'((?:"(?:[^"]++|"")*+")?+[^{separator}]*+){separator}'
 
+    @property
+    def quotation(self) -> re.Pattern:
+        """The quoted start of a field; its group is the closing quote, if there is one."""
+        return re.compile(rf'"(?<![^{re.escape(self.separator)}\n]")(?:[^"]++|"")*+("?)')
+
 
 def open_delivery(payload: bytes | None, stored_at: str | None) -> BinaryIO:
     """A delivery's bytes, from its row or, if it is too large for a row, from storage."""
     if stored_at is not None:
-        if stored_at.startswith("file:"):
-            return open(stored_at.removeprefix("file:"), "rb")
-        file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", stored_at))
-        return file_system.open_input_file(path)
+        return io.BufferedReader(_StoredFile(stored_at), 1 << 20)
     if payload is None:
         raise ValueError("the transfer delivered no file")
     return io.BytesIO(payload)
@@ -65,7 +73,9 @@ def directory_rows(payload: bytes | None, stored_at: str | None) -> Iterator[dic
     try:
         with open_delivery(payload, stored_at) as source, zipfile.ZipFile(source) as archive:
             entries = archive.infolist()
-    except _damage(stored_at) as error:
+        if any(entry.file_size >= 1 << 63 for entry in entries):
+            raise zipfile.BadZipFile("the directory states an impossible size")
+    except _DAMAGE as error:
         yield {"position": 0, "opened": False, "error": _describe(error)}
         return
     if not entries:
@@ -88,66 +98,83 @@ def block_rows(
 ) -> Iterator[dict]:
     """The blocks of a plain file or of an archive's `member`, or a single row with an error.
 
-    A member's checksum is only known at its end, so it is inflated once before any record leaves.
+    Only the end of a file shows whether its checksum is right and whether its last quote closes,
+    so a first pass goes through it before any record leaves. A quoted field may have any length,
+    and a quote that never closes is ordinary text.
     """
+    kept, unclosed = [], None
     try:
-        with open_delivery(payload, stored_at) as source:
-            if member is not None:
-                with zipfile.ZipFile(source).open(member) as content:
-                    while content.read(BLOCK_CHARACTERS):
-                        pass
-    except _damage(stored_at) as error:
+        for number, chunk in enumerate(_chunks(payload, stored_at, member, dialect)):
+            kept = [*kept, chunk] if number < KEPT_BLOCKS else None
+            opening = _open_quote(chunk, unclosed is not None, dialect)
+            if opening != -1:
+                unclosed = None if opening is None else (number, opening)
+    except _DAMAGE as error:
         yield {"error": _describe(error)}
         return
+    chunks = _chunks(payload, stored_at, member, dialect) if kept is None else kept
+    yield from _blocks(_records(chunks, unclosed, dialect), columns, dialect)
+
+
+def _chunks(
+    payload: bytes | None, stored_at: str | None, member: str | None, dialect: Dialect
+) -> Iterator[str]:
+    """The text in pieces of whole lines, each with its line feed."""
     with open_delivery(payload, stored_at) as source:
         content = source if member is None else zipfile.ZipFile(source).open(member)
-        with io.TextIOWrapper(content, dialect.encoding, "replace", newline="\n") as lines:
-            yield from _blocks(_records(lines, dialect), columns, dialect)
-
-
-def _records(lines: Iterable[str], dialect: Dialect) -> Iterator[str]:
-    """Join the lines that a quoted field spans, drop line ends and skip empty lines."""
-    inner = f"[^{re.escape(dialect.separator)}]"
-    closes_all_quotes = re.compile(
-        rf'(?:[^"]++|(?<!{inner})"(?:[^"]++|"")*+"|(?<={inner})")*+'
-    ).fullmatch
-    pending: list[str] = []
-    for line in lines:
-        if pending or '"' in line:
-            closed = closes_all_quotes('"' + line if pending else line)
-            pending.append(line)
-            if closed or len(pending) > MAX_LINES_PER_RECORD:
-                yield from filter(None, map(_chomp, ["".join(pending)] if closed else pending))
-                pending = []
-        elif record := _chomp(line):
-            yield record
-    yield from filter(None, map(_chomp, pending))
-
-
-def _blocks(records: Iterator[str], columns: Sequence[str], dialect: Dialect) -> Iterator[dict]:
-    """Group the records after the header into blocks that can be read independently."""
-    first_line = next(records, "") + dialect.separator
-    header = [_unquote(name) for name in re.findall(dialect.field_pattern, first_line)]
-    places = {name: place for place, name in reversed(list(enumerate(header)))}
-    layout = {"header": header, "places": [places.get(column) for column in columns]}
-    first_record, previous = 1, None
-    while block := _next_block(records):
-        yield {**layout, "first_record": first_record, "previous": previous, "records": block}
-        first_record, previous = first_record + len(block), block[-1]
-
-
-def _next_block(records: Iterator[str]) -> list[str]:
-    block, size = [], 0
-    for record in records:
-        block.append(record)
-        size += len(record)
-        if size >= BLOCK_CHARACTERS:
-            break
-    return block
-
-
-def _chomp(line: str) -> str:
-    return line.removesuffix("\n").removesuffix("\r")
+        with io.TextIOWrapper(content, dialect.encoding, "replace", newline="\n") as text:
+            while chunk := text.read(BLOCK_CHARACTERS):
+                chunk += text.readline()
+                yield chunk if chunk.endswith("\n") else chunk + "\n"
+
+
+def _open_quote(chunk: str, is_inside: bool, dialect: Dialect) -> int | None:
+    """Where the quote is that the chunk ends inside of: -1 if before it, None if there is none."""
+    quotations = dialect.quotation.finditer('"' * is_inside + chunk)
+    return next((each.start() - is_inside for each in quotations if not each[1]), None)
+
+
+def _records(
+    chunks: Iterable[str], unclosed: tuple[int, int] | None, dialect: Dialect
+) -> Iterator[list[str]]:
+    """The records that end in each chunk, without line ends and empty lines.
+
+    Text is split at all line breaks at once, except within the few quotations that hold one.
+    """
+    pending, is_inside = [], False
+    for number, chunk in enumerate(chunks):
+        text, done, ended = '"' * is_inside + chunk, int(is_inside), []
+        spanning = [
+            each
+            for each in dialect.quotation.finditer(text)
+            if "\n" in each[0] and (not unclosed or (number, each.start() - done) < unclosed)
+        ]
+        for start, end in [*(each.span() for each in spanning), (len(text), len(text))]:
+            first, *lines = text[done:start].split("\n")
+            pending.append(first)
+            if lines:
+                ended += ["".join(pending), *lines[:-1]]
+                pending = lines[-1:]
+            pending.append(text[max(start, done) : end])
+            done = end
+        is_inside = bool(spanning) and not spanning[-1][1]
+        yield [record for line in ended if (record := line.removesuffix("\r"))]
+
+
+def _blocks(
+    batches: Iterable[list[str]], columns: Sequence[str], dialect: Dialect
+) -> Iterator[dict]:
+    """Make the records after the header into blocks that can be read independently."""
+    layout, first_record, previous = None, 1, None
+    for block in batches:
+        if block and layout is None:
+            fields = re.findall(dialect.field_pattern, block.pop(0) + dialect.separator)
+            header = list(map(_unquote, fields))
+            places = {name: place for place, name in reversed(list(enumerate(header)))}
+            layout = {"header": header, "places": [places.get(column) for column in columns]}
+        if block:
+            yield {**layout, "first_record": first_record, "previous": previous, "records": block}
+            first_record, previous = first_record + len(block), block[-1]
 
 
 def _unquote(field: str) -> str:
@@ -155,10 +182,56 @@ def _unquote(field: str) -> str:
     return field[1:-1].replace('""', '"') if is_quoted else field
 
 
-def _damage(stored_at: str | None) -> tuple[type[Exception], ...]:
-    """An I/O error from storage may pass, so it must fail the task, not condemn the archive."""
-    return _DAMAGE if stored_at else (*_DAMAGE, OSError)
-
-
 def _describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage that acts like bytes in memory, whatever offsets a damaged archive states.
+
+    Only reads within the file reach storage, so whatever storage raises is its own failure.
+    """
+
+    _file = None
+
+    def __init__(self, location: str) -> None:
+        self._location, self._position = location, 0
+        with self._blaming_storage():
+            if location.startswith("file:"):
+                file_system, path = fs.LocalFileSystem(), location.removeprefix("file:")
+            else:
+                file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+            self._file = file_system.open_input_file(path)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"negative seek value {offset}")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        if (wanted := min(len(buffer), self._size - self._position)) <= 0:
+            return 0
+        with self._blaming_storage():
+            buffer[:wanted] = self._file.read_at(wanted, self._position)
+        self._position += wanted
+        return wanted
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+    @contextmanager
+    def _blaming_storage(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            raise StorageError(f"Cannot read {self._location}: {error}") from error
