@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.text import has_content, stored_name
+from casebook.operators.joins import Lookup, distinct_per_key, one_per_key, salted_join
 from casebook.register.cases import plausible_age
 from casebook.register.schema import KEY
 from casebook.sources.workspace import checkpoint
 
-# Combinations of vaccines are hashed to this many schedules. With the eight combinations of
-# traits, that bounds the broadcast table of group totals at 131,072 rows.
-N_SCHEDULES = 1 << 14
-
-# A group's mean is blended with that of the wider group as if the latter were this many patients.
+# A group's mean is blended with the wider estimate as if the latter were this many patients.
 PRIOR_PATIENTS = 3
 
 _ADULT_FLAGS = (
@@ -22,46 +19,54 @@ _ADULT_FLAGS = (
     "ds_profissional_seguranca",
 )
 
+_OWN_AGE, _OWN_COUNT = "coalesce(known_age, 0)", "nvl2(known_age, 1, 0)"
+
 
 def impute_missing_age(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
     """Each key's `known_age`, an `estimated_age` learned from other keys only, and either as `age`.
 
-    The estimate is the mean age of the other patients with the same vaccines and traits, shrunk
-    towards that of all with those vaccines, and that towards everyone's. A patient's own age is
-    taken out of every sum, so comparing the two columns measures the error honestly.
+    The estimate starts as everyone's mean age. It is refined by the mean of each of the patient's
+    vaccines, then by that of the patients with exactly these vaccines, and last by that of those
+    who have the same traits as well. A patient's own age is taken out of every sum, so comparing
+    the two columns measures the error honestly.
     """
-    patients = checkpoint(_patients(paciente, vacina))
-    groups = checkpoint(
-        patients.groupBy("schedule", "traits").agg(
-            F.expr("count(known_age) AS n_group"),
-            F.expr("coalesce(sum(known_age), 0) AS sum_group"),
-        )
+    people = checkpoint(_people(paciente))
+    n_all, sum_all = people.selectExpr("count(known_age)", "coalesce(sum(known_age), 0)").first()
+    everyone = f"try_divide({sum_all}L - {_OWN_AGE}, {n_all}L - {_OWN_COUNT})"
+    people = people.withColumn("estimate", F.expr(everyone))
+
+    vaccines = vacina.select(KEY, stored_name("ds_imuno").alias("vaccine")).dropna()
+    doses = checkpoint(salted_join(KEY, distinct_per_key(vaccines, KEY), one_per_key(people)))
+    # The mean is taken over decimals, whose sum does not depend on their order.
+    schedules = _refined(doses, "vaccine").groupBy(KEY).agg(
+        F.expr("bit_xor(xxhash64(vaccine)) AS schedule"),
+        F.expr("double(avg(CAST(estimate AS DECIMAL(15, 12)))) AS by_vaccines"),
     )
-    n_all, sum_all = groups.selectExpr("sum(n_group)", "sum(sum_group)").first()
-    totals = groups.selectExpr(
-        "*",
-        "sum(n_group) OVER (PARTITION BY schedule) AS n_schedule",
-        "sum(sum_group) OVER (PARTITION BY schedule) AS sum_schedule",
+    patients = people.join(schedules, KEY, "left")
+    patients = checkpoint(patients.withColumn("estimate", F.coalesce("by_vaccines", "estimate")))
+    return _refined(_refined(patients, "schedule"), "schedule", "traits").selectExpr(
+        KEY, "known_age", "estimate AS estimated_age", "coalesce(known_age, estimate) AS age"
     )
-    own_age, own_count = "coalesce(known_age, 0)", "nvl2(known_age, 1, 0)"
-    estimate = f"try_divide({sum_all or 0}L - {own_age}, {n_all or 0}L - {own_count})"
-    for level in ("schedule", "group"):
-        estimate = (
-            f"(sum_{level} - {own_age} + {PRIOR_PATIENTS} * {estimate})"
-            f" / (n_{level} - {own_count} + {PRIOR_PATIENTS})"
-        )
-    return patients.join(F.broadcast(totals), ["schedule", "traits"]).selectExpr(
-        KEY,
-        "known_age",
-        f"{estimate} AS estimated_age",
-        "coalesce(known_age, estimated_age) AS age",
+
+
+def _refined(rows: DataFrame, *columns: str) -> DataFrame:
+    """Blend each row's `estimate` with the ages of the other rows that share the `columns`."""
+    rows = rows.withColumn("peers", F.struct(*columns))
+    totals = rows.groupBy("peers").agg(
+        F.expr("count(known_age) AS n_ages"), F.expr("coalesce(sum(known_age), 0) AS sum_ages")
+    )
+    blend = F.expr(
+        f"(sum_ages - {_OWN_AGE} + {PRIOR_PATIENTS} * estimate)"
+        f" / (n_ages - {_OWN_COUNT} + {PRIOR_PATIENTS})"
     )
+    refined = Lookup(totals, "peers").onto(rows, "inner").withColumn("estimate", blend)
+    return refined.drop("peers", "n_ages", "sum_ages")
 
 
-def _patients(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
-    """One row per key: its `known_age`, its `schedule` of vaccines and its `traits`."""
+def _people(paciente: DataFrame) -> DataFrame:
+    """One row per key, with its `known_age` and its `traits`."""
     is_adult = " OR ".join(f"lower(trim({flag})) <=> 'sim'" for flag in _ADULT_FLAGS)
-    people = (
+    return (
         paciente.where(f"{KEY} IS NOT NULL")
         .groupBy(KEY)
         .agg(
@@ -73,10 +78,3 @@ def _patients(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
             ).alias("traits"),
         )
     )
-    vaccines = (
-        vacina.select(KEY, stored_name("ds_imuno").alias("vaccine"))
-        .groupBy(KEY)
-        .agg(F.expr("min(vaccine) AS first_vaccine"), F.expr("max(vaccine) AS last_vaccine"))
-    )
-    schedule = f"pmod(hash(first_vaccine, last_vaccine), {N_SCHEDULES}) AS schedule"
-    return people.join(vaccines, KEY, "left").selectExpr(KEY, "known_age", schedule, "traits")

@@ -1,46 +1,65 @@
 """Suggesting a diagnosis from the free-text description of a reaction."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.sql import array_literal
 from casebook.functions.text import has_content, stored_name, words
+from casebook.operators.counting import commonest, count_by
+from casebook.operators.joins import Lookup
 from casebook.register.schema import KEY
-from casebook.sources.local import to_local
+from casebook.sources.workspace import checkpoint
 
-MAX_FEATURES = 1 << 14
+# Added to every count of a word under a diagnosis. Adding 1 would drown the rarer diagnoses.
+SMOOTHING = 0.3
 
-# The model has a weight per diagnosis and feature, and is sent to every task.
-MAX_MODEL_WEIGHTS = 1 << 24
+# Evidence is summed as whole multiples of its inverse, so that no tie depends on the order.
+_UNITS = 1 << 30
 
 
 def suggest_diagnosis(evento: DataFrame, train_before: int = 2023) -> DataFrame:
     """The likeliest diagnosis, as `suggested`, for each described event that is not trained on.
 
     Naive Bayes over the words of the description learns from the diagnosed events notified before
-    the year `train_before`. With many diagnoses the words share fewer features, so that the model
-    stays within its bound.
+    the year `train_before`. The model is a table of counts by word and diagnosis, of any size, and
+    each distinct description is joined to it once. The candidates are the diagnoses that share a
+    word with it; a description of unknown words gets the commonest diagnosis.
     """
-    events = (
-        evento.where(has_content("ds_reacao_ea"))
-        .withColumns({"diagnosis": stored_name("ds_diagnostico"), "words": words("ds_reacao_ea")})
-        .withColumn(
-            "trains", F.expr(f"diagnosis IS NOT NULL AND year(dt_notificacao) < {train_before}")
-        )
+    events = evento.where(has_content("ds_reacao_ea")).withColumns(
+        {
+            "diagnosis": stored_name("ds_diagnostico"),
+            "words": F.sort_array(F.array_distinct(words("ds_reacao_ea"))),
+        }
     )
-    training, returned = events.where("trains"), events.where("trains IS NOT TRUE")
-    diagnoses = sorted(to_local(training.select("diagnosis").distinct())["diagnosis"])
-    suggested = F.lit(None).cast("string")
-    if diagnoses:
-        features = min(MAX_FEATURES, MAX_MODEL_WEIGHTS // len(diagnoses))
-        hasher = HashingTF(
-            inputCol="words", outputCol="features", numFeatures=features, binary=True
-        )
-        labels = StringIndexerModel.from_labels(diagnoses, inputCol="diagnosis", outputCol="label")
-        # Most hashed features are unused, so add-one smoothing would drown the rarer diagnoses.
-        model = NaiveBayes(smoothing=0.01).fit(labels.transform(hasher.transform(training)))
-        returned = model.transform(hasher.transform(returned))
-        suggested = F.get(array_literal(diagnoses), F.expr("int(prediction)"))
-    return returned.select(KEY, "ds_reacao_ea", "diagnosis", suggested.alias("suggested"))
+    trains = f"diagnosis IS NOT NULL AND year(dt_notificacao) < {train_before}"
+    # A null word stands for the event itself.
+    seen = events.where(trains).selectExpr("diagnosis", "explode(array_append(words, NULL)) word")
+    counts = checkpoint(count_by(seen, seen.columns, name="n"))
+    usual = counts.where("word IS NULL").agg(commonest("diagnosis", "n")).first()[0]
+
+    wording = F.expr("unhex(sha2(array_join(words, ' '), 256))")
+    returned = events.where(f"({trains}) IS NOT TRUE").withColumn("wording", wording)
+    best = _likeliest(returned.select("wording", "words").distinct(), counts)
+    suggested = F.coalesce("suggested", F.lit(usual).cast("string")).alias("suggested")
+    matched = Lookup(best, "wording").onto(returned)
+    return matched.select(KEY, "ds_reacao_ea", "diagnosis", suggested)
+
+
+def _likeliest(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Score each known word as if unseen under a diagnosis, plus a gain where it was seen."""
+    seen = counts.where("word IS NOT NULL")
+    vocabulary = Lookup(seen.select("word").distinct(), "word")
+    size = f"sum(nvl2(word, n, 0)) + {SMOOTHING * vocabulary.table.count()}D"
+    diagnoses = counts.groupBy("diagnosis").agg(
+        F.expr("ln(sum(nvl2(word, 0, n))) AS prior"),
+        F.expr(f"ln({SMOOTHING}D / ({size})) AS unseen"),
+    )
+    gain = f"bigint({_UNITS} * log1p(n / {SMOOTHING}D)) AS gain"
+    gains = Lookup(seen.selectExpr("word", "diagnosis", gain), "word")
+
+    known = vocabulary.onto(texts.selectExpr("wording", "explode(words) AS word"), "left_semi")
+    known = known.selectExpr("*", "count(*) OVER (PARTITION BY wording) AS n_known")
+    evidence = gains.onto(known, "inner").groupBy("wording", "n_known", "diagnosis")
+    evidence = evidence.agg(F.expr(f"sum(gain) / {_UNITS} AS gain"))
+    scored = Lookup(diagnoses, "diagnosis").onto(evidence, "inner")
+    scored = scored.withColumn("score", F.expr("prior + n_known * unseen + gain"))
+    return scored.groupBy("wording").agg(commonest("diagnosis", "score").alias("suggested"))

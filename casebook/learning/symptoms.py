@@ -6,7 +6,10 @@ from casebook.operators.kmeans import cluster_sets
 from casebook.register.signals import event_sets
 
 
-def symptom_profile_clusters(raw: DataFrame, k: int = 8) -> DataFrame:
-    """Each distinct set of events, with its rows and the number of its profile, from 0."""
-    clustered = cluster_sets(event_sets(raw), "events", "casos", k)
+def symptom_profile_clusters(raw: DataFrame, k: int = 8, tolerance: float = 0.02) -> DataFrame:
+    """Each distinct set of events, with its rows and the number of its profile, from 0.
+
+    At most the share `tolerance` of the rows is nearer to another profile than to its own.
+    """
+    clustered = cluster_sets(event_sets(raw), "events", "casos", k, tolerance)
     return clustered.selectExpr("array_join(events, ';') AS events", "casos", "cluster")

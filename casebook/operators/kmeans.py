@@ -1,81 +1,67 @@
 """Weighted k-means over sets, each a point with one 0/1 coordinate per member.
 
-Spark's own k-means seeds at random, largely without regard to weights, and may leave a cluster
-empty. This one starts from the heaviest sets, uses every cluster and always gives the same answer.
+Spark's own k-means seeds at random, largely without regard to weights, may leave a cluster empty,
+and sends dense means to every task. This one starts from the heaviest sets, uses every cluster,
+always gives the same answer, and keeps the means as a table with a row per member.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from casebook.sources.local import to_local
+from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
-# The means go to every task, so their non-zero coordinates are counted against this bound.
-MAX_MEAN_COORDINATES = 2_000_000
-
-MAX_ITERATIONS = 100
-
 
-def cluster_sets(frame: DataFrame, members: str, weight: str, k: int) -> DataFrame:
-    """Add a `cluster` from 0 to distinct, non-empty sets of text with integer weights.
+def cluster_sets(
+    frame: DataFrame, members: str, weight: str, k: int, tolerance: float = 0.0
+) -> DataFrame:
+    """Add a `cluster` from 0 to distinct, non-empty sets of text with positive integer weights.
 
-    Lloyd's iterations run until no set moves. Each is one aggregate, of which only the means are
-    collected. Given `k` sets or more, no cluster is empty.
+    Lloyd's iterations run until at most the share `tolerance` of the weight is nearer to another
+    mean than to its own, however many that takes. Given `k` sets or more, no cluster is empty.
     """
     sets = checkpoint(frame.select(members, weight).toDF("members", "weight"))
-    heaviest = sets.orderBy(F.desc("weight"), "members").limit(k).collect()
-    means = pd.DataFrame({i: dict.fromkeys(row.members, 1.0) for i, row in enumerate(heaviest)})
-    for _ in range(MAX_ITERATIONS):
-        assigned = _assign(sets, means)
-        previous, means = means, _means(assigned, len(heaviest))
-        if means.equals(previous):
+    seeds = [row.members for row in sets.orderBy(F.desc("weight"), "members").take(k)]
+    cluster = F.lit(None).cast("int")
+    for number, seed in enumerate(seeds):
+        cluster = F.when(F.col("members") == F.lit(seed), number).otherwise(cluster)
+    assigned = sets.withColumn("cluster", cluster)
+    while seeds:
+        judged = checkpoint(_with_nearest(assigned, len(seeds)))
+        clusters = judged.groupBy("cluster").agg(
+            F.expr("sum(weight) AS size"),
+            F.expr("sum(if(nearest <=> cluster, 0, weight)) AS leaving"),
+            F.expr("min(struct(distance, members)).members AS core"),
+        )
+        clusters = clusters.collect()
+        settled = sum(row.leaving for row in clusters) <= tolerance * sum(r.size for r in clusters)
+        if settled and len(clusters) == len(seeds):
             break
-    return assigned.drop("distance").toDF(members, weight, "cluster")
-
-
-def _assign(sets: DataFrame, means: pd.DataFrame) -> DataFrame:
-    """Add each set's nearest `cluster` and its squared `distance` from that mean."""
-    schema = StructType([*sets.schema]).add("cluster", IntegerType()).add("distance", DoubleType())
-    names = pa.array(means.index.tolist(), pa.string())
-    return sets.mapInArrow(partial(_nearest, names, means.fillna(0).to_numpy()), schema)
-
+        # A cluster that all its sets would leave keeps the one nearest to its mean.
+        cores = [F.lit(r.core) for r in clusters if r.cluster is not None and r.leaving == r.size]
+        stays = F.col("members").isin(cores) if cores else F.lit(False)
+        moved = F.when(stays, F.col("cluster")).otherwise(F.col("nearest"))
+        assigned = judged.select("members", "weight", moved.alias("cluster"))
+    return assigned.toDF(members, weight, "cluster")
 
-def _means(assigned: DataFrame, k: int) -> pd.DataFrame:
-    """One column per cluster and one row per member. Empty clusters take the worst-fitting sets."""
-    sums = to_local(
-        assigned.selectExpr("cluster", "explode(array_append(members, NULL)) AS member", "weight")
-        .groupBy("cluster", "member")
-        .agg(F.expr("sum(weight) AS weight")),
-        MAX_MEAN_COORDINATES,
-    ).astype({"cluster": int, "member": object, "weight": float})
-    sizes = sums[sums.member.isna()].set_index("cluster").weight
-    means = {
-        cluster: rows.set_index("member").weight / sizes[cluster]
-        for cluster, rows in sums.dropna().groupby("cluster")
-    }
-    if empty := [cluster for cluster in range(k) if cluster not in means]:
-        worst = assigned.orderBy(F.expr("-weight * distance"), "members").take(len(empty))
-        means |= {c: pd.Series(1.0, row.members) for c, row in zip(empty, worst, strict=True)}
-    return pd.DataFrame(means).sort_index().sort_index(axis=1)
 
+def _with_nearest(assigned: DataFrame, k: int) -> DataFrame:
+    """Add each set's squared `distance` from its own mean, and the cluster that is `nearest`."""
+    numbered = assigned.withColumn("number", F.expr("unhex(sha2(to_json(members), 256))"))
+    entries = numbered.selectExpr("number", "cluster", "weight", "explode(members) AS member")
+    by_cluster = [F.expr(f"sum(if(cluster = {c}, weight, 0)) AS w{c}") for c in range(k)]
+    sums = Lookup(entries.groupBy("member").agg(*by_cluster), "member")
+    sizes = assigned.agg(*by_cluster).first()
+    squares = sums.table.selectExpr(*(f"sum(pow(w{c}, 2))" for c in range(k))).first()
 
-def _nearest(
-    names: pa.Array, means: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    # A member that no mean has gets the extra row of zeros.
-    gains = 1 - 2 * np.vstack([means, np.zeros(means.shape[1])])
-    for batch in batches:
-        members = batch["members"]
-        rows = pc.index_in(members.flatten(), names).fill_null(len(names)).to_numpy()
-        starts = members.offsets.to_numpy()[:-1]
-        distances = (means**2).sum(axis=0) + np.add.reduceat(gains[rows], starts)
-        nearest = batch.append_column("cluster", pa.array(distances.argmin(axis=1), pa.int32()))
-        yield nearest.append_column("distance", pa.array(distances.min(axis=1)))
+    distances = (
+        f"count(*) - 2 * sum(w{c}) / {sizes[c]} + {squares[c] / sizes[c] ** 2}D" for c in range(k)
+    )
+    measured = sums.onto(entries, "inner").groupBy("number")
+    measured = measured.agg(F.expr(f"array({', '.join(distances)}) AS distances"))
+    return numbered.join(measured, "number").selectExpr(
+        *assigned.columns,
+        "distances[cluster] AS distance",
+        "if(distance < array_min(distances) + 1e-9, cluster, "
+        "int(array_position(distances, array_min(distances))) - 1) AS nearest",
+    )

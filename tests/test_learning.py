@@ -12,10 +12,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from casebook.learning import ages, triage
+from casebook.learning import ages, diagnosis, symptoms, triage
 from casebook.learning.shrinkage import GammaMixture
+from casebook.operators.kmeans import cluster_sets
 from casebook.plans import surveillance
-from casebook.plans.inputs import read_all
+from casebook.plans.inputs import read, read_all
 from casebook.register.schema import KEY
 from tests.support import (
     assert_same_rows,
@@ -73,19 +74,42 @@ def test_suggested_diagnoses_are_mostly_right_on_later_events(spark, data_dirs):
 def test_every_other_described_event_gets_a_diagnosis_from_training(spark, data_dir):
     known, expected = set(), []
     for row in read_rows(data_dir, "evento"):
-        diagnosis = (row["ds_diagnostico"] or "").strip(" ").lower() or None
+        stated = (row["ds_diagnostico"] or "").strip(" ").lower() or None
         if not (row["ds_reacao_ea"] or "").strip():
             continue
-        if diagnosis and (row["dt_notificacao"] or date.max).year < 2023:
-            known.add(diagnosis)
+        if stated and (row["dt_notificacao"] or date.max).year < 2023:
+            known.add(stated)
         else:
-            expected.append((row[KEY], row["ds_reacao_ea"], diagnosis))
+            expected.append((row[KEY], row["ds_reacao_ea"], stated))
     result = rows(surveillance.suggest_diagnosis(spark, data_dir))
     assert_same_rows([row[:3] for row in result], expected)
     assert {row[3] for row in result} <= known
     assert len({(row[1].lower(), row[3]) for row in result}) == len({r[1].lower() for r in result})
 
 
+def test_thousands_of_diagnoses_are_told_apart(spark, as_if_large):
+    evento = spark.range(10_000).selectExpr(
+        f"string(id) AS {KEY}",
+        "make_date(2022 + int(id % 2), 1, 1) AS dt_notificacao",
+        "concat('d', id div 2) AS ds_diagnostico",
+        "concat('word', id div 2, ' group', id div 20) AS ds_reacao_ea",
+    )
+    suggested = rows(diagnosis.suggest_diagnosis(evento))
+    assert len(suggested) == 5000 and all(row[2] == row[3] for row in suggested)
+
+
+def test_every_vaccine_informs_the_age(spark, tmp_path):
+    given = {f"baby{n}": (1, "m") for n in range(20)} | {f"old{n}": (81, "n") for n in range(20)}
+    given |= {"one": (None, "amz"), "other": (None, "anz")}
+    folder = data_folder(
+        tmp_path,
+        paciente=[{KEY: key, "nu_idade": age} for key, (age, _) in given.items()],
+        vacina=[{KEY: key, "ds_imuno": name} for key in given for name in given[key][1]],
+    )
+    estimates = dict(rows(surveillance.impute_missing_age(spark, folder)[KEY, "age"]))
+    assert estimates["one"] < 31 and estimates["other"] > 51
+
+
 def test_estimated_ages_beat_the_mean(spark, data_dirs):
     result = table(surveillance.impute_missing_age(spark, data_dirs["sample"]))
     assert result[KEY].is_unique and result.estimated_age.between(0, 120).all()
@@ -114,11 +138,22 @@ def test_the_only_known_age_estimates_all_but_itself(spark, tmp_path, data_dirs)
     assert surveillance.impute_missing_age(spark, data_dirs["empty"]).isEmpty()
 
 
-def test_symptom_profiles_are_a_fixed_point_of_k_means(spark, data_dir):
+def test_sets_are_clustered_without_gathering_their_members(spark, as_if_large):
+    sets = spark.range(6).selectExpr(
+        "transform(sequence(0, 4999), n -> concat(if(n < 4000, id % 2, id), '-', n)) AS members",
+        "9 - id AS weight",
+    )
+    clusters = cluster_sets(sets, "members", "weight", 2).drop("members")
+    assert_same_rows(clusters, [(9 - number, number % 2) for number in range(6)])
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.02])
+def test_symptom_profiles_are_a_fixed_point_of_k_means(spark, data_dir, tolerance):
     kept = (row for row in read_rows(data_dir, "flat_register") if not is_corrupt(row[KEY]))
     sets = Counter(";".join(sorted(item_set(row["ds_evento_adverso"]))) for row in kept)
     del sets[""]
-    result = table(surveillance.symptom_profile_clusters(spark, data_dir))
+    raw = read(spark, data_dir, "flat_register")
+    result = table(symptoms.symptom_profile_clusters(raw, tolerance=tolerance))
     assert sorted(zip(result.events, result.casos)) == sorted(sets.items())
     if sets:
         assert set(result.cluster) == set(range(8))
@@ -127,7 +162,7 @@ def test_symptom_profiles_are_a_fixed_point_of_k_means(spark, data_dir):
         means = points.groupby(each.cluster).mean().to_numpy()
         distances = ((points.to_numpy()[:, None] - means) ** 2).sum(axis=2)
         own = distances[each.index, each.cluster]
-        assert np.allclose(own, distances.min(axis=1))
+        assert np.isclose(own, distances.min(axis=1)).mean() >= 1 - tolerance
         assert own.sum() < 0.8 * ((points - points.mean()) ** 2).to_numpy().sum()
 
 
