@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -49,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="a parameter that `describe` lists; repeat it to give a list",
+        help="a parameter that `describe` lists; repeat it for a list; give years as FIRST-LAST",
     )
     _add_database_options(run, required=False)
     run.set_defaults(command=_run)
@@ -65,6 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--incremental", action="store_true", help="add only the new archives")
     _add_database_options(load, required=True)
     load.set_defaults(command=_load)
+
+    superseded = commands.add_parser("superseded", help="list a database's folders to be expired")
+    _add_database_options(superseded, required=True)
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -113,6 +118,11 @@ def _load(options: argparse.Namespace) -> None:
         print(report.to_string(index=False), end="\n\n")
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in _database(options).superseded_folders():
+        print(folder)
+
+
 def _defaults(job: Callable) -> dict[str, object]:
     """The parameters of a job that can be set, with their defaults."""
     parameters = inspect.signature(job).parameters.values()
@@ -130,6 +140,9 @@ def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
         if name not in defaults:
             raise SystemExit(f"{job.__name__} has no parameter {name}")
         match default := defaults[name]:
+            case (int(), int()):
+                numbers = (*arguments.get(name, ()), *map(int, re.findall("[0-9]+", text)))
+                arguments[name] = min(numbers), max(numbers)
             case tuple():
                 arguments[name] = (*arguments.get(name, ()), text)
             case date():

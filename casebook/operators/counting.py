@@ -1,18 +1,17 @@
 """Frequency tables and cross-tabulations."""
 
 from collections.abc import Iterable, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from casebook.functions.measures import percent
-from casebook.functions.sql import array_literal, quoted
+from casebook.functions.sql import quoted
 from casebook.operators.ordering import top, with_position
-from casebook.sources.local import TooManyRowsError
 from casebook.sources.workspace import checkpoint
 
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def count_by(
     frame: DataFrame, keys: Sequence[str], counted: str | None = None, name: str = "n_rows"
@@ -54,23 +53,25 @@ def share_by(frame: DataFrame, column: str, count: str, share: str) -> DataFrame
 
 
 def pool_small_groups(
-    frame: DataFrame, keys: Sequence[str], min_rows: int, name: str = "n_rows"
+    groups: DataFrame, keys: Sequence[str], count: str, minimum: int
 ) -> DataFrame:
-    """Count rows by `keys`, giving up keys from the last on where a group is under `min_rows`.
+    """Add up `count` by `keys`, giving up keys from the last on where a sum is under `minimum`.
 
-    `n_keys` says how many keys a group still has; the others are null. Every row is counted in
-    exactly one group, and only the group without any key can be small.
+    `n_keys` says how many keys a row has, in the input as in the result; the others are null.
+    Every row is counted in exactly one group, and only the group without any key can be small.
     """
-    groups = count_by(frame, keys, name=name).withColumn("n_keys", F.lit(len(keys)))
-    is_small = f"{quoted(name)} < {min_rows}"
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("n_keys", *map(quoted, keys)).agg(F.sum(quoted(count)).alias(count))
+
+    is_small = f"{quoted(count)} < {minimum}"
     for place, key in reversed(list(enumerate(keys))):
         pooled = {
             key: F.expr(f"if({is_small}, NULL, {quoted(key)})"),
-            "n_keys": F.expr(f"if({is_small}, {place}, n_keys)"),
+            "n_keys": F.expr(f"if({is_small}, least({place}, n_keys), n_keys)"),
         }
-        grouped = groups.withColumns(pooled).groupBy("n_keys", *map(quoted, keys))
-        groups = grouped.agg(F.sum(quoted(name)).alias(name))
-    return groups
+        groups = summed(groups).withColumns(pooled)
+    return summed(groups)
 
 
 def pivot_counts(
@@ -98,22 +99,26 @@ def widen(
     values: Sequence[str | None] | None = None,
     fill: int | None = None,
 ) -> DataFrame:
-    """Turn counted cells into the wide table that `pivot_counts` describes."""
+    """Turn counted cells into the wide table that `pivot_counts` describes.
+
+    Each row gathers its cells in one map, which is then read as a record. The plan therefore has
+    the same few expressions for any number of labels.
+    """
     if values is None:
-        found = cells.select(quoted(pivot)).distinct().limit(MAX_PIVOT_COLUMNS + 1).collect()
-        if len(found) > MAX_PIVOT_COLUMNS:
-            raise TooManyRowsError(f"{pivot} has more than {MAX_PIVOT_COLUMNS} labels")
+        found = cells.select(quoted(pivot)).distinct().collect()
         values = sorted((label for (label,) in found), key=lambda label: (label is not None, label))
     if not values:
         return cells.select(quoted(rows)).distinct()
-    null_place = F.lit(values.index(None) + 1 if None in values else 0)
-    place = F.coalesce(F.array_position(array_literal(values), F.col(quoted(pivot))), null_place)
-    empty = "NULL" if fill is None else fill
-    sums = [
-        F.expr(f"coalesce(sum(if(_place = {i}, {quoted(count)}, NULL)), {empty}) AS {quoted(name)}")
-        for i, name in enumerate(column_names(values, taken=[rows]), start=1)
-    ]
-    return cells.withColumn("_place", place).groupBy(quoted(rows)).agg(*sums)
+    # Labels may be long or differ only in case, so fields are named by their digests.
+    fields = ["null" if label is None else sha256(label.encode()).hexdigest() for label in values]
+    field = F.expr(f"coalesce(sha2({quoted(pivot)}, 256), 'null') AS _field")
+    sums = cells.groupBy(quoted(rows), field).agg(F.sum(quoted(count)).alias("_n"))
+    gathered = F.map_from_entries(F.collect_list(F.struct("_field", "_n")))
+    maps = sums.groupBy(quoted(rows)).agg(gathered.alias("_map"))
+    schema = StructType([StructField(name, LongType()) for name in fields])
+    wide = maps.select(quoted(rows), F.inline(F.array(F.from_json(F.to_json("_map"), schema))))
+    filled = wide if fill is None else wide.fillna(fill, fields)
+    return filled.toDF(rows, *column_names(values, taken=[rows]))
 
 
 def column_names(labels: Iterable[str | None], taken: Iterable[str] = ()) -> list[str]:

@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
 from casebook.functions.parsing import parse_double, parse_long
 from casebook.functions.sql import array_literal, quoted
@@ -19,6 +19,7 @@ from casebook.operators.counting import by_frequency, commonest, count_by
 from casebook.operators.ordering import top_per_group
 from casebook.operators.quantiles import QUARTILES, describe_counted
 from casebook.sources.local import from_rows
+from casebook.sources.workspace import checkpoint
 
 # `percentile_approx` misses a rank by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
@@ -35,6 +36,31 @@ def column_name(columns: Sequence[str]) -> Column:
     return _at_position(columns).alias("column_name")
 
 
+def describe(frame: DataFrame) -> DataFrame:
+    """Every column of any table with its place, type, rows and filled values, from one scan.
+
+    Numbers get their moments, extremes and exact quartiles. All other columns get their distinct
+    values and the most frequent one as text, the smallest on a tie.
+    """
+    texts = ", ".join(f"string({quoted(name)})" for name in frame.columns)
+    cells = frame.selectExpr(f"posexplode(array({texts})) AS (place, value)")
+    cells = cells.selectExpr("place + 1 AS position", "value")
+    counts = checkpoint(count_by(cells, cells.columns))
+    sizes = counts.groupBy("position").agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr("sum(nvl2(value, n_rows, 0)) AS n_filled")
+    )
+    numeric = [i for i, f in enumerate(frame.schema, 1) if isinstance(f.dataType, NumericType)]
+    is_number, values = F.col("position").isin(numeric), counts.where("value IS NOT NULL")
+    text = describe_text(values.where(~is_number), frame.columns).where(~is_number)
+    numbers = values.where(is_number).withColumn("value", F.expr("try_cast(value AS DOUBLE)"))
+    moments = describe_counted(numbers.where("NOT isnan(value)"), "position").drop("n_values")
+    described = list_columns(frame)
+    for measures in (sizes, text.drop("column_name", "n_filled"), moments):
+        described = described.join(measures, "position", "left")
+    rest = (name for name in described.columns if name != "column_name")
+    return described.fillna(0, ["n_rows", "n_filled"]).select("column_name", *rest)
+
+
 def count_cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The cell counts of `columns`, as text, optionally within the groups of `by`."""
     texts = ", ".join(f"string({quoted(name)})" for name in columns)
@@ -107,7 +133,8 @@ def distribution_drift(counts: DataFrame, columns: Sequence[str], period: str) -
     """From cell counts by an integer `period`: how far each column moved since the period before.
 
     `divergence` is Jensen and Shannon's, from 0 for equal shares to 1 for no value in common.
-    `top_mover` is the value whose share changed most, by `change_points` percentage points.
+    `top_mover` is the value whose share changed most, by `change_points` percentage points. Every
+    period with values has a row; the measures are null if the one before has none.
     """
     totals = counts.groupBy("position", period).agg(F.expr("sum(n_rows) AS total"))
     sides = f"stack(2, {period}, n_rows / total, 0D, {period} + 1, 0D, n_rows / total)"
@@ -122,11 +149,11 @@ def distribution_drift(counts: DataFrame, columns: Sequence[str], period: str) -
     return (
         shares.groupBy(column_name(columns), period)
         .agg(
-            F.expr(f"sum({' + '.join(terms)}) / 2 AS divergence"),
-            F.expr(f"min({mover}) AS mover"),
-            F.expr("max(now) > 0 AND max(before) > 0 AS has_both"),
+            F.expr(f"if(max(before) > 0, sum({' + '.join(terms)}) / 2, NULL) AS divergence"),
+            F.expr(f"if(max(before) > 0, min({mover}), NULL) AS mover"),
+            F.expr("max(now) > 0 AS has_values"),
         )
-        .where("has_both")
+        .where("has_values")
         .select("column_name", period, "divergence", "mover.top_mover", "mover.change_points")
     )
 

@@ -3,34 +3,38 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.sql import quoted, text_literal
-from casebook.operators.profiling import column_name, one_row_per_column
+from casebook.operators.profiling import column_name
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_PRECISION = 14
 
 
 def approx_distinct(
-    frame: DataFrame, columns: Sequence[str], group: str, overall: str = "all"
+    counts: DataFrame, columns: Sequence[str], by: str, label: Column, overall: str = "all"
 ) -> DataFrame:
-    """Exact `n_filled` and estimated distinct values of columns, per text `group` and `overall`.
+    """Exact `n_filled` and estimated distinct values of columns, per group and `overall`.
 
-    The overall figures merge the groups' sketches, so the table is read once.
+    `counts` are cell counts in which a value may have many rows. They are sketched `by` a column,
+    from which `label` makes the text that names a group. The overall figures merge the groups'
+    sketches, so the input is read once.
     """
-    names = [quoted(name) for name in columns]
-    hashes = frame.selectExpr(group, *(f"nvl2({x}, xxhash64({x}), NULL) AS {x}" for x in names))
-    measures = [f"count({x}) n_filled, hll_sketch_agg({x}, {_HLL_PRECISION}) sketch" for x in names]
-    sketches = one_row_per_column(hashes, measures, [group]).withColumn(
-        group, F.explode(F.array(group, F.lit(overall)))
+    hashes = counts.withColumn("value", F.expr("nvl2(value, xxhash64(value), NULL)"))
+    sketches = hashes.groupBy("position", by).agg(
+        F.expr("sum(nvl2(value, n_rows, 0)) AS n_filled"),
+        F.expr(f"hll_sketch_agg(value, {_HLL_PRECISION}) AS sketch"),
     )
-    placeholders = frame.sparkSession.range(1, len(columns) + 1, 1, 1).selectExpr(
+    sketches = sketches.select(label, "position", "n_filled", "sketch")
+    group = sketches.columns[0]
+    placeholders = counts.sparkSession.range(1, len(columns) + 1, 1, 1).selectExpr(
         "int(id) AS position", f"{text_literal(overall)} AS {quoted(group)}", "0L AS n_filled"
     )
     return (
-        sketches.unionByName(placeholders, allowMissingColumns=True)
+        sketches.withColumn(group, F.explode(F.array(group, F.lit(overall))))
+        .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("position", group)
         .agg(
             F.expr("sum(n_filled) AS n_filled"),

@@ -1,16 +1,22 @@
 """Jobs that read deliveries and load the entity tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.operators.integrity import stack_labelled, summarise_tables
 from casebook.plans.inputs import read
-from casebook.register import intake
+from casebook.plans.outputs import with_tables
+from casebook.register import declared, intake
 from casebook.register.incremental import LOAD_LOG, load_new_archives
-from casebook.register.load import load_archives, load_register, read_entities
+from casebook.register.load import load_archives, load_register, read_entities, typed_entities
 from casebook.register.run import run_register
-from casebook.register.schema import COLUMNS
+from casebook.register.schema import COLUMNS, MODEL
 from casebook.sources import deliveries
 from casebook.sources.catalog import Database, scratch_database
+from casebook.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 
 def archives_to_entity_tables(
@@ -52,6 +58,44 @@ def load_register_entities(
     return stack_labelled(read_entities(database), "entity")
 
 
+def load_declared_model(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load one event per number, a row per dose and drug, and a primary key for every child.
+
+    Unlike the plain load, this gives tables that can be joined without losing or multiplying rows.
+    All stored rows are returned; `child_id` is the primary key of a row that is not an event.
+    """
+    database = database or scratch_database(spark, "model")
+    declared.load_declared_model(read(spark, data_dir, "flat_register", as_found=True), database)
+    as_child_id = dict.fromkeys(declared.CHILD_IDS.values(), "child_id")
+    tables = {n: database.read_table(n).withColumnsRenamed(as_child_id) for n in MODEL.entities}
+    return stack_labelled(tables, "entity").select("entity", "child_id", *COLUMNS)
+
+
+def reload_all_or_nothing(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Rehearse a reload that breaks off, then reload, and summarise the tables after each.
+
+    It shows that a storage location keeps all five old tables through a failed load and gets all
+    five new ones from a finished one. `load_register_entities` is the reload alone.
+    """
+    database = with_tables(spark, data_dir, database, *MODEL.entities)
+    raw, phases = read(spark, data_dir, "flat_register", as_found=True), {}
+    try:
+        with database.new_version() as version:
+            for table, rows in list(typed_entities(raw).items())[:2]:
+                version.write(table, rows)
+            raise InterruptedError(f"stopped after writing {' and '.join(version.layouts)}")
+    except InterruptedError as failure:
+        log.warning("The trial reload of %s failed as planned: %s", database.name, failure)
+    phases["after_failure"] = checkpoint(summarise_tables(read_entities(database.reopen())))
+    load_register(raw, database)
+    phases["after_success"] = summarise_tables(read_entities(database.reopen()))
+    return stack_labelled(phases, "phase")
+
+
 def resume_archive_load(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +165,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faulty records of each delivered archive.
 
-    The counts show which senders to ask for a new export. Archives without records are left out.
+    The counts show which senders to ask for a new export. Every archive has a row, and its
+    `status` says whether it was `read`, `empty` or `unreadable`.
     """
     return intake.delivery_scorecard(spark, read(spark, data_dir, "register_archives"))

@@ -1,8 +1,15 @@
-"""Where a job puts the results that it does not return."""
+"""Where a job puts the tables that it changes and the results that it does not return."""
 
-from pyspark.sql import DataFrame
+from functools import partial
 
-from casebook.sources.catalog import Database
+from pyspark.sql import DataFrame, SparkSession
+
+from casebook.operators.keyed import KeyedTable
+from casebook.plans.inputs import read
+from casebook.register.load import require_replaceable
+from casebook.register.schema import KEY
+from casebook.sources.catalog import Database, scratch_database
+from casebook.sources.workspace import run_together
 
 
 def deliver(name: str, rows: DataFrame, database: Database | None) -> None:
@@ -11,3 +18,16 @@ def deliver(name: str, rows: DataFrame, database: Database | None) -> None:
         database.overwrite_table(name, rows)
     else:
         rows.createOrReplaceTempView(name)
+
+
+def with_tables(
+    spark: SparkSession, data_dir: str, database: Database | None, *tables: str
+) -> Database:
+    """A database with the entity `tables`. Those that it lacks start as copies of the inputs."""
+    database = database or scratch_database(spark, "entities")
+    require_replaceable(database)
+    absent = [KeyedTable(database, name, KEY) for name in tables if not database.has_table(name)]
+    with database.new_version() as version:
+        copies = [partial(each.store, version, read(spark, data_dir, each.name)) for each in absent]
+        run_together(spark, copies)
+    return database

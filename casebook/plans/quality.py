@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casebook.operators import profiling
 from casebook.operators.cleaning import clean_columns, rows_matching
+from casebook.operators.integrity import stack_labelled
 from casebook.operators.sampling import stratified_sample
 from casebook.operators.sketches import frequent_values
 from casebook.plans.inputs import read, read_all
@@ -14,9 +16,9 @@ from casebook.plans.outputs import deliver
 from casebook.register import audits, linkage, places, profiles, repairs
 from casebook.register.cases import cases
 from casebook.register.prepare import clean_rows
-from casebook.register.schema import KEY, REJECT_TERMS
+from casebook.register.schema import KEY, MODEL, REJECT_TERMS
 from casebook.sources.catalog import Database, scratch_database
-from casebook.sources.workspace import checkpoint
+from casebook.sources.workspace import checkpoint, run_together
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +110,17 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.null_report(read(spark, data_dir, "flat_register"))
 
 
+def describe_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = (*MODEL.entities, "municipios")
+) -> DataFrame:
+    """List the columns of any tables with their types, and summarise text and numbers together.
+
+    Names and types are taken from the tables themselves, and values count as they are stored.
+    """
+    steps = [partial(profiling.describe, read(spark, data_dir, n, as_found=True)) for n in tables]
+    return stack_labelled(dict(zip(tables, run_together(spark, steps))), "table_name")
+
+
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each text column of the cleaned register.
 
@@ -179,7 +192,7 @@ def value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the dates that the load loses or misreads because of how they are written.
 
-    There is one row per column and spelling, ready to be joined to the raw register.
+    There is one row per column and spelling, ready to be joined to the raw cells or their items.
     """
     return repairs.date_corrections(read(spark, data_dir, "flat_register"))
 

@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casebook.operators.cleaning import drop_matching
 from casebook.operators.counting import most_frequent, share_by, value_counts
 from casebook.plans.inputs import read, read_all
 from casebook.plans.outputs import deliver
 from casebook.register import patients, places, publication, timelines, updates, yearly
-from casebook.register.prepare import tally
+from casebook.register.prepare import Terms, tally
+from casebook.register.schema import KEY, REJECT_TERMS, REPORT_YEARS, Years
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import checkpoint
 
@@ -16,44 +18,80 @@ from casebook.sources.workspace import checkpoint
 LAST_DAY = date(2025, 3, 31)
 
 
-def annual_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_volume(
+    spark: SparkSession, data_dir: str, reject_terms: Terms = REJECT_TERMS
+) -> DataFrame:
     """Count the notifications of each year.
 
     It reads the flat register. Rows without a valid date are counted under a null year.
     """
-    return yearly.annual_volume(_raw_events(spark, data_dir))
+    return yearly.annual_volume(_raw_events(spark, data_dir, reject_terms))
 
 
-def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = REPORT_YEARS,
+    reject_terms: Terms = REJECT_TERMS,
+) -> DataFrame:
     """Count each year's severe and other notifications.
 
     It reads the flat register. A notification without a verdict counts as not severe, and one
     without a number is not counted.
     """
-    return yearly.severity_by_year(_raw_events(spark, data_dir, "ds_encerramento_grave"))
+    events = _raw_events(spark, data_dir, reject_terms, "ds_encerramento_grave")
+    return yearly.severity_by_year(events, years)
 
 
-def severe_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def severe_share_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = REPORT_YEARS,
+    reject_terms: Terms = REJECT_TERMS,
+) -> DataFrame:
     """Report what percentage of each year's notifications was severe.
 
     It reads the flat register. The share is null for a year that lacks either class.
     """
-    return yearly.severe_share_by_year(_raw_events(spark, data_dir, "ds_encerramento_grave"))
+    events = _raw_events(spark, data_dir, reject_terms, "ds_encerramento_grave")
+    return yearly.severe_share_by_year(events, years)
 
 
 def conduct_by_year(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    years: Years = REPORT_YEARS,
+    reject_terms: Terms = REJECT_TERMS,
 ) -> DataFrame:
     """Cross-tabulate years and actions on the schedule by cell, and deliver `conduct_table`.
 
     The actions are those found in the data. The result has a row per cell; `conduct_table` has a
     column per action.
     """
-    counts = checkpoint(yearly.conduct_counts(_raw_events(spark, data_dir, "ds_conduta")))
+    events = _raw_events(spark, data_dir, reject_terms, "ds_conduta")
+    counts = checkpoint(yearly.conduct_counts(events, years))
     deliver("conduct_table", yearly.conduct_table(counts), database)
     return yearly.conduct_cells(counts)
 
 
+def restate_yearly_reports(
+    spark: SparkSession,
+    data_dir: str,
+    years: Years = (2021, 2025),
+    reject_terms: Terms = REJECT_TERMS,
+) -> DataFrame:
+    """Show how merging the update feed would revise every figure of the four yearly reports.
+
+    It reads the stored events and leaves them unchanged, so published figures can be compared
+    with their corrections before the merge.
+    """
+    evento, feed = read_all(spark, data_dir, "evento", "register_updates")
+    reported = evento.select(KEY, "dt_notificacao", "ds_encerramento_grave", "ds_conduta")
+    old = drop_matching(reported, KEY, reject_terms)
+    return yearly.restated_reports(old, updates.revised_events(old, feed, reject_terms), years)
+
+
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the notified adverse events by frequency.
 
@@ -172,6 +210,15 @@ def notification_nowcast(spark: SparkSession, data_dir: str, as_of: date = LAST_
     return timelines.notification_nowcast(read(spark, data_dir, "evento"), as_of)
 
 
+def nowcast_backtest(spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS) -> DataFrame:
+    """Replay the estimate of the last two weeks' final counts as of every past day.
+
+    Each estimate uses only what had arrived by then, and stands beside the count that was reached
+    in the end, which shows how far today's estimates can be trusted.
+    """
+    return timelines.nowcast_backtest(read(spark, data_dir, "evento"), years)
+
+
 def open_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every day the cases waiting for closure, and those waiting over 60 days.
 
@@ -203,21 +250,23 @@ def month_end_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows how later corrections, reopenings and withdrawals have changed the figures.
     """
-    history = updates.status_history(read(spark, data_dir, "register_updates"))
-    return updates.month_end_status(history)
+    return updates.month_end_status(read(spark, data_dir, "register_updates"))
 
 
 def publishable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count notifications by year, place, sex and age, pooling groups too small to publish.
 
-    A group under five rows gives up its town, then its age band, sex, state and year, until it is
-    large enough.
+    A group of under five distinct notifications gives up its town, then its age band, sex, state
+    and year, until it is large enough.
     """
     return publication.publishable_counts(read(spark, data_dir, "flat_register"))
 
 
-def _raw_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return tally(read(spark, data_dir, "flat_register"), ["dt_notificacao", *columns])
+def _raw_events(
+    spark: SparkSession, data_dir: str, reject_terms: Terms, *columns: str
+) -> DataFrame:
+    raw = read(spark, data_dir, "flat_register")
+    return tally(raw, ["dt_notificacao", *columns], reject_terms=reject_terms)
 
 
 def _ranked(table: DataFrame, column: str, k: int | None = None) -> DataFrame:

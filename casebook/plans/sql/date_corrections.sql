@@ -1,14 +1,23 @@
-WITH spellings AS (
+WITH written AS (
+    SELECT
+        column_name,
+        unnest(if(
+            cell.regexp_matches(';|^ *[0-9]+:'),
+            [trim(piece.regexp_replace('^ *[0-9]+:', ''), ' ') FOR piece IN cell.string_split(';')],
+            [cell]
+        )) AS cell
+    FROM kept_cells
+    WHERE column_name ^@ 'dt_'
+), spellings AS (
     SELECT
         column_name,
         cell AS spelling,
-        cleaned.$as_date AS loaded_as,
+        cell.$cleaned.$as_date AS loaded_as,
         count(*) AS n_rows,
         cell.regexp_extract_all('[0-9]+')[:3] AS numbers
-    FROM kept_cells
-    WHERE column_name ^@ 'dt_'
-        AND cell.regexp_full_match(' *\d{1,4}[-/.]\d{1,2}[-/.]\d{1,4}([ T][0-9:]+)? *')
-    GROUP BY ALL
+    FROM written
+    WHERE cell.regexp_full_match(' *\d{1,4}[-/.]\d{1,2}[-/.]\d{1,4}([ T][0-9:]+)? *')
+    GROUP BY column_name, cell
 )
 SELECT
     column_name,

@@ -1,13 +1,16 @@
 WITH counted AS (
     SELECT mes AS notified, vaccines, reactions, count(*) AS n
     FROM named_sets
-    WHERE ano BETWEEN 2021 AND 2024 AND len(vaccines) > 0 AND len(reactions) > 0
+    WHERE mes IS NOT NULL AND len(vaccines) > 0 AND len(reactions) > 0
     GROUP BY ALL
-), tested AS (
-    SELECT vaccine, event, notified AS mes
+), reached AS (
+    SELECT vaccine, event, notified AS since
     FROM counted, unnest(vaccines) v(vaccine), unnest(reactions) r(event)
     GROUP BY vaccine, event, notified
     QUALIFY sum(sum(n)) OVER (PARTITION BY vaccine, event ORDER BY notified) >= 3
+), tested AS (
+    SELECT DISTINCT vaccine, event, mes
+    FROM reached JOIN (SELECT DISTINCT notified AS mes FROM counted) ON mes >= since
 ), cells AS (
     SELECT
         vaccine,

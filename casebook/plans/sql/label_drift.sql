@@ -12,9 +12,9 @@ SELECT
     ano,
     (sum(p * log2(nullif(p, 0))) + sum(q * log2(nullif(q, 0)))) / 2
         - sum((p + q) / 2 * log2((p + q) / 2)) AS divergence,
-    first(label ORDER BY abs(p - q) DESC, label) AS top_mover,
-    first(100 * (p - q) ORDER BY abs(p - q) DESC, label) AS change_points
+    if(max(q) > 0, first(label ORDER BY abs(p - q) DESC, label), NULL) AS top_mover,
+    if(max(q) > 0, first(100 * (p - q) ORDER BY abs(p - q) DESC, label), NULL) AS change_points
 FROM compared
-WHERE ano BETWEEN 2021 AND 2024
+WHERE ano IS NOT NULL
 GROUP BY ALL
-HAVING divergence IS NOT NULL
+HAVING max(p) > 0

@@ -1,7 +1,7 @@
 WITH months AS (
-    SELECT DISTINCT last_day(unnest([valid_from, valid_to])) AS month_end
-    FROM status_periods
-    WHERE NOT deleted
+    SELECT last_day(unnest(generate_series(first, last, INTERVAL 1 MONTH))) AS month_end
+    FROM (SELECT date_trunc('month', min(changed_at)), max(changed_at) FROM usable_updates)
+        span(first, last)
 )
 SELECT
     month_end,
@@ -12,5 +12,4 @@ SELECT
 FROM months
 LEFT JOIN (FROM status_periods WHERE NOT deleted)
     ON valid_from::DATE <= month_end AND coalesce(valid_to::DATE > month_end, true)
-WHERE month_end IS NOT NULL
 GROUP BY month_end

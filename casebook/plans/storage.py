@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from casebook.operators import entities, integrity, joins
 from casebook.operators.ordering import with_surrogate_key
 from casebook.plans.inputs import read, read_all
+from casebook.plans.outputs import with_tables
 from casebook.register import reshape, updates
+from casebook.register.load import read_entities
 from casebook.register.schema import KEY, MODEL
 from casebook.sources.catalog import Database, ensure_database, scratch_database
 from casebook.sources.local import from_local, from_rows, to_local
@@ -54,7 +56,7 @@ def overwrite_with_new_schema(
     Rows and schema change under the same name. Keeping dates and durations as text preserves the
     values that typing would turn into null.
     """
-    database = _with_copy(spark, data_dir, "evento", database)
+    database = with_tables(spark, data_dir, database, "evento")
     extract = reshape.events_as_text(read(spark, data_dir, "flat_register"))
     database.overwrite_table("evento", extract)
     return database.read_table("evento")
@@ -179,28 +181,47 @@ def dedupe_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_events(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Merge the update feed into a copy of the event table.
+    """Merge the update feed into the database's event table, or into a copy if it has none.
 
     Each key's last update replaces, adds or deletes its event, so corrections need no full reload.
     Untouched rows stay as they are.
     """
-    database = _with_copy(spark, data_dir, "evento", database)
-    updates.merge_events(read(spark, data_dir, "register_updates"), database)
+    database = with_tables(spark, data_dir, database, "evento")
+    updates.merge_updates(read(spark, data_dir, "register_updates"), database, ["evento"])
     return database.read_table("evento")
 
 
 def replace_vaccine_rows(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Merge the update feed into a copy of the dose table.
+    """Merge the update feed into the database's dose table, or into a copy if it has none.
 
     Doses have no key of their own, so a notification's last update replaces all of them.
     """
-    database = _with_copy(spark, data_dir, "vacina", database)
-    updates.merge_doses(read(spark, data_dir, "register_updates"), database)
+    database = with_tables(spark, data_dir, database, "vacina")
+    updates.merge_updates(read(spark, data_dir, "register_updates"), database, ["vacina"])
     return database.read_table("vacina")
 
 
+def merge_updates_into_database(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    backfill_before: str = "2022-01-01",
+) -> DataFrame:
+    """Merge the update feed into all five tables, the older arrivals first, and return all rows.
+
+    A notification's rows stay in step across the tables, and an update that arrives late never
+    undoes a newer one. Each run finds the tables from the files alone, as a new session would.
+    """
+    database = with_tables(spark, data_dir, database, *MODEL.entities)
+    feed = read(spark, data_dir, "register_updates")
+    is_older = feed.received_at < backfill_before
+    for arrivals in (feed.where(is_older), feed.where(~is_older)):
+        updates.merge_updates(arrivals, database.reopen())
+    return integrity.stack_labelled(read_entities(database.reopen()), "entity")
+
+
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show field by field what merging the update feed would change in the events.
 
@@ -222,12 +243,3 @@ def status_history(
     history = updates.status_history(read(spark, data_dir, "register_updates"))
     database.overwrite_table("status_history", history)
     return database.read_table("status_history")
-
-
-def _with_copy(
-    spark: SparkSession, data_dir: str, table: str, database: Database | None
-) -> Database:
-    """A database with a copy of an input table, since jobs never change their inputs."""
-    database = database or scratch_database(spark, table)
-    database.overwrite_table(table, read(spark, data_dir, table))
-    return database

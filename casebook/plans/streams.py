@@ -35,7 +35,7 @@ def stream_severe_share(
 ) -> DataFrame:
     """Keep the yearly severity report current as register rows arrive.
 
-    The stored table `severe_share` is replaced after every batch.
+    The stored table `severe_share` is brought up to date after every batch.
     """
     database = database or scratch_database(spark, "share")
     raw = read_stream(spark, data_dir, "flat_register")

@@ -15,7 +15,7 @@ from casebook.functions.text import (
     null_if_missing,
     stored_label,
 )
-from casebook.operators.cleaning import clean_columns, rows_matching
+from casebook.operators.cleaning import clean_columns
 from casebook.operators.counting import by_frequency, commonest, count_by
 from casebook.operators.joins import with_group_totals
 from casebook.operators.ordering import with_position
@@ -65,11 +65,8 @@ def audit_keys(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> KeyAudit:
         )
     )
     ranked = with_position(counts, [F.isnull(KEY), *by_frequency(KEY, "n_before")])
-    survivors = rows_matching(ranked.where("n_after > 0"), KEY, reject_terms)
-    unkeyed = ranked.where(f"{KEY} IS NULL")
-    n_unkeyed, n_survivors = (
-        unkeyed.union(survivors).selectExpr(f"count(*) - count({KEY})", f"count({KEY})").first()
-    )
+    survived = F.expr("n_after > 0") & contains_any(KEY, reject_terms)
+    n_unkeyed, n_survivors = ranked.agg(F.count_if(F.isnull(KEY)), F.count_if(survived)).first()
     if n_survivors:
         raise RuntimeError(f"{n_survivors} corrupt keys were not rejected")
     return KeyAudit(ranked.where(f"{KEY} IS NOT NULL"), n_unkeyed > 0)

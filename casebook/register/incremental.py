@@ -16,12 +16,16 @@ from casebook.register import intake
 from casebook.register.load import staged_records, typed_entities
 from casebook.register.prepare import Terms
 from casebook.register.schema import ARCHIVE_MEMBER, MODEL, REJECT_TERMS
-from casebook.sources.catalog import Database, finished_batches, read_batches
+from casebook.sources.catalog import VERSIONS, Database, finished_batches, read_batches
 from casebook.sources.deliveries import content_digest
 from casebook.sources.workspace import checkpoint, run_together
 
 LOAD_LOG = "load_log"
 
+# A larger backlog is worked off in several runs, oldest first. This bounds the ids of a run, which
+# are broadcast to the scan so that no archive's bytes are ever shuffled.
+ARCHIVES_PER_RUN = 1_000_000
+
 _LOG_COLUMNS = (
     "archive_id bigint, status string, n_loaded bigint, n_rejected bigint, n_overlong bigint, "
     "source_path string, received_at timestamp_ntz, digest binary, run int"
@@ -41,27 +45,38 @@ def load_new_archives(
 
     An archive's status is `unreadable`, `duplicate` if the same bytes came before, or `loaded`.
     """
-    if database.holds("evento/_SUCCESS", "evento/_spark_metadata", "_versions"):
+    if database.holds("evento/_spark_metadata", f"{VERSIONS}/*/evento"):
         raise ValueError(f"{database.name} is kept by full loads, merges or a stream; use another")
-    spark, log_schema = database.spark, StructType.fromDDL(_LOG_COLUMNS)
     schemas = {
         **MODEL.entities,
         intake.QUARANTINE: StructType.fromDDL(_QUARANTINE_COLUMNS),
-        LOAD_LOG: log_schema,
+        LOAD_LOG: StructType.fromDDL(_LOG_COLUMNS),
     }
     for table, schema in schemas.items():
         database.create_table(table, schema, batched=True)
+    archives = intake.as_archives(database.spark, source, member)
+    while _run_once(archives, database, reject_terms, member) == ARCHIVES_PER_RUN:
+        pass
+
 
-    runs = finished_batches(spark, database.folder(LOAD_LOG))
+def _run_once(
+    archives: DataFrame, database: Database, reject_terms: Terms, member: str | None
+) -> int:
+    """Load and log the oldest archives that are not in the log, and say how many those were."""
+    spark, folder = database.spark, database.folder(LOAD_LOG)
+    runs = finished_batches(spark, folder)
     run = max(runs, default=0) + 1
-    log = read_batches(spark, database.folder(LOAD_LOG), runs, log_schema, database.file_format)
-    pending = _unlogged(intake.as_archives(spark, source, member), log)
-    if pending is None:
-        return
-
-    arrivals = checkpoint(_with_original(pending, log, run))
-    originals = arrivals.where("archive_id = original_id").select("archive_id")
-    fresh = pending.join(originals, "archive_id", "left_semi")
+    log = read_batches(spark, folder, runs, StructType.fromDDL(_LOG_COLUMNS), database.file_format)
+    unlogged = archives.select("archive_id", "received_at").join(log, "archive_id", "left_anti")
+    pending = checkpoint(unlogged.orderBy("received_at", "archive_id").limit(ARCHIVES_PER_RUN))
+    n_pending, earliest = pending.selectExpr("count(*)", "string(min(received_at))").first()
+    if not n_pending:
+        return 0
+
+    # The bound on the arrival time changes no result; it lets the scan skip older payloads.
+    recent = archives.where(f"received_at >= TIMESTAMP_NTZ'{earliest}'")
+    arrivals = checkpoint(_with_original(_only(recent, pending), log, run))
+    fresh = _only(recent, arrivals.where("archive_id = original_id"))
     with staged_records(fresh, reject_terms, member) as records:
         tables = typed_entities(intake.accepted(records), reject_terms=())
         tables[intake.QUARANTINE] = intake.set_aside(records)
@@ -70,16 +85,11 @@ def load_new_archives(
             spark, [lambda: checkpoint(_log_entries(arrivals, records, log)), *writes]
         )
     database.write_batch(LOAD_LOG, run, entries)
+    return n_pending
 
 
-def _unlogged(archives: DataFrame, log: DataFrame) -> DataFrame | None:
-    """The archives that are not in the log, or None if there are none.
-
-    The bound on the arrival time changes no result; it lets the scan skip older payloads.
-    """
-    pending = archives.join(log.select("archive_id"), "archive_id", "left_anti")
-    earliest = pending.selectExpr("string(min(received_at))").first()[0]
-    return earliest and pending.where(f"received_at >= TIMESTAMP_NTZ'{earliest}'")
+def _only(archives: DataFrame, of_run: DataFrame) -> DataFrame:
+    return archives.join(F.broadcast(of_run.select("archive_id")), "archive_id", "left_semi")
 
 
 def _with_original(pending: DataFrame, log: DataFrame, run: int) -> DataFrame:

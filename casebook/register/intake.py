@@ -118,24 +118,25 @@ def warn_of_unreadable(database: Database) -> None:
 def delivery_scorecard(
     spark: SparkSession, source: Source, member: str = ARCHIVE_MEMBER
 ) -> DataFrame:
-    """The faults and the span of days in each archive that has records, to send back to its source.
+    """The faults and the span of days in every archive, to send back to its source.
 
-    Faults of the key and the date are counted among the records that a load would keep.
+    `status` is `read`, `empty` if it has no record, or `unreadable`, with the `error`. Faults of
+    the key and the date are counted among the records that a load would keep.
     """
-    records = read_records(
-        as_archives(spark, source, member),
-        [KEY, "dt_notificacao"],
-        member,
-        missing_tokens=MISSING_TOKENS,
-    )
+    archives = as_archives(spark, source, member)
+    records = read_records(archives, [KEY, "dt_notificacao"], member, missing_tokens=MISSING_TOKENS)
+    # A row without a record keeps the archives present that have none.
+    listed = archives.select("archive_id", "source_path")
+    status = "if(count(error) > 0, 'unreadable', if(count(record) > 0, 'read', 'empty'))"
     return (
-        records.where("error IS NULL")
+        records.unionByName(listed, allowMissingColumns=True)
         .withColumn("is_kept", F.expr("shape != 'long'") & ~_is_corrupt(KEY, REJECT_TERMS))
         .withColumn("day", F.when(F.col("is_kept"), clean_latin1("dt_notificacao")))
         .withColumn("day", parse_date("day"))
         .groupBy("archive_id", "source_path")
         .agg(
-            F.expr("count(*) AS n_records"),
+            F.expr(f"{status} AS status"),
+            F.expr("count(record) AS n_records"),
             F.expr("count_if(shape = 'short') AS n_short"),
             F.expr("count_if(shape = 'long') AS n_overlong"),
             F.expr("count_if(shape != 'long' AND NOT is_kept) AS n_rejected"),
@@ -143,6 +144,7 @@ def delivery_scorecard(
             F.expr("count_if(is_kept AND day IS NULL) AS n_undated"),
             F.expr("min(day) AS first_day"),
             F.expr("max(day) AS last_day"),
+            F.expr("max(error) AS error"),
         )
     )
 

@@ -13,7 +13,7 @@ from casebook.register.audits import CORRUPT_ROWS
 from casebook.register.prepare import Terms, corrupt_rows, typed_rows
 from casebook.register.profiles import cast_failures
 from casebook.register.schema import ARCHIVE_MEMBER, COLUMNS, MODEL, REJECT_TERMS
-from casebook.sources.catalog import Database
+from casebook.sources.catalog import Database, Version
 from casebook.sources.deliveries import read_records
 from casebook.sources.workspace import run_together, staged
 
@@ -44,16 +44,18 @@ def load_register(raw: DataFrame, database: Database, reject_terms: Terms = REJE
     """Replace the entity tables with the kept rows of a flat register.
 
     Rejected rows go to `corrupt_rows`, and counts of values lost in typing to `cast_failures`.
+    All tables are replaced together: wherever the load stops, all are old or all are new.
     """
-    _require_replaceable(database)
-    run_together(
-        database.spark,
-        [
-            *_entity_steps(raw, database, reject_terms),
-            lambda: database.overwrite_table(CAST_FAILURES, cast_failures(raw, reject_terms)),
-            lambda: database.overwrite_table(CORRUPT_ROWS, corrupt_rows(raw, reject_terms)),
-        ],
-    )
+    require_replaceable(database)
+    with database.new_version() as version:
+        run_together(
+            database.spark,
+            [
+                *_entity_steps(typed_entities(raw, reject_terms), version),
+                lambda: version.write(CAST_FAILURES, cast_failures(raw, reject_terms)),
+                lambda: version.write(CORRUPT_ROWS, corrupt_rows(raw, reject_terms)),
+            ],
+        )
 
 
 def load_archives(
@@ -67,23 +69,24 @@ def load_archives(
 
     Unreadable archives, over-long records and corrupt keys go to `quarantine`. Each of
     `side_tables` names a further table and computes it from the kept raw rows. Without a
-    `member`, the deliveries are plain files.
+    `member`, the deliveries are plain files. All tables are replaced together, or none is.
     """
 
     def store(table: str, compute: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
-        database.overwrite_table(table, compute(rows))
+        version.write(table, compute(rows))
 
-    def quarantine(records: DataFrame) -> None:
-        store(intake.QUARANTINE, intake.set_aside, records)
-        intake.warn_of_unreadable(database)
-
-    _require_replaceable(database)
+    require_replaceable(database)
     archives = intake.as_archives(database.spark, source, member)
-    with staged_records(archives, reject_terms, member) as records:
+    with (
+        staged_records(archives, reject_terms, member) as records,
+        database.new_version() as version,
+    ):
         raw = intake.accepted(records)
         steps = [partial(store, table, compute, raw) for table, compute in side_tables.items()]
-        steps += [partial(quarantine, records), *_entity_steps(raw, database, reject_terms=())]
+        steps.append(partial(store, intake.QUARANTINE, intake.set_aside, records))
+        steps += _entity_steps(typed_entities(raw, reject_terms=()), version)
         run_together(database.spark, steps)
+    intake.warn_of_unreadable(database)
 
 
 @contextmanager
@@ -96,22 +99,16 @@ def staged_records(
         yield copy
 
 
-def _require_replaceable(database: Database) -> None:
+def require_replaceable(database: Database) -> None:
     """Tables that grow have a record of their progress, which replacing them would falsify."""
     if database.holds("evento/batch-*", "evento/_spark_metadata"):
         raise ValueError(f"{database.name} is kept by incremental loads or a stream; use another")
 
 
-def _entity_steps(raw: DataFrame, database: Database, reject_terms: Terms) -> list[Step]:
+def _entity_steps(entities: dict[str, DataFrame], version: Version) -> list[Step]:
     """The five writes. They are refused if a wrong folder or member would empty a filled table."""
-
-    def store(name: str, rows: DataFrame) -> None:
-        database.create_table(name, MODEL.entities[name])
-        database.overwrite_table(name, rows)
-
-    entities = typed_entities(raw, reject_terms)
-    if database.holds("evento/part-*") and entities["evento"].isEmpty():
-        database.create_table("evento", MODEL.entities["evento"])
-        if not database.read_table("evento").isEmpty():
+    database = version.database
+    if database.has_table("evento") and not database.read_table("evento").isEmpty():
+        if entities["evento"].isEmpty():
             raise ValueError(f"The source has no usable rows; {database.name} is left as it was")
-    return [partial(store, *entity) for entity in entities.items()]
+    return [partial(version.write, *entity) for entity in entities.items()]

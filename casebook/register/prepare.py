@@ -105,8 +105,14 @@ def count_spellings(
     return kept.where("cleaned IS NOT NULL").drop("_suspect")
 
 
-def explode_items(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """One typed row per `position` of parallel lists, with the key; shorter lists give nulls."""
-    padded = rows.selectExpr(KEY, *(f"coalesce({name}, array()) AS {name}" for name in lists))
-    items = padded.selectExpr(KEY, f"posexplode(arrays_zip({', '.join(lists)})) AS (place, item)")
-    return conform(items.selectExpr(KEY, "place + 1 AS position", "item.*"), TYPED_SCHEMA)
+def explode_items(rows: DataFrame, lists: Sequence[str], repeated: Sequence[str] = ()) -> DataFrame:
+    """One typed row per `position` of parallel lists, with the key; shorter lists give nulls.
+
+    The `repeated` columns go into each of these rows. So that they are never lost, there is then
+    one row even without items.
+    """
+    fixed, generator = [KEY, *repeated], "posexplode_outer" if repeated else "posexplode"
+    padded = rows.selectExpr(*fixed, *(f"coalesce({name}, array()) AS {name}" for name in lists))
+    items = padded.selectExpr(*fixed, f"{generator}(arrays_zip({', '.join(lists)})) (place, item)")
+    numbered = items.selectExpr(*fixed, "coalesce(place, 0) + 1 AS position", "item.*")
+    return conform(numbered, TYPED_SCHEMA)

@@ -8,11 +8,10 @@ from pyspark.sql.types import StructType
 
 from casebook.functions.measures import percent
 from casebook.functions.parsing import parse_date, parse_double
-from casebook.functions.text import MISSING_TOKENS
+from casebook.functions.text import MISSING_TOKENS, strip_punctuation
 from casebook.operators import profiling
-from casebook.operators.cleaning import clean_columns, drop_matching
+from casebook.operators.cleaning import clean_columns, count_cleaned_cells, drop_matching
 from casebook.operators.counting import commonest
-from casebook.operators.integrity import stack
 from casebook.operators.sketches import approx_distinct
 from casebook.register.prepare import Terms, count_spellings, suspect_key, typed_rows
 from casebook.register.schema import (
@@ -22,23 +21,19 @@ from casebook.register.schema import (
     KEY,
     LABEL_COLUMNS,
     REJECT_TERMS,
-    REPORT_YEARS,
     TYPED_SCHEMA,
-    Years,
 )
 from casebook.sources.workspace import checkpoint
 
 # Columns that look numeric but would lose their leading zeros as numbers.
 CODE_COLUMNS = (KEY, "co_imuno", *DATE_COLUMNS)
 
-# Columns are sketched in a few narrow scans, which is faster than one task updating all sketches.
-_SKETCH_SCANS = 4
-
 
 def text_profile(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """Values, distinct values and the most frequent value of each cleaned text column."""
     columns = [name for name in COLUMNS if name not in INTEGER_COLUMNS]
-    counts = _merge(count_spellings(raw, columns, reject_terms), F.col("cleaned"))
+    cells = _cleaned_cells(raw, columns, reject_terms).where("value IS NOT NULL")
+    counts = _merge(cells, F.col("value"))
     places = ", ".join(str(COLUMNS.index(name) + 1) for name in columns)
     described = profiling.describe_text(counts, columns)
     return described.withColumn("position", F.expr(f"element_at(array({places}), position)"))
@@ -103,16 +98,15 @@ def completeness_by_state(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) ->
 
 def approx_distinct_by_year(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """Estimated distinct cleaned values of each column, per year, for `unknown` and for `all`."""
-    marked = raw.withColumns({"_key": suspect_key(reject_terms), "_day": F.col("dt_notificacao")})
+    # Cells are counted by year, not by day. Only a day that is not ASCII needs Python to be read.
+    day = F.col("dt_notificacao")
+    new_year = F.concat(F.lit("0101"), F.lpad(F.year(parse_date("_day")), 4, "0"))
+    dated = raw.withColumn("_day", strip_punctuation(day)).withColumn(
+        "_day", F.when(F.octet_length(day) == F.length(day), new_year).otherwise(day)
+    )
     period = F.coalesce(F.year(parse_date("_day")).cast("string"), F.lit("unknown"))
-
-    def estimate(columns: Sequence[str]) -> DataFrame:
-        chosen = marked.select("_key", "_day", *columns)
-        cleaned = clean_columns(chosen, missing_tokens=MISSING_TOKENS)
-        kept = drop_matching(cleaned, "_key", reject_terms)
-        return approx_distinct(kept.withColumn("period", period), columns, "period")
-
-    return stack(estimate(COLUMNS[scan::_SKETCH_SCANS]) for scan in range(_SKETCH_SCANS))
+    counts = _cleaned_cells(dated, COLUMNS, reject_terms, "_day")
+    return approx_distinct(counts, COLUMNS, "_day", period.alias("period"))
 
 
 def code_shapes(raw: DataFrame) -> DataFrame:
@@ -120,15 +114,23 @@ def code_shapes(raw: DataFrame) -> DataFrame:
     return profiling.value_shapes(raw, (*CODE_COLUMNS, *INTEGER_COLUMNS))
 
 
-def label_drift(raw: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
-    """How far the shares of each column's labels moved from the year before."""
+def label_drift(raw: DataFrame) -> DataFrame:
+    """For every year, how far the shares of each column's labels moved from the year before."""
     rows = typed_rows(raw.select(suspect_key(), "dt_notificacao", *LABEL_COLUMNS))
-    dated = rows.withColumn("ano", F.year("dt_notificacao"))
-    compared = dated.where(F.col("ano").between(years[0] - 1, years[1]))
-    counts = profiling.count_cells(compared, LABEL_COLUMNS, by=["ano"])
+    dated = rows.withColumn("ano", F.year("dt_notificacao")).where("ano IS NOT NULL")
+    counts = profiling.count_cells(dated, LABEL_COLUMNS, by=["ano"])
     return profiling.distribution_drift(checkpoint(counts), LABEL_COLUMNS, "ano")
 
 
+def _cleaned_cells(
+    raw: DataFrame, columns: Sequence[str], reject_terms: Terms, *by: str
+) -> DataFrame:
+    """`count_cleaned_cells` of the kept rows."""
+    marked = raw.withColumn("_key", suspect_key(reject_terms))
+    counts = count_cleaned_cells(marked, columns, ["_key", *by], MISSING_TOKENS)
+    return drop_matching(counts, "_key", reject_terms)
+
+
 def _as_stored(columns: Sequence[str]) -> Column:
     """The text that the load reads a value from: as written for integers, else cleaned."""
     integers = ", ".join(str(columns.index(name) + 1) for name in INTEGER_COLUMNS)

@@ -3,19 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.text import cleaned_label
 from casebook.operators.counting import pool_small_groups
+from casebook.operators.ordering import last_per_key
 from casebook.register.cases import age_band
-from casebook.register.prepare import suspect_key, typed_rows
+from casebook.register.prepare import typed_rows
+from casebook.register.schema import KEY
 
+_TRAITS = ("ano", "no_estado", "ds_sexo", "age_band", "no_municipio")
+_RECEIVED = "dt_recebimento_notificacao"
 
-def publishable_counts(raw: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Notifications by year, state, sex, age band and town, as finely as `min_rows` allows."""
-    columns = ("dt_notificacao", "no_estado", "ds_sexo", "nu_idade", "no_municipio")
-    traits = typed_rows(raw.select(suspect_key(), *columns)).select(
-        F.expr("year(dt_notificacao) AS ano"),
-        "no_estado",
-        "ds_sexo",
-        age_band().alias("age_band"),
-        "no_municipio",
+
+def publishable_counts(raw: DataFrame, min_cases: int = 5) -> DataFrame:
+    """Notifications by year, state, sex, age band and town, as finely as `min_cases` allows.
+
+    A notification counts once, as last received, however often and in whatever case its number is
+    written. Rows without a number might all be one patient's, so they count only in the group
+    without any trait.
+    """
+    columns = (KEY, _RECEIVED, "dt_notificacao", "no_estado", "ds_sexo", "nu_idade", "no_municipio")
+    rows = typed_rows(raw.select(*columns)).withColumns(
+        {
+            KEY: F.nullif(cleaned_label(KEY), F.lit("")),
+            "ano": F.year("dt_notificacao"),
+            "age_band": age_band(),
+        }
+    )
+    cases = last_per_key(rows.select(KEY, _RECEIVED, *_TRAITS), KEY, [_RECEIVED], count_as="n_rows")
+    groups = cases.selectExpr(
+        f"nvl2({KEY}, {len(_TRAITS)}, 0) AS n_keys",
+        *(f"nvl2({KEY}, {trait}, NULL) AS {trait}" for trait in _TRAITS),
+        f"nvl2({KEY}, 1, n_rows) AS casos",
     )
-    return pool_small_groups(traits, traits.columns, min_rows, "casos")
+    return pool_small_groups(groups, _TRAITS, "casos", min_cases)

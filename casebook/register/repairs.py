@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.parsing import parse_date
-from casebook.functions.text import cleaned_label
+from casebook.functions.text import cleaned_label, strip_punctuation
 from casebook.operators.counting import commonest
 from casebook.operators.joins import with_group_totals
 from casebook.operators.profiling import column_name
@@ -19,13 +19,18 @@ def date_corrections(raw: DataFrame) -> DataFrame:
     """The written dates that the load reads as null or as another day, with the day `recovered`.
 
     This covers unpadded days and months, a time of day, the year first, and a year of this
-    century without its century, such as `21` or `0021`.
+    century without its century, such as `21` or `0021`. A cell that lists several dates is taken
+    apart, and each of them counts as a spelling.
     """
+    cells = count_spellings(raw, DATE_COLUMNS)
+    items = "transform(split(spelling, ';'), item -> trim(regexp_replace(item, '^ *[0-9]+:', '')))"
+    dates = f"explode(if(spelling RLIKE ';|^ *[0-9]+:', {items}, array(spelling)))"
     spellings = (
-        count_spellings(raw, DATE_COLUMNS)
+        cells.withColumn("spelling", F.expr(dates))
         .where(F.col("spelling").rlike(_WRITTEN_DATE))
-        .groupBy(column_name(DATE_COLUMNS), "spelling", "cleaned")
+        .groupBy(column_name(DATE_COLUMNS), "spelling")
         .agg(F.expr("sum(n_rows) AS n_rows"))
+        .withColumn("cleaned", strip_punctuation("spelling"))
     )
     first, month, last = (f"regexp_extract(spelling, r'{_WRITTEN_DATE}', {i})" for i in (1, 2, 3))
     parts = spellings.withColumn("loaded_as", parse_date("cleaned")).selectExpr(

@@ -10,6 +10,7 @@ from casebook.register.schema import (
     EVENT_COLUMNS,
     KEY,
     LIST_COLUMNS,
+    MODEL,
     REJECT_TERMS,
     REPORT_YEARS,
     Years,
@@ -20,6 +21,7 @@ EVENTS_BY_YEAR = "evento_por_ano"
 
 # The dates that tell which version of a notification is the latest, most telling first.
 _VERSION_DATES = ("dt_recebimento_notificacao", "dt_encerramento", "dt_investigacao")
+LATEST_FIRST = (*(f"-unix_date({name})" for name in _VERSION_DATES), *EVENT_COLUMNS)
 
 
 def events_as_text(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
@@ -35,11 +37,19 @@ def doses_and_drugs(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> dict[
     }
 
 
+def entity_rows(notifications: DataFrame, table: str) -> DataFrame:
+    """A table's rows, each with its `position`, from typed notifications whose lists are split."""
+    columns, lists = MODEL.entities[table].names, LIST_COLUMNS.get(table)
+    if not lists:
+        return notifications.select(*columns, F.lit(1).alias("position"))
+    repeated = [name for name in columns if name not in (KEY, *lists)]
+    return explode_items(notifications, lists, repeated).select(*columns, "position")
+
+
 def latest_versions(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """The latest event row of each key, with the key's `n_rows`. All columns break ties."""
     events = typed_rows(raw.select(KEY, *EVENT_COLUMNS), reject_terms=reject_terms)
-    order = [*(f"-unix_date({name})" for name in _VERSION_DATES), *EVENT_COLUMNS]
-    return first_per_key(events.where(f"{KEY} IS NOT NULL"), KEY, order, count_as="n_rows")
+    return first_per_key(events.where(f"{KEY} IS NOT NULL"), KEY, LATEST_FIRST, count_as="n_rows")
 
 
 def case_documents(evento: DataFrame, vacina: DataFrame, medicamento: DataFrame) -> DataFrame:

@@ -78,21 +78,6 @@ INTEGER_COLUMNS = ("ds_dia_duracao_ea", "nu_mes_gestante", "nu_idade")
 # Raw cells that are parallel lists, with one item per dose or per drug.
 LIST_COLUMNS = {"vacina": VACCINE_COLUMNS, "medicamento": MEDICATION_COLUMNS[1:]}
 
-# The columns that hold one label from a short list, and that reports group by.
-LABEL_COLUMNS = (
-    "ds_situacao_notificacao",
-    "ds_evolucao_caso",
-    "ds_casualidade",
-    "ds_conduta",
-    "ds_diagnostico",
-    "ds_tipo_encerramento",
-    "ds_class_gravidade_ea",
-    "ds_sexo",
-    "ds_raca_cor",
-    "no_estado_notificacao",
-    "ds_tipo_atendimento",
-)
-
 # Lot numbers are only unique within a vaccine.
 LOT = ("ds_imuno", "ds_lote_imuno")
 
@@ -129,3 +114,12 @@ TYPED_SCHEMA = MODEL.flat_schema
 COLUMNS = tuple(TYPED_SCHEMA.names)
 DATE_COLUMNS = tuple(field.name for field in TYPED_SCHEMA if field.dataType == DateType())
 RAW_SCHEMA = StructType([StructField(name, StringType()) for name in COLUMNS])
+
+# The columns that hold one label each: all but the key, dates, numbers, lists and free text.
+LABEL_COLUMNS = tuple(
+    field.name
+    for field in TYPED_SCHEMA
+    if field.dataType == StringType()
+    and field.name not in (KEY, "ds_evento_adverso", "ds_reacao_ea", "ds_doencas_pre_existentes")
+    and not any(field.name in lists for lists in LIST_COLUMNS.values())
+)

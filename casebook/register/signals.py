@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.measures import risk_ratio, within_years
 from casebook.functions.text import item_set
 from casebook.operators.counting import by_frequency, count_by
+from casebook.operators.itemsets import frequent_subsets
+from casebook.operators.joins import Lookup
 from casebook.operators.ordering import top_per_group
 from casebook.register.prepare import suspect_key, tally, typed_rows
 from casebook.register.schema import REPORT_YEARS, Years
@@ -72,16 +73,16 @@ def vaccine_event_signals(raw: DataFrame, min_rows: int = 3) -> DataFrame:
     return _with_ratios(_with_margins(counts, min_rows).withColumn("total", total))
 
 
-def first_signal_month(raw: DataFrame, years: Years = REPORT_YEARS, min_rows: int = 3) -> DataFrame:
-    """Replay the screen of `vaccine_event_signals` on the rows notified up to each month.
+def first_signal_month(raw: DataFrame, min_rows: int = 3) -> DataFrame:
+    """Replay the screen of `vaccine_event_signals` on the dated rows notified up to each month.
 
-    A pair is tested in the months that bring it new rows. Pairs that ever gave a signal are
-    returned, with the first such month, their rows by then, and the outcome of the last test.
+    Every pair with `min_rows` is tested after every month that brings any rows, its own or not,
+    since a signal also fades when others grow. Pairs that ever gave a signal are returned, with
+    the first such month, their rows by then, and the outcome of the last test.
     """
-    reports = named_in_reports(raw, "dt_notificacao").where(within_years("dt_notificacao", *years))
+    reports = named_in_reports(raw, "dt_notificacao").where("dt_notificacao IS NOT NULL")
     dated = reports.selectExpr("*", "trunc(dt_notificacao, 'month') AS mes", "1 AS n_rows")
-    so_far = F.expr("sum(n) OVER (PARTITION BY vaccine, event ORDER BY mes)")
-    counts = count_pairs(dated, "mes").withColumn("n", so_far)
+    counts = checkpoint(_so_far_in_every_month(count_pairs(dated, "mes")))
     totals = counts.where("vaccine IS NULL AND event IS NULL").selectExpr("mes", "n AS total")
     return (
         _with_ratios(_with_margins(counts, min_rows, "mes").join(totals, "mes"), "mes")
@@ -102,17 +103,33 @@ def frequent_event_sets(raw: DataFrame, one_in: int = 1000, min_rows: int = 2) -
     weighted = checkpoint(event_sets(raw))
     total = weighted.selectExpr("coalesce(sum(casos), 0)").first()[0]
     needed = max(min_rows, math.ceil(total / one_in))
-    # FP-growth takes the ceiling of a share of the rows; half a row of slack keeps that exact.
-    miner = FPGrowth(itemsCol="events", minSupport=min((needed - 0.5) / max(total, 1), 1.0))
-    found = miner.fit(_one_row_each(weighted)).freqItemsets
-    return found.where(f"freq >= {needed}").selectExpr(
-        "array_join(sort_array(items), ';') AS events",
-        "size(items) AS n_events",
-        "freq AS casos",
-        f"try_divide(freq, {total}) AS support",
+    return frequent_subsets(weighted, "events", "casos", needed).selectExpr(
+        "array_join(events, ';') AS events",
+        "size(events) AS n_events",
+        "casos",
+        f"try_divide(casos, {total}) AS support",
     )
 
 
+def _so_far_in_every_month(monthly: DataFrame) -> DataFrame:
+    """Running totals of `count_pairs` by `mes`, carried on through the months that add nothing."""
+    # These windows see one row per month.
+    calendar = monthly.where("vaccine IS NULL AND event IS NULL").selectExpr(
+        "mes", "row_number() OVER (ORDER BY mes) AS step", "int(count(*) OVER ()) AS last_step"
+    )
+    steps = Lookup(calendar, "mes")
+    in_order = "OVER (PARTITION BY vaccine, event ORDER BY step)"
+    running = steps.onto(monthly, "inner").selectExpr(
+        "vaccine",
+        "event",
+        f"sum(n) {in_order} AS n",
+        f"sequence(step, coalesce(lead(step) {in_order} - 1, last_step)) AS steps",
+    )
+    months = Lookup(steps.table.select("step", "mes"), "step", is_stored=True)
+    carried = months.onto(running.withColumn("step", F.explode("steps")), "inner")
+    return carried.select("mes", "vaccine", "event", "n")
+
+
 def _with_margins(counts: DataFrame, min_rows: int, *strata: str) -> DataFrame:
     """The pairs of `count_pairs` with enough rows, with those of their vaccine and their event."""
     vaccines = counts.where("event IS NULL").selectExpr(*strata, "vaccine", "n AS n_vaccine")
@@ -141,14 +158,6 @@ def _with_ratios(pairs: DataFrame, *strata: str) -> DataFrame:
     )
 
 
-def _one_row_each(weighted: DataFrame, per_part: int = 10_000) -> DataFrame:
-    """Repeat each set `casos` times, since FP-growth has no weights; common sets are spread."""
-    parts = weighted.selectExpr("*", f"explode(sequence(0, casos - 1, {per_part})) AS done")
-    tasks = weighted.sparkSession.sparkContext.defaultParallelism
-    copies = f"array_repeat(events, int(least(casos - done, {per_part})))"
-    return parts.repartition(tasks, "events", "done").selectExpr(f"explode({copies}) AS events")
-
-
 def _with_sets(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {name: item_set(source) for name, source in _LISTS.items() if source in rows.columns}

@@ -108,6 +108,47 @@ def notification_nowcast(evento: DataFrame, as_of: date, days: int = 365) -> Dat
     )
 
 
+def nowcast_backtest(
+    evento: DataFrame, years: Years = REPORT_YEARS, recent_days: int = 14, days: int = 365
+) -> DataFrame:
+    """As of every day, each recent day's cases known by then, in the end, and as then estimated.
+
+    Completeness comes from the reverse-time hazards of delays under `days`, as in the nowcast, over
+    all arrivals up to that day. A single day with few cases says little about its own final
+    count, so what is missing is expected as usual for its weekday, at the recent days' level.
+    """
+    first, last = date(years[0], 1, 1), date(years[1], 12, 31)
+    arrivals = cases(evento).where("received >= notified").selectExpr(
+        "notified AS dia", f"least(datediff(received, notified), {days}) AS lag", "1 AS arrived"
+    )
+    calendar = _calendar(evento.sparkSession, first - timedelta(days), last, "DAY")
+    grid = calendar.selectExpr("dia", f"explode(sequence(0, {days})) AS lag", "0 AS arrived")
+    counts = stack([arrivals, grid]).groupBy("dia", "lag").agg(F.sum("arrived").alias("arrived"))
+
+    # From here on there is a row per day and lag, however many cases there are.
+    of_day, as_of = Window.partitionBy("dia"), Window.partitionBy("as_of")
+    so_far = Window.partitionBy("lag").orderBy("dia")
+    longer = as_of.orderBy(F.desc("lag")).rowsBetween(Window.unboundedPreceding, -1)
+    hazard = F.try_divide(F.sum("arrived").over(so_far), F.sum("n_known").over(so_far))
+    weekday = Window.partitionBy("as_of", F.weekday("dia"))
+    usual = F.try_divide(F.sum("n_known").over(weekday), F.sum("completeness").over(weekday))
+    level = F.try_divide(F.sum("n_known").over(as_of), F.sum("due").over(as_of))
+    return (
+        counts.withColumn("n_known", F.sum("arrived").over(of_day.orderBy("lag")))
+        .withColumn("n_final", F.sum("arrived").over(of_day))
+        .withColumn("as_of", F.date_add("dia", "lag"))
+        .where(f"lag < {days} AND as_of <= DATE'{last}'")
+        .withColumn("sooner", 1 - F.coalesce(hazard, F.lit(0)))
+        .where(f"as_of >= DATE'{first}'")
+        .withColumn("completeness", F.coalesce(F.product("sooner").over(longer), F.lit(1.0)))
+        .withColumn("usual", usual)
+        .withColumn("due", F.expr("usual * completeness"))
+        .where(f"lag < {recent_days}")
+        .withColumn("missing", F.coalesce(F.expr("usual - due") * level, F.lit(0)))
+        .selectExpr("as_of", "dia", "n_known", "n_final", "n_known + missing AS estimate")
+    )
+
+
 def open_case_backlog(
     evento: DataFrame, years: Years = REPORT_YEARS, overdue_after_days: int = 60
 ) -> DataFrame:

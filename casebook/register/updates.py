@@ -5,6 +5,7 @@ the greatest by `changed_at`, then `update_id`, whatever the order of arrival.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +13,47 @@ from pyspark.sql import functions as F
 from casebook.functions.measures import percent
 from casebook.functions.text import cleaned_label, may_contain_once_cleaned, null_if_missing
 from casebook.operators.changes import collapse_runs, replace_keys
-from casebook.operators.joins import Side, filter_by_keys, find_hot_keys, one_per_key, salted_join
+from casebook.operators.integrity import stack
+from casebook.operators.joins import Lookup
+from casebook.operators.keyed import KeyedTable
 from casebook.operators.ordering import last_per_key
 from casebook.register.cases import is_severe
-from casebook.register.prepare import explode_items, has_corrupt_key, typed_rows
-from casebook.register.schema import EVENT_COLUMNS, KEY, REJECT_TERMS, VACCINE_COLUMNS
+from casebook.register.load import require_replaceable
+from casebook.register.prepare import Terms, has_corrupt_key, typed_rows
+from casebook.register.reshape import entity_rows
+from casebook.register.schema import EVENT_COLUMNS, KEY, LIST_COLUMNS, MODEL, REJECT_TERMS
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import checkpoint, run_together
 
 REJECTED_UPDATES = "rejected_updates"
 
+# The newest update that any merge has applied to each key, withdrawals included.
+MERGED_UPDATES = "merged_updates"
+
+_ORDER = ("changed_at", "update_id")
+
 
 def usable_updates(
-    updates: DataFrame, columns: Sequence[str], lists: Sequence[str] = ()
+    updates: DataFrame,
+    columns: Sequence[str],
+    lists: Sequence[str] = (),
+    reject_terms: Terms = REJECT_TERMS,
 ) -> DataFrame:
     """The updates with a sound key: their order, whether `deleted`, and typed `columns`."""
     chosen = updates.selectExpr(
         KEY, "update_id", "changed_at", "change_type = 'delete' AS deleted", *columns
     )
-    return typed_rows(chosen, lists).where(f"{KEY} IS NOT NULL")
+    return typed_rows(chosen, lists, reject_terms).where(f"{KEY} IS NOT NULL")
 
 
 def last_updates(
-    updates: DataFrame, columns: Sequence[str], lists: Sequence[str] = ()
+    updates: DataFrame,
+    columns: Sequence[str],
+    lists: Sequence[str] = (),
+    reject_terms: Terms = REJECT_TERMS,
 ) -> DataFrame:
     """The last of each key's `usable_updates`."""
-    return last_per_key(usable_updates(updates, columns, lists), KEY, ["changed_at", "update_id"])
+    return last_per_key(usable_updates(updates, columns, lists, reject_terms), KEY, _ORDER)
 
 
 def rejected_updates(updates: DataFrame) -> DataFrame:
@@ -47,41 +63,62 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return suspects.where(unkeyed | has_corrupt_key())
 
 
-def merge_events(updates: DataFrame, database: Database, table: str = "evento") -> None:
-    """Replace, add or delete each changed key's event, and store the `rejected_updates`.
+def merge_updates(
+    updates: DataFrame, database: Database, tables: Sequence[str] = tuple(MODEL.entities)
+) -> None:
+    """Replace, add or delete each changed key's rows in `tables`, and store the `rejected_updates`.
 
-    The table changes in one step, and merging the same updates again changes nothing.
+    An update that is older than one merged before is ignored, and merging the same ones again
+    changes nothing. Only the parts of a table that hold a changed key are rewritten. The tables
+    change together or, after a stop, not at all.
     """
-
-    def merge() -> None:
-        latest = checkpoint(last_updates(updates, EVENT_COLUMNS))
-        merged = replace_keys(database.read_table(table), KEY, latest, latest.where("NOT deleted"))
-        database.rewrite_table(table, merged)
+    require_replaceable(database)
+    columns = [name for table in tables for name in MODEL.entities[table].names if name != KEY]
+    lists = [name for table in tables for name in LIST_COLUMNS.get(table, ())]
+    latest = checkpoint(last_updates(updates, columns, lists))
+    merged = KeyedTable(database, MERGED_UPDATES, KEY)
+    if is_later_merge := database.has_table(MERGED_UPDATES):
+        applied = merged.near(latest).select(KEY, F.struct(*_ORDER).alias("applied"))
+        is_stale = F.coalesce(F.struct(*_ORDER) < F.col("applied"), F.lit(False))
+        latest = checkpoint(latest.join(applied, KEY, "left").where(~is_stale).drop("applied"))
+
+    def merge(table: str) -> None:
+        rows = entity_rows(latest.where("NOT deleted"), table)
+        KeyedTable(database, table, KEY).replace(version, latest, rows)
+
+    def remember() -> None:
+        if is_later_merge:
+            merged.replace(version, latest, latest)
+        else:
+            merged.store(version, latest.select(KEY, *_ORDER))
 
     def set_aside() -> None:
-        database.overwrite_table(REJECTED_UPDATES, rejected_updates(updates))
+        rejected = rejected_updates(updates)
+        if is_later_merge:
+            rejected = stack([rejected, database.read_table(REJECTED_UPDATES)])
+        version.write(REJECTED_UPDATES, rejected.distinct())
 
-    run_together(database.spark, [merge, set_aside])
+    with database.new_version() as version:
+        steps = [partial(merge, table) for table in tables]
+        run_together(database.spark, [*steps, remember, set_aside])
 
 
-def merge_doses(updates: DataFrame, database: Database, table: str = "vacina") -> None:
-    """Replace each changed key's whole set of doses with those that its last update lists.
-
-    The table changes in one step, and merging the same updates again changes nothing.
-    """
-    latest = checkpoint(last_updates(updates, VACCINE_COLUMNS, lists=VACCINE_COLUMNS))
-    doses = explode_items(latest.where("NOT deleted"), VACCINE_COLUMNS)
-    database.rewrite_table(table, replace_keys(database.read_table(table), KEY, latest, doses))
+def revised_events(
+    evento: DataFrame, updates: DataFrame, reject_terms: Terms = REJECT_TERMS
+) -> DataFrame:
+    """Whichever event columns `evento` has, as a merge would leave them. Nothing is stored."""
+    columns = [name for name in evento.columns if name != KEY]
+    latest = checkpoint(last_updates(updates, columns, reject_terms=reject_terms))
+    return replace_keys(evento, KEY, latest, latest.where("NOT deleted"))
 
 
 def revision_diff(evento: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each stored value that `merge_events` would replace with another, both as text."""
+    """Each stored value that `merge_updates` would replace with another, both as text."""
     latest = last_updates(updates, EVENT_COLUMNS).where("NOT deleted")
-    revised = checkpoint(latest.selectExpr(KEY, f"struct({', '.join(EVENT_COLUMNS)}) AS new"))
-    stored = Side(filter_by_keys(evento, KEY, revised), find_hot_keys(evento, KEY))
+    revised = Lookup(latest.selectExpr(KEY, f"struct({', '.join(EVENT_COLUMNS)}) AS new"), KEY)
     fields = ", ".join(f"'{name}', string({name}), string(new.{name})" for name in EVENT_COLUMNS)
     return (
-        salted_join(KEY, stored, one_per_key(revised))
+        revised.onto(evento, "inner")
         .selectExpr(KEY, f"stack({len(EVENT_COLUMNS)}, {fields})")
         .toDF(KEY, "column_name", "old_value", "new_value")
         .where("old_value IS DISTINCT FROM new_value")
@@ -102,16 +139,22 @@ def status_history(updates: DataFrame) -> DataFrame:
     return collapse_runs(states, KEY, "changed_at", "update_id", ["status", "severe", "deleted"])
 
 
-def month_end_status(history: DataFrame) -> DataFrame:
-    """From a `status_history`: the notifications as they stood after each month with a change.
+def month_end_status(updates: DataFrame) -> DataFrame:
+    """The notifications as they stood after every month from the first update's to the last's.
 
-    A period adds to the counts in the month it starts and takes away in the month it ends, so the
-    work does not depend on how long it lasts.
+    A period of the `status_history` adds to the counts in the month it starts and takes away in
+    the month it ends, so the work does not depend on how long it lasts.
     """
-    monthly = (
-        history.where("NOT deleted")
+    months = "sequence(trunc(min(changed_at), 'month'), date(max(changed_at)), INTERVAL 1 MONTH)"
+    calendar = usable_updates(updates, []).selectExpr(f"{months} AS months")
+    steps = (
+        status_history(updates)
+        .where("NOT deleted")
         .selectExpr("status", "severe", "stack(2, valid_from, 1, valid_to, -1) AS (moment, step)")
         .where("moment IS NOT NULL")
+    )
+    monthly = (
+        stack([steps, calendar.selectExpr("explode(months) AS moment", "0 AS step")])
         .groupBy(F.expr("last_day(moment) AS month_end"))
         .agg(
             F.expr("sum(step) AS casos"),

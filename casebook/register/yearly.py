@@ -4,8 +4,6 @@ Each takes typed events: either the rows of the event table or a `tally` of the
 Volume counts rows, while the others count the rows that have a notification number.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,7 @@ from casebook.operators.counting import widen
 from casebook.operators.integrity import stack_labelled
 from casebook.register.cases import is_severe
 from casebook.register.schema import KEY, REPORT_YEARS, Years
-from casebook.sources.local import TooManyRowsError
-
-log = logging.getLogger(__name__)
+from casebook.sources.workspace import checkpoint
 
 
 def annual_volume(events: DataFrame) -> DataFrame:
@@ -67,16 +63,8 @@ def conduct_cells(counts: DataFrame) -> DataFrame:
 
 
 def conduct_table(counts: DataFrame) -> DataFrame:
-    """`conduct_counts` with one row per year, newest first, and one column per action.
-
-    With more actions than a table can have columns, it stays one row per year and action.
-    """
-    try:
-        table = widen(counts, "ano", "ds_conduta", "casos")
-    except TooManyRowsError as error:
-        log.warning("The conduct table stays in its long form: %s", error)
-        table = counts
-    return table.orderBy(F.desc("ano"))
+    """`conduct_counts` with one row per year, newest first, and one column per action."""
+    return widen(counts, "ano", "ds_conduta", "casos").orderBy(F.desc("ano"))
 
 
 def condense(evento: DataFrame) -> DataFrame:
@@ -102,6 +90,14 @@ def all_reports(events: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
     return stack_labelled(reports, "report").select("report", "ano", "label", "value")
 
 
+def restated_reports(old: DataFrame, new: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+    """`all_reports` of two event tables side by side; a figure that one side lacks is null."""
+    sides = {"old": all_reports(checkpoint(condense(old)), years)}
+    sides["new"] = all_reports(checkpoint(condense(new)), years)
+    values = (F.expr(f"max(if(side = '{side}', value, NULL)) AS {side}_value") for side in sides)
+    return stack_labelled(sides, "side").groupBy("report", "ano", "label").agg(*values)
+
+
 def _weighted(events: DataFrame) -> DataFrame:
     """Events with their year and the weights of a tally."""
     weights = () if "n_rows" in events.columns else ("1 AS n_rows", f"nvl2({KEY}, 1, 0) AS n_keyed")

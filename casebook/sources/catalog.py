@@ -1,25 +1,43 @@
-"""Catalog databases whose tables can be written again after a stop at any point."""
+"""Catalog databases whose tables can be written again after a stop at any point.
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+A table is never replaced in place. Its new rows go to a new folder under `_versions`, which counts
+once a small file that lists its tables is written, last. The catalog is then pointed at it. A
+session that opens the location takes each table from the newest finished folder that has it.
+"""
+
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casebook.functions.sql import quoted, text_literal
+from casebook.functions.sql import quoted, quoted_list, text_literal
 from casebook.sources.local import empty_frame
-from casebook.sources.paths import matching_paths, qualified_path
+from casebook.sources.paths import (
+    file_system_of,
+    matching_paths,
+    qualified_path,
+    read_text,
+    write_new_text,
+)
 from casebook.sources.workspace import run_together, shared_folder, unique_name
 
+# The partition column of a table that is split by a hash of its key.
+KEY_PART = "key_part"
+
+VERSIONS = "_versions"
+_CONTENTS = "_tables.json"
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database that keeps each table in a folder of that name under its location.
+    """A database whose tables lie under its location, where a later session finds them again.
 
-    Tables name their folder explicitly. Files left by an interrupted write therefore never block
-    the next one, and a session without a metastore finds the rows again by creating the table.
+    Only one run may change a given table at a time.
     """
 
     spark: SparkSession
@@ -32,7 +50,7 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def folder(self, table: str) -> str:
-        """Where the table's files go."""
+        """Where the files of a table go that is filled in place."""
         return f"{self.location}/{table}"
 
     def holds(self, *patterns: str) -> bool:
@@ -56,9 +74,20 @@ class Database:
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def read_table(self, table: str) -> DataFrame:
-        """The table's rows."""
-        return self.spark.table(self.qualified(table))
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def read_table(self, table: str, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table's rows, or those in some `parts` of a table that is split by key."""
+        rows = self.spark.table(self.qualified(table))
+        if parts is not None:
+            rows = rows.where(f"{KEY_PART} IN ({', '.join(map(str, parts)) or 'NULL'})")
+        return rows.drop(KEY_PART)
+
+    def key_parts(self, table: str) -> int | None:
+        """The number of parts that the table's keys are hashed to, if it is split by key."""
+        return self._newest_layouts().get(table, {}).get("key_parts")
 
     def refresh_table(self, table: str) -> None:
         """Make this session see files that were added outside the catalog, as streams do."""
@@ -67,32 +96,52 @@ class Database:
     def overwrite_table(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
-        """Replace the table's rows and schema, creating it if absent."""
-        rows.write.saveAsTable(
-            self.qualified(table),
-            format=self.file_format,
-            mode="overwrite",
-            partitionBy=list(partition_by) or None,
-            path=self.folder(table),
-            overwriteSchema="true",
-            partitionOverwriteMode="static",
-        )
+        """Replace the table's rows and schema, or create it. `rows` may be computed from it."""
+        with self.new_version() as version:
+            version.write(table, rows, partition_by)
 
     def overwrite_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite several tables at the same time."""
-        run_together(
-            self.spark, [partial(self.overwrite_table, *table) for table in tables.items()]
-        )
+        """Overwrite all of several tables or, if one write fails, none."""
+        with self.new_version() as version:
+            run_together(self.spark, [partial(version.write, *table) for table in tables.items()])
 
-    def rewrite_table(self, table: str, rows: DataFrame) -> None:
-        """Replace an unpartitioned table's rows with `rows`, which may be computed from it.
+    @contextmanager
+    def new_version(self) -> Iterator["Version"]:
+        """A folder for tables that replace their namesakes together when the block ends well.
 
-        The rows go to a new folder and one catalog change then points the table at it, so readers
-        and a rerun see either all old rows or all new ones. The previous folder is left in place.
+        If it fails, the folder is removed. What a version replaces is left for its readers.
         """
-        folder = self.folder(f"_versions/{unique_name(table)}")
-        rows.write.save(folder, self.file_format)
-        self.move_table(table, folder)
+        names = (path.split("/")[-1] for path in self._paths(f"{VERSIONS}/[0-9]*_*"))
+        number = max((int(name.split("_")[0]) for name in names), default=0) + 1
+        version = Version(self, f"{VERSIONS}/{unique_name(f'{number:09d}')}")
+        try:
+            yield version
+            for table in version.layouts:
+                self._attached_folder(table)
+        except BaseException:
+            file_system, made_here = file_system_of(self.spark, self.folder(version.folder))
+            file_system.delete(made_here, True)
+            raise
+        if version.layouts:
+            contents = self.folder(f"{version.folder}/{_CONTENTS}")
+            write_new_text(self.spark, contents, json.dumps(version.layouts))
+            self._attach(version.layouts)
+
+    def reopen(self) -> "Database":
+        """Point the catalog at the newest finished version of every table that has one."""
+        self._attach(self._newest_layouts())
+        return self
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of finished versions that no table uses any more, and that can be expired."""
+        used = set()
+        for layout in self._newest_layouts().values():
+            used |= {layout["folder"], *layout.get("parts", {}).values()}
+        in_use = {*used, *(folder.rpartition("/")[0] for folder in used)}
+        finished = {path.rpartition("/")[0] for path in self._paths(f"{VERSIONS}/*/{_CONTENTS}")}
+        tables = [p for p in self._paths(f"{VERSIONS}/*/[!_]*") if p.rpartition("/")[0] in finished]
+        parts = (part for p in tables if p in in_use for part in self._paths(f"{p}/{KEY_PART}=*"))
+        return sorted(map(self.folder, {*tables, *parts} - in_use))
 
     def move_table(self, table: str, folder: str) -> None:
         """Point the table at another folder; no file is touched."""
@@ -103,14 +152,101 @@ class Database:
         write_batch_folder(rows, self.folder(table), batch, self.file_format)
         self.refresh_table(table)
 
+    def _paths(self, pattern: str) -> list[str]:
+        """What matches a glob pattern under the location, relative to it."""
+        found = matching_paths(self.spark, self.folder(pattern))
+        return ["/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in found]
+
+    def _newest_layouts(self) -> dict[str, dict]:
+        entries = sorted(path.rsplit("/", 1) for path in self._paths(f"{VERSIONS}/*/*"))
+        finished = {version for version, name in entries if name == _CONTENTS}
+        newest, layouts = {name: version for version, name in entries if version in finished}, {}
+        for version in sorted(set(newest.values())):
+            layouts |= json.loads(read_text(self.spark, self.folder(f"{version}/{_CONTENTS}")))
+        return layouts
+
+    def _attach(self, layouts: Mapping[str, dict]) -> None:
+        run_together(self.spark, [partial(self._attach_table, *each) for each in layouts.items()])
+
+    def _attach_table(self, table: str, layout: dict) -> None:
+        """Enter a table in the catalog. Its comment names its folder once the entry is complete."""
+        if self._attached_folder(table) == layout["folder"]:
+            return
+        name, comment = self.qualified(table), text_literal(layout["folder"])
+        columns = quoted_list(layout["partition_by"])
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({layout['columns']}) USING {self.file_format} "
+            f"LOCATION {text_literal(self.folder(layout['folder']))} "
+            + (f"PARTITIONED BY ({columns})" if columns else f"COMMENT {comment}")
+        )
+        if not columns:
+            return
+        self.spark.catalog.recoverPartitions(name)
+        if parts := layout.get("parts"):
+            places = " ".join(
+                f"PARTITION ({KEY_PART} = {part}) LOCATION {text_literal(self.folder(folder))}"
+                for part, folder in parts.items()
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = {comment})")
+        self.refresh_table(table)
+
+    def _attached_folder(self, table: str) -> str | None:
+        """The version that the catalog has of a table, which must be one that can be replaced.
+
+        Taking a managed table out of the catalog would delete files that are not ours.
+        """
+        if not self.has_table(table):
+            return None
+        entry = self.spark.catalog.getTable(self.qualified(table))
+        if entry.tableType != "EXTERNAL":
+            raise ValueError(f"{self.name}.{table} is a view or a managed table; rename it first")
+        return entry.description
+
+
+@dataclass(frozen=True)
+class Version:
+    """An unfinished folder of a database, with the layout of each table written to it so far."""
+
+    database: Database
+    folder: str
+    layouts: dict[str, dict] = field(default_factory=dict)
+
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write all rows of a table."""
+        folder, columns = f"{self.folder}/{table}", list(partition_by)
+        writer = rows.write.partitionBy(columns).format(self.database.file_format)
+        writer.save(self.database.folder(folder))
+        schema = rows.schema.toNullable().toDDL()
+        self.layouts[table] = {"folder": folder, "columns": schema, "partition_by": columns}
+
+    def read(self, table: str) -> DataFrame:
+        """The rows written so far to an unpartitioned table, to check them before they count."""
+        layout, database = self.layouts[table], self.database
+        reader = database.spark.read.format(database.file_format).schema(layout["columns"])
+        return reader.load(database.folder(layout["folder"]))
+
+    def write_parts(
+        self, table: str, rows: DataFrame, key_parts: int, replaced: Sequence[int] | None = None
+    ) -> None:
+        """Write rows with a `key_part`. If only some parts are `replaced`, the others stay put."""
+        self.write(table, rows, [KEY_PART])
+        before = {} if replaced is None else self.database._newest_layouts()[table]["parts"]
+        parts = {part: before[part] for part in before.keys() - set(map(str, replaced or ()))}
+        written = self.database._paths(f"{self.folder}/{table}/{KEY_PART}=*")
+        parts |= {folder.rpartition("=")[2]: folder for folder in written}
+        self.layouts[table] |= {"key_parts": key_parts, "parts": parts}
+
 
 def ensure_database(
     spark: SparkSession, name: str, location: str | None = None, file_format: str = "parquet"
 ) -> Database:
-    """Create a database unless it exists, by default in the session's warehouse."""
+    """Open a database or create it, by default in the session's warehouse."""
     place = f"LOCATION {text_literal(qualified_path(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
-    return Database(spark, name, unquote(spark.catalog.getDatabase(name).locationUri), file_format)
+    found = unquote(spark.catalog.getDatabase(name).locationUri)
+    return Database(spark, name, found, file_format).reopen()
 
 
 def scratch_database(spark: SparkSession, label: str) -> Database:
@@ -124,10 +260,13 @@ def batch_folder(folder: str, batch: int) -> str:
     return f"{folder}/batch-{batch:09d}"
 
 
-def write_batch_folder(rows: DataFrame, folder: str, batch: int, file_format: str) -> None:
+def write_batch_folder(
+    rows: DataFrame, folder: str, batch: int, file_format: str, partition_by: Sequence[str] = ()
+) -> None:
     """Write or replace a numbered batch, and mark it once all its files are in place."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.save(batch_folder(folder, batch), file_format, "overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.save(batch_folder(folder, batch), file_format, "overwrite", list(partition_by))
 
 
 def finished_batches(spark: SparkSession, folder: str) -> list[int]:
@@ -137,9 +276,21 @@ def finished_batches(spark: SparkSession, folder: str) -> list[int]:
 
 
 def read_batches(
-    spark: SparkSession, folder: str, batches: Iterable[int], schema: StructType, file_format: str
+    spark: SparkSession,
+    folder: str,
+    batches: Iterable[int],
+    schema: StructType,
+    file_format: str,
+    parts: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The rows of some numbered batches, untouched by any other that is being written."""
-    if paths := [batch_folder(folder, batch) for batch in batches]:
-        return spark.read.load(paths, file_format, schema)
-    return empty_frame(spark, schema)
+    """The rows of some numbered batches, untouched by any other that is being written.
+
+    Of batches that are split by key, only the given `parts` are read.
+    """
+    paths = [batch_folder(folder, batch) for batch in batches]
+    if parts is not None:
+        wanted = f"{KEY_PART}={{{','.join(map(str, parts))}}}"
+        paths = [part for path in paths for part in matching_paths(spark, f"{path}/{wanted}")]
+    if not paths:
+        return empty_frame(spark, schema)
+    return spark.read.load(paths, file_format, schema, recursiveFileLookup=True)

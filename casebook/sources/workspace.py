@@ -33,10 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     return qualified_path(spark, folder)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the tables that a frame reads, as the optimizer knows it."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+def input_bytes(frame: DataFrame, files_only: bool = False) -> int:
+    """The size of what a frame reads, as the optimizer knows it; for all but files, a guess."""
+    found = frame._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = map(found.apply, range(found.size()))
+    counted = (leaf for leaf in leaves if not files_only or leaf.nodeName() == "LogicalRelation")
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in counted)
 
 
 def unique_name(label: str) -> str:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from casebook.operators.joins import distinct_per_key, one_per_key, salted_join
+from casebook.operators.joins import Lookup
+from casebook.operators.keyed import KeyedTable
 from casebook.register.cases import is_severe
 from casebook.register.schema import KEY, LOT
 from casebook.sources.catalog import Database
@@ -14,10 +15,18 @@ from casebook.streaming.sinks import RunningTable, for_each_batch, with_first_si
 
 LOT_ALERTS = "lot_alerts"
 ALERTED_LOTS = "alerted_lots"
+CASE_LOTS = "case_lots"
 
 _LOT_COLUMNS = "ds_imuno string, ds_lote_imuno string, graves bigint, first_day date, last_day date"
 
 
+def store_case_lots(vacina: DataFrame, database: Database) -> None:
+    """Replace the lookup from a case to its lots."""
+    lots = vacina.select(KEY, *LOT).dropna().distinct()
+    with database.new_version() as version:
+        KeyedTable(database, CASE_LOTS, KEY).store(version, lots)
+
+
 def start_lot_alerts(
     evento: DataFrame,
     vacina: DataFrame,
@@ -28,7 +37,9 @@ def start_lot_alerts(
     """Add a row to `lot_alerts`, once, when arriving events give a lot `threshold` severe cases.
 
     The view `alerted_lots` has those lots' current figures. The state holds one row per severe
-    case, and a lot only adds up the cases that are new, so no lot keeps a list of them.
+    case, and a lot only adds up the cases that are new, so no lot keeps a list of them. The first
+    start stores the distinct lots of each key as `case_lots`, and a batch reads only the parts of
+    it that hold its cases. If `vacina` changes, call `store_case_lots` again.
     """
     severe = with_first_sighting(
         evento.where(is_severe()).where(f"{KEY} IS NOT NULL"),
@@ -36,7 +47,9 @@ def start_lot_alerts(
         F.expr("min(dt_notificacao) AS first_day"),
         F.expr("max(dt_notificacao) AS last_day"),
     )
-    lots = distinct_per_key(vacina.select(KEY, *LOT).dropna(), KEY)
+    if not database.has_table(CASE_LOTS):
+        store_case_lots(vacina, database)
+    lots = KeyedTable(database, CASE_LOTS, KEY)
     schema = StructType.fromDDL(_LOT_COLUMNS)
     totals = RunningTable.create(
         database, "severe_by_lot", schema, LOT, graves="sum", first_day="min", last_day="max"
@@ -49,7 +62,8 @@ def start_lot_alerts(
     def write(changed_cases: DataFrame, batch: int) -> None:
         with cached(changed_cases.hint("rebalance", KEY)) as changed:
             gains = (
-                salted_join(KEY, one_per_key(changed), lots)
+                Lookup(changed, KEY, is_stored=True)
+                .onto(lots.near(changed), "inner")
                 .groupBy(*LOT)
                 .agg(
                     F.expr("count_if(is_new) AS graves"),

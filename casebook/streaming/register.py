@@ -12,7 +12,7 @@ from casebook.register.schema import KEY, REPORT_YEARS, Years
 from casebook.register.yearly import severe_share_by_year
 from casebook.sources.catalog import Database
 from casebook.sources.workspace import run_together
-from casebook.streaming.sinks import for_each_batch, stream_writer
+from casebook.streaming.sinks import RunningTable, for_each_batch, stream_writer
 
 SEVERE_SHARE = "severe_share"
 
@@ -41,9 +41,5 @@ def start_severe_share(
     """Keep the table `severe_share` current. The state is a row per year, so no row is too late."""
     events = typed_rows(raw.select(KEY, "dt_notificacao", "ds_encerramento_grave"))
     report = severe_share_by_year(events, years)
-    database.create_table(SEVERE_SHARE, report.schema)
-
-    def refresh(rows: DataFrame, _: int) -> None:
-        database.overwrite_table(SEVERE_SHARE, rows)
-
-    return for_each_batch(report, database, SEVERE_SHARE, refresh, interval, "complete")
+    table = RunningTable.create(database, SEVERE_SHARE, report.schema, ["ano"])
+    return for_each_batch(report, database, SEVERE_SHARE, table.add, interval, "complete")

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from casebook.functions.sql import quoted, quoted_list
-from casebook.sources.catalog import Database, finished_batches, read_batches, write_batch_folder
+from casebook.operators.keyed import part_of, touched_parts
+from casebook.sources.catalog import (
+    KEY_PART,
+    Database,
+    finished_batches,
+    read_batches,
+    write_batch_folder,
+)
 from casebook.sources.local import empty_frame
 
 BATCH = "batch_id"
@@ -69,6 +76,7 @@ class RunningTable:
     Changes go to the table `<name>_log`, and the view `name` folds them by key. A column takes its
     newest value unless `folds` gives it `sum`, `min` or `max`. Now and then a batch starts a new
     folder with the folded state, so the cost of reading does not grow with the stream's age.
+    With `parts`, files are split by a hash of the first key, and a few keys can be read alone.
     """
 
     database: Database
@@ -76,13 +84,20 @@ class RunningTable:
     schema: StructType
     keys: Sequence[str]
     folds: Mapping[str, str]
+    parts: int | None = None
 
     @classmethod
     def create(
-        cls, database: Database, name: str, schema: StructType, keys: Sequence[str], **folds: str
+        cls,
+        database: Database,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        parts: int | None = None,
+        **folds: str,
     ) -> "RunningTable":
         """Create the log and the view, or find them again after a restart."""
-        table = cls(database, name, schema, keys, folds)
+        table = cls(database, name, schema, keys, folds, parts)
         database.create_table(table.log, table._log_schema, batched=True)
         newest = max(finished_batches(database.spark, f"{database.folder(table.log)}*"), default=0)
         if newest >= COMPACT_EVERY:
@@ -106,9 +121,12 @@ class RunningTable:
         if compacts:
             folded = self.as_of(batch - 1).selectExpr("*", f"{batch - 1}L AS {BATCH}")
             rows = rows.unionByName(folded)
+        split_by = [KEY_PART] if self.parts else []
+        if split_by:
+            rows = rows.select("*", part_of(self.keys[0], self.parts))
         # Without rebalancing, every state partition would write a small file of its own.
-        sized = rows.hint("rebalance", *self.keys)
-        write_batch_folder(sized, self._folder(batch), batch, self.database.file_format)
+        sized = rows.hint("rebalance", *(split_by or self.keys))
+        write_batch_folder(sized, self._folder(batch), batch, self.database.file_format, split_by)
         if compacts:
             self.database.move_table(self.log, self._folder(batch))
         self.database.refresh_table(self.log)
@@ -117,12 +135,13 @@ class RunningTable:
         """What a stored batch changed."""
         return self._read(batch, [batch]).where(f"{BATCH} = {batch}").drop(BATCH)
 
-    def as_of(self, batch: int) -> DataFrame:
-        """The table as it was after `batch`."""
+    def as_of(self, batch: int, near: DataFrame | None = None) -> DataFrame:
+        """The table as it was after `batch`, or only the parts with the first keys in `near`."""
         stored = finished_batches(self.database.spark, self._folder(batch))
-        rows = self._read(batch, [earlier for earlier in stored if earlier <= batch])
+        parts = None if near is None else touched_parts(near, self.keys[0], self.parts)
+        rows = self._read(batch, [earlier for earlier in stored if earlier <= batch], parts)
         values = [F.expr(self._folded(name)) for name in self.schema.names if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*values)
+        return rows.groupBy(*self.keys).agg(*values) if values else rows.drop(BATCH).distinct()
 
     @property
     def _log_schema(self) -> StructType:
@@ -132,9 +151,9 @@ class RunningTable:
         compactions = batch // COMPACT_EVERY
         return self.database.folder(self.log) + (f"-{compactions}" if compactions > 0 else "")
 
-    def _read(self, batch: int, batches: list[int]) -> DataFrame:
-        spark, file_format = self.database.spark, self.database.file_format
-        return read_batches(spark, self._folder(batch), batches, self._log_schema, file_format)
+    def _read(self, batch: int, batches: list[int], parts: list[int] | None = None) -> DataFrame:
+        spark, folder, schema = self.database.spark, self._folder(batch), self._log_schema
+        return read_batches(spark, folder, batches, schema, self.database.file_format, parts)
 
     def _folded(self, column: str) -> str:
         name = quoted(column)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casebook.functions.text import cleaned_label
-from casebook.operators.joins import Side, find_hot_keys, one_per_key, salted_join
+from casebook.operators.joins import Lookup
 from casebook.register.cases import is_severe
 from casebook.register.prepare import clean_rows
 from casebook.register.schema import KEY
@@ -24,6 +24,10 @@ CURRENT_CASES = "current_cases"
 DAILY_UPDATES = "daily_updates"
 LATE_UPDATES = "late_updates"
 CASE_SPANS = "case_spans"
+CASE_CLOSURES = "case_closures"
+
+# The parts that closures are filed in. It must not change during the life of a stream.
+_CLOSURE_PARTS = 32
 
 
 def start_current_cases(
@@ -88,33 +92,48 @@ def start_case_spans(
 ) -> StreamingQuery:
     """Keep each case's first opening, and its first closure from then on, in `case_spans`.
 
-    An earlier opening can always arrive and make any closure the right one, so all closures are
-    remembered. They are rows of a table rather than a list in one key's state, which a busy key
-    could grow without bound. A batch pairs only the keys that it touched.
+    The state has each case's first opening and its first and last closure, which settles nearly
+    every case without reading anything. An earlier opening can always arrive and make any closure
+    the right one, so all closures are also filed by key, as rows rather than as one key's growing
+    list. Only a changed case that was closed both before and after its opening looks them up.
     """
     changes = usable_updates(updates, ["ds_situacao_notificacao"]).where("NOT deleted")
-    marks = (
+    # Every update goes to its case's group, whose `closure` is null, and a closure to its own too.
+    groups = "if(closes, array(NULL, changed_at), array(NULL))"
+    milestones = (
         changes.withColumn("status", cleaned_label("ds_situacao_notificacao"))
         .where("status IN ('aberto', 'encerrado')")
-        .selectExpr(
-            KEY,
-            "if(status = 'aberto', changed_at, NULL) AS opened_at",
-            "if(status = 'encerrado', changed_at, NULL) AS closed_at",
+        .withColumn("closes", F.expr("status = 'encerrado'"))
+        .withColumn("closure", F.expr(f"explode({groups})"))
+        .groupBy(KEY, "closure")
+        .agg(
+            F.expr("min(if(closes, NULL, changed_at)) AS opened_at"),
+            F.expr("min(if(closes, changed_at, NULL)) AS first_closed"),
+            F.expr("max(if(closes, changed_at, NULL)) AS last_closed"),
         )
     )
-    milestones = RunningTable.create(
-        database, "case_milestones", marks.schema, [KEY, "closed_at"], opened_at="min"
+    filed = [KEY, "closure"]
+    closures = RunningTable.create(
+        database, CASE_CLOSURES, milestones.select(filed).schema, filed, _CLOSURE_PARTS
     )
-    spans = RunningTable.create(database, CASE_SPANS, marks.schema, [KEY])
-
-    def write(arrived: DataFrame, batch: int) -> None:
-        earliest = F.expr("min(opened_at) AS opened_at")
-        milestones.add(arrived.groupBy(KEY, "closed_at").agg(earliest), batch)
-        touched = milestones.changes(batch).select(KEY)
-        known = milestones.as_of(batch).join(touched, KEY, "left_semi")
-        spans.add(_pair(known, find_hot_keys(database.read_table(milestones.log), KEY)), batch)
-
-    return for_each_batch(marks, database, CASE_SPANS, write, interval, "append")
+    plain = [KEY, "opened_at", "if(first_closed >= opened_at, first_closed, NULL) AS closed_at"]
+    spans = RunningTable.create(database, CASE_SPANS, milestones.selectExpr(plain).schema, [KEY])
+    straddles = "first_closed < opened_at AND last_closed >= opened_at"
+
+    def write(touched: DataFrame, batch: int) -> None:
+        with cached(touched.hint("rebalance", *filed)) as changed:
+            closures.add(changed.where("closure IS NOT NULL"), batch)
+            rows = changed.where(f"opened_at IS NOT NULL AND ({straddles}) IS NOT TRUE")
+            rows = rows.selectExpr(plain)
+            openings = changed.where(straddles).select(KEY, "opened_at")
+            unsettled = Lookup(openings, KEY, is_stored=True)
+            if not unsettled.is_empty:
+                known = unsettled.onto(closures.as_of(batch, near=unsettled.table), "inner")
+                later = known.where("closure >= opened_at").groupBy(KEY, "opened_at")
+                rows = rows.union(later.agg(F.min("closure")))
+            spans.add(rows, batch)
+
+    return for_each_batch(milestones, database, CASE_SPANS, write, interval)
 
 
 def with_overdue(spans: DataFrame, as_of: datetime, allowed_days: int = 30) -> DataFrame:
@@ -123,14 +142,3 @@ def with_overdue(spans: DataFrame, as_of: datetime, allowed_days: int = 30) -> D
     return spans.selectExpr(
         "*", f"{end} > opened_at + INTERVAL {24 * allowed_days} HOURS AS overdue"
     )
-
-
-def _pair(milestones: DataFrame, hot_keys: DataFrame | None) -> DataFrame:
-    """Each opening with the first closure at or after it."""
-    openings = milestones.where("closed_at IS NULL").select(KEY, "opened_at")
-    closures = Side(milestones.select(KEY, "closed_at"), hot_keys)
-    return (
-        salted_join(KEY, closures, one_per_key(openings))
-        .groupBy(KEY, "opened_at")
-        .agg(F.expr("min(if(closed_at >= opened_at, closed_at, NULL)) AS closed_at"))
-    )

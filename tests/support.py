@@ -21,13 +21,23 @@ from casebook.functions.text import MISSING_TOKENS
 from casebook.plans import sql
 from casebook.plans.inputs import SCHEMAS
 from casebook.register.schema import INTEGER_COLUMNS
+from casebook.sources.catalog import Database, ensure_database
+from casebook.sources.workspace import unique_name
 
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def reopened(database: Database) -> Database:
+    """The same location as a new session sees it, which has only the files."""
+    name = unique_name("reopened")
+    return ensure_database(database.spark, name, database.location, database.file_format)
+
+
 def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 

@@ -37,6 +37,8 @@ def test_parameters_are_read_as_their_type(spark, tmp_path):
         return spark.read.parquet(str(tmp_path / job))
 
     assert run("top_vaccines", "k=3").count() == 3
+    report = run("severity_by_year", "years=2024-2025", "reject_terms=BELGIUM")
+    assert sorted(row.ano for row in report.collect()) == [2024, 2025]
     nowcast = run("notification_nowcast", "as_of=2021-06-30")
     assert nowcast.selectExpr("string(max(dia))").first()[0] == "2021-06-30"
     found = run("search_event_terms", "terms=febre", "terms=dor")

@@ -98,11 +98,13 @@ def test_the_scorecard_counts_the_faults_of_each_archive(spark, data_dir):
             sum(present(key) is None for key, _ in kept),
             len(kept) - len(days),
         )
-        if records:
-            span = (min(days, default=None), max(days, default=None))
-            origin = (archive["archive_id"], archive["source_path"])
-            expected.append((*origin, len(records), *faults, *span))
-    assert_same_rows(loading.delivery_scorecard(spark, data_dir), expected)
+        span = (min(days, default=None), max(days, default=None))
+        origin = (archive["archive_id"], archive["source_path"])
+        is_unreadable = unzipped(archive["payload"]) is None
+        status = "unreadable" if is_unreadable else "read" if records else "empty"
+        expected.append((*origin, status, len(records), *faults, *span, is_unreadable))
+    scorecard = loading.delivery_scorecard(spark, data_dir)
+    assert_same_rows(scorecard.withColumn("error", F.isnotnull("error")), expected)
 
 
 def test_every_archive_is_listed(spark, data_dir):
@@ -134,7 +136,7 @@ def test_bad_quoting_costs_no_other_record(spark):
 
 
 def test_long_quoted_fields_are_read_whole_in_any_dialect(spark):
-    text = 'ação "€";\n' * 20_000
+    text = 'ação "€";\n' * 150_000
     content = f'b;a\n"{text.replace(chr(34), 2 * chr(34))}";1\n'.encode()
     records = deliveries.read_records(
         payloads(spark, content), ["a", "b"], None, Dialect(";", "utf8")
@@ -196,3 +198,13 @@ def test_uniform_files_through_the_csv_source(spark, tmp_path):
         ("short", None, "short"),
         ("1", "2", "1|2|3"),
     ]
+
+
+def test_an_empty_file_in_a_folder_is_a_failed_transfer(spark, tmp_path):
+    (tmp_path / "não + 100% a#b.zip").write_bytes(b"")
+    (tmp_path / "não + 100%.zip").write_bytes(b"x")
+    found = deliveries.deliveries_in_folder(spark, str(tmp_path), "id")
+    assert_same_rows(
+        found.select("source_path", "payload"),
+        [(f"file:{path}", path.read_bytes() or None) for path in tmp_path.iterdir()],
+    )

@@ -7,7 +7,7 @@ import pytest
 
 from casebook.plans import loading
 from casebook.plans.inputs import read
-from casebook.register import intake
+from casebook.register import incremental, intake
 from casebook.register.audits import CORRUPT_ROWS
 from casebook.register.incremental import LOAD_LOG, load_new_archives
 from casebook.register.load import CAST_FAILURES, load_archives, load_register
@@ -22,6 +22,7 @@ from tests.support import (
     data_folder,
     delimited,
     is_corrupt,
+    physical_plan,
     read_rows,
     rows,
     sql_result,
@@ -181,6 +182,24 @@ def test_stops_between_and_within_writes_leave_no_trace(spark, data_dirs, databa
     assert quarantined.count() == sum(rejected + overlong for *_, rejected, overlong in log)
 
 
+def test_a_backlog_is_loaded_in_bounded_runs_that_shuffle_no_payload(
+    spark, data_dirs, database, as_if_large, monkeypatch
+):
+    plans, stage = [], incremental.staged_records
+
+    def recorded(archives, *rest):
+        plans.append(physical_plan(archives))
+        return stage(archives, *rest)
+
+    monkeypatch.setattr(incremental, "ARCHIVES_PER_RUN", 15)
+    monkeypatch.setattr(incremental, "staged_records", recorded)
+    load_new_archives(read(spark, data_dirs["odd"], "register_archives"), database)
+    assert len(plans) == 2 and not any("hashpartitioning" in plan for plan in plans)
+    log, records = expected_log(data_dirs["odd"])
+    assert_same_rows([entry[:5] for entry in rows(database.read_table(LOAD_LOG))], log)
+    assert_entities_hold(database, records)
+
+
 def test_full_and_incremental_loads_refuse_each_other_s_database(spark, data_dirs, database):
     archives = read(spark, data_dirs["odd"], "register_archives")
     database.overwrite_table("evento", spark.range(1))

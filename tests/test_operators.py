@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from casebook.operators import components, counting, joins, ordering, profiling
 from casebook.operators.fuzzy import join_within_edits, one_edit_links, text_id
 from casebook.operators.sampling import stratified_sample
-from casebook.sources.local import TooManyRowsError, from_rows
-from tests.support import assert_same_rows, rows
+from casebook.sources.local import from_rows
+from tests.support import assert_same_rows, physical_plan, rows
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -53,7 +53,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
         for t, ks in enumerate(keys)
     )
     sides = [joins.many_per_key(table, "k") for table in (first, *others)]
-    assert sides[0].shards == {"a": 3, None: 3}
+    assert dict(rows(sides[0].shards)) == {"a": 3, None: 3}
     expected = first.join(others[0], "k", how).join(others[1], "k", how)
     assert_same_rows(joins.salted_join("k", *sides, how=how), rows(expected))
 
@@ -69,8 +69,27 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, as_if_lar
 def test_copies_do_not_make_a_key_hot_once_they_are_collapsed(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 1000)
     frame = spark.range(30_000).selectExpr("id % 2 AS k", "if(k = 0, id % 20, id) AS v")
-    assert joins.many_per_key(frame, "k").shards == pytest.approx({0: 15, 1: 15}, abs=2)
-    assert joins.distinct_per_key(frame, "k").shards == pytest.approx({1: 15}, abs=2)
+    with_copies, collapsed = joins.many_per_key(frame, "k"), joins.distinct_per_key(frame, "k")
+    assert dict(rows(with_copies.shards)) == pytest.approx({0: 15, 1: 15}, abs=2)
+    assert dict(rows(collapsed.shards)) == pytest.approx({1: 15}, abs=2)
+
+
+def test_any_number_of_hot_keys_is_split_even_without_a_broadcast(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEY_BYTES", 0)
+    child = joins.many_per_key(spark.range(9000).selectExpr("id % 1500 AS k", "id AS v"), "k")
+    assert dict(rows(child.shards)) == dict.fromkeys(range(1500), 2)
+    joined = joins.salted_join("k", child, joins.one_per_key(spark.range(1500).toDF("k")))
+    assert_same_rows(joined, [(v % 1500, v) for v in range(9000)])
+    assert "Broadcast" not in physical_plan(joined)
+
+
+def test_the_pairs_of_one_key_come_from_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 400)
+    members = spark.range(203).selectExpr("int(id >= 200) AS k", "id AS a")
+    pairs = rows(joins.pair_within(members, "k", "a", "b").select("a", "b", F.spark_partition_id()))
+    expected = [*combinations(range(200), 2), *combinations(range(200, 203), 2)]
+    assert_same_rows([pair[:2] for pair in pairs], expected)
+    assert max(Counter(pair[2] for pair in pairs).values()) < len(pairs) / 4
 
 
 def test_components_of_chains_and_hubs_cut_into_small_chunks(spark, as_if_large, monkeypatch):
@@ -137,12 +156,6 @@ def test_pivot_columns_are_sorted_and_distinct(spark):
     assert_same_rows(given, [(1, 1, 1, 0), (2, 0, 1, 0)])
 
 
-def test_too_many_pivot_labels_are_an_error(spark, monkeypatch):
-    monkeypatch.setattr(counting, "MAX_PIVOT_COLUMNS", 2)
-    with pytest.raises(TooManyRowsError):
-        counting.pivot_counts(spark.range(3).selectExpr("1 AS g", "string(id) AS v"), "g", "v")
-
-
 def test_numeric_profiles_agree_with_pandas(spark, as_if_large):
     rng = random.Random(4)
     table = pd.DataFrame(

@@ -54,3 +54,11 @@ def test_top_values_are_limited_before_their_last_shuffle(spark):
 def test_latest_versions_are_reduced_before_their_shuffle(spark):
     plan = physical_plan(storage.dedupe_notifications(spark, sample_dir("sf0.001")))
     assert "partial_min" in plan and "Window" not in plan and plan.count("Exchange") == 1
+
+
+def test_profiles_scan_and_clean_once(spark):
+    for job in (quality.profile_text_columns, quality.approx_distinct_profile):
+        plan = physical_plan(job(spark, sample_dir("sf0.001")))
+        assert plan.count("FileScan") == plan.count("MapInArrow") == 1
+        shuffled_values = re.findall(r"Exchange hashpartitioning\([^)]*value", plan)
+        assert len(shuffled_values) == (job is quality.profile_text_columns)

@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from casebook.operators.entities import EntityModel, InvalidModelError, Relationship
 from casebook.plans import storage
-from casebook.plans.inputs import read
 from casebook.register import updates
 from casebook.register.reshape import EVENTS_BY_YEAR
 from casebook.register.schema import KEY, MODEL
+from casebook.sources import workspace
 from casebook.sources.catalog import ensure_database, finished_batches, read_batches
 from casebook.sources.local import TooManyRowsError, from_local, to_local
 from casebook.sources.paths import matching_paths
@@ -24,6 +24,7 @@ from tests.support import (
     is_corrupt,
     present,
     read_rows,
+    reopened,
     rows,
     sample_dir,
 )
@@ -56,12 +57,23 @@ def test_writing_a_batch_again_replaces_it(spark, database):
     assert read_batches(spark, database.folder("t"), [1], schema, "parquet").count() == 2
 
 
-def test_a_failed_rewrite_leaves_the_old_rows(spark, database):
+def test_a_failed_overwrite_leaves_the_old_rows(spark, database):
     database.overwrite_table("t", spark.range(3))
     with pytest.raises(PySparkException):
-        database.rewrite_table("t", database.read_table("t").where("assert_true(id < 2) IS NULL"))
-    database.rewrite_table("t", database.read_table("t").selectExpr("id * 2 AS id"))
-    assert_same_rows(database.read_table("t"), [(0,), (2,), (4,)])
+        database.overwrite_table("t", database.read_table("t").where("assert_true(id < 2) IS NULL"))
+    # This is what a run leaves that is killed before it can finish or clean up.
+    spark.range(9).write.parquet(database.folder("_versions/000000007_killed/t"))
+    database = reopened(database)
+    database.overwrite_table("t", database.read_table("t").selectExpr("id * 2 AS id"))
+    assert_same_rows(reopened(database).read_table("t"), [(0,), (2,), (4,)])
+    assert [folder.split("/")[-2][:9] for folder in database.superseded_folders()] == ["000000001"]
+
+
+def test_a_managed_table_is_never_dropped(spark, database):
+    spark.range(2).write.saveAsTable(database.qualified("t"))
+    with pytest.raises(ValueError, match="managed table"):
+        database.overwrite_table("t", spark.range(3))
+    assert database.reopen().read_table("t").count() == 2
 
 
 def test_a_staged_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
@@ -71,10 +83,16 @@ def test_a_staged_copy_lies_in_the_shared_folder_until_its_block_ends(spark):
     assert matching_paths(spark, file) == []
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_single_machine_may_fall_back_on_a_local_warehouse(monkeypatch):
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/house"}, sparkContext=context)
+    monkeypatch.setattr(workspace, "qualified_path", lambda _, path: path)
+    context.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session)
+    context.master = "local[2]"
+    assert shared_folder(session).startswith("file:/house/")
 
 
 def test_a_model_document_gives_schemas_and_links():
@@ -141,20 +159,20 @@ def test_all_years_are_stored_each_in_its_folder(spark, data_dirs, database):
     days = [row["dt_notificacao"] for row in read_rows(data_dirs["odd"], "evento")]
     years = [day and day.year for day in days]
     assert_same_rows(database.read_table(EVENTS_BY_YEAR).select("ano"), zip(years))
-    assert len(matching_paths(spark, database.folder(f"{EVENTS_BY_YEAR}/ano=*"))) == len(set(years))
+    files = reopened(database).read_table(EVENTS_BY_YEAR).inputFiles()
+    assert len({file.split("/")[-2] for file in files}) == len(set(years))
 
 
 def test_merging_again_changes_nothing(spark, data_dirs, database):
     odd = data_dirs["odd"]
-    storage.upsert_events(spark, odd, database)
-    storage.replace_vaccine_rows(spark, odd, database)
-    updates.merge_events(read(spark, odd, "register_updates"), database)
-    updates.merge_doses(read(spark, odd, "register_updates"), database)
+    for _ in range(2):
+        storage.upsert_events(spark, odd, database)
+        storage.replace_vaccine_rows(spark, odd, database)
 
     assert_matches_sql(database.read_table("evento"), "upsert_events", odd)
     assert_matches_sql(database.read_table("vacina"), "replace_vaccine_rows", odd)
     feed = read_rows(odd, "register_updates")
-    rejected = [u.values() for u in feed if present(u[KEY]) is None or is_corrupt(u[KEY])]
+    rejected = {tuple(u.values()) for u in feed if present(u[KEY]) is None or is_corrupt(u[KEY])}
     assert_same_rows(database.read_table(updates.REJECTED_UPDATES), rejected)
 
 

@@ -1,12 +1,16 @@
 """Streams give the result of one batch job, however their rows arrive and wherever they stop."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from casebook.cli import jobs
+from casebook.operators.keyed import KeyedTable
 from casebook.plans.inputs import read_stream
+from casebook.register.audits import CORRUPT_ROWS
+from casebook.register.schema import KEY
 from casebook.sources.catalog import ensure_database
 from casebook.sources.workspace import unique_name
 from casebook.streaming import alerts, sinks, updates
@@ -43,6 +47,25 @@ def run_in_parts(spark, data_dirs, tmp_path, monkeypatch, settings):
     return run
 
 
+@pytest.fixture
+def files_read(monkeypatch, settings):
+    """Record how many files lie behind each frame that a method returns."""
+    settings({"spark.sql.shuffle.partitions": 2})
+
+    def watch(owner: type, name: str) -> list[int]:
+        counts, method = [], getattr(owner, name)
+
+        def recorded(*arguments, **named):
+            frame = method(*arguments, **named)
+            counts.append(len(frame.inputFiles()))
+            return frame
+
+        monkeypatch.setattr(owner, name, recorded)
+        return counts
+
+    return watch
+
+
 def forget_last_commit(location: Path) -> None:
     commits = [
         *location.glob("_checkpoints/*/commits/1"), *location.glob("_checkpoints/*/commits/.1.*")
@@ -55,7 +78,6 @@ def forget_last_commit(location: Path) -> None:
 @pytest.mark.parametrize(
     ("job", "table"),
     [
-        ("stream_load_entities", "flat_register"),
         ("stream_severe_share", "flat_register"),
         ("stream_current_cases", "register_updates"),
         ("stream_open_to_close", "register_updates"),
@@ -65,6 +87,37 @@ def test_restarts_and_replays_change_nothing(run_in_parts, job, table):
     run_in_parts(job, table)
 
 
+def test_the_streamed_load_sets_each_corrupt_row_aside_once(run_in_parts, data_dirs):
+    _, database = run_in_parts("stream_load_entities", "flat_register")
+    set_aside = database.read_table(CORRUPT_ROWS)
+    assert_matches_sql(set_aside, "quarantine_corrupt_rows", data_dirs["odd"])
+
+
+def test_a_batch_of_one_case_reads_one_part_of_the_lots(spark, database, tmp_path, files_read):
+    doses = [{KEY: str(n), "ds_imuno": "v", "ds_lote_imuno": "a"} for n in range(500)]
+    write_table(tmp_path / "vacina.parquet", "vacina", doses)
+    write_table(tmp_path / "evento.parquet", "evento", [{KEY: "7", "ds_encerramento_grave": "Sim"}])
+    counts = files_read(KeyedTable, "near")
+    jobs()["stream_lot_alerts"](spark, str(tmp_path), database)
+    assert counts == [1] and len(database.read_table(alerts.CASE_LOTS).inputFiles()) == 16
+    assert rows(database.read_table("severe_by_lot")) == [("v", "a", 1, None, None)]
+
+
+def test_only_a_case_closed_around_its_opening_reads_history(spark, database, tmp_path, files_read):
+    counts, table = files_read(sinks.RunningTable, "as_of"), "register_updates"
+    closures = [(str(n), "Encerrado", day) for n in range(200) for day in (5, 15, 25)]
+    for part, changes in enumerate([[*closures, ("1", "Aberto", 1)], [("2", "Aberto", 10)]]):
+        feed = [
+            {KEY: key, "ds_situacao_notificacao": status, "changed_at": datetime(2024, 1, day)}
+            | {"change_type": "upsert"}
+            for key, status, day in changes
+        ]
+        write_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, feed)
+        spans = jobs()["stream_open_to_close"](spark, str(tmp_path), database)
+    assert counts == [1]
+    assert_same_rows(spans.selectExpr(KEY, "day(closed_at)"), [("1", 5), ("2", 15)])
+
+
 def test_late_updates_are_listed_once(run_in_parts, monkeypatch):
     monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
     counts, database = run_in_parts("stream_daily_updates", "register_updates")
