@@ -47,7 +47,8 @@ class Blocks:
 
     def tally(self, name: str, columns: int = 1, spare_bits: int = 64) -> "Tally":
         """A tally sized for this corpus, in which one key in `2 ** spare_bits` meets another."""
-        return Tally(name, self.buckets, columns, min(self.text_bytes.bit_length() + spare_bits, 64))
+        key_bits = min(self.text_bytes.bit_length() + spare_bits, 64)
+        return Tally(name, self.buckets, columns, key_bits)
 
     def map(self, work: Callable[[int, pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to the number and the rows of each block."""
@@ -60,14 +61,18 @@ class Blocks:
         return self._frame.mapInArrow(run, schema)
 
     def join(
-        self, other: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], schema: str
+        self,
+        other: DataFrame,
+        work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table],
+        schema: str,
     ) -> DataFrame:
         """Join `other` on `block`, and apply `work` to each block with its rows of `other`."""
 
         def run(block: pa.Table, others: pa.Table) -> pa.Table:
             return work(block["block"][0].as_py(), _unpack(block["rows"][0]), others)
 
-        return self._frame.groupBy("block").cogroup(other.groupBy("block")).applyInArrow(run, schema)
+        together = self._frame.groupBy("block").cogroup(other.groupBy("block"))
+        return together.applyInArrow(run, schema)
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ class Tally:
     key_bits: int
 
     def ask(self, block: int, keys: np.ndarray, *weights: np.ndarray) -> pa.Table:
-        """A block's requests. The first sum counts a key's occurrences; the others add `weights`."""
+        """A block's requests. The first sum counts occurrences, and the others add `weights`."""
         distinct, which = self._distinct(keys)
         counts = [np.bincount(which, each, len(distinct)) for each in (None, *weights)]
         leading = distinct << 64 - self.key_bits >> 32

@@ -141,7 +141,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's `doc_id` and `token_ids`; a null or empty text has none. Nothing is shuffled.
 
     There are no special tokens: their spellings are ordinary text. What counts as a letter or a
-    digit follows the Unicode version of the installed `regex` package.
+    digit follows the Unicode version of the installed `regex` package. Every row is encoded, also
+    with a null or repeated id; an empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     return corpus.map_texts(

@@ -1,4 +1,4 @@
-"""What the corpus operators share: their input, batches of bounded size, and look-ups by key."""
+"""What the corpus operators share: their input, batches of bounded size, labels and filtering."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -31,11 +31,6 @@ def identity() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash"))
 
 
-def uniform(key: Column) -> Column:
-    """A number from 0 up to 1 that depends only on the key, for samples that repeat exactly."""
-    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
-
-
 def texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id` and a `text` that is never null."""
     return docs.select(doc_id(), text().alias("text"))
@@ -88,11 +83,13 @@ def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     A document without a verdict stays. Rows equal in id and text share an identity; if some of
     them are kept and others not, exactly one stays.
     """
-    decided = verdicts.groupBy("identity").agg(F.max("kept").alias("some"), F.min("kept").alias("all"))
-    losers = Lookup(decided.where(~F.col("all")).drop("all"), "identity")
+    decided = verdicts.groupBy("identity").agg(
+        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
+    )
+    losers = Lookup(decided.where("NOT all_stay").drop("all_stay"), "identity")
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("row"))
     kept = losers.onto(rows, "left_anti").select("row.*")
-    if losers.table.where(F.col("some")).isEmpty():
+    if losers.table.where("one_stays").isEmpty():
         return kept
-    repeated = losers.onto(rows, "inner").where(F.col("some")).groupBy("identity")
+    repeated = losers.onto(rows, "inner").where("one_stays").groupBy("identity")
     return kept.union(repeated.agg(F.expr("min_by(row, to_json(row)) AS row")).select("row.*"))

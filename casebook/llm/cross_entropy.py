@@ -49,6 +49,9 @@ def score_documents(
     counts. Background counts are scaled down to the size of the target, so that both models are
     smoothed alike. A row's own tokens are left out of the counts that score it, so being in the
     target is no advantage. Without a target both models are uniform, and all scores are zero.
+
+    A null text is empty. Repeated rows each count and are each scored, and a null id is never in
+    the target. An empty table gives no rows, and other columns are ignored.
     """
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("The order, the minimum count and the prior must be positive")
@@ -152,7 +155,8 @@ class _Tokens:
         hashes, place = self.hashes, places_within(self.lengths)
         yield np.arange(len(hashes)), hashes
         for n in range(2, order + 1):
-            hashes, at = pair_hashes(hashes[self.previous], self.hashes), np.flatnonzero(place >= n - 2)
+            hashes = pair_hashes(hashes[self.previous], self.hashes)
+            at = np.flatnonzero(place >= n - 2)
             yield at, hashes[at]
 
     def longer_grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:

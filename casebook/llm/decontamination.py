@@ -59,10 +59,15 @@ def flag_contaminated(
     threshold: float = 0.8,
     radius: int = 14,
 ) -> DataFrame:
-    """Say for each row whether it is `contaminated`, by which `item_ids`, and the top similarity."""
+    """Say for each row whether it is `contaminated`, by which `item_ids`, and how similarly.
+
+    Every input row has a result, also with a null or repeated id. A null or empty text is clean,
+    as is every text if the benchmark is empty. Other columns are ignored.
+    """
     leaks = _leaks(docs, benchmark, shingle_words, threshold, radius).groupBy("identity")
-    found = leaks.agg(F.collect_set("item_id").alias("ids"), F.max("similarity").alias("similarity"))
-    return Lookup(found, "identity").onto(docs.select(corpus.identity().alias("identity"))).selectExpr(
+    found = leaks.agg(F.expr("collect_set(item_id) AS ids"), F.expr("max(similarity) similarity"))
+    rows = docs.select(corpus.identity().alias("identity"))
+    return Lookup(found, "identity").onto(rows).selectExpr(
         "identity.doc_id",
         "similarity IS NOT NULL AS contaminated",
         "array_sort(coalesce(ids, array())) AS item_ids",
@@ -121,9 +126,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
     shingles = f"transform(sequence(0, size - 1), i -> {_shingle('i', shingle_words)})"
     items = items.withColumn("shingles", F.expr(shingles)).drop("words")
-    return checkpoint(
-        items.selectExpr("*", f"{_FINGERPRINT} AS fingerprint", "monotonically_increasing_id() AS item")
-    )
+    return _fingerprinted(items, "item")
 
 
 def _windows(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -136,11 +139,13 @@ def _windows(docs: DataFrame, items: DataFrame, shingle_words: int, threshold: f
     )
     shingles = f"transform(sequence(0, size(words) - width), i -> {_shingle('i', shingle_words)})"
     windows = windows.distinct().withColumn("shingles", F.expr(shingles)).drop("words")
-    return checkpoint(
-        windows.selectExpr(
-            "*", f"{_FINGERPRINT} AS fingerprint", "monotonically_increasing_id() AS window"
-        )
-    )
+    return _fingerprinted(windows, "window")
+
+
+def _fingerprinted(shingled: DataFrame, number: str) -> DataFrame:
+    """Store rows with the SimHash of their `shingles`, numbered so that they can be referred to."""
+    numbered = shingled.withColumn(number, F.monotonically_increasing_id())
+    return checkpoint(numbered.withColumn("fingerprint", F.expr(_FINGERPRINT)))
 
 
 def _promising_places(
@@ -163,14 +168,14 @@ def _promising_places(
         "* EXCEPT (words)", f"{_shingle('position', shingle_words)} AS shingle"
     )
     known = items.select("size", F.explode("shingles").alias("shingle")).distinct()
-    hits = Lookup(known, "shingle").onto(shingles, "inner").groupBy("identity", "width", "size", "total")
+    hits = Lookup(known, "shingle").onto(shingles, "inner")
+    hits = hits.groupBy("identity", "width", "size", "total")
     hits = hits.agg(F.sort_array(F.collect_set("position")).alias("hits")).selectExpr(
         "*", "least(size, total) AS length", f"int(ceil({threshold}D * length - 1e-9)) AS needed"
     )
     dense = "filter(hits, (hit, i) -> get(hits, i + needed - 1) < hit + length)"
-    starts = hits.selectExpr(
-        "*", f"explode(array_distinct(transform({dense}, hit -> least(hit, total - length)))) AS start"
-    )
+    fitted = f"array_distinct(transform({dense}, hit -> least(hit, total - length)))"
+    starts = hits.selectExpr("*", f"explode({fitted}) AS start")
     place = "struct(width, size, start, start + length + width - 1 AS end)"
     return starts.groupBy("identity").agg(F.expr(f"collect_list({place}) AS places"))
 
@@ -187,7 +192,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
         bits = [1 << bit if bit < 63 else -(1 << 63) for bit in range(block, 64, blocks)]
         flips = (sum(some) for n in range(radius // blocks + 1) for some in combinations(bits, n))
         masks.append(f"{sum(bits)}L")
-        variants.append(f"({masks[-1]} AS mask, array({', '.join(f'{n}L' for n in flips)}) AS flips)")
+        listed = ", ".join(f"{flip}L" for flip in flips)
+        variants.append(f"({masks[-1]} AS mask, array({listed}) AS flips)")
 
     index = items.selectExpr("*", f"inline(array({', '.join(variants)}))")
     index = index.selectExpr("*", "explode(flips) AS flip").selectExpr(
@@ -225,4 +231,5 @@ def _verify(candidates: DataFrame, windows: DataFrame, items: DataFrame) -> Data
         F.expr("sum(matched * weight) AS shared"), F.expr("sum(count - matched) AS surplus")
     )
     union = F.col("item_weight") + F.col("surplus") * weight(F.lit(1))
-    return Lookup(totals, "item").onto(sums, "inner").withColumn("similarity", F.col("shared") / union)
+    weighed = Lookup(totals, "item").onto(sums, "inner")
+    return weighed.withColumn("similarity", F.col("shared") / union)

@@ -16,7 +16,8 @@ def find_copies(docs: DataFrame, prefix_bytes: int = 256, **carried: Column) ->
     grouping is an aggregate, so a huge group of copies is reduced where it is read.
 
     Of equal texts the row with the largest id stays. A null id loses to any other, and of
-    repeated rows exactly one is kept. `carried` adds expressions over the input to the result.
+    repeated rows exactly one is kept. A null text equals the empty one, and an empty table gives no
+    rows. Other columns are ignored, but `carried` adds expressions over the input to the result.
     """
     content = corpus.text().cast("binary")
     outline = F.struct(
@@ -27,7 +28,8 @@ def find_copies(docs: DataFrame, prefix_bytes: int = 256, **carried: Column) ->
 
     extras = [column.alias(name) for name, column in carried.items()]
     rows = docs.select(corpus.doc_id(), outline.alias("outline"), content.alias("content"), *extras)
-    rows = checkpoint(_hash_suspects(rows, suspects).withColumn("row", F.monotonically_increasing_id()))
+    rows = _hash_suspects(rows, suspects)
+    rows = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
 
     hashed = rows.where("digest IS NOT NULL")
     groups = hashed.groupBy("digest").agg(
@@ -57,7 +59,7 @@ def _hash_suspects(rows: DataFrame, suspects: Lookup) -> DataFrame:
     """Replace `content` by its `digest` in the rows that may have a copy, and by null in others."""
     digest = F.unhex(F.sha2("content", 256))
     if not suspects.is_small:
-        # The scan cannot be told which rows these are, and hashing a text costs less than moving it.
+        # The scan cannot be told which rows these are, and hashing costs less than shuffling texts.
         rows, digest = rows.withColumn("content", digest), F.col("content")
     marked = suspects.onto(rows).withColumn("digest", F.when(F.col("suspect"), digest))
     return marked.drop("outline", "content", "suspect")

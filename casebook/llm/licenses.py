@@ -68,7 +68,7 @@ class Scanner:
         self._fingerprints, self._postings = pd.Index(postings, np.uint64), list(postings.values())
 
     def scan(self, texts: pa.Array) -> pa.Array:
-        """The matches of each text. Every gram is looked up, since only the index has to be small."""
+        """The matches of each text. Every gram is looked up; only the index has to be small."""
         words = split_terms(texts)
         hashes, starts = words.hashes(), words.run_starts(GRAM_WORDS)
         found = self._fingerprints.get_indexer(run_hashes(hashes, GRAM_WORDS)[starts])
@@ -90,11 +90,13 @@ class Scanner:
             reach = diagonal + len(template.words) + self._band
             nearby = set(words[max(diagonal - self._band, 0) : reach])
             # Most seeds are chance: too few of the template's words are anywhere in the band.
-            if sum(map(nearby.__contains__, template.words)) / len(template.words) < self._min_coverage:
+            present = sum(word in nearby for word in template.words)
+            if present / len(template.words) < self._min_coverage:
                 continue
             pairs = align(template.words, words, diagonal, self._band)
             coverage = len(pairs) / len(template.words)
-            if coverage >= self._min_coverage and all(_is_whole(run, pairs) for run in template.required):
+            is_named = all(_is_whole(run, pairs) for run in template.required)
+            if is_named and coverage >= self._min_coverage:
                 places = pairs.values()
                 yield _Match(len(pairs), coverage, template.license, min(places), max(places))
 
@@ -110,11 +112,16 @@ def scan_licenses(
     A match has the `license`, the `coverage` of the template's words, and its span in code points
     from `start` up to `end`. Case, punctuation and line breaks do not matter, and inserted or
     missing words may shift the text by up to `band` words. Of overlapping matches the one with
-    the most matched words is reported. A text without a match, or without words, gets empty lists.
+    the most matched words is reported, on a tie the fuller one, then the last license by name.
     `templates` are pairs of a license and a text, as in `license_templates`. Nothing is shuffled.
+
+    A null or empty text gets empty lists. Every row is scanned, also with a null or repeated id;
+    an empty table gives no rows, and other columns are ignored.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(templates, min_coverage, band))
-    scanned = corpus.map_texts(corpus.texts(docs), lambda texts: [scanner.value.scan(texts)], _MATCHES)
+    scanned = corpus.map_texts(
+        corpus.texts(docs), lambda texts: [scanner.value.scan(texts)], _MATCHES
+    )
     return scanned.selectExpr(
         "doc_id", "sort_array(array_distinct(matches.license)) AS licenses", "matches"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm import corpus, tagger
 from casebook.llm.tagger import OUTSIDE, Span, Tagger
-from casebook.operators.ordering import top_per_group
+from casebook.sources.workspace import checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = TAGS = range(1, len(KINDS) + 1)
@@ -42,7 +42,10 @@ _DIGITS = {IP: range(4, 13), CARD: range(12, 20), PHONE: range(9, 16)}
 
 # Ways of writing the same datum, as a pattern and its replacements.
 _RESPELLINGS = {
-    EMAIL: [("@", ("[at]", " [at] ", "(at)", " (at) ", " @ ")), (r"\.(?=\w+$)", ("[dot]", " dot "))],
+    EMAIL: [
+        ("@", ("[at]", " [at] ", "(at)", " (at) ", " @ ")),
+        (r"\.(?=\w+$)", ("[dot]", " dot ")),
+    ],
     IP: [(r"\.", ("[.]",))],
     CARD: [(r"(\d{4})[ -]?(?=\d)", (r"\1 ", r"\1-", r"\1"))],
     PHONE: [(r"^\+\d{1,3}\D", ("",)), ("[()]", ("",)), ("[ -]", ("-", ".", " "))],
@@ -52,7 +55,8 @@ _RESPELLINGS = {
 _HARMLESS = (
     *("9", "99", "999", "9999", "99999", "999999", "9.9", "9.9.9", "99.99", "9,999,999", "99%"),
     *("9999-99-99", "99/99/9999", "99.99.9999", "99:99:99", "9999-9999", "(9999)", "[99]", "+99"),
-    *("9999-99-99 99:99", "9 99 9 99 99 9", "$999.99", "(f)", "@ffff", "f" * 16, "f" * 32, "f" * 40),
+    *("9999-99-99 99:99", "9 99 9 99 99 9", "$999.99", "(f)", "@ffff"),
+    *("f" * 16, "f" * 32, "f" * 40),
 )
 
 _CONTEXT = 64
@@ -82,8 +86,10 @@ def find_personal_data(docs: DataFrame, model: Tagger | None) -> DataFrame:
     A span has a `kind`, code points from `start` up to `end`, and says whether it was found
     `by_pattern`. All spans of the patterns stay. Those of the tagger are added where they touch
     none of these and suit their kind: an address has an "at", and a number stands alone and has
-    about the right count of digits. Without a model only the patterns run. An empty or null text
-    has no spans. Nothing is shuffled.
+    about the right count of digits. Without a model only the patterns run. Nothing is shuffled.
+
+    A null or empty text has no spans. Every row is searched, also with a null or repeated id; an
+    empty table gives no rows, and other columns are ignored.
     """
     return corpus.map_texts(corpus.texts(docs), lambda texts: [_spans(texts, model)], _SPANS)
 
@@ -101,10 +107,13 @@ def redact(docs: DataFrame, model: Tagger | None) -> DataFrame:
 def label_by_patterns(docs: DataFrame) -> DataFrame:
     """Each `text` with the `spans` of the patterns, for a corpus that nobody has labelled."""
     copied = docs.select(corpus.text().alias("copy"), corpus.text().alias("text"))
-    return corpus.map_texts(copied, lambda texts: [_spans(texts, None)], _SPANS).toDF("text", "spans")
+    labelled = corpus.map_texts(copied, lambda texts: [_spans(texts, None)], _SPANS)
+    return labelled.toDF("text", "spans")
 
 
-def fit(labelled: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, **training) -> Tagger | None:
+def fit(
+    labelled: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, **training
+) -> Tagger | None:
     """Train a tagger on rows of `text` and `spans` (`kind`, `start`, `end`); None without spans.
 
     Spark picks up to `examples_per_kind` distinct spans of each kind by their hash, and as many
@@ -112,17 +121,16 @@ def fit(labelled: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIND, **train
     number into such a snippet, so the tagger learns the shape of a datum and not one pattern.
     `training` goes to `tagger.train`.
     """
-    start = f"pmod(xxhash64(text), greatest(length(text) - {_CONTEXT}, 1)) + 1"
-    plain = f"array(('plain' AS kind, substring(text, int({start}), {_CONTEXT}) AS example))"
+    start = f"int(pmod(xxhash64(text), greatest(length(text) - {_CONTEXT}, 1))) + 1"
+    plain = f"array(('plain' AS kind, substring(text, {start}, {_CONTEXT}) AS example))"
     cut = f"substring(text, int(s.start + 1), int(least(s.end - s.start, {_CONTEXT})))"
-    examples = labelled.selectExpr(
-        f"inline(if(size(spans) > 0, transform(spans, s -> (s.kind AS kind, {cut} AS example)), {plain}))"
-    )
-    examples = examples.where(F.col("kind").isin("plain", *KINDS) & (F.col("example") != ""))
-    sample = top_per_group(examples.distinct(), ["kind"], [F.xxhash64("example")], examples_per_kind)
-    by_kind: dict[str, list[str]] = {}
-    for row in sorted(sample.collect()):
-        by_kind.setdefault(row.kind, []).append(row.example)
+    data = f"transform(spans, s -> (s.kind AS kind, {cut} AS example))"
+    examples = labelled.selectExpr(f"inline(if(size(spans) > 0, {data}, {plain}))")
+    examples, by_kind = checkpoint(examples.where("example != ''").distinct()), {}
+    for kind in ("plain", *KINDS):
+        own = examples.where(examples.kind == kind).orderBy(F.xxhash64("example"))
+        if sample := own.take(examples_per_kind):
+            by_kind[kind] = [row.example for row in sample]
     snippets = by_kind.pop("plain", [""])
     values = {TAGS[KINDS.index(kind)]: examples for kind, examples in by_kind.items()}
     return train_on(values, snippets, **training) if values else None
@@ -148,7 +156,8 @@ def _training_window(
         tag = random.choice([OUTSIDE, OUTSIDE, *values])
         value = _respelt(tag, random.choice(values[tag]), random) if tag else _harmless(random)
         plain = random.choice(snippets)[random.randrange(_CONTEXT) :][: random.randrange(_CONTEXT)]
-        opening, closing = random.choice(["", "", "", "", '"', "("]), random.choice(["", "", *'.,!")'])
+        opening = random.choice(["", "", "", "", '"', "("])
+        closing = random.choice(["", "", *'.,!")'])
         before = plain + random.choice("    \n") + opening
         if len(text + before + value) > _CONTEXT:
             value = ""
@@ -186,12 +195,12 @@ def _digits(text: str) -> str:
 
 def _spans(texts: pa.Array, model: Tagger | None) -> pa.Array:
     strings, may_match = texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-    found = []
-    for text, searched, tagged in zip(strings, may_match, model.spans(strings) if model else repeat(())):
+    tagged, found = model.spans(strings) if model else repeat(()), []
+    for text, searched, proposed in zip(strings, may_match, tagged):
         base = sorted(pattern_spans(text)) if searched else []
-        spans = [(*span, True) for span in base] + [(*span, False) for span in _added(text, base, tagged)]
-        spans.sort(key=lambda span: (span[0], span[2]))
-        found.append([(KINDS[tag - 1], start, end, by_pattern) for start, end, tag, by_pattern in spans])
+        by_pattern = dict.fromkeys(base, True) | dict.fromkeys(_added(text, base, proposed), False)
+        in_order = sorted(by_pattern, key=lambda span: (span.start, span.tag))
+        found.append([(KINDS[s.tag - 1], s.start, s.end, by_pattern[s]) for s in in_order])
     return pa.array(found, pa.list_(_SPAN_TYPE))
 
 

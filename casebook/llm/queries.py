@@ -150,4 +150,4 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeats(read(spark, data_dir, "documents"), window=50)
     # One space between words; the pattern skips the single spaces that are right already.
     spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2(spaced, 256)).drop("text")

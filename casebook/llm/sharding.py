@@ -34,11 +34,8 @@ class Shard:
 
 def even_tree(shards: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
     """Shards of equal weight, numbered from 0, that fill one rack and region after the other."""
-    racks = (number // shards_per_rack for number in range(shards))
-    return [
-        Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
-        for number, rack in enumerate(racks)
-    ]
+    sizes = shards_per_rack * racks_per_region, shards_per_rack
+    return [Shard(*(f"from-{n - n % size}" for size in sizes), n) for n in range(shards)]
 
 
 def grown(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
@@ -47,7 +44,7 @@ def grown(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
     The shard opens a region of its own, so the weight of no existing subtree changes.
     """
     number = max(shard.number for shard in tree) + 1
-    return [*tree, Shard(f"region-of-{number}", f"rack-of-{number}", number, weight)]
+    return [*tree, Shard(f"from-{number}", f"from-{number}", number, weight)]
 
 
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
@@ -80,8 +77,11 @@ def assign_shards(
 
     The key is the id unless another is given; the text as key keeps copies together. Slots follow
     a hash of the id and then of the text, so a shard is shuffled, and the same in every run.
-    Repeated rows get neighbouring slots. The rows of a shard are numbered by many tasks.
-    `carried` adds expressions over the input to the result.
+    The rows of a shard are numbered by many tasks.
+
+    Repeated rows get neighbouring slots, a null id is an id like any other, and a null text is
+    empty. An empty table gives no rows. Other columns are ignored, but `carried` adds expressions
+    over the input to the result.
     """
     placed = docs.select(
         corpus.identity().alias("identity"),

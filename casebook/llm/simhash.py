@@ -56,6 +56,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     Fingerprints that differ in at most `radius` bits are linked, and a group is all that links
     reach. Its id is its smallest `doc_id`, null only if it has no other. That row is kept; if ids
     tie, exactly one is. Equal fingerprints are compared once, however many rows have them.
+
+    Null and blank texts have the fingerprint zero and so form a group. An empty table gives no
+    rows, and other columns are ignored.
     """
     return _groups(docs, shingle_words, radius).drop("identity")
 
@@ -75,52 +78,56 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     """
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits")
-    cells = distinct.count() // (TILE_SIZE * _TILES_PER_CELL) + 1
-    masks = np.array(
-        [sum(1 << bit for bit in range(band, 64, radius + 1)) for band in range(radius + 1)], "<u8"
-    )
-    cell_by_band = [
-        F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(cells)) + band * cells
-        for band, mask in enumerate(masks.view("<i8").tolist())
-    ]
-    placed = distinct.select("fingerprint", F.explode(F.array(*cell_by_band)).alias("cell"))
-    placed = placed.selectExpr("fingerprint", "struct(cell, bit_count(fingerprint) AS ones) AS stack")
-
-    # A stack is the fingerprints of a cell with one population count; it is dealt into tiles.
+    placed = _in_stacks(distinct, radius)
     heights = placed.groupBy("stack").agg(F.ceil(F.count("*") / TILE_SIZE).alias("height"))
     stacks = Lookup(heights, "stack")
     tile = F.expr("struct(stack, pmod(xxhash64(fingerprint), height) AS layer) AS tile")
     tiles = stacks.onto(placed, "inner").groupBy(tile).agg(F.collect_list("fingerprint"))
     tiles = checkpoint(tiles.toDF("tile", "members"))
 
-    nearby = F.expr(f"explode(sequence(tile.stack.ones, tile.stack.ones + {radius})) AS ones")
-    wanted = tiles.select("*", nearby).withColumn("stack", F.struct("tile.stack.cell", "ones"))
-    wanted = stacks.onto(wanted, "inner").selectExpr("*", "explode(sequence(0, height - 1)) AS layer")
-    wanted = wanted.withColumn("other", F.struct("stack", "layer")).where("tile <= other")
-    pairs = wanted.join(tiles.toDF("other", "others").hint("shuffle_hash"), "other")
-    return pairs.select("members", "others").mapInArrow(
-        partial(_compare_tiles, radius=radius), "node long, root long"
+    counts = F.expr(f"explode(sequence(tile.stack.ones, tile.stack.ones + {radius})) AS ones")
+    nearby = tiles.select("*", counts).withColumn("stack", F.struct("tile.stack.cell", "ones"))
+    return (
+        stacks.onto(nearby, "inner")
+        .selectExpr("*", "explode(sequence(0, height - 1)) AS layer")
+        .withColumn("other", F.struct("stack", "layer"))
+        .where("tile <= other")
+        .join(tiles.toDF("other", "others").hint("merge"), "other")
+        .select("members", "others")
+        .mapInArrow(partial(_compare_tiles, radius=radius), "node long, root long")
     )
 
 
+def _in_stacks(distinct: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint with its `stack` in every band: its cell and its population count."""
+    cells, bands = distinct.count() // (TILE_SIZE * _TILES_PER_CELL) + 1, radius + 1
+    masks = [sum(1 << bit for bit in range(band, 64, bands)) for band in range(bands)]
+    cell_by_band = [
+        F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(cells)) + band * cells
+        for band, mask in enumerate(np.array(masks, np.uint64).view(np.int64).tolist())
+    ]
+    placed = distinct.select("fingerprint", F.explode(F.array(*cell_by_band)).alias("cell"))
+    return placed.selectExpr("fingerprint", "(cell, bit_count(fingerprint) AS ones) AS stack")
+
+
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     rows = corpus.map_texts(
         docs.select(corpus.identity().alias("identity"), corpus.text().alias("text")),
         lambda texts: [pa.array(fingerprints(texts, shingle_words))],
         "fingerprint long",
     )
-    rank = "struct(isnull(identity.doc_id) AS unnamed, identity, monotonically_increasing_id() AS row)"
+    rank = "(isnull(identity.doc_id) AS unnamed, identity, monotonically_increasing_id() AS row)"
     rows = checkpoint(rows.selectExpr("fingerprint", f"{rank} AS rank"))
-    distinct = checkpoint(
-        rows.groupBy("fingerprint").agg(F.min("rank").alias("rank"), F.count("*").alias("size"))
-    )
+    best = F.min("rank").alias("rank")
+    distinct = checkpoint(rows.groupBy("fingerprint").agg(best, F.count("*").alias("size")))
     components = connected_components(link_fingerprints(distinct.select("fingerprint"), radius))
     linked = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     linked = checkpoint(linked.withColumn("component", F.coalesce("component", "fingerprint")))
 
-    groups = linked.groupBy("component").agg(F.min("rank").alias("keeper"), F.sum("size").alias("size"))
-    members = Lookup(groups.where("size > 1"), "component").onto(linked.drop("rank", "size"), "inner")
-    judged = Lookup(members.drop("component"), "fingerprint").onto(rows)
+    groups = linked.groupBy("component").agg(best.alias("keeper"), F.sum("size").alias("size"))
+    shared = Lookup(groups.where("size > 1"), "component")
+    members = shared.onto(linked.drop("rank", "size"), "inner").drop("component")
+    judged = Lookup(members, "fingerprint").onto(rows)
     return judged.withColumn("keeper", F.coalesce("keeper", "rank")).selectExpr(
         "rank.identity.doc_id",
         "fingerprint",

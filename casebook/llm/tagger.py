@@ -6,7 +6,7 @@ softsign `x / (1 + |x|)`, which costs a fraction of a hyperbolic tangent. Arrays
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,8 @@ OVERLAP = 48
 
 # ASCII letters are read without case and all digits alike; one symbol stands for the rest of
 # Unicode. Beyond its ends a text reads as line feeds.
-_SYMBOLS = np.frombuffer(bytes(range(129)).lower().translate(bytes.maketrans(b"123456789", b"0" * 9)), np.uint8)
+_DIGITS_ALIKE = bytes.maketrans(b"123456789", b"000000000")
+_SYMBOLS = np.frombuffer(bytes(range(129)).lower().translate(_DIGITS_ALIKE), np.uint8)
 _PADDING = ord("\n")
 
 _WINDOWS_AT_ONCE = 1024
@@ -53,7 +54,10 @@ class Tagger:
     transitions: np.ndarray  # tag, next tag
 
     @classmethod
-    def untrained(cls, tags: int, hidden: int, embedded: int, random: np.random.Generator) -> "Tagger":
+    def untrained(
+        cls, tags: int, hidden: int, embedded: int, random: np.random.Generator
+    ) -> "Tagger":
+        """Random weights, with forget gates that start out remembering for different times."""
         recurrence = random.normal(0, 0.4, (2, 4 * hidden, hidden + embedded + 1))
         recurrence[:, hidden : 2 * hidden, -1] = np.linspace(0, 6, hidden)
         weights = (
@@ -87,7 +91,8 @@ class Tagger:
         owners = origins.searchsorted(places[firsts], "right") - 1
         starts, sizes = places[firsts] - origins[owners], np.diff(firsts, append=len(places))
         found = [[] for _ in texts]
-        for owner, *span in np.column_stack([owners, starts, starts + sizes, tags[firsts]]).tolist():
+        table = np.column_stack([owners, starts, starts + sizes, tags[firsts]])
+        for owner, *span in table.tolist():
             found[owner].append(Span(*span))
         return found
 
@@ -179,7 +184,8 @@ class Tagger:
         windows = sliding_window_view(stream, STRIDE + OVERLAP)[::STRIDE]
         tail = np.zeros((OVERLAP, len(self.bias), 1), _FLOAT)
         for batch in np.array_split(np.arange(len(windows)), len(windows) // _WINDOWS_AT_ONCE + 1):
-            scores, tails = np.split(self.emissions(windows[batch].T.astype(np.intp, "C")), [STRIDE])
+            symbols = windows[batch].T.astype(np.intp, "C")
+            scores, tails = np.split(self.emissions(symbols), [STRIDE])
             earlier, tail = np.split(np.concatenate([tail, tails], axis=2), [-1], axis=2)
             scores[:OVERLAP] = fade * scores[:OVERLAP] + (1 - fade) * earlier
             window, time = np.nonzero(((scores[:, 1:] + gain).max(axis=1) >= scores[:, OUTSIDE]).T)
@@ -216,12 +222,14 @@ def train(
     """Fit a tagger with Adam on batches of (time, window) symbols and their tags."""
     random = np.random.default_rng(seed)
     tagger = Tagger.untrained(tags, hidden, embedded, random)
-    means, squares = ([np.zeros_like(each) for each in astuple(tagger)] for _ in range(2))
+    arrays = list(vars(tagger).values())
+    means, squares = ([np.zeros_like(each) for each in arrays] for _ in range(2))
     for step in range(1, steps + 1):
         gradients = tagger.gradients(*draw_batch(random))[1]
         norm = np.sqrt(sum((each**2).sum() for each in gradients)) + 1e-12
-        pace = rate * min(1, 2 * (1 - step / steps) + 0.02) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for weights, gradient, mean, square in zip(vars(tagger).values(), gradients, means, squares):
+        decay = min(1, 2 * (1 - step / steps) + 0.02)
+        pace = rate * decay * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for weights, gradient, mean, square in zip(arrays, gradients, means, squares):
             mean += 0.1 * (gradient / norm - mean)
             square += 0.01 * ((gradient / norm) ** 2 - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-6)
@@ -245,7 +253,8 @@ def _crf_loss(
     """The negative log-likelihood of the tags and its gradients, by the forward-backward method."""
     scores = scores - scores.max(axis=1, keepdims=True)
     weights, moves = np.exp(scores), np.exp(transitions)
-    forward, backward, sums = np.empty_like(scores), np.ones_like(scores), np.empty_like(scores[:, :1])
+    forward, backward = np.empty_like(scores), np.ones_like(scores)
+    sums = np.empty_like(scores[:, :1])
     for time, weight in enumerate(weights):
         reached = weight * (moves.T @ forward[time - 1] if time else 1)
         sums[time] = reached.sum(axis=0)

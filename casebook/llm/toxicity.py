@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from casebook.llm import corpus
 from casebook.llm.words import Words, bounds_of, pair_hashes, run_hashes, split_terms
-from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
 # The labelled text of each class that a model is fitted on. It bounds the size of the model.
@@ -112,12 +111,15 @@ def fit(
 ) -> ToxicityModel:
     """Learn from the texts whose `doc_id` has a 0 or 1 in `column` of `labels`; 1 wins a conflict.
 
-    A class with over `training_bytes` of text is sampled down to that by a hash of the id. Of
+    A class with over `training_bytes` of text is sampled down to that by a hash of the text. Of
     copies and near copies only one counts, since they are not separate evidence. The counting runs
     in Spark. If nothing tells the classes apart, all texts get the smoothed share of toxic labels,
     which without labels is under the threshold.
     """
-    examples = _examples(corpus.label_lookup(labels, column), docs, training_bytes)
+    labelled = corpus.label_lookup(labels, column).onto(corpus.texts(docs), "inner")
+    sizes = labelled.groupBy("label").agg(F.sum(F.octet_length("text") + _ROW_BYTES)).collect()
+    shares = {True: 1.0, False: 1.0} | {label: min(training_bytes / n, 1.0) for label, n in sizes}
+    examples = _examples(labelled, shares)
     alphabet = Alphabet(pd.Index(_telling_terms(examples)))
 
     def bigrams_and_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +128,22 @@ def fit(
     bigrams, *counts = _count_by_class(examples, bigrams_and_texts).toArrow().sort_by("key").columns
     model = ToxicityModel(alphabet, KneserNey(len(alphabet), np.array(bigrams), np.array(counts)))
 
-    judged = corpus.map_texts(examples, lambda texts: [pa.array(model.log_ratios(texts))], "ratio double")
-    is_toxic, ratios = judged.dropna().toArrow().sort_by("label").sort_by("ratio").columns
-    slope, intercept = _logistic_fit(np.array(ratios), np.array(is_toxic))
-    return replace(model, slope=slope, intercept=intercept)
+    def compare(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array(model.log_ratios(texts))]
+
+    judged = corpus.map_texts(examples, compare, "ratio double").dropna().toArrow()
+    is_toxic, ratios = map(np.array, judged.sort_by("label").sort_by("ratio").columns)
+    slope, intercept = _logistic_fit(ratios, is_toxic)
+    # The classes were sampled at different rates, which shifts the odds by their ratio.
+    return replace(model, slope=slope, intercept=intercept - np.log(shares[True] / shares[False]))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's `doc_id`, `score` and `predicted` label, from its whole text and nothing else."""
+    """Each row's `doc_id`, `score` and `predicted` label, from its whole text and nothing else.
+
+    A null or empty text scores 0. Rows with null or repeated ids are scored like any other, an
+    empty table gives no rows, and other columns are ignored.
+    """
     scored = docs.select(corpus.doc_id(), _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
@@ -149,18 +159,16 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         pieces = corpus.pieces([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([[], *(shared.value.scores(each["text"]) for each in pieces)]))
+        scores = [shared.value.scores(piece["text"]) for piece in pieces]
+        return pa.array(np.concatenate([[], *scores]))
 
     return toxicity(corpus.text())
 
 
-def _examples(labels: Lookup, docs: DataFrame, training_bytes: int) -> DataFrame:
-    """The `label` and `text` of the sample, with one text for each least shingle hash."""
-    labelled = labels.onto(corpus.texts(docs), "inner")
-    sizes = dict(labelled.groupBy("label").agg(F.sum(F.octet_length("text") + _ROW_BYTES)).collect())
-    toxic, ordinary = (training_bytes / sizes.get(label, 1) for label in (True, False))
-    share = F.when(F.col("label"), toxic).otherwise(ordinary)
-    sample = labelled.where(corpus.uniform(F.col("doc_id")) < share)
+def _examples(labelled: DataFrame, shares: dict[bool, float]) -> DataFrame:
+    """The `label` and `text` of each class's share, with one text for each least shingle hash."""
+    share = F.when(F.col("label"), shares[True]).otherwise(shares[False])
+    sample = labelled.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53) < share)
     signed = corpus.map_texts(
         sample.selectExpr("label", "text", "text AS example"), _least_shingles, "signature long"
     )

@@ -18,7 +18,7 @@ Document = tuple[int | None, str | None]
 # Names that the operators use for columns of their own.
 CLASHING = (
     *("identity", "row", "kept", "score", "label", "fingerprint", "digest", "shard", "words"),
-    *("block", "position", "content", "size", "some", "spans", "token_ids", "_shards", "a.b`c"),
+    *("block", "position", "content", "size", "one_stays", "token_ids", "_shards", "a.b`c"),
 )
 
 _SCHEMAS = {
@@ -64,7 +64,8 @@ def corpus_folder(folder: Path, **tables: Iterable[tuple]) -> str:
     """A folder with the three tables of a corpus; those not given are empty."""
     for name, columns in _SCHEMAS.items():
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

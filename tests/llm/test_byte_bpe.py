@@ -22,7 +22,9 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 

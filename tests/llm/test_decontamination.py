@@ -30,7 +30,7 @@ def brute_force(docs, items, width: int, threshold: float) -> dict[tuple, float]
     frequency = Counter(shingle for wanted in bags for shingle in wanted)
 
     def weight(shingles: Counter) -> float:
-        return sum(n * math.log1p(len(items) / frequency[shingle]) for shingle, n in shingles.items())
+        return sum(math.log1p(len(items) / frequency[shingle]) for shingle in shingles.elements())
 
     def similarity(found: Counter, wanted: Counter) -> float:
         surplus = (found - wanted).total() * math.log1p(len(items))
@@ -58,7 +58,8 @@ def edited_items(seed: int, items: list[tuple], n_docs: int) -> list[tuple]:
 
 
 def test_exactly_the_sample_s_documents_with_an_item_are_flagged(spark, sample):
-    items = [(row["item_id"], " ".join(terms(row["text"]))) for row in read_rows(sample, "benchmark")]
+    stored = read_rows(sample, "benchmark")
+    items = [(row["item_id"], " ".join(terms(row["text"]))) for row in stored]
     expected = []
     for doc_id, text in read_documents(sample):
         spaced = " ".join(terms(text))
@@ -92,8 +93,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
 
 def test_odd_rows_of_both_tables(spark, either_size):
     passage = prose(1, 30)
-    items = [(1, passage), (1, passage), (2, passage.upper()), (None, prose(2, 20)), (3, "Rare pair")]
-    items += [(4, None), (5, " ... "), (1, prose(3, 20))]
+    items = [(1, passage), (1, passage), (2, passage.upper()), (None, prose(2, 20))]
+    items += [(3, "Rare pair"), (4, None), (5, " ... "), (1, prose(3, 20))]
     leaking = [
         (10, f"{prose(4, 30_000)} ({passage.title().replace(' ', ',\n')})"),
         *[(None, f"{prose(2, 20)} and so on")] * 2,

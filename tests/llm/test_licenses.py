@@ -26,7 +26,7 @@ NOTICES = {
 @pytest.fixture(scope="module")
 def scan():
     scanner = Scanner(TEMPLATES)
-    return lambda text: [tuple(match.values()) for match in scanner.scan(pa.array([text]))[0].as_py()]
+    return lambda text: [tuple(m.values()) for m in scanner.scan(pa.array([text]))[0].as_py()]
 
 
 def unmarked(template: str) -> str:
@@ -37,8 +37,8 @@ def test_exactly_the_sample_s_notices_are_found(spark, sample):
     expected = []
     for doc_id, text in read_documents(sample):
         matches = [
-            {"license": NOTICES[match[0]], "coverage": 1.0, "start": match.start(), "end": match.end()}
-            for match in re.finditer("|".join(NOTICES), text)
+            {"license": NOTICES[m[0]], "coverage": 1.0, "start": m.start(), "end": m.end()}
+            for m in re.finditer("|".join(NOTICES), text)
         ]
         expected.append((doc_id, sorted({match["license"] for match in matches}), matches))
     assert_same_rows(queries.license_matches(spark, sample), expected)
@@ -76,7 +76,8 @@ def test_a_notice_must_name_its_license_exactly(scan, text):
 
 def test_odd_rows_and_a_caller_s_own_templates(spark):
     ending = [(1, f"{prose(1, 100_000)} Share it as YOU please")]
-    found = licenses.scan_licenses(documents(spark, ODD + ending), [("Own", "share it as you like")])
+    templates = [("Own", "share it as you like")]
+    found = licenses.scan_licenses(documents(spark, ODD + ending), templates)
     assert_same_rows(
         found.select("doc_id", "licenses", "matches.coverage"),
         [(1, ["Own"], [0.8]), *((doc_id, [], []) for doc_id, _ in ODD)],

@@ -141,9 +141,10 @@ def test_skipping_settled_characters_leaves_the_best_path(seed):
     paths = [(0.0, [OUTSIDE])]
     for scores in net.emissions(window)[OVERLAP:STRIDE, :, 0]:
         paths = [
-            max((total + net.transitions[path[-1], tag] + score, [*path, tag]) for total, path in paths)
+            max((total + net.transitions[to[-1], tag] + score, [*to, tag]) for total, to in paths)
             for tag, score in enumerate(scores)
         ]
     best = max((total + net.transitions[path[-1], OUTSIDE], path) for total, path in paths)[1][1:]
     runs = [(tag, list(run)) for tag, run in groupby(range(len(best)), best.__getitem__) if tag]
-    assert net.spans(["", text, "after"])[1] == [(run[0], run[-1] + 1, tag) for tag, run in runs] != []
+    assert runs
+    assert net.spans(["", text, "after"])[1] == [(run[0], run[-1] + 1, tag) for tag, run in runs]

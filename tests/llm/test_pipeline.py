@@ -1,4 +1,4 @@
-"""The pipeline, and what all jobs have in common. The texts and insults are made up for the tests."""
+"""The pipeline, and what all jobs have in common. Texts and insults are made up for the tests."""
 
 import inspect
 from functools import partial
@@ -53,7 +53,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = corpus_folder(tmp_path)
-    results = run_together(spark, [partial(job, spark, folder) for job in [*JOBS, corpus_pipeline.run]])
+    runs = [partial(job, spark, folder) for job in [*JOBS, corpus_pipeline.run]]
+    results = run_together(spark, runs)
     assert len(results) == 11
     assert all(rows(result) == [] and result.columns[0] == "doc_id" for result in results)
 

@@ -18,7 +18,7 @@ TREE = even_tree(24)
 
 def placements(spark, *trees) -> list[tuple]:
     keys = spark.range(48_000)
-    return rows(keys.select(*(shard_of(keys.id, tree).alias(f"t{i}") for i, tree in enumerate(trees))))
+    return rows(keys.select([shard_of(keys.id, t).alias(f"t{i}") for i, t in enumerate(trees)]))
 
 
 def test_every_row_gets_a_gapless_slot_on_the_shard_of_its_id(spark, tmp_path, as_if_large):

@@ -75,4 +75,5 @@ def test_small_tiles_of_crowded_cells_lose_no_link(spark, monkeypatch, radius):
         start = rng.choice([values[0], rng.choice(values), rng.getrandbits(64)])
         values.append(((start ^ flips) + 2**63) % 2**64 - 2**63)
     distinct = from_rows(spark, zip(set(values)), "fingerprint long")
-    assert groups_of(values, rows(simhash.link_fingerprints(distinct, radius))) == within(values, radius)
+    links = rows(simhash.link_fingerprints(distinct, radius))
+    assert groups_of(values, links) == within(values, radius)

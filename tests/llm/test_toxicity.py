@@ -36,7 +36,8 @@ def test_held_out_documents_are_classified_well(spark):
     data_dir = sample_dir("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in read_rows(data_dir, "labels")}
     scored = rows(queries.toxicity_scores(spark, data_dir))
-    assert all(held == is_held_out(i) and guess == (score >= 0.5) for i, held, score, guess in scored)
+    for doc_id, held_out, score, predicted in scored:
+        assert held_out == is_held_out(doc_id) and predicted == (score >= 0.5) and 0 <= score <= 1
     truth, guess = np.array([(labels[r[0]], r[3]) for r in scored if r[1] and r[0] in labels]).T
     assert guess[truth == 1].mean() > 0.9 and guess[truth == 0].mean() < 0.005
 

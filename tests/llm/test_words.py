@@ -18,7 +18,7 @@ TEXTS = st.lists(st.text("aab \t\n\r\x00\x1fé🙂", max_size=40), max_size=8)
 
 
 def spelt(words) -> list[str]:
-    return [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    return [bytes(words.data[start:end]).decode() for start, end in zip(words.starts, words.ends)]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
@@ -57,7 +57,10 @@ def test_every_block_learns_the_corpus_count_of_each_of_its_words(spark):
         sums = np.bincount(words.text_of, counts, len(batch)).astype(int)
         return pa.table({"doc_id": batch["doc_id"], "total": sums})
 
-    requests = blocks.map(lambda n, batch: tally.ask(n, split_words(batch["text"]).hashes()), REQUESTS)
+    def ask(block, batch):
+        return tally.ask(block, split_words(batch["text"]).hashes())
+
+    requests = blocks.map(ask, REQUESTS)
     found = blocks.join(tally.totals(requests), sum_counts, "doc_id long, total long")
     counts = Counter(word for _, text in docs for word in words_of(text))
     assert_same_rows(found, [(i, sum(map(counts.get, words_of(text)))) for i, text in docs])
