@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm import byte_bpe, decontamination, exact_dedup, queries, simhash, toxicity
 from casebook.plans.inputs import read
+from casebook.sources.paths import file_system_of
 from casebook.sources.workspace import shared_folder, unique_name
 
 
@@ -38,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of what the ids decode to."""
+    """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the ids decoded again."""
     tokenizer = queries.load_tokenizer()
     return byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer).select(
         "doc_id",
@@ -58,12 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is Parquet in a new part of the shared folder."""
+    """Apply the stages to `documents`.
+
+    Each result is written as Parquet to a new part of the shared folder, so a lost executor costs
+    only tasks of the running stage. It is removed once the next result is complete.
+    """
     folder = f"{shared_folder(spark)}/{unique_name('corpus')}"
-    docs = read(spark, sf_dir, "documents")
+    docs, written = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        superseded, written = written, f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        docs = spark.read.parquet(written)
+        if superseded:
+            file_system, made_here = file_system_of(spark, superseded)
+            file_system.delete(made_here, True)
     return docs
 
 
