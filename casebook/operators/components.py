@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size and diameter."""
+"""Connected components of graphs, and roots of forests, of any size and depth."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import Lookup
 from casebook.sources.workspace import checkpoint
 
 # The most edges that a task reduces, and holds in memory, at once.
@@ -45,6 +46,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def with_roots(forest: DataFrame, node: str, parent: str) -> DataFrame:
+    """Add the `root` and `depth` of each node of a forest, in which a root's `parent` is null.
+
+    Every round jumps to the ancestor's ancestor, so the rounds are logarithmic in the depth.
+    """
+    start = {"root": F.coalesce(parent, node), "depth": F.isnotnull(parent).cast("int")}
+    reached, steps = checkpoint(forest.withColumns(start)), 1
+    while not reached.where(F.col("depth") == steps).isEmpty():
+        above = reached.select(node, "root", "depth").toDF("root", "_root", "_depth")
+        jumped = Lookup(above, "root", is_stored=True).onto(reached, "inner")
+        further = {"root": F.col("_root"), "depth": F.expr("depth + _depth")}
+        reached, steps = checkpoint(jumped.withColumns(further).select(reached.columns)), 2 * steps
+    return reached
+
+
 def spanning_stars(
     batches: Iterator[pa.RecordBatch], level: int = 0, chunk_size: int = EDGES_PER_CHUNK
 ) -> Iterator[pa.RecordBatch]:

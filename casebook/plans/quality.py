@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.operators import profiling
+from casebook.operators import dependencies, profiling
 from casebook.operators.cleaning import clean_columns, rows_matching
 from casebook.operators.integrity import stack_labelled
 from casebook.operators.sampling import stratified_sample
 from casebook.operators.sketches import frequent_values
 from casebook.plans.inputs import read, read_all
 from casebook.plans.outputs import deliver
-from casebook.register import audits, linkage, places, profiles, repairs
+from casebook.register import audits, linkage, mentions, places, profiles, repairs
 from casebook.register.cases import cases
 from casebook.register.prepare import clean_rows
 from casebook.register.schema import KEY, MODEL, REJECT_TERMS
@@ -214,6 +214,28 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.label_drift(read(spark, data_dir, "flat_register"))
 
 
+def uncoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the adverse events that a notification's text names but its coded list omits.
+
+    Every count of events misses these. A mention counts even if it is negated, so the list is for
+    a coder to go through.
+    """
+    return mentions.uncoded_events(read(spark, data_dir, "flat_register"))
+
+
+def column_dependencies(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(MODEL.entities)
+) -> DataFrame:
+    """Measure how nearly each column of a table determines each other one.
+
+    A strength near 1 points to a key or a lookup table that the model lacks, and its violations
+    to rows that are probably wrong.
+    """
+    stored = {name: read(spark, data_dir, name, as_found=True) for name in tables}
+    measured = {name: dependencies.column_dependencies(rows) for name, rows in stored.items()}
+    return stack_labelled(measured, "table_name")
+
+
 def vaccine_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find vaccine names that disagree with the usual name of their code.
 

@@ -8,7 +8,7 @@ from casebook.operators.cleaning import drop_matching
 from casebook.operators.counting import most_frequent, share_by, value_counts
 from casebook.plans.inputs import read, read_all
 from casebook.plans.outputs import deliver
-from casebook.register import patients, places, publication, timelines, updates, yearly
+from casebook.register import catchments, patients, places, publication, timelines, updates, yearly
 from casebook.register.prepare import Terms, tally
 from casebook.register.schema import KEY, REJECT_TERMS, REPORT_YEARS, Years
 from casebook.sources.catalog import Database
@@ -92,6 +92,17 @@ def restate_yearly_reports(
     return yearly.restated_reports(old, updates.revised_events(old, feed, reject_terms), years)
 
 
+def yearly_change_drivers(
+    spark: SparkSession, data_dir: str, years: Years = REPORT_YEARS
+) -> DataFrame:
+    """Trace each year's change in volume and severity to vaccines, campaigns, events and states.
+
+    A share can rise because riskier groups are notified more, or because the same groups fare
+    worse. The two call for different responses, and this tells them apart.
+    """
+    return yearly.change_drivers(read(spark, data_dir, "flat_register"), years)
+
+
 def event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the notified adverse events by frequency.
 
@@ -177,6 +188,15 @@ def place_rollup_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.place_rollup_rates(*read_all(spark, data_dir, "localidade", "municipios"))
 
 
+def referral_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group towns by where their residents' cases are mostly notified when not at home.
+
+    Rates by notifying town are too high in such centres and too low around them; rates by
+    catchment area are not.
+    """
+    return catchments.referral_catchments(*read_all(spark, data_dir, "localidade", "municipios"))
+
+
 def monthly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the number of notifications month by month.
 

@@ -1,6 +1,6 @@
-"""The four yearly reports: volume, severity, severe share and action on the schedule.
+"""The four yearly reports (volume, severity, severe share, action taken) and their changes.
 
-Each takes typed events: either the rows of the event table or a `tally` of the raw register.
+Each report takes typed events: either the rows of the event table or a `tally` of the raw register.
 Volume counts rows, while the others count the rows that have a notification number.
 """
 
@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.measures import percent_of, within_years
+from casebook.functions.text import null_if_missing
 from casebook.operators.counting import widen
 from casebook.operators.integrity import stack_labelled
-from casebook.register.cases import is_severe
+from casebook.operators.joins import with_group_totals
+from casebook.register.cases import case_counts, is_severe
+from casebook.register.prepare import suspect_key, typed_rows
 from casebook.register.schema import KEY, REPORT_YEARS, Years
 from casebook.sources.workspace import checkpoint
 
+# What a change from year to year is traced to: vaccine, campaign, adverse event and state.
+FACTORS = ("ds_imuno", "ds_estrategia_imuno", "ds_evento_adverso", "no_estado_notificacao")
+
 
 def annual_volume(events: DataFrame) -> DataFrame:
     """Notifications in every year, newest first and the unknown year last."""
@@ -98,6 +104,48 @@ def restated_reports(old: DataFrame, new: DataFrame, years: Years = REPORT_YEARS
     return stack_labelled(sides, "side").groupBy("report", "ano", "label").agg(*values)
 
 
+def change_drivers(raw: DataFrame, years: Years = REPORT_YEARS) -> DataFrame:
+    """Split each year's change of the severe percentage among the values of each factor.
+
+    A row's value is the first item of its cell. `mix_effect` comes from the value's share of the
+    rows, and `rate_effect` from its own severe percentage (Kitagawa, 1955); together they add up
+    to the whole change. Both are null if either year has no rows.
+    """
+    keyed = raw.where(null_if_missing(KEY).isNotNull())
+    chosen = keyed.select(suspect_key(), "dt_notificacao", "ds_encerramento_grave", *FACTORS)
+    values = ", ".join(f"'{name}', lower(get({name}, 0))" for name in FACTORS)
+    counts = checkpoint(
+        _within(typed_rows(chosen, FACTORS), (years[0] - 1, years[1]))
+        .withColumn("severe", is_severe())
+        .selectExpr("ano", "severe", f"stack({len(FACTORS)}, {values}) AS (factor, value)")
+        .groupBy("ano", "factor", "value")
+        .agg(*case_counts())
+    )
+    cells = ("casos", "graves", "casos_before", "graves_before")
+    sides = "stack(2, ano, casos, graves, 0L, 0L, ano + 1, 0L, 0L, casos, graves)"
+    compared = (
+        counts.selectExpr("factor", "value", f"{sides} AS (ano, {', '.join(cells)})")
+        .where(F.col("ano").between(*years))
+        .groupBy(F.struct("ano", "factor").alias("whole"), "value")
+        .agg(*(F.sum(name).alias(name) for name in cells))
+    )
+    totals = {"now": F.sum("casos"), "before": F.sum("casos_before")}
+    shares = with_group_totals(compared, "whole", "value", **totals).selectExpr(
+        "*",
+        "try_divide(casos, now) AS w1",
+        "try_divide(casos_before, before) AS w0",
+        "try_divide(100 * graves, casos) AS r1",
+        "try_divide(100 * graves_before, casos_before) AS r0",
+    )
+    return shares.selectExpr(
+        "whole.*",
+        "value",
+        *cells,
+        "(w1 - w0) * (coalesce(r1, r0) + coalesce(r0, r1)) / 2 AS mix_effect",
+        "coalesce(r1 - r0, 0) * (w1 + w0) / 2 AS rate_effect",
+    )
+
+
 def _weighted(events: DataFrame) -> DataFrame:
     """Events with their year and the weights of a tally."""
     weights = () if "n_rows" in events.columns else ("1 AS n_rows", f"nvl2({KEY}, 1, 0) AS n_keyed")
