@@ -25,6 +25,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEY_BYTES = 256 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_FILTER_ADDRESS_BITS = 20
 _SAMPLED_ROWS_PER_SHARD = 100
 _GROUP_SALTS = 1024
 
@@ -40,7 +41,8 @@ class Side:
 class Lookup:
     """A table with few rows per key, computed once and measured, to be joined to a large one.
 
-    It is broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted.
+    It is broadcast if it is small. Otherwise both sides are shuffled and hot keys are salted, and
+    where rows without a match are dropped anyway, a filter drops most of them before the shuffle.
     """
 
     def __init__(self, table: DataFrame, key: str, is_stored: bool = False) -> None:
@@ -52,8 +54,21 @@ class Lookup:
         """Join the table to `rows`; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
+        if how in ("inner", "left_semi"):
+            rows = self._sieved(rows)
         return salted_join(self.key, many_per_key(rows, self.key), one_per_key(self.table), how=how)
 
+    def _sieved(self, rows: DataFrame) -> DataFrame:
+        """The rows that pass a Bloom filter of the keys, whose size is fixed."""
+        if dict(rows.dtypes)[self.key] != dict(self.table.dtypes)[self.key]:
+            return rows
+        hashed = f"xxhash64({quoted(self.key)})"
+        word = F.expr(f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS}) AS _word")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (0, 6, 12))
+        words = self.table.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        tested = rows.select("*", word).join(F.broadcast(words), "_word")
+        return tested.where(f"(({bits}) & ~_bits) = 0").drop("_word", "_bits")
+
 
 def find_hot_keys(frame: DataFrame, key: str, distinct: bool = False) -> DataFrame | None:
     """A table of every `_hot_key`, null included, and the `_shards` it needs; None without any.
