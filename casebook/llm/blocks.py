@@ -4,9 +4,13 @@ A row per token would shuffle many times the corpus. Instead the corpus is packe
 A block adds up its own keys and sends each distinct one to a bucket, sorted and delta-coded in a
 few bytes. The bucket answers with the corpus totals in the same order, and the answers are joined
 to their blocks. However frequent a key is, its bucket gets it at most once from each block.
+
+With very many buckets a block would have hardly a key for each. Requests then go through relays,
+which merge those of many blocks for a range of buckets and ask on as if they were blocks.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,12 +26,14 @@ from casebook.sources.workspace import checkpoint
 # The text in a block. A task needs about 25 times as much memory to work on it.
 BLOCK_BYTES = 8 << 20
 
-# `Tally.totals` addresses each bucket's summary to this block, which does not exist.
-SUMMARY = -1
+# The most buckets that blocks ask directly. Results do not depend on it.
+MAX_DIRECT_BUCKETS = 1 << 14
 
 REQUESTS = "bucket long, block long, size long, keys binary, counts binary"
 _ANSWERS = "tally string, bucket long, block long, counts binary, summary array<long>"
 
+Summary = Callable[[np.ndarray], list[int]]
+
 _VARINT_LIMITS = np.array([1 << 7 * n for n in range(1, 10)], np.uint64)
 
 
@@ -87,59 +93,99 @@ class Tally:
     def ask(self, block: int, keys: np.ndarray, *weights: np.ndarray) -> pa.Table:
         """A block's requests. The first sum counts occurrences, and the others add `weights`."""
         distinct, which = self._distinct(keys)
-        counts = [np.bincount(which, each, len(distinct)) for each in (None, *weights)]
-        leading = distinct << 64 - self.key_bits >> 32
-        buckets, starts, sizes = np.unique(
-            (leading * self.buckets >> 32).view(np.int64), return_index=True, return_counts=True
+        return self._requests(block, distinct, _sum_by(which, [None, *weights]), self._fan_out)
+
+    def totals(self, requests: DataFrame, summarise: Summary | None = None) -> DataFrame:
+        """The answers to all requests.
+
+        What `summarise` makes of each bucket's sums is the `summary` of a row for a negative block.
+        """
+        fan_out = self._fan_out
+        if fan_out == self.buckets:
+            return self._answered(requests, summarise)
+
+        def ask_on(asked: pa.Table) -> pa.Table:
+            distinct, _, sums = self._merged(asked)
+            return self._requests(asked["relay"][0].as_py(), distinct, sums, fan_out**2)
+
+        def answer_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            if not len(asked):
+                return answers
+            return self._answers(asked, self._sums(answers)[self._merged(asked)[1]])
+
+        relay = F.expr(f"bucket * {fan_out} + pmod(xxhash64(block), {fan_out})")
+        relays = requests.withColumn("relay", relay).groupBy("relay")
+        answers = self._answered(relays.applyInArrow(ask_on, REQUESTS), summarise)
+        return relays.cogroup(answers.groupBy("block")).applyInArrow(answer_back, _ANSWERS)
+
+    def look_up(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+        """The sums, one row per column, for the very keys that the block asked about."""
+        return self._sums(answers).view(np.int64).T[:, self._distinct(keys)[1]]
+
+    @property
+    def _fan_out(self) -> int:
+        is_direct = self.buckets <= MAX_DIRECT_BUCKETS
+        return self.buckets if is_direct else math.ceil(math.sqrt(self.buckets))
+
+    def _distinct(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(keys >> 64 - self.key_bits, return_inverse=True)
+
+    def _requests(self, block: int, keys: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
+        """Cut sorted keys and their sums into a row for each bucket, which is a range of keys."""
+        leading = keys << 64 - self.key_bits >> 32
+        numbers, starts, sizes = np.unique(
+            (leading * buckets >> 32).view(np.int64), return_index=True, return_counts=True
         )
-        steps = np.diff(distinct, prepend=np.uint64(0))
-        steps[starts] = distinct[starts]
-        interleaved = np.stack(counts, axis=1, dtype=np.uint64, casting="unsafe").ravel()
+        steps = np.diff(keys, prepend=np.uint64(0))
+        steps[starts] = keys[starts]
         return pa.table(
             {
-                "bucket": buckets,
-                "block": np.full(len(buckets), block),
+                "bucket": numbers,
+                "block": np.full(len(numbers), block),
                 "size": sizes,
                 "keys": _to_varints(steps, sizes),
-                "counts": _to_varints(interleaved, sizes * self.columns),
+                "counts": _to_varints(sums.ravel(), sizes * self.columns),
             }
         )
 
-    def totals(
-        self, requests: DataFrame, summarise: Callable[[np.ndarray], list[int]] | None = None
-    ) -> DataFrame:
-        """The answers to all requests, and what `summarise` makes of each bucket's sums."""
-
+    def _answered(self, requests: DataFrame, summarise: Summary | None) -> DataFrame:
         def answer(asked: pa.Table) -> pa.Table:
-            sizes, steps = asked["size"].to_numpy(), _from_varints(asked["keys"])
-            keys, starts = steps.cumsum(), bounds_of(sizes)[:-1]
-            keys -= np.repeat(keys[starts] - steps[starts], sizes)
-            which = np.unique(keys, return_inverse=True)[1]
-            counts = _from_varints(asked["counts"]).reshape(-1, self.columns)
-            sums = np.stack([np.bincount(which, each) for each in counts.T], 1).astype(np.uint64)
-            answers = {
+            _, which, sums = self._merged(asked)
+            answers = self._answers(asked, sums[which])
+            if summarise is None:
+                return answers
+            summary = {"block": -1 - asked["bucket"][0].as_py(), "summary": summarise(sums)}
+            return pa.concat_tables([answers, pa.Table.from_pylist([summary], answers.schema)])
+
+        return requests.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+
+    def _merged(self, asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys of requests, the place of each asked key among them, and their sums."""
+        sizes, steps = asked["size"].to_numpy(), _from_varints(asked["keys"])
+        keys, starts = steps.cumsum(), bounds_of(sizes)[:-1]
+        keys -= np.repeat(keys[starts] - steps[starts], sizes)
+        distinct, which = np.unique(keys, return_inverse=True)
+        counts = _from_varints(asked["counts"]).reshape(-1, self.columns)
+        return distinct, which, _sum_by(which, counts.T)
+
+    def _answers(self, asked: pa.Table, sums: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
                 "tally": pa.repeat(self.name, len(asked)),
                 "bucket": asked["bucket"],
                 "block": asked["block"],
-                "counts": _to_varints(sums[which].ravel(), sizes * self.columns),
+                "counts": _to_varints(sums.ravel(), asked["size"].to_numpy() * self.columns),
                 "summary": pa.nulls(len(asked), pa.list_(pa.int64())),
             }
-            table = pa.table(answers)
-            if summarise is None:
-                return table
-            summary = {"tally": self.name, "block": SUMMARY, "summary": summarise(sums)}
-            return pa.concat_tables([table, pa.Table.from_pylist([summary], table.schema)])
-
-        return requests.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        )
 
-    def look_up(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
-        """The sums, one row per column, for the very keys that the block asked about."""
+    def _sums(self, answers: pa.Table) -> np.ndarray:
         own = answers.filter(pc.equal(answers["tally"], self.name)).sort_by("bucket")
-        sums = _from_varints(own["counts"]).view(np.int64).reshape(-1, self.columns)
-        return sums.T[:, self._distinct(keys)[1]]
+        return _from_varints(own["counts"]).reshape(-1, self.columns)
 
-    def _distinct(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(keys >> 64 - self.key_bits, return_inverse=True)
+
+def _sum_by(which: np.ndarray, columns: Iterable[np.ndarray | None]) -> np.ndarray:
+    return np.stack([np.bincount(which, each) for each in columns], axis=1).astype(np.uint64)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.llm import corpus
-from casebook.llm.blocks import BLOCK_BYTES, REQUESTS, SUMMARY, Blocks, Tally
+from casebook.llm.blocks import BLOCK_BYTES, REQUESTS, Blocks, Tally
 from casebook.llm.words import bounds_of, pair_hashes, places_within, split_words
 from casebook.sources.workspace import checkpoint
 
@@ -75,7 +75,7 @@ def score_documents(
     ends = np.array(marked.select(F.count("*"), F.count_if("label")).first())
     models = _Models(words, grams, order, min_count, prior, known_words + 2, n_words, unknown, ends)
 
-    answers = word_counts.where(F.col("block") != SUMMARY)
+    answers = word_counts.where("summary IS NULL")
     gram_counts = grams.totals(blocks.join(answers, models.ask_grams, REQUESTS))
     scores = blocks.join(answers.union(gram_counts), models.score, _SCORES)
     return scores.withColumn("score", F.expr("target_loss - background_loss"))

@@ -51,11 +51,12 @@ def in_order(scores: list[tuple]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_match_brute_force_however_the_corpus_is_cut(spark, as_if_large, order):
+def test_losses_match_brute_force_however_the_corpus_is_cut(spark, as_if_large, monkeypatch, order):
+    monkeypatch.setattr("casebook.llm.blocks.MAX_DIRECT_BUCKETS", 20)
     target = [-9, -9, -2, *range(1, 80, 2), 999]
     chosen = from_rows(spark, zip([*target, None]), "doc_id long")
     found = cross_entropy.score_documents(
-        documents(spark, DOCS), chosen, order, prior=20, block_bytes=5000 * order**3
+        documents(spark, DOCS), chosen, order, prior=20, block_bytes=15_000 * order**2
     )
     expected = brute_force(DOCS, set(target), order, 20)
     assert in_order(rows(found)) == [pytest.approx(row, abs=1e-9) for row in in_order(expected)]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -46,7 +47,9 @@ def test_runs_have_equal_hashes_exactly_if_they_are_equal(values, n):
     assert len(set(zip(runs, hashes, strict=True))) == len(set(runs)) == len(set(hashes))
 
 
-def test_every_block_learns_the_corpus_count_of_each_of_its_words(spark):
+@pytest.mark.parametrize("direct", [1000, 2], ids=["directly", "through relays"])
+def test_every_block_learns_the_corpus_count_of_each_of_its_words(spark, monkeypatch, direct):
+    monkeypatch.setattr("casebook.llm.blocks.MAX_DIRECT_BUCKETS", direct)
     docs = ODD + [(number, "hot " * 300 + prose(number, 100)) for number in range(60)]
     blocks = Blocks(corpus.texts(documents(spark, docs)), block_bytes=20_000)
     tally = blocks.tally("words")
@@ -65,4 +68,4 @@ def test_every_block_learns_the_corpus_count_of_each_of_its_words(spark):
     counts = Counter(word for _, text in docs for word in words_of(text))
     assert_same_rows(found, [(i, sum(map(counts.get, words_of(text)))) for i, text in docs])
     loads = [load for _, load in rows(requests.groupBy("bucket").agg(F.sum("size")))]
-    assert len(loads) > 50 and max(loads) < 2 * np.mean(loads)
+    assert (len(loads) > 50) == (direct > 2) and max(loads) < 2 * np.mean(loads)
