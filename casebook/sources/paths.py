@@ -46,12 +46,12 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
 def listed_paths(files: DataFrame) -> DataFrame:
     """The `path` of every file that a source found, including the empty ones that its scan skips.
 
-    Spark's own index of the files is dealt out to tasks, without passing through Python.
+    This is Spark's own index of the files as a table; no path passes through Python.
     """
     spark = files.sparkSession
-    index = _java_class(spark, "java.util.Arrays").asList(files._jdf.inputFiles())
+    as_sequence = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray
     as_text = _java_class(spark, "org.apache.spark.sql.Encoders").STRING()
-    uris = spark._jsparkSession.createDataset(spark._jsc.parallelize(index).rdd(), as_text)
+    uris = spark._jsparkSession.createDataset(as_sequence(files._jdf.inputFiles()), as_text)
     decoded = "url_decode(replace(value, '+', '%2B'))"
     return DataFrame(uris.toDF(), spark).selectExpr(f"replace({decoded}, ':///', ':/') AS path")
 
