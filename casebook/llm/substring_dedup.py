@@ -31,7 +31,8 @@ _SIEVE_SPARE_BITS = 4
 
 _DIGEST_BYTES = 16
 
-_PATHS = "path binary, block long, n_words long, first_doc long, starts array<long>"
+_OCCURRENCES = "occurrences array<struct<number long, start long, end long>>"
+_PATHS = f"path binary, block long, number long, first_doc long, n_here long, {_OCCURRENCES}"
 _CLEANED = "doc_id long, n_words long, n_removed long, text string"
 
 
@@ -41,7 +42,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_B
     A word goes, with the white space after it, if it lies in a run of `window` words that a
     document with a smaller id has too. Words are the unchanged runs between ASCII white space, and
     all windows are judged on the input. Repeats within a document, or among rows with the same id,
-    stay. A null id counts as later than any other. A text with fewer words is left as it is.
+    stay. A null id counts as later than any other. A null, empty or shorter text is left as it is,
+    an empty table gives no rows, and other columns are ignored.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")
@@ -68,15 +70,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, block_bytes: int = BLOCK_B
 
 def _with_source(paths: DataFrame) -> DataFrame:
     """The paths that a block may have to remove, each with the first document that has it."""
-    # A path has one row per block, however often it occurs, and both uses read this one shuffle.
+    # A path has one small row per block, however often it occurs. Both uses read this one shuffle.
     paths = paths.repartition("path")
-    earliest = "min(struct(isnull(first_doc), first_doc, block, starts, n_words)) AS source"
-    sources = paths.groupBy("path").agg(F.expr(earliest))
+    earliest = "min(struct(isnull(first_doc), first_doc, block, number, n_here, occurrences))"
+    sources = paths.groupBy("path").agg(F.expr(f"{earliest}.first_doc AS source_doc"))
+    may_go = "source_doc IS NOT NULL AND (first_doc IS DISTINCT FROM source_doc OR n_here > 1)"
     return (
         paths.join(sources.hint("merge"), "path")
-        .where("source.first_doc IS NOT NULL")
-        .where("first_doc IS DISTINCT FROM source.first_doc OR size(starts) > 1")
-        .selectExpr("block", "starts", "n_words", "source.first_doc AS source_doc")
+        .where(f"occurrences IS NOT NULL OR {may_go}")
+        .select("block", "number", "source_doc", "occurrences")
     )
 
 
@@ -115,7 +117,10 @@ class _Walks:
         return edges, nodes, np.concatenate([self.edges[passed], self.nodes[nodes]])
 
     def paths(self, block: int, answers: pa.Table) -> pa.Table:
-        """The repeated nonbranching paths, each with its coordinates and first document here."""
+        """The block's repeated nonbranching paths, each with its first document here.
+
+        One more row, under a key of the block's own, has the coordinates of all their occurrences.
+        """
         starts, nodes, keys = self.sieved(answers)
         on_edge, on_node = np.split(self.graph.look_up(answers, keys)[0], [len(starts)])
         followed = np.flatnonzero(np.diff(starts) == 1)
@@ -128,24 +133,24 @@ class _Walks:
         spaced, bounds = self.words.spaced()
         spans = zip(bounds[heads].tolist(), bounds[ends].tolist())
         digests = [sha256(spaced[start:end]).digest()[:_DIGEST_BYTES] for start, end in spans]
-        found = {
-            "path": pa.array(digests, pa.binary()),
-            "block": np.full(len(heads), block),
-            "n_words": ends - heads,
-            "first_doc": self._doc_at(heads),
-            "starts": heads,
-        }
-        by_path = pa.table(found).group_by(["path", "block", "n_words"], use_threads=False)
-        merged = by_path.aggregate([("first_doc", "min"), ("starts", "list")])
-        return merged.rename_columns(list(found))
+        numbered = pa.array(digests, pa.binary()).dictionary_encode()
+        numbers = numbered.indices.cast(pa.int64())
+        seen = pa.table({"number": numbers, "doc": self._doc_at(heads)}).group_by("number", False)
+        paths = seen.aggregate([("doc", "min"), ([], "count_all")])
+        paths = paths.rename_columns(["number", "first_doc", "n_here"])
+        paths = paths.add_column(0, "path", numbered.dictionary.take(paths["number"]))
+        places = pa.StructArray.from_arrays([numbers, heads, ends], ["number", "start", "end"])
+        occurrences = pa.ListArray.from_arrays([0, len(places)], places)
+        layout = pa.table({"path": [block.to_bytes(8)], "occurrences": occurrences})
+        both = pa.concat_tables([paths, layout], promote_options="default")
+        return both.add_column(1, "block", pa.repeat(block, len(both)))
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The documents without the paths whose source is an earlier document."""
-        path = pc.list_parent_indices(repeats["starts"].combine_chunks())
-        heads = pc.list_flatten(repeats["starts"]).to_numpy()
-        ends = heads + repeats["n_words"].take(path).to_numpy()
-        later = pc.greater(self._doc_at(heads), repeats["source_doc"].take(path))
-        later = np.array(later.fill_null(True))
+        numbers, heads, ends = repeats["occurrences"].drop_null()[0].values.flatten()
+        heads, ends = heads.to_numpy(), ends.to_numpy()
+        sources = repeats["source_doc"].take(pc.index_in(numbers, repeats["number"]))
+        later = np.array(pc.greater(self._doc_at(heads), sources).fill_null(sources.is_valid()))
         removed = _covered(heads[later], ends[later], len(self.words.starts))
         return pa.table(
             {
