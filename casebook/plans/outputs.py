@@ -25,7 +25,7 @@ def with_tables(
 ) -> Database:
     """A database with the entity `tables`. Those that it lacks start as copies of the inputs."""
     database = database or scratch_database(spark, "entities")
-    require_replaceable(database)
+    require_replaceable(database.reopen())
     absent = [KeyedTable(database, name, KEY) for name in tables if not database.has_table(name)]
     with database.new_version() as version:
         copies = [partial(each.store, version, read(spark, data_dir, each.name)) for each in absent]

@@ -212,13 +212,13 @@ def merge_updates_into_database(
     """Merge the update feed into all five tables, the older arrivals first, and return all rows.
 
     A notification's rows stay in step across the tables, and an update that arrives late never
-    undoes a newer one. Each run finds the tables from the files alone, as a new session would.
+    undoes a newer one. Each run, and the reading back, first reopens the database's location.
     """
     database = with_tables(spark, data_dir, database, *MODEL.entities)
     feed = read(spark, data_dir, "register_updates")
     is_older = feed.received_at < backfill_before
     for arrivals in (feed.where(is_older), feed.where(~is_older)):
-        updates.merge_updates(arrivals, database.reopen())
+        updates.merge_updates(arrivals, database)
     return integrity.stack_labelled(read_entities(database.reopen()), "entity")
 
 

@@ -45,7 +45,7 @@ def load_new_archives(
 
     An archive's status is `unreadable`, `duplicate` if the same bytes came before, or `loaded`.
     """
-    if database.holds("evento/_spark_metadata", f"{VERSIONS}/*/evento"):
+    if database.holds("evento/_SUCCESS", "evento/_spark_metadata", f"{VERSIONS}/*/evento"):
         raise ValueError(f"{database.name} is kept by full loads, merges or a stream; use another")
     schemas = {
         **MODEL.entities,

@@ -72,7 +72,7 @@ def merge_updates(
     changes nothing. Only the parts of a table that hold a changed key are rewritten. The tables
     change together or, after a stop, not at all.
     """
-    require_replaceable(database)
+    require_replaceable(database.reopen())
     columns = [name for table in tables for name in MODEL.entities[table].names if name != KEY]
     lists = [name for table in tables for name in LIST_COLUMNS.get(table, ())]
     latest = checkpoint(last_updates(updates, columns, lists))

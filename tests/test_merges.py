@@ -102,8 +102,8 @@ def test_loaded_and_merged_rows_outlast_stops_late_updates_and_the_session(
     assert_holds(database, loaded)
 
     storage.upsert_events(spark, odd, database)
-    updates.merge_updates(feed, database)
-    updates.merge_updates(feed.where("changed_at < '2025-02-01'"), reopened(database))
+    updates.merge_updates(feed, reopened(database))
+    updates.merge_updates(feed.where("changed_at < '2025-02-01'"), database)
     raw = read_rows(odd, "register_updates")
     assert_holds(database, {table: merged(table, loaded[table], raw) for table in loaded})
     rejected = {tuple(u.values()) for u in raw if present(u[KEY]) is None or is_corrupt(u[KEY])}
