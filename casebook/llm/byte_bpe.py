@@ -18,7 +18,7 @@ from casebook.llm.words import bounds_of, places_within, ranges
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each distinct piece within this much text is merged only once.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 # A node of a segment tree holds a rank in its high half and a byte position in its low half, so
 # the least node is the leftmost pair of the lowest rank.
@@ -168,3 +168,15 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     ids = encoded.select(corpus.doc_id(), encoded["token_ids"].cast("array<int>"))
     return ids.mapInArrow(run, "doc_id long, token_ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`decode` of `encode` as one step, for which a task needs one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = shared.value.encode(texts)
+        return [ids, shared.value.decode(ids)]
+
+    columns = "token_ids array<int>, decoded binary"
+    return corpus.map_texts(corpus.texts(docs), there_and_back, columns, _BATCH_BYTES)

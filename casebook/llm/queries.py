@@ -90,9 +90,8 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document and decode it again, to count its tokens and show that none is lost."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = byte_bpe.encode(read(spark, data_dir, "documents"), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer).selectExpr(
+    docs, tokenizer = read(spark, data_dir, "documents"), load_tokenizer(tokenizer_dir)
+    return byte_bpe.encode_and_decode(docs, tokenizer).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
