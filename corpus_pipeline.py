@@ -40,8 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the ids decoded again."""
-    tokenizer = queries.load_tokenizer()
-    return byte_bpe.decode(byte_bpe.encode(docs, tokenizer), tokenizer).select(
+    return byte_bpe.encode_and_decode(docs, queries.load_tokenizer()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
