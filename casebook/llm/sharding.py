@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casebook.llm import corpus
 from casebook.operators.ordering import with_position
+from casebook.sources.workspace import checkpoint
 
 _UNIFORM_BITS = 52
 
@@ -83,27 +84,36 @@ def assign_shards(
     empty. An empty table gives no rows. Other columns are ignored, but `carried` adds expressions
     over the input to the result.
     """
-    placed = docs.select(
+    return _with_slots(checkpoint(_placed(docs, tree, key, **carried)))
+
+
+def write_shards(
+    docs: DataFrame, tree: Sequence[Shard], path: str, key: Column | None = None
+) -> None:
+    """Write `doc_id`, `slot` and `text` to a new folder, with Parquet files under `shard=<n>`."""
+    slotted = _with_slots(_placed(docs, tree, key, text=corpus.text()))
+    slotted.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _placed(
+    docs: DataFrame, tree: Sequence[Shard], key: Column | None, **carried: Column
+) -> DataFrame:
+    return docs.select(
         corpus.identity().alias("identity"),
         shard_of(corpus.doc_id() if key is None else key, tree).alias("shard"),
         *(column.alias(name) for name, column in carried.items()),
     )
+
+
+def _with_slots(placed: DataFrame) -> DataFrame:
     numbered = with_position(placed, ["shard", F.xxhash64("identity.doc_id"), "identity"])
     # One row per shard of the tree.
     starts = F.broadcast(numbered.groupBy("shard").agg(F.min("position").alias("start")))
     return numbered.join(starts, "shard").selectExpr(
-        "identity.doc_id", "shard", "position - start AS slot", *carried
+        "identity.doc_id", "shard", "position - start AS slot", *placed.columns[2:]
     )
 
 
-def write_shards(
-    docs: DataFrame, tree: Sequence[Shard], path: str, key: Column | None = None
-) -> None:
-    """Write `doc_id`, `slot` and `text` to a new folder, with Parquet files under `shard=<n>`."""
-    placed = assign_shards(docs, tree, key, text=corpus.text())
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def _node(place: int, path: tuple, weight: float) -> Column:
     return F.struct(
         F.lit(place).alias("place"),
