@@ -17,9 +17,14 @@ from casebook.plans.inputs import read
 from casebook.sources.paths import file_system_of
 from casebook.sources.workspace import shared_folder, unique_name
 
+# Both an executor and its Python worker hold several copies of a batch outside the heap, and keep
+# that memory from stage to stage. The operators need no more text than this at a time.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labelled documents finds toxic; without labels, nothing."""
+    _use_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.fit_toxicity(spark, sf_dir))
 
 
@@ -30,6 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of fingerprints two bits apart."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
@@ -40,6 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `token_ids` and `n_tokens`, and the SHA-256 of the ids decoded again."""
+    _use_small_batches(spark)
     return byte_bpe.encode_and_decode(docs, queries.load_tokenizer()).select(
         "doc_id",
         "token_ids",
@@ -75,6 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, unless the session has chosen a bound of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents, labels and benchmark")
