@@ -90,7 +90,10 @@ def tally(
 
 
 def count_spellings(
-    raw: DataFrame, columns: Sequence[str], reject_terms: Terms = REJECT_TERMS
+    raw: DataFrame,
+    columns: Sequence[str],
+    reject_terms: Terms = REJECT_TERMS,
+    keep_spelling: bool = True,
 ) -> DataFrame:
     """The kept rows' cells that hold a value, counted by column `position` and raw `spelling`.
 
@@ -98,7 +101,7 @@ def count_spellings(
     """
     marked = raw.withColumn("_suspect", suspect_key(reject_terms))
     counts = count_cells(marked, columns, by=["_suspect"]).selectExpr(
-        "_suspect", "position", "value AS spelling", "value AS cleaned", "n_rows"
+        "_suspect", "position", *["value AS spelling"] * keep_spelling, "value AS cleaned", "n_rows"
     )
     cleaned = clean_columns(counts, ["_suspect", "cleaned"], missing_tokens=MISSING_TOKENS)
     kept = drop_matching(cleaned, "_suspect", reject_terms)

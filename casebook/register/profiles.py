@@ -28,14 +28,24 @@ from casebook.sources.workspace import checkpoint
 # Columns that look numeric but would lose their leading zeros as numbers.
 CODE_COLUMNS = (KEY, "co_imuno", *DATE_COLUMNS)
 
+_NEARLY_UNIQUE = (KEY, "ds_reacao_ea")
+
 
 def text_profile(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
-    """Values, distinct values and the most frequent value of each cleaned text column."""
-    columns = [name for name in COLUMNS if name not in INTEGER_COLUMNS]
-    cells = _cleaned_cells(raw, columns, reject_terms).where("value IS NOT NULL")
-    counts = _merge(cells, F.col("value"))
+    """Values, distinct values and the most frequent value of each cleaned text column.
+
+    Nearly unique columns are cleaned before their only shuffle. The others are counted first, so
+    that only their few spellings are cleaned.
+    """
+    repetitive = [name for name in COLUMNS if name not in (*INTEGER_COLUMNS, *_NEARLY_UNIQUE)]
+    spellings = count_spellings(raw, repetitive, reject_terms, keep_spelling=False)
+    unique = _cleaned_cells(raw, _NEARLY_UNIQUE, reject_terms).where("value IS NOT NULL")
+    cells = spellings.select("position", "cleaned", "n_rows").union(
+        unique.selectExpr(f"position + {len(repetitive)}", "value", "n_rows")
+    )
+    columns = [*repetitive, *_NEARLY_UNIQUE]
     places = ", ".join(str(COLUMNS.index(name) + 1) for name in columns)
-    described = profiling.describe_text(counts, columns)
+    described = profiling.describe_text(_merge(cells, F.col("cleaned")), columns)
     return described.withColumn("position", F.expr(f"element_at(array({places}), position)"))
 
 

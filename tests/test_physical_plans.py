@@ -56,9 +56,15 @@ def test_latest_versions_are_reduced_before_their_shuffle(spark):
     assert "partial_min" in plan and "Window" not in plan and plan.count("Exchange") == 1
 
 
-def test_profiles_scan_and_clean_once(spark):
-    for job in (quality.profile_text_columns, quality.approx_distinct_profile):
-        plan = physical_plan(job(spark, sample_dir("sf0.001")))
-        assert plan.count("FileScan") == plan.count("MapInArrow") == 1
-        shuffled_values = re.findall(r"Exchange hashpartitioning\([^)]*value", plan)
-        assert len(shuffled_values) == (job is quality.profile_text_columns)
+def test_the_approximate_profile_scans_once_and_shuffles_no_value(spark):
+    plan = physical_plan(quality.approx_distinct_profile(spark, sample_dir("sf0.001")))
+    assert plan.count("FileScan") == plan.count("MapInArrow") == 1
+    assert not re.search(r"Exchange hashpartitioning\([^)]*value", plan)
+
+
+def test_the_text_profile_cleans_free_text_before_its_only_shuffle(spark):
+    plan = physical_plan(quality.profile_text_columns(spark, sample_dir("sf0.001")))
+    _, counted_first, cleaned_first = plan.split("MapInArrow")
+    assert "ds_reacao_ea" not in columns_read(counted_first) and "spelling" not in plan
+    assert columns_read(cleaned_first) == {"nu_notificacao", "ds_reacao_ea"}
+    assert "Exchange" not in cleaned_first
