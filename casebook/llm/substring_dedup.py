@@ -30,6 +30,7 @@ from casebook.llm.words import Words, bounds_of, pair_hashes, run_hashes, split_
 _SIEVE_SPARE_BITS = 4
 
 _DIGEST_BYTES = 16
+_OCCURRENCES_PER_ROW = 256
 
 _OCCURRENCES = "occurrences array<struct<number long, start long, end long>>"
 _PATHS = f"path binary, block long, number long, first_doc long, n_here long, {_OCCURRENCES}"
@@ -116,20 +117,24 @@ class _Walks:
         nodes = np.flatnonzero(_covered(edges, edges + 2, len(self.nodes)))
         return edges, nodes, np.concatenate([self.edges[passed], self.nodes[nodes]])
 
-    def paths(self, block: int, answers: pa.Table) -> pa.Table:
-        """The block's repeated nonbranching paths, each with its first document here.
-
-        One more row, under a key of the block's own, has the coordinates of all their occurrences.
-        """
-        starts, nodes, keys = self.sieved(answers)
-        on_edge, on_node = np.split(self.graph.look_up(answers, keys)[0], [len(starts)])
-        followed = np.flatnonzero(np.diff(starts) == 1)
-        on_node = on_node[nodes.searchsorted(starts[followed] + 1)]
+    def compacted(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence of a repeated nonbranching path starts and ends."""
+        edges, nodes, keys = self.sieved(answers)
+        on_edge, on_node = np.split(self.graph.look_up(answers, keys)[0], [len(edges)])
+        followed = np.flatnonzero(np.diff(edges) == 1)
+        on_node = on_node[nodes.searchsorted(edges[followed] + 1)]
         unbranched = followed[(on_edge[followed] == on_node) & (on_node == on_edge[followed + 1])]
         is_head, is_tail = on_edge > 1, on_edge > 1
         is_head[unbranched + 1], is_tail[unbranched] = False, False
-        heads, ends = starts[is_head], starts[is_tail] + self.window
+        return edges[is_head], edges[is_tail] + self.window
 
+    def paths(self, block: int, answers: pa.Table) -> pa.Table:
+        """The block's distinct paths, by the digest of their words, with their first document here.
+
+        The coordinates of their occurrences follow in further rows, under keys that no other row
+        has, so that those of a frequent path are never gathered in one task.
+        """
+        heads, ends = self.compacted(answers)
         spaced, bounds = self.words.spaced()
         spans = zip(bounds[heads].tolist(), bounds[ends].tolist())
         digests = [sha256(spaced[start:end]).digest()[:_DIGEST_BYTES] for start, end in spans]
@@ -139,15 +144,19 @@ class _Walks:
         paths = seen.aggregate([("doc", "min"), ([], "count_all")])
         paths = paths.rename_columns(["number", "first_doc", "n_here"])
         paths = paths.add_column(0, "path", numbered.dictionary.take(paths["number"]))
+
         places = pa.StructArray.from_arrays([numbers, heads, ends], ["number", "start", "end"])
-        occurrences = pa.ListArray.from_arrays([0, len(places)], places)
-        layout = pa.table({"path": [block.to_bytes(8)], "occurrences": occurrences})
-        both = pa.concat_tables([paths, layout], promote_options="default")
+        cuts = range(0, len(places) + 1, _OCCURRENCES_PER_ROW)
+        coordinates = {
+            "path": [block.to_bytes(8) + cut.to_bytes(4) for cut in cuts],
+            "occurrences": pa.ListArray.from_arrays([*cuts, len(places)], places),
+        }
+        both = pa.concat_tables([paths, pa.table(coordinates)], promote_options="default")
         return both.add_column(1, "block", pa.repeat(block, len(both)))
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The documents without the paths whose source is an earlier document."""
-        numbers, heads, ends = repeats["occurrences"].drop_null()[0].values.flatten()
+        numbers, heads, ends = repeats["occurrences"].combine_chunks().flatten().flatten()
         heads, ends = heads.to_numpy(), ends.to_numpy()
         sources = repeats["source_doc"].take(pc.index_in(numbers, repeats["number"]))
         later = np.array(pc.greater(self._doc_at(heads), sources).fill_null(sources.is_valid()))
