@@ -17,6 +17,18 @@ from casebook.llm.words import bounds_of, places_within, ranges
 # Splits a text into contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that Unicode has added since version 16.
+_ADDED_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_ADDED = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_ADDED_CODE_POINTS}]")
+_UNASSIGNED = "\uffff"
+
 # Each distinct piece within this much text is merged only once.
 _BATCH_BYTES = 2 << 20
 
@@ -55,7 +67,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Each match of the split pattern is encoded on its own."""
-        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        has_added = pc.match_substring_regex(texts, _ADDED).to_pylist()
+        matches = map(self._split, texts.to_pylist(), has_added)
         split = pa.concat_arrays([pa.array([found], pa.list_(pa.string())) for found in matches])
         pieces = split.values.cast(pa.large_binary()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(pieces.dictionary)
@@ -73,6 +86,13 @@ class Tokenizer:
         lists = pa.LargeListArray.from_arrays(offsets, tokens, mask=ids.is_null())
         return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
+    def _split(self, text: str, has_added: bool) -> list[str]:
+        """The matches of the pattern by the classes of Unicode 16, which are tiktoken's."""
+        if not has_added:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_ADDED, _UNASSIGNED, text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, with each piece's start and count in it."""
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
@@ -141,8 +161,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's `doc_id` and `token_ids`; a null or empty text has none. Nothing is shuffled.
 
     There are no special tokens: their spellings are ordinary text. What counts as a letter or a
-    digit follows the Unicode version of the installed `regex` package. Every row is encoded, also
-    with a null or repeated id; an empty table gives no rows, and other columns are ignored.
+    digit follows Unicode 16, as in tiktoken. Every row is encoded, also with a null or repeated
+    id; an empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     return corpus.map_texts(

@@ -3,11 +3,12 @@
 import base64
 import os
 import random
+import sys
 from pathlib import Path
-from unicodedata import category
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,10 +60,9 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, expected_ids, texts):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
-def test_every_established_character_is_split_as_by_the_library(tokenizer, expected_ids):
-    # The two regular expression engines may know different versions of Unicode.
-    known = (c for c in map(chr, range(0x20000)) if category(c) not in ("Cn", "Co", "Cs"))
-    texts = [f"{c}'s 1{c} {c}a" for c in known]
+def test_every_assigned_character_is_split_as_by_the_library(tokenizer, expected_ids):
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    texts = [f"{c}'s 1{c} {c}a" for c in regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", characters)]
     found = tokenizer.encode(pa.array(texts)).to_pylist()
     assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
 
