@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from casebook.functions.sql import array_literal, computed_once, quoted, text_literal
 from casebook.sources import unpacking
 from casebook.sources.paths import listed_paths
+from casebook.sources.stores import Stores
 from casebook.sources.unpacking import Dialect
 
 PIPE_LATIN1 = Dialect()
@@ -225,9 +226,10 @@ def _or_from_storage(deliveries: DataFrame, of_payload: Column, read: Callable)
     """A binary value computed from the payload, or by `read` from a file left in storage."""
     if "stored_at" not in deliveries.columns:
         return of_payload
+    stores = Stores.of(deliveries.sparkSession)
 
     def read_one(stored_at: str) -> bytes:
-        with unpacking.open_delivery(None, stored_at) as file:
+        with unpacking.open_delivery(None, stored_at, stores) as file:
             return read(file)
 
     def read_stored(locations: pa.Array) -> pa.Array:
@@ -239,12 +241,15 @@ def _or_from_storage(deliveries: DataFrame, of_payload: Column, read: Callable)
 def _expand(
     deliveries: DataFrame,
     copied: Sequence[str],
-    rows_of: Callable[[bytes | None, str | None], Iterable[dict]],
+    rows_of: Callable[..., Iterable[dict]],
     added: str,
 ) -> DataFrame:
     """Replace each delivery by the rows that `rows_of` finds in it, in batches of bounded size."""
-    stored_at = "stored_at" if "stored_at" in deliveries.columns else "string(NULL) AS stored_at"
-    source = deliveries.selectExpr(*map(quoted, copied), "payload", stored_at)
+    if "stored_at" in deliveries.columns:
+        rows_of = partial(rows_of, stores=Stores.of(deliveries.sparkSession))
+    else:
+        deliveries = deliveries.withColumn("stored_at", F.expr("string(NULL)"))
+    source = deliveries.selectExpr(*map(quoted, copied), "payload", "stored_at")
     schema = StructType([*source.schema[: len(copied)], *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
 

@@ -13,9 +13,10 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
-from pyarrow import fs
+from casebook.sources.stores import Stores
 
 BLOCK_CHARACTERS = 1 << 20
 
@@ -59,20 +60,22 @@ class Dialect:
         return re.compile(rf'"(?<![^{re.escape(self.separator)}\n]")(?:[^"]++|"")*+("?)')
 
 
-def open_delivery(payload: bytes | None, stored_at: str | None) -> BinaryIO:
+def open_delivery(payload: bytes | None, stored_at: str | None, stores: Stores) -> BinaryIO:
     """A delivery's bytes, from its row or, if it is too large for a row, from storage."""
     if stored_at is not None:
-        return io.BufferedReader(_StoredFile(stored_at), 1 << 20)
+        return io.BufferedReader(_StoredFile(stored_at, stores), 1 << 20)
     if payload is None:
         raise ValueError("the transfer delivered no file")
     return io.BytesIO(payload)
 
 
-def directory_rows(payload: bytes | None, stored_at: str | None) -> Iterator[dict]:
+def directory_rows(
+    payload: bytes | None, stored_at: str | None, stores: Stores = Stores()
+) -> Iterator[dict]:
     """One row per entry of an archive's directory, or a single row if there are none."""
     try:
-        with open_delivery(payload, stored_at) as source, zipfile.ZipFile(source) as archive:
-            entries = archive.infolist()
+        with open_delivery(payload, stored_at, stores) as source:
+            entries = zipfile.ZipFile(source).infolist()
         if any(entry.file_size >= 1 << 63 for entry in entries):
             raise zipfile.BadZipFile("the directory states an impossible size")
     except _DAMAGE as error:
@@ -95,6 +98,7 @@ def block_rows(
     member: str | None,
     columns: Sequence[str],
     dialect: Dialect,
+    stores: Stores = Stores(),
 ) -> Iterator[dict]:
     """The blocks of a plain file or of an archive's `member`, or a single row with an error.
 
@@ -102,9 +106,10 @@ def block_rows(
     so a first pass goes through it before any record leaves. A quoted field may have any length,
     and a quote that never closes is ordinary text.
     """
+    opened = partial(open_delivery, payload, stored_at, stores)
     kept, unclosed = [], None
     try:
-        for number, chunk in enumerate(_chunks(payload, stored_at, member, dialect)):
+        for number, chunk in enumerate(_chunks(opened(), member, dialect)):
             kept = [*kept, chunk] if number < KEPT_BLOCKS else None
             opening = _open_quote(chunk, unclosed is not None, dialect)
             if opening != -1:
@@ -112,15 +117,13 @@ def block_rows(
     except _DAMAGE as error:
         yield {"error": _describe(error)}
         return
-    chunks = _chunks(payload, stored_at, member, dialect) if kept is None else kept
+    chunks = _chunks(opened(), member, dialect) if kept is None else kept
     yield from _blocks(_records(chunks, unclosed, dialect), columns, dialect)
 
 
-def _chunks(
-    payload: bytes | None, stored_at: str | None, member: str | None, dialect: Dialect
-) -> Iterator[str]:
+def _chunks(source: BinaryIO, member: str | None, dialect: Dialect) -> Iterator[str]:
     """The text in pieces of whole lines, each with its line feed."""
-    with open_delivery(payload, stored_at) as source:
+    with source:
         content = source if member is None else zipfile.ZipFile(source).open(member)
         with io.TextIOWrapper(content, dialect.encoding, "replace", newline="\n") as text:
             while chunk := text.read(BLOCK_CHARACTERS):
@@ -194,13 +197,10 @@ class _StoredFile(io.RawIOBase):
 
     _file = None
 
-    def __init__(self, location: str) -> None:
+    def __init__(self, location: str, stores: Stores) -> None:
         self._location, self._position = location, 0
         with self._blaming_storage():
-            if location.startswith("file:"):
-                file_system, path = fs.LocalFileSystem(), location.removeprefix("file:")
-            else:
-                file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+            file_system, path = stores.locate(location)
             self._file = file_system.open_input_file(path)
             self._size = self._file.size()
 
