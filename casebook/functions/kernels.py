@@ -6,6 +6,7 @@ A kernel maps an array of non-null strings to an array of the same length.
 
 import string
 from collections.abc import Callable, Sequence
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,20 @@ def items(values: pa.Array) -> pa.Array:
     )
 
 
+def years(values: pa.Array) -> pa.Array:
+    """The year, as text, of each value that is a real `ddMMyyyy` day once cleaned; else null."""
+    return pa.array(map(_year, cleaned(values).to_pylist()), pa.string())
+
+
+def _year(day: str) -> str | None:
+    if len(day) != 8 or not day.isdigit():
+        return None
+    try:
+        return str(date(int(day[4:]), int(day[2:4]), int(day[:2])).year)
+    except ValueError:
+        return None
+
+
 def _decompose(values: pa.Array, wanted_bytes: np.ndarray) -> pa.Array:
     """Decompose by NFKD, then filter the UTF-8 bytes of all values in one step.
 

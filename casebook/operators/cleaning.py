@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -87,41 +86,6 @@ def clean_columns(
     return frame.mapInArrow(clean, schema)
 
 
-def count_cleaned_cells(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str], missing_tokens: Sequence[str] = ()
-) -> DataFrame:
-    """The `n_rows` of each cleaned `value` by its column's `position` and the cleaned text `by`.
-
-    Counting and cleaning are one step that handles each distinct value of a batch once. Nothing is
-    shuffled, so a value, which may be null, has a row for every batch and spelling that holds it.
-    """
-
-    def clean(cells: pa.Array) -> pa.Array:
-        return kernels.per_distinct_value(cells, kernels.cleaned, missing_tokens)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            labels, groups = [], np.zeros(len(batch), np.int64)
-            for cells in batch.columns[: len(by)]:
-                labels.append(clean(cells))
-                codes = labels[-1].dictionary_encode("encode").indices.to_numpy()
-                groups = np.unique(groups * len(batch) + codes, return_inverse=True)[1]
-            examples, counted = np.unique(groups, return_index=True)[1], []
-            for position, cells in enumerate(batch.columns[len(by) :], start=1):
-                encoded = cells.dictionary_encode("encode")
-                values = clean(encoded.dictionary)
-                pairs, sizes = np.unique_counts(groups * len(values) + encoded.indices.to_numpy())
-                group, value = np.divmod(pairs, len(values))
-                arrays = [label.take(examples[group]) for label in labels]
-                arrays += [np.full(len(pairs), position, np.int32), values.take(value), sizes]
-                counted.append(pa.record_batch(arrays, schema.names))
-            yield pa.concat_batches(counted)
-
-    schema = StructType([StructField(name, StringType()) for name in by])
-    schema = schema.add("position", "integer").add("value", "string").add("n_rows", "long")
-    return frame.selectExpr(*map(quoted, [*by, *columns])).mapInArrow(count, schema)
-
-
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     """Fail, naming all of them, if the table lacks any of `columns`."""
     present = set(frame.columns)

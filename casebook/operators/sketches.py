@@ -1,35 +1,87 @@
 """Estimates from mergeable sketches, whose size does not depend on the number of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions import kernels
 from casebook.functions.sql import quoted, text_literal
 from casebook.operators.profiling import column_name
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_PRECISION = 14
 
+# How many values a task remembers having handed on. Results do not depend on it.
+REMEMBERED_VALUES = 1 << 20
+
+
+def hash_cleaned_cells(
+    frame: DataFrame,
+    columns: Sequence[str],
+    by: Mapping[str, kernels.Kernel],
+    missing_tokens: Sequence[str] = (),
+) -> DataFrame:
+    """`n_filled` and the `hashes` of cleaned values, by column `position` and group.
+
+    A group is the texts that the kernels in `by` make of their columns. Nothing is shuffled, so it
+    has rows from every batch. A sketch learns nothing from a value that it has seen, so a task
+    leaves out the hashes that it remembers having handed on.
+    """
+    width, remembered = len(columns), REMEMBERED_VALUES
+
+    def clean(cells: pa.Array, kernel: kernels.Kernel = kernels.cleaned) -> pa.Array:
+        return kernels.per_distinct_value(cells, kernel, missing_tokens)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(remembered, np.uint64)
+        for batch in filter(len, batches):
+            labels = pa.record_batch(list(map(clean, batch.columns, by.values())), list(by))
+            named = pd.util.hash_pandas_object(labels.to_pandas(), index=False).to_numpy()
+            names, examples, groups = np.unique(named, return_index=True, return_inverse=True)
+            group_of, place_of = np.divmod(np.arange(len(names) * width, dtype=np.uint32), width)
+
+            cells = batch.columns[-1].flatten().dictionary_encode("encode")
+            values, which = clean(cells.dictionary), cells.indices.to_numpy()
+            filled = np.array(values.is_valid())[which]
+            hashes = pd.util.hash_array(np.array(values.fill_null("")), categorize=False)
+            hashes = hashes[which[filled]]
+            rows = (groups[:, None] * width + np.arange(width)).ravel()[filled]
+
+            new = _not_yet_seen(hashes ^ pd.util.hash_array(names[group_of] + place_of)[rows], seen)
+            new = new[rows[new].argsort()]
+            offsets = rows[new].searchsorted(np.arange(len(group_of) + 1)).astype(np.int32)
+            yield (
+                labels.take(examples[group_of])
+                .append_column("position", pa.array(place_of + 1, pa.int32()))
+                .append_column("n_filled", pa.array(np.bincount(rows, minlength=len(group_of))))
+                .append_column("hashes", pa.ListArray.from_arrays(offsets, hashes[new].view("i8")))
+            )
+
+    # Spark hands one array to Python faster than many columns.
+    packed = frame.selectExpr(*map(quoted, by), f"array({', '.join(map(quoted, columns))}) _cells")
+    labels = "".join(f"{quoted(name)} string, " for name in by)
+    return packed.mapInArrow(summarise, f"{labels}position int, n_filled long, hashes array<long>")
+
 
 def approx_distinct(
-    counts: DataFrame, columns: Sequence[str], by: str, label: Column, overall: str = "all"
+    hashed: DataFrame, columns: Sequence[str], group: str, overall: str = "all"
 ) -> DataFrame:
-    """Exact `n_filled` and estimated distinct values of columns, per group and `overall`.
+    """Exact `n_filled` and estimated distinct values of columns, per `group` and `overall`.
 
-    `counts` are cell counts in which a value may have many rows. They are sketched `by` a column,
-    from which `label` makes the text that names a group. The overall figures merge the groups'
-    sketches, so the input is read once.
+    `hashed` has the rows of `hash_cleaned_cells`. The overall figures merge the groups' sketches,
+    so the input is read once.
     """
-    hashes = counts.withColumn("value", F.expr("nvl2(value, xxhash64(value), NULL)"))
-    sketches = hashes.groupBy("position", by).agg(
-        F.expr("sum(nvl2(value, n_rows, 0)) AS n_filled"),
-        F.expr(f"hll_sketch_agg(value, {_HLL_PRECISION}) AS sketch"),
+    hashes = hashed.selectExpr("* EXCEPT (hashes)", "posexplode_outer(hashes) AS (place, hash)")
+    sketches = hashes.groupBy("position", group).agg(
+        F.expr("sum(if(place > 0, 0, n_filled)) AS n_filled"),
+        F.expr(f"hll_sketch_agg(hash, {_HLL_PRECISION}) AS sketch"),
     )
-    sketches = sketches.select(label, "position", "n_filled", "sketch")
-    group = sketches.columns[0]
-    placeholders = counts.sparkSession.range(1, len(columns) + 1, 1, 1).selectExpr(
+    placeholders = hashed.sparkSession.range(1, len(columns) + 1, 1, 1).selectExpr(
         "int(id) AS position", f"{text_literal(overall)} AS {quoted(group)}", "0L AS n_filled"
     )
     return (
@@ -63,3 +115,11 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
         .where(f"count >= {cut}D * n_total")
         .toDF(column, "approx_rows", "n_total")
     )
+
+
+def _not_yet_seen(keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """One place of each key that the hash table `seen` lacks. These keys then displace others."""
+    slots = keys % len(seen)
+    new = np.flatnonzero(seen[slots] != keys)
+    seen[slots[new]] = keys[new]
+    return new[~pd.Index(keys[new]).duplicated()]

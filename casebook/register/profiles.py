@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casebook.functions import kernels
 from casebook.functions.measures import percent
 from casebook.functions.parsing import parse_date, parse_double
-from casebook.functions.text import MISSING_TOKENS, strip_punctuation
+from casebook.functions.text import MISSING_TOKENS
 from casebook.operators import profiling
-from casebook.operators.cleaning import clean_columns, count_cleaned_cells, drop_matching
+from casebook.operators.cleaning import clean_columns, drop_matching
 from casebook.operators.counting import commonest
-from casebook.operators.sketches import approx_distinct
-from casebook.register.prepare import Terms, count_spellings, suspect_key, typed_rows
+from casebook.operators.sketches import approx_distinct, hash_cleaned_cells
+from casebook.register.prepare import Terms, count_spellings, kept_rows, suspect_key, typed_rows
 from casebook.register.schema import (
     COLUMNS,
     DATE_COLUMNS,
@@ -39,9 +40,10 @@ def text_profile(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFram
     """
     repetitive = [name for name in COLUMNS if name not in (*INTEGER_COLUMNS, *_NEARLY_UNIQUE)]
     spellings = count_spellings(raw, repetitive, reject_terms, keep_spelling=False)
-    unique = _cleaned_cells(raw, _NEARLY_UNIQUE, reject_terms).where("value IS NOT NULL")
+    unique = kept_rows(raw.select(*_NEARLY_UNIQUE), reject_terms=reject_terms)
+    unique = unique.select(F.posexplode(F.array(*_NEARLY_UNIQUE)).alias("place", "value"))
     cells = spellings.select("position", "cleaned", "n_rows").union(
-        unique.selectExpr(f"position + {len(repetitive)}", "value", "n_rows")
+        unique.dropna().selectExpr(f"place + {len(repetitive) + 1}", "value", "1L")
     )
     columns = [*repetitive, *_NEARLY_UNIQUE]
     places = ", ".join(str(COLUMNS.index(name) + 1) for name in columns)
@@ -108,15 +110,10 @@ def completeness_by_state(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) ->
 
 def approx_distinct_by_year(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """Estimated distinct cleaned values of each column, per year, for `unknown` and for `all`."""
-    # Cells are counted by year, not by day. Only a day that is not ASCII needs Python to be read.
-    day = F.col("dt_notificacao")
-    new_year = F.concat(F.lit("0101"), F.lpad(F.year(parse_date("_day")), 4, "0"))
-    dated = raw.withColumn("_day", strip_punctuation(day)).withColumn(
-        "_day", F.when(F.octet_length(day) == F.length(day), new_year).otherwise(day)
-    )
-    period = F.coalesce(F.year(parse_date("_day")).cast("string"), F.lit("unknown"))
-    counts = _cleaned_cells(dated, COLUMNS, reject_terms, "_day")
-    return approx_distinct(counts, COLUMNS, "_day", period.alias("period"))
+    marked = raw.withColumns({"_key": suspect_key(reject_terms), "period": F.col("dt_notificacao")})
+    groups = {"_key": kernels.cleaned, "period": kernels.years}
+    hashed = hash_cleaned_cells(marked, COLUMNS, groups, MISSING_TOKENS).fillna("unknown", "period")
+    return approx_distinct(drop_matching(hashed, "_key", reject_terms), COLUMNS, "period")
 
 
 def code_shapes(raw: DataFrame) -> DataFrame:
@@ -132,15 +129,6 @@ def label_drift(raw: DataFrame) -> DataFrame:
     return profiling.distribution_drift(checkpoint(counts), LABEL_COLUMNS, "ano")
 
 
-def _cleaned_cells(
-    raw: DataFrame, columns: Sequence[str], reject_terms: Terms, *by: str
-) -> DataFrame:
-    """`count_cleaned_cells` of the kept rows."""
-    marked = raw.withColumn("_key", suspect_key(reject_terms))
-    counts = count_cleaned_cells(marked, columns, ["_key", *by], MISSING_TOKENS)
-    return drop_matching(counts, "_key", reject_terms)
-
-
 def _as_stored(columns: Sequence[str]) -> Column:
     """The text that the load reads a value from: as written for integers, else cleaned."""
     integers = ", ".join(str(columns.index(name) + 1) for name in INTEGER_COLUMNS)

@@ -3,6 +3,10 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from casebook.functions import kernels
+from casebook.operators import sketches
 from casebook.plans import quality
 from casebook.register.schema import COLUMNS, KEY
 from tests.support import cleaned, data_folder, is_corrupt, present, read_rows, rows, typed
@@ -25,6 +29,32 @@ def test_distinct_values_per_year(spark, data_dir):
         assert abs(estimate - distinct) <= 0.05 * distinct
 
 
+def test_estimates_do_not_depend_on_what_a_task_remembers(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    frame = spark.range(0, 600, 1, 1).selectExpr(
+        "string(id % 2) AS half", "string(id % 30) AS a", "a AS b", "string(NULL) AS c"
+    )
+    expected = [
+        (column, half, *((0, 0) if column == "c" else figures))
+        for column in "abc"
+        for half, figures in (("0", (300, 15)), ("1", (300, 15)), ("all", (600, 30)))
+    ]
+    handed_on = []
+    for remembered in (1, 1 << 20):
+        monkeypatch.setattr(sketches, "REMEMBERED_VALUES", remembered)
+        hashed = sketches.hash_cleaned_cells(frame, [*"abc"], {"half": kernels.cleaned})
+        assert sorted(rows(sketches.approx_distinct(hashed, [*"abc"], "half"))) == expected
+        handed_on.append(hashed.selectExpr("sum(size(hashes))").first()[0])
+    assert handed_on[0] > handed_on[1] == 60
+
+
+def test_only_real_days_have_a_year():
+    real = {"29/02/2020": "2020", "01/01/0021": "21", "10/10/1582": "1582", "３1122021": "2021"}
+    others = ["29/02/1900", "01/01/0000", "1/1/2021", " 1012021", "01012_21", "2021-01-31", ""]
+    found = kernels.years(pa.array([*real, *others])).to_pylist()
+    assert found == [*real.values(), *[None] * len(others)]
+
+
 def test_quartiles_miss_their_rank_by_under_one_percent(spark, data_dir):
     result = rows(quality.approx_numeric_quartiles(spark, data_dir))
     assert len(result) == 9
