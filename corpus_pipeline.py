@@ -68,8 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`.
 
     Each result is written as Parquet to a new part of the shared folder, so a lost executor costs
-    only tasks of the running stage. It is removed once the next result is complete.
+    only tasks of the running stage. It is removed once the next result is complete. Afterwards
+    the session's settings are as they were, also if a stage fails.
     """
+    has_own_bound = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        return _apply_stages(spark, sf_dir)
+    finally:
+        if not has_own_bound:
+            spark.conf.unset(BATCH_SETTING)
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/{unique_name('corpus')}"
     docs, written = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
