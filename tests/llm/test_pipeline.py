@@ -4,6 +4,7 @@ import inspect
 from functools import partial
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from casebook.llm import queries
@@ -51,6 +52,17 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder), expected)
 
 
+@pytest.mark.parametrize("own_bound", [None, "4m"])
+def test_a_run_leaves_the_session_as_it_was(spark, tmp_path, monkeypatch, own_bound):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    session = spark.newSession()
+    if own_bound:
+        session.conf.set(corpus_pipeline.BATCH_SETTING, own_bound)
+    tokens = corpus_pipeline.run(session, corpus_folder(tmp_path, documents=CLEAN))
+    assert tokens.count() == len(CLEAN)
+    assert session.conf.get(corpus_pipeline.BATCH_SETTING, None) == own_bound
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = corpus_folder(tmp_path)
     runs = [partial(job, spark, folder) for job in [*JOBS, corpus_pipeline.run]]
