@@ -1,8 +1,9 @@
-"""Find benchmark items in documents by SimHash over item-sized windows, with built-in functions.
+"""Find benchmark items in the item-sized windows of documents, with built-in functions.
 
-Each window and each item gets a 64-bit fingerprint of its shingles. A multi-index over blocks of
-bits (Norouzi et al., 2012) finds every item whose fingerprint is within the radius of a window's,
-and the exact weighted similarity of their shingles decides.
+Joins on shingles pair each window with every item that it may be similar enough to, and the exact
+weighted similarity of their shingles decides. Each window and each item also gets a 64-bit SimHash
+fingerprint. If a caller gives a radius, a multi-index over blocks of bits (Norouzi et al., 2012)
+makes the pairs instead, of the fingerprints within that radius.
 """
 
 from itertools import combinations
@@ -31,7 +32,7 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 14,
+    radius: int | None = None,
 ) -> DataFrame:
     """The best window of each document for each item of `benchmark` (`item_id`, `text`) it has.
 
@@ -41,8 +42,11 @@ def find_leaks(
 
     The similarity is the weighted Jaccard index of the two bags of shingles. A shingle of the item
     weighs its inverse frequency among items, so wording that many items share proves little; a
-    shingle that only the window has weighs as much as the rarest. A verbatim item is always found;
-    one right at the default threshold is within the default radius 19 times in 20.
+    shingle that only the window has weighs as much as the rarest.
+
+    Every item with a window that reaches `threshold` is found. A `radius` narrows the result to
+    fingerprints at most so many bits apart, which loses edited items: similar bags of shingles can
+    have distant fingerprints, above all where items share wording.
 
     An item shorter than a shingle must occur whole, and one without words matches nothing.
     Repeated rows of either table give one result.
@@ -57,7 +61,7 @@ def flag_contaminated(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 14,
+    radius: int | None = None,
 ) -> DataFrame:
     """Say for each row whether it is `contaminated`, by which `item_ids`, and how similarly.
 
@@ -80,7 +84,7 @@ def drop_contaminated(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 14,
+    radius: int | None = None,
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
     leaks = _leaks(docs, benchmark, shingle_words, threshold, radius)
@@ -88,14 +92,19 @@ def drop_contaminated(
 
 
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, radius: int
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float, radius: int | None
 ) -> DataFrame:
-    if shingle_words < 1 or not 0 < threshold <= 1 or not 0 <= radius <= 64:
+    if shingle_words < 1 or not 0 < threshold <= 1 or not 0 <= (radius or 0) <= 64:
         raise ValueError("Needs a word per shingle, a threshold up to 1 and a radius up to 64 bits")
     items = _items(benchmark, shingle_words)
     windows = _windows(docs, items, shingle_words, threshold)
-    verified = _verify(_within_radius(windows, items, radius), windows, items)
-    matches = verified.where(F.col("similarity") >= threshold)
+    n_items = items.count()
+    bags = _bags(items, n_items)
+    if radius is None:
+        candidates = _sharing_rare_shingles(windows, bags.table, threshold)
+    else:
+        candidates = _within_radius(windows, items, radius)
+    matches = _verify(candidates, windows, bags, n_items).where(F.col("similarity") >= threshold)
     best = matches.groupBy("identity", "item").agg(
         F.expr("max_by(struct(similarity, distance, start, end), (similarity, -start)) AS best")
     )
@@ -180,6 +189,40 @@ def _promising_places(
     return starts.groupBy("identity").agg(F.expr(f"collect_list({place}) AS places"))
 
 
+def _weight(n_items: int, frequency: Column) -> Column:
+    return F.round(_WEIGHT_UNITS * F.log1p(n_items / frequency)).cast("long")
+
+
+def _bags(items: DataFrame, n_items: int) -> Lookup:
+    """For each `entry`, an item and one of its shingles, the count `wanted` and the `weight`."""
+    shingles = items.select("item", "size", "fingerprint", F.explode("shingles").alias("shingle"))
+    bags = shingles.groupBy(*shingles.columns).agg(F.count("*").alias("wanted"))
+    weights = bags.groupBy("shingle").agg(_weight(n_items, F.count("*")).alias("weight"))
+    entries = bags.join(weights, "shingle").withColumn("entry", F.struct("item", "shingle"))
+    return Lookup(entries.drop("item", "shingle"), "entry")
+
+
+def _sharing_rare_shingles(windows: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Every `window` and `item` of one size whose similarity may reach the threshold.
+
+    Such a window holds at least that share of the item's weight. The item's commonest shingles
+    cannot supply it while they weigh less together, so the window has one of the others. Only
+    those are indexed, which keeps wording that many items share from pairing a window with all.
+    """
+    summed = bags.select("entry.*", "*").selectExpr(
+        "*",
+        "sum(wanted * weight) OVER (PARTITION BY item ORDER BY weight, shingle) AS so_far",
+        "sum(wanted * weight) OVER (PARTITION BY item) AS item_weight",
+    )
+    slot = "xxhash64(size, shingle) AS slot"
+    rare = summed.where(F.col("so_far") / F.col("item_weight") >= threshold)
+    index = rare.selectExpr(slot, "item", "fingerprint AS wanted")
+    probes = windows.withColumn("shingle", F.explode("shingles"))
+    met = Lookup(index, "slot").onto(probes.selectExpr(slot, "window", "fingerprint"), "inner")
+    pairs = met.selectExpr("window", "item", "bit_count(fingerprint ^ wanted) AS distance")
+    return pairs.distinct()
+
+
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """Every `window` and `item` of one size whose fingerprints are within the radius.
 
@@ -209,18 +252,9 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     return near.where(F.col("distance") <= radius).distinct()
 
 
-def _verify(candidates: DataFrame, windows: DataFrame, items: DataFrame) -> DataFrame:
+def _verify(candidates: DataFrame, windows: DataFrame, bags: Lookup, n_items: int) -> DataFrame:
     """The candidates with their places and their exact `similarity`."""
-    n_items = items.count()
-
-    def weight(frequency: Column) -> Column:
-        return F.round(_WEIGHT_UNITS * F.log1p(n_items / frequency)).cast("long")
-
-    bags = items.select("item", F.explode("shingles").alias("shingle"))
-    bags = bags.groupBy("item", "shingle").agg(F.count("*").alias("wanted"))
-    weights = bags.groupBy("shingle").agg(weight(F.count("*")).alias("weight"))
     entry = F.struct("item", "shingle").alias("entry")
-    bags = Lookup(bags.join(weights, "shingle").select(entry, "wanted", "weight"), "entry")
     totals = bags.table.groupBy("entry.item").agg(F.expr("sum(wanted * weight) AS item_weight"))
 
     pair = ["identity", "item", "distance", "start", "end"]
@@ -230,6 +264,6 @@ def _verify(candidates: DataFrame, windows: DataFrame, items: DataFrame) -> Data
     sums = found.groupBy(*pair).agg(
         F.expr("sum(matched * weight) AS shared"), F.expr("sum(count - matched) AS surplus")
     )
-    union = F.col("item_weight") + F.col("surplus") * weight(F.lit(1))
+    union = F.col("item_weight") + F.col("surplus") * _weight(n_items, F.lit(1))
     weighed = Lookup(totals, "item").onto(sums, "inner")
     return weighed.withColumn("similarity", F.col("shared") / union)

@@ -113,3 +113,22 @@ def test_a_leak_names_its_window_and_every_id_of_its_item(spark):
     items = benchmark(spark, [(7, prose(1, 30)), (None, prose(1, 30))])
     expected = [(1, item_id, 1.0, 0, 3, 33) for item_id in (7, None)]
     assert_same_rows(decontamination.find_leaks(docs, items), expected)
+
+
+def test_edited_and_templated_items_are_all_found_by_default(spark, either_size):
+    # Made up for the test: items that leak with one word changed, or without their instruction.
+    instruction = prose(1000, 11)
+    items = [(i, f"{instruction} {prose(i, 34)}") for i in range(60)]
+    docs = [(i, f"{prose(2000 + i, 7)} {item.split(maxsplit=7)[7]}") for i, item in items[:30]]
+    items += [(i, prose(i, 50)) for i in range(60, 63)]
+    for words in (item.split() for _, item in items[60:]):
+        for at in range(5, 45):
+            docs.append((len(docs), " ".join([*words[:at], "changed", *words[at + 1 :]])))
+    clean = [(-1, f"{instruction} {prose(3000, 34)}")]
+
+    expected = brute_force(docs + clean, items, 5, 0.8)
+    assert len(expected) == len(docs)
+    tables = documents(spark, docs + clean), benchmark(spark, items)
+    found = {row[:2]: row[2] for row in rows(decontamination.find_leaks(*tables))}
+    assert found == pytest.approx(expected, abs=1e-5)
+    assert_same_rows(decontamination.drop_contaminated(*tables).select("doc_id", "text"), clean)
