@@ -3,6 +3,10 @@
 Words in braces name the license or set it apart from a similar one, and must match exactly.
 """
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 # The usual ways to say that a work is under the license named.
 _NOTICES = (
     "This work is licensed under the {name}",
@@ -52,7 +56,7 @@ _BSD_TERMS = """
     conditions and the following disclaimer in the documentation and/or other materials provided
     with the distribution."""
 
-# The granting part of each short license, and the standard header of each long one.
+# What is often quoted alone: the granting part of a short license, the header of a long one.
 _TEXTS = {
     "MIT": """
     {Permission is hereby granted, free of charge}, to any person obtaining a copy of this software
@@ -86,8 +90,66 @@ _TEXTS = {
     "LicenseRef-All-Rights-Reserved": "{All rights reserved}",
 }
 
+_BSD_DISCLAIMER = """
+    THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+    FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+    CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+    SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+    OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+    POSSIBILITY OF SUCH DAMAGE."""
+
+# What follows the granting part in the whole text.
+_DISCLAIMERS = {
+    "MIT": """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "ISC": """
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+    AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+    WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+    NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+    OF THIS SOFTWARE.""",
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+}
+
+# The licenses whose whole text is in `license_texts`, each with the words that name it there.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International Public License",
+    "Unlicense": "free and unencumbered",
+}
+
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    """Each whole text, and one that ends in an optional appendix also without it."""
+    for license_id, disclaimer in _DISCLAIMERS.items():
+        yield license_id, _TEXTS[license_id] + disclaimer
+    for license_id, title in _TITLES.items():
+        text = (files(__package__) / "license_texts" / f"{license_id}.txt").read_text("utf-8")
+        text = re.sub(r"\s+".join(map(re.escape, title.split())), r"{\g<0>}", text, count=1)
+        yield license_id, text.rstrip(">.!\n")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield license_id, terms + end
+
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_TEXTS.items(),
+    *_whole_texts(),
     *((license_id, f"SPDX-License-Identifier: {{{license_id}}}") for license_id in _NAMES),
     *(
         (license_id, notice.format(name=name))

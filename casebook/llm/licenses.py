@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ _MATCH_TYPE = pa.struct(
 @dataclass(frozen=True)
 class _Template:
     license: str
-    words: list[int]
+    words: np.ndarray
     required: list[range]
 
 
@@ -61,7 +62,7 @@ class Scanner:
             if len(words) < GRAM_WORDS:
                 raise ValueError(f"A template of {license_id} has under {GRAM_WORDS} words")
             required = list(filter(None, map(range, first[1::2], first[2::2])))
-            self._templates.append(_Template(license_id, words.tolist(), required))
+            self._templates.append(_Template(license_id, words, required))
             grams = run_hashes(words, GRAM_WORDS)
             for place in winnow(grams, WINNOW_GRAMS):
                 postings[grams[place]].append((number, place))
@@ -79,19 +80,27 @@ class Scanner:
             seeds[text].update((number, at - place) for number, place in self._postings[entry])
         reports = [[] for _ in range(len(texts))]
         for text, diagonals in seeds.items():
-            own = hashes[words.first[text] : words.first[text + 1]].tolist()
+            own = hashes[words.first[text] : words.first[text + 1]]
             reports[text] = _report(_without_overlaps(self._matches(own, diagonals)), words, text)
         return pa.array(reports, pa.list_(_MATCH_TYPE))
 
-    def _matches(self, words: list[int], seeds: set[tuple[int, int]]) -> Iterator[_Match]:
+    def _matches(self, words: np.ndarray, seeds: set[tuple[int, int]]) -> Iterator[_Match]:
         """Align each template around each diagonal on which the text has a fingerprint of it."""
+
+        @cache
+        def may_hold(number: int) -> bool:
+            wanted = self._templates[number].words
+            return np.isin(wanted, words).mean() >= self._min_coverage
+
         for number, diagonal in seeds:
             template = self._templates[number]
-            reach = diagonal + len(template.words) + self._band
-            nearby = set(words[max(diagonal - self._band, 0) : reach])
-            # Most seeds are chance: too few of the template's words are anywhere in the band.
-            present = sum(word in nearby for word in template.words)
-            if present / len(template.words) < self._min_coverage:
+            # Most seeds are chance: too few of the template's words are in the text, or the band.
+            reach = min(diagonal + len(template.words) + self._band, len(words))
+            room = reach - max(diagonal - self._band, 0)
+            if room / len(template.words) < self._min_coverage or not may_hold(number):
+                continue
+            in_band = _equal_in_band(template.words, words, diagonal, self._band).any(axis=0)
+            if np.count_nonzero(in_band) / len(template.words) < self._min_coverage:
                 continue
             pairs = align(template.words, words, diagonal, self._band)
             coverage = len(pairs) / len(template.words)
@@ -113,7 +122,8 @@ def scan_licenses(
     from `start` up to `end`. Case, punctuation and line breaks do not matter, and inserted or
     missing words may shift the text by up to `band` words. Of overlapping matches the one with
     the most matched words is reported, on a tie the fuller one, then the last license by name.
-    `templates` are pairs of a license and a text, as in `license_templates`. Nothing is shuffled.
+    `templates` are pairs of a license and a text, as in `license_templates`: whole texts, opening
+    parts and notices. Coverage and span are those of the one reported. Nothing is shuffled.
 
     A null or empty text gets empty lists. Every row is scanned, also with a null or repeated id;
     an empty table gives no rows, and other columns are ignored.
@@ -139,33 +149,36 @@ def align(template: Sequence, text: Sequence, diagonal: int, band: int) -> dict[
 
     Maps the place of each matched word of the template to its place in the text.
     """
-    scores, best, end = {}, 0, (-1, -1)
-    for i, word in enumerate(template):
-        for j in range(max(i + diagonal - band, 0), min(i + diagonal + band + 1, len(text))):
-            score = max(
-                scores.get((i - 1, j - 1), 0) + (_MATCH if word == text[j] else _MISMATCH),
-                scores.get((i - 1, j), 0) + _GAP,
-                scores.get((i, j - 1), 0) + _GAP,
-            )
-            if score > 0:
-                scores[i, j] = score
-            if score > best:
-                best, end = score, (i, j)
-
-    pairs, (i, j) = {}, end
-    while score := scores.get((i, j)):
-        same = template[i] == text[j]
-        if score == scores.get((i - 1, j - 1), 0) + (_MATCH if same else _MISMATCH):
-            if same:
-                pairs[i] = j
-            i, j = i - 1, j - 1
-        elif score == scores.get((i - 1, j), 0) + _GAP:
+    template, text = (np.asarray(list(x) if isinstance(x, str) else x) for x in (template, text))
+    same = _equal_in_band(template, text, diagonal, band).T
+    gains, gaps = np.where(same, _MATCH, _MISMATCH), _GAP * np.arange(2 * band + 1)
+    # Row `i + 1` is the band of template word `i`. The first row and the last column stay zero.
+    scores = np.zeros((len(template) + 1, 2 * band + 2), np.int64)
+    for above, row, gain in zip(scores, scores[1:], gains):
+        entered = np.maximum(np.maximum(above[:-1] + gain, above[1:] + _GAP), 0)
+        row[:-1] = np.maximum.accumulate(entered - gaps) + gaps
+
+    pairs, (i, k) = {}, divmod(int(scores[1:].argmax()), scores.shape[1])
+    while score := scores[i + 1, k]:
+        if score == scores[i, k] + gains[i, k]:
+            if same[i, k]:
+                pairs[i] = i + diagonal - band + k
             i -= 1
+        elif score == scores[i, k + 1] + _GAP:
+            i, k = i - 1, k + 1
         else:
-            j -= 1
+            k -= 1
     return dict(reversed(pairs.items()))
 
 
+def _equal_in_band(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> np.ndarray:
+    """For each diagonal of the band, which of the template's words the text has on it."""
+    places = np.arange(diagonal - band, diagonal + len(template) + band)
+    shifted = sliding_window_view(text.take(places, mode="clip"), len(template))
+    inside = sliding_window_view((places >= 0) & (places < len(text)), len(template))
+    return (shifted == template) & inside
+
+
 def _is_whole(run: range, pairs: dict[int, int]) -> bool:
     """Whether a run of template words is matched with nothing missing or inserted."""
     return all(i in pairs for i in run) and pairs[run[-1]] - pairs[run[0]] == len(run) - 1

@@ -1,6 +1,7 @@
 """License scanning. The notices here are set into made-up texts."""
 
 import re
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,28 @@ def test_coverage_falls_with_the_words_that_were_changed(scan):
     assert [match[0] for match in scan(f"{text}\n{edited}")] == ["MIT", "MIT"]
 
 
+def whole_text(license_id: str) -> str:
+    return (files("casebook.llm") / "license_texts" / f"{license_id}.txt").read_text("utf-8")
+
+
+def test_a_whole_text_is_spanned_and_covered_to_the_end_of_its_disclaimer(scan):
+    text = f"""{unmarked(TEMPLATES[0][1])}.
+    The software is provided "as is", without warranty of any kind, express or implied, including
+    but not limited to the warranties of merchantability, fitness for a particular purpose and
+    noninfringement. In no event shall the authors or copyright holders be liable for any claim,
+    damages or other liability, whether in an action of contract, tort or otherwise, arising from,
+    out of or in connection with the software or the use or other dealings in the software"""
+    assert scan(text) == [("MIT", 1.0, 0, len(text))]
+    total, edited = len(re.findall(r"\w+", text)), text.replace("or copyright holders ", "")
+    assert scan(edited) == [("MIT", pytest.approx((total - 3) / total), 0, len(edited))]
+
+
+@pytest.mark.parametrize("license_id", ["Apache-2.0", "GPL-2.0"])
+def test_a_long_license_is_found_without_its_appendix(scan, license_id):
+    text = "".join(whole_text(license_id).partition("END OF TERMS AND CONDITIONS")[:2]).strip()
+    assert scan(text) == [(license_id, 1.0, 0, len(text))]
+
+
 @pytest.mark.parametrize(
     "text",
     [
