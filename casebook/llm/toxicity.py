@@ -1,8 +1,8 @@
 """Score toxicity with a Kneser-Ney model of toxic text and one of ordinary text.
 
-A text is read as a sequence of symbols. A word, or the stem that it begins with, is a symbol if
-the labelled documents show that toxic texts use it far more than others. All other words are
-one neutral symbol, so that topic and language do not pass for toxicity.
+A text is read as a sequence of symbols. A word, the stem that it begins with, or the pair of words
+that it ends is a symbol if the labelled documents show that toxic texts use it far more than
+others. All other words are one neutral symbol, so that topic and language do not pass for toxicity.
 """
 
 from collections.abc import Callable, Iterator
@@ -36,7 +36,7 @@ _ROW_BYTES = 64
 
 @dataclass(frozen=True)
 class Alphabet:
-    """The hashes of the words and stems that are symbols, the best attested last."""
+    """The hashes of the words, stems and word pairs that are symbols, the best attested last."""
 
     terms: pd.Index
 
@@ -47,7 +47,9 @@ class Alphabet:
         """For each word, the symbol before it and its own, as `before * len(self) + own`."""
         which, terms = _terms(words)
         found = self.terms.get_indexer(terms.ravel()).reshape(terms.shape).max(axis=0)
-        symbols = np.where(found < 0, _NEUTRAL, found + _FIRST_TERM)[which]
+        found, (ends, pairs) = found[which], _pairs(words, terms[0][which])
+        found[ends] = np.maximum(found[ends], self.terms.get_indexer(pairs))
+        symbols = np.where(found < 0, _NEUTRAL, found + _FIRST_TERM)
         before = np.roll(symbols, 1)
         before[words.first[:-1][words.counts > 0]] = _BOUNDARY
         return before * len(self) + symbols
@@ -196,12 +198,23 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return which, np.vstack([distinct, pair_hashes(stems, stems)]).view(np.int64)
 
 
+def _pairs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that follow another in their text, and the hash of each such pair."""
+    starts, pairs = words.run_starts(2), run_hashes(hashes.view(np.uint64), 2)
+    # Inverted, since a short word said twice would otherwise have the hash of its stem.
+    return starts + 1, ~pairs[starts].view(np.int64)
+
+
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The words and stems that a clearly greater share of the toxic documents has."""
+    """The words, stems and word pairs that a clearly greater share of the toxic documents has."""
 
     def terms_and_texts(words: Words) -> tuple[np.ndarray, np.ndarray]:
         which, terms = _terms(words)
-        found = {"term": terms[:, which].ravel(), "text": np.tile(words.text_of, len(terms))}
+        ends, pairs = _pairs(words, terms[0][which])
+        found = {
+            "term": np.append(terms[:, which], pairs),
+            "text": np.append(np.tile(words.text_of, len(terms)), words.text_of[ends]),
+        }
         return tuple(pd.DataFrame(found).drop_duplicates().to_numpy().T)
 
     sizes = dict(examples.groupBy("label").count().collect())

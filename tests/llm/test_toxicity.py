@@ -73,6 +73,17 @@ def test_many_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert model.scores(pa.array(["the lighthouse keeper"]))[0] < 0.5
 
 
+def test_a_toxic_phrase_of_ordinary_words_is_learned(spark):
+    def text(number: int) -> str:
+        phrase = "go away and stay" if number % 4 == 0 else "stay away and go"
+        return f"{prose(number, 20)} {phrase} {prose(1000 + number, 20)}"
+
+    model = fit(spark, [(number, text(number)) for number in range(300)], LABELS)
+    unseen = range(300, 400)
+    flagged = model.scores(pa.array(map(text, unseen))) >= toxicity.THRESHOLD
+    assert flagged.tolist() == [number % 4 == 0 for number in unseen]
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), (LABELS[1:4], 0), (LABELS[::4], 1)])
 def test_without_two_classes_all_texts_score_alike(spark, labels, predicted):
     scored = toxicity.score_documents(documents(spark, DOCS), fit(spark, DOCS, labels))
