@@ -42,7 +42,7 @@ def impute_missing_age(paciente: DataFrame, vacina: DataFrame) -> DataFrame:
         F.expr("bit_xor(xxhash64(vaccine)) AS schedule"),
         F.expr("double(avg(CAST(estimate AS DECIMAL(15, 12)))) AS by_vaccines"),
     )
-    patients = people.join(schedules, KEY, "left")
+    patients = salted_join(KEY, one_per_key(people), one_per_key(schedules), how="left")
     patients = checkpoint(patients.withColumn("estimate", F.coalesce("by_vaccines", "estimate")))
     return _refined(_refined(patients, "schedule"), "schedule", "traits").selectExpr(
         KEY, "known_age", "estimate AS estimated_age", "coalesce(known_age, estimate) AS age"

@@ -118,7 +118,7 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. A side deals the rows of its hot keys
     into shards, and the other sides repeat their rows of those keys for each shard. Every side is
-    shuffled once.
+    shuffled once and none is broadcast; for a table that may be small enough, use `Lookup`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -127,7 +127,7 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
     others = tuple(_without_null_key(side, key) for side in others)
     split = {i: side.shards for i, side in enumerate((first, *others)) if side.shards is not None}
     if not split:
-        return reduce(lambda joined, side: joined.join(side.rows, key, how), others, first.rows)
+        return reduce(lambda joined, side: _merged(joined, side.rows, key, how), others, first.rows)
 
     numbered = (shards.withColumn("_side", F.lit(index)) for index, shards in split.items())
     by_side = (f"max(if(_side = {index}, _shards, 1))" for index in range(len(others) + 1))
@@ -137,7 +137,7 @@ def salted_join(key: str, first: Side, *others: Side, how: str = "inner") -> Dat
     joined = _salted(first.rows, 0, key, layout, list(split))
     for index, side in enumerate(others, start=1):
         rows = _salted(side.rows, index, key, layout, list(split)).drop("_shards")
-        joined = joined.join(rows.withColumn("_matched", F.lit(True)), [key, *salts], how)
+        joined = _merged(joined, rows.withColumn("_matched", F.lit(True)), [key, *salts], how)
         if how == "left" and index in split:
             # A key that is hot in this side has a match, if not in every one of its shards.
             joined = joined.where(f"_matched OR coalesce(_shards[{index}], 1) = 1")
@@ -190,6 +190,15 @@ def with_group_totals(frame: DataFrame, group: str, member: str, **totals: Colum
     return salted.join(per_salt, [group, "_salt"]).drop("_salt")
 
 
+def _merged(left: DataFrame, right: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """A sort-merge join, however small Spark takes a side to be.
+
+    Its guess is a share of the compressed files, which can be under a hundredth of what the rows
+    take in the driver's memory once they are broadcast.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _keys_to_split(frame: DataFrame, key: str, shards: str) -> DataFrame | None:
     sizes = frame.groupBy(F.expr(f"{quoted(key)} AS _hot_key"))
     hot = checkpoint(sizes.agg(F.expr(f"int(ceil({shards})) AS _shards")).where("_shards > 1"))

@@ -23,6 +23,7 @@ from tests.support import (
     data_folder,
     is_corrupt,
     item_set,
+    physical_plan,
     read_rows,
     rows,
     typed,
@@ -118,6 +119,19 @@ def test_estimated_ages_beat_the_mean(spark, data_dirs):
     assert error < 0.7 * result.known_age.std()
 
 
+def test_patients_and_their_doses_are_never_broadcast(spark, data_dirs, monkeypatch):
+    steps, checkpoint = [], ages.checkpoint
+
+    def recorded(frame):
+        steps.extend(physical_plan(frame).splitlines())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(ages, "checkpoint", recorded)
+    surveillance.impute_missing_age(spark, data_dirs["odd"])
+    by_key = [step for step in steps if f"Join [{KEY}" in step]
+    assert len(by_key) == 2 and all("SortMergeJoin" in step for step in by_key)
+
+
 def test_an_age_never_affects_its_own_estimate(spark, data_dirs):
     paciente, vacina = read_all(spark, data_dirs["odd"], "paciente", "vacina")
     estimates = set()
