@@ -5,12 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType
 
-from casebook.functions.sql import array_literal, quoted, text_literal
+from casebook.functions.sql import quoted, text_literal
 from casebook.operators.counting import count_by
 from casebook.operators.joins import filter_by_keys
 from casebook.operators.ordering import by_all_columns, top
+from casebook.operators.profiling import column_name, count_cells, one_row_per_column
 from casebook.sources.workspace import checkpoint
 
 
@@ -84,36 +85,37 @@ def first_rows_as_text(frame: DataFrame, n: int) -> DataFrame:
 
 
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, non-null and distinct values, and the extremes as text."""
-    fields = [(name, field) for name, table in tables.items() for field in table.schema]
-    cells, start = [], 0
-    for table in tables.values():
-        texts = ", ".join(f"string({quoted(name)})" for name in table.columns)
-        exploded = table.selectExpr(f"posexplode(array({texts})) AS (place, value)")
-        cells.append(exploded.selectExpr(f"place + {start} AS place", "value"))
-        start += len(table.columns)
-    counts = count_by(stack(cells), ["place", "value"])
-    placeholders = counts.sparkSession.range(0, len(fields), 1, 1)
-    complete = stack([counts, placeholders.selectExpr("int(id) AS place", "0L AS n_rows")])
-
-    def of_column(values: Iterable, data_type: str = "string"):
-        return F.get(array_literal(values, data_type), "place")
-
-    is_number = of_column((isinstance(f.dataType, NumericType) for _, f in fields), "boolean")
-    ordered = "nvl2(value, struct(if(is_number, try_cast(value AS DOUBLE), NULL), value), NULL)"
-    summary = (
-        complete.withColumn("is_number", is_number)
-        .groupBy("place")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(nvl2(value, n_rows, 0)) AS n_filled"),
-            F.expr("count(value) AS n_distinct"),
-            F.expr(f"min({ordered}).value AS min_value"),
-            F.expr(f"max({ordered}).value AS max_value"),
-        )
-    )
-    return summary.select(
-        of_column(name for name, _ in fields).alias("table_name"),
-        of_column(field.name for _, field in fields).alias("column_name"),
-        *summary.columns[1:],
+    """Per table and column: rows, non-null and distinct values, and the extremes as text.
+
+    Only the distinct values are shuffled, each table's on their own. The rest comes from a plain
+    scan, since the extremes of text by group would make every task sort all its values.
+    """
+    totals = stack_labelled({name: _totals(rows) for name, rows in tables.items()}, "table_name")
+    values = stack_labelled({name: _distinct(rows) for name, rows in tables.items()}, "table_name")
+    return totals.join(values, ["table_name", "position"], "left").selectExpr(
+        "table_name",
+        "column_name",
+        "n_rows",
+        "n_filled",
+        "coalesce(n_distinct, 0) AS n_distinct",
+        "min_value",
+        "max_value",
     )
+
+
+def _totals(table: DataFrame) -> DataFrame:
+    """Each column's rows, non-null values and extremes. Numbers and dates keep their order."""
+    measures = []
+    for field in table.schema:
+        name = quoted(field.name)
+        ordered = name if isinstance(field.dataType, NumericType | DateType) else f"string({name})"
+        measures.append(
+            f"count(*) AS n_rows, count({name}) AS n_filled, "
+            f"string(min({ordered})) AS min_value, string(max({ordered})) AS max_value"
+        )
+    return one_row_per_column(table, measures).select(column_name(table.columns), "*")
+
+
+def _distinct(table: DataFrame) -> DataFrame:
+    """The number of distinct values of each column that has any."""
+    return count_by(count_cells(table, table.columns), ["position"], name="n_distinct")
