@@ -5,12 +5,20 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.functions.sql import quoted
-from casebook.operators.counting import count_by
+from casebook.operators.counting import count_by, value_counts
+from casebook.operators.joins import Side, find_hot_keys, one_per_key, salted_join
 from casebook.sources.local import from_rows
+from casebook.sources.workspace import checkpoint
+
+# A column is coded before pairing if it has this many values, and this many for each filled row.
+MIN_CODED_VALUES = 5000
+MIN_CODED_SHARE = 0.05
 
 _DIGEST_BYTES = 32
 
+# In a coded column, the code of all values that occur only once.
+_LONE = "X''"
+
 
 def column_dependencies(frame: DataFrame) -> DataFrame:
     """One row per `determinant` and `dependent` column, over the rows in which both are filled.
@@ -18,28 +26,37 @@ def column_dependencies(frame: DataFrame) -> DataFrame:
     `n_violations` is the fewest rows to remove for the dependency to hold, `n_baseline` the fewest
     for the dependent to be constant, and `strength` the share of those that the determinant saves.
     Each pair of columns is counted once for both directions, with long values as their digests.
+
+    A value that occurs once is a group of its own and agrees with no other row, whatever it is.
+    In keys and free text such values are therefore counted together, and their pairs collapse
+    before the shuffle.
     """
-    cells = (f"binary(string({quoted(name)}))" for name in frame.columns)
-    short = (f"if(length({x}) < {_DIGEST_BYTES}, {x}, unhex(sha2({x}, 256)))" for x in cells)
+    table = frame.toDF(*(f"c{i}" for i in range(len(frame.columns))))
+    varied = _varied_columns(table)
+    cells = (name if name in varied else _shortened(name) for name in table.columns)
     pairs = (
-        frame.selectExpr(f"array({', '.join(short)}) AS cells")
+        _coded(table, varied)
+        .selectExpr(f"array({', '.join(cells)}) AS cells")
         .selectExpr("cells", "posexplode(cells) AS (i, a)")
         .where("a IS NOT NULL")
         .selectExpr("i", "a", "posexplode(cells) AS (j, b)")
         .where("i < j AND b IS NOT NULL")
     )
+    is_coded = f"array({', '.join(str(name in varied) for name in table.columns)})"
+    lone_a, lone_b = f"{is_coded}[i] AND a = {_LONE}", f"{is_coded}[j] AND b = {_LONE}"
+    directions = f"stack(2, i, j, a, {lone_a}, {lone_b}, j, i, b, {lone_b}, {lone_a})"
     groups = (
         count_by(pairs, pairs.columns)
-        .selectExpr("stack(2, i, j, a, j, i, b) AS (source, target, value)", "n_rows")
-        .groupBy("source", "target", "value")
-        .agg(F.expr("sum(n_rows) AS size"), F.expr("max(n_rows) AS agreeing"))
+        .selectExpr(f"{directions} AS (source, target, value, lone, lone_target)", "n_rows")
+        .groupBy("source", "target", "value", "lone")
+        .agg(F.expr("sum(n_rows) AS size"), F.expr("max(if(lone_target, 1, n_rows)) AS agreeing"))
     )
     measured = groups.groupBy("source", "target").agg(
         F.expr("sum(size) AS n_rows"),
-        F.expr("count(*) AS n_groups"),
-        F.expr("count_if(agreeing < size) AS n_broken_groups"),
-        F.expr("sum(size - agreeing) AS n_violations"),
-        F.expr("max(size) AS largest"),
+        F.expr("sum(if(lone, size, 1)) AS n_groups"),
+        F.expr("count_if(NOT lone AND agreeing < size) AS n_broken_groups"),
+        F.expr("sum(if(lone, 0, size - agreeing)) AS n_violations"),
+        F.expr("max(if(lone, 1, size)) AS largest"),
     )
     # The dependent's commonest value is the largest group of the opposite direction.
     both = "sum(largest) OVER (PARTITION BY least(source, target), greatest(source, target))"
@@ -51,3 +68,36 @@ def column_dependencies(frame: DataFrame) -> DataFrame:
     )
     complete = names.join(measured, ["source", "target"], "left").fillna(0).drop("source", "target")
     return complete.selectExpr("*", "try_divide(n_baseline - n_violations, n_baseline) AS strength")
+
+
+def _varied_columns(table: DataFrame) -> list[str]:
+    """The columns that are worth coding. Results never depend on this estimate, only the cost."""
+    tests = (
+        f"approx_count_distinct({_as_bytes(name)})"
+        f" >= greatest({MIN_CODED_VALUES}, {MIN_CODED_SHARE} * count({name})) AS {name}"
+        for name in table.columns
+    )
+    is_varied = table.selectExpr(*tests).first()
+    return [name for name in table.columns if is_varied[name]]
+
+
+def _coded(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Give each repeated value of the `columns` a short code, and all others `_LONE`."""
+    coded = short = table.withColumns({name: F.expr(_shortened(name)) for name in columns})
+    for name in columns:
+        repeated = value_counts(short, name).where("n_rows > 1")
+        codes = checkpoint(repeated.select(name, F.monotonically_increasing_id().alias("code")))
+        rows = Side(coded, find_hot_keys(short, name))
+        joined = salted_join(name, rows, one_per_key(codes), how="left")
+        code = F.expr(f"nvl2({name}, coalesce(unhex(hex(code)), {_LONE}), NULL)")
+        coded = joined.withColumn(name, code).drop("code")
+    return coded
+
+
+def _as_bytes(column: str) -> str:
+    return f"binary(string({column}))"
+
+
+def _shortened(column: str) -> str:
+    value = _as_bytes(column)
+    return f"if(length({value}) < {_DIGEST_BYTES}, {value}, unhex(sha2({value}, 256)))"
