@@ -78,19 +78,26 @@ def severity_by_condition(raw: DataFrame) -> DataFrame:
 def severity_by_age_and_sex(evento: DataFrame, paciente: DataFrame) -> DataFrame:
     """Cases and severe share by age band and sex, by each alone, and in total.
 
-    A case with conflicting patient rows is in several groups, but once in each.
+    A case with conflicting patient rows is in several groups, but once in each: only its first row
+    in a group counts. Its rows are distinct by then, so they are never more than the report's.
     """
     patients = with_case(paciente.select(KEY, age_band().alias("age_band"), "ds_sexo"), evento)
-    memberships = patients.selectExpr(
-        KEY,
+    by_age = f"OVER (PARTITION BY {KEY} ORDER BY age_band)"
+    marked = patients.selectExpr(
+        "*",
+        f"row_number() {by_age} = 1 AS first_of_case",
+        f"row_number() {by_age} = rank() {by_age} AS first_of_band",
+        f"row_number() OVER (PARTITION BY {KEY}, ds_sexo ORDER BY age_band) = 1 AS first_of_sex",
+    )
+    memberships = marked.selectExpr(
         "severe",
         """stack(4,
-            'age_sex', age_band, ds_sexo,
-            'age', age_band, NULL,
-            'sex', NULL, ds_sexo,
-            'total', NULL, NULL) AS (level, age_band, ds_sexo)""",
+            'age_sex', age_band, ds_sexo, true,
+            'age', age_band, NULL, first_of_band,
+            'sex', NULL, ds_sexo, first_of_sex,
+            'total', NULL, NULL, first_of_case) AS (level, age_band, ds_sexo, counts)""",
     )
-    groups = memberships.distinct().groupBy("level", "age_band", "ds_sexo").agg(*case_counts())
+    groups = memberships.where("counts").groupBy("level", "age_band", "ds_sexo").agg(*case_counts())
     return groups.withColumn("percentual_grave", percent("graves", "casos"))
 
 

@@ -5,7 +5,8 @@ import re
 from casebook.plans import loading, quality, reports, storage
 from casebook.plans.inputs import read
 from casebook.register import yearly
-from tests.support import physical_plan, sample_dir
+from casebook.register.schema import KEY
+from tests.support import assert_matches_sql, data_folder, physical_plan, sample_dir
 
 
 def columns_read(plan: str) -> set[str]:
@@ -68,3 +69,19 @@ def test_the_text_profile_cleans_free_text_before_its_only_shuffle(spark):
     assert "ds_reacao_ea" not in columns_read(counted_first) and "spelling" not in plan
     assert columns_read(cleaned_first) == {"nu_notificacao", "ds_reacao_ea"}
     assert "Exchange" not in cleaned_first
+
+
+def test_subtotals_count_a_case_once_without_holding_it_for_each_level(spark, tmp_path):
+    # These patients are made up for the test.
+    listed = [("a", 5, "F"), ("a", 7, "M"), ("a", 31, "F"), ("a", None, None), ("a", 999, "F")]
+    listed += [("b", 5, "F"), ("b", 5, "F"), ("b", 31, None), ("b", 45, None), ("c", 5, "F")]
+    folder = data_folder(
+        tmp_path,
+        evento=[{KEY: "a", "ds_encerramento_grave": "Sim"}, {KEY: "a"}, {KEY: "b"}],
+        paciente=[{KEY: key, "nu_idade": age, "ds_sexo": sex} for key, age, sex in listed],
+    )
+    report = reports.severity_by_age_and_sex(spark, folder)
+    plan = physical_plan(report)
+    assert not re.search(rf"keys=\[(?=[^\]]*{KEY})[^\]]*level", plan)
+    assert "Broadcast" not in plan and plan.count("Exchange") == 4
+    assert_matches_sql(report, "severity_by_age_and_sex", folder)
