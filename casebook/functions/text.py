load_declared_model: share sorts and check keys in one scan

Symptom: The load read 29 rows for each register row and cleaned every child table twice.
Evidence: Each of the four children had its own sort, whose sampling repeated the scan and the cleaning, and links and primary keys were checked in separate scans: 29 file scans in 49 stages on 1,019,080 rows.
Fix: Share the passes. The 1:1 children use one sort and the 1:N children another, both before cleaning, and the link check also checks the primary keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2417 -> 2002 s, shuffle 2.84 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 4.44 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 11060 -> 8590 s, shuffle 17.01 -> 17.48 GB, spill 3.60 -> 0.00 GB, read 32.52 -> 27.29 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 2306 -> 2040 s, shuffle 2.85 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 4.41 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -102,6 +102,13 @@ def has_content(text: Column | str) -> Column:
     return contains_any(text, [f"[^{_WHITE_SPACE_CLASS}]"])
 
 
+def item_count(column: str) -> Column:
+    """How many items a raw list cell has, empty ones included; a null or missing cell has none."""
+    cell = as_column(column).cast("string")
+    separators = F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(";")))
+    return F.when(~cell.isin(*MISSING_TOKENS), separators + 1).otherwise(0)
+
+
 def item_set(column: str) -> Column:
     """The distinct non-null items of a list column, in lower case and sorted."""
     return F.expr(

@@ -1,6 +1,6 @@
 """Checks of stored tables: their keys, their links and their contents."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,18 +45,27 @@ def key_violations(frame: DataFrame, key: str) -> DataFrame:
 
 
 def check_relationships(
-    parent: DataFrame, children: Mapping[str, tuple[DataFrame, str]], key: str
+    parent: DataFrame,
+    children: Mapping[str, tuple[DataFrame, str]],
+    key: str,
+    child_ids: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Count orphans, childless parents and broken cardinalities for each named child.
 
     `children` maps a name to a table and its cardinality, `1:1` or `1:N`. All tables are counted
     by key in one aggregate, so there is no join and the parent is read once.
+
+    If `child_ids` names each child's primary key, the same scan checks those too: `faulty_ids` and
+    `faulty_parent_keys` count the child's ids and the parent's keys that are null or repeated.
     """
     tables = [parent, *(child for child, _ in children.values())]
-    keys = stack(t.selectExpr(f"{quoted(key)} AS key", f"{i} AS t") for i, t in enumerate(tables))
-    counts = keys.groupBy("key").agg(
-        *(F.expr(f"count_if(t = {i}) AS n{i}") for i in range(len(tables)))
-    )
+    if child_ids:
+        keys = _keys_and_ids(tables, key, [child_ids[name] for name in children])
+        grouped, null_key = keys.groupBy("is_id", "key", "id"), "key IS NULL AND NOT is_id"
+    else:
+        keys = (t.selectExpr(f"{quoted(key)} AS key", f"{i} AS t") for i, t in enumerate(tables))
+        grouped, null_key = stack(keys).groupBy("key"), "key IS NULL"
+    counts = grouped.agg(*(F.expr(f"count_if(t = {i}) AS n{i}") for i in range(len(tables))))
     reports = []
     for i, (name, (_, cardinality)) in enumerate(children.items(), start=1):
         if cardinality not in ("1:1", "1:N"):
@@ -64,16 +73,20 @@ def check_relationships(
         orphan = f"key IS NOT NULL AND n0 = 0 AND n{i} > 0"
         matched = f"key IS NOT NULL AND n0 > 0 AND n{i} > 0"
         several = f"n0 > 1 OR n{i} > 1" if cardinality == "1:1" else "n0 > 1"
+        primary_keys = f""",
+            count_if(is_id AND n{i} > if(id IS NULL, 0, 1)) AS faulty_ids,
+            count_if(n0 > if(key IS NULL, 0, 1)) AS faulty_parent_keys"""
         reports.append(
             f"""struct(
                 {text_literal(name)} AS child,
                 '{cardinality}' AS cardinality,
-                coalesce(sum(if(key IS NULL, n{i}, 0)), 0) AS null_key_rows,
+                coalesce(sum(if({null_key}, n{i}, 0)), 0) AS null_key_rows,
                 count_if({orphan}) AS orphan_keys,
                 coalesce(sum(if({orphan}, n{i}, 0)), 0) AS orphan_rows,
                 count_if(key IS NOT NULL AND n0 > 0 AND n{i} = 0) AS childless_keys,
                 count_if({matched}) AS matched_keys,
-                count_if({matched} AND ({several})) AS broken_keys)"""
+                count_if({matched} AND ({several})) AS broken_keys
+                {primary_keys if child_ids else ""})"""
         )
     return counts.selectExpr(f"array({', '.join(reports)}) AS links").selectExpr("inline(links)")
 
@@ -103,6 +116,19 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _keys_and_ids(tables: Sequence[DataFrame], key: str, ids: Sequence[str]) -> DataFrame:
+    """A row for each `key` of table `t`, the parent first, and another for each child's `id`.
+
+    Primary keys do not repeat, so counting them before the shuffle would only take up memory.
+    """
+    parent, *children = tables
+    entries = [parent.selectExpr("0 AS t", "false AS is_id", f"{quoted(key)} AS key")]
+    for i, (child, child_id) in enumerate(zip(children, ids, strict=True), start=1):
+        both = f"stack(2, false, {quoted(key)}, NULL, true, NULL, {quoted(child_id)})"
+        entries.append(child.selectExpr(f"{i} AS t", f"{both} AS (is_id, key, id)"))
+    return stack(entries).repartition("key", "id")
+
+
 def _totals(table: DataFrame) -> DataFrame:
     """Each column's rows, non-null values and extremes. Numbers and dates keep their order."""
     measures = []

@@ -1,6 +1,6 @@
 """Numbering, ranking and running totals that never sort a table or a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +35,11 @@ def with_position(frame: DataFrame, order: Order, name: str = "position") -> Dat
     Each slice numbers its own rows; only one count per slice is collected, for the offsets.
     """
     sliced = sort_into_slices(frame, order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    return number_slices(sliced, dict(sliced.groupBy(SLICE).count().collect()), name)
+
+
+def number_slices(sliced: DataFrame, sizes: Mapping[int, int], name: str) -> DataFrame:
+    """Number rows from 1 as they lie in their slices, given the rows of each slice that has any."""
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     # The low 33 bits of a monotonically increasing id count the rows of a partition.
     place_in_slice = F.expr(f"monotonically_increasing_id() & {(1 << 33) - 1}")

@@ -1,5 +1,6 @@
 """Loading the register as its model declares it: unique events, real 1:N tables, primary keys."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,19 @@ from casebook.operators import integrity
 from casebook.operators.cleaning import require_columns
 from casebook.operators.counting import count_by
 from casebook.operators.joins import Lookup
-from casebook.operators.ordering import first_per_key, with_position
+from casebook.operators.ordering import (
+    SLICE,
+    first_per_key,
+    number_slices,
+    sort_into_slices,
+    with_position,
+)
 from casebook.register.load import require_replaceable
 from casebook.register.prepare import Terms, typed_rows
-from casebook.register.reshape import LATEST_FIRST, entity_rows
+from casebook.register.reshape import LATEST_FIRST, entity_row_count, entity_rows
 from casebook.register.schema import COLUMNS, EVENT_COLUMNS, KEY, LIST_COLUMNS, MODEL, REJECT_TERMS
 from casebook.sources.catalog import Database, Version
-from casebook.sources.workspace import run_together, staged
+from casebook.sources.workspace import checkpoint, run_together, staged
 
 # The primary key of each child table.
 CHILD_IDS = {
@@ -38,22 +45,16 @@ def load_declared_model(
     Children are numbered by key and place in their list. The other rows go to `set_aside` as they
     were given, with their `fate`. No table is replaced unless all keys and links are sound.
     """
-
-    def store(table: str, kept: DataFrame) -> None:
-        columns, lists = MODEL.entities[table].names, LIST_COLUMNS.get(table, ())
-        rows = entity_rows(typed_rows(kept.select(columns), lists, reject_terms=()), table)
-        if child_id := CHILD_IDS.get(table):
-            rows, columns = with_position(rows, [KEY, "position"], child_id), [child_id, *columns]
-        version.write(table, rows.select(columns))
-
     require_columns(raw, COLUMNS)
     require_replaceable(database)
     key, number = clean_text(KEY, MISSING_TOKENS), F.monotonically_increasing_id()
     numbered = raw.select(*COLUMNS, key.alias("_key"), number.alias("_number"))
     with staged(numbered) as rows, database.new_version() as version:
         judged = _with_fate(rows, reject_terms)
-        steps = [partial(store, table, judged.where("fate = 'kept'")) for table in MODEL.entities]
-        steps.append(partial(version.write, SET_ASIDE, judged.where("fate != 'kept'")))
+        kept, others = judged.where("fate = 'kept'"), judged.where("fate != 'kept'").drop("_key")
+        stores = (_store_one_to_many, _store_one_to_one, _store_events)
+        steps = [partial(store, version, kept) for store in stores]
+        steps.append(partial(version.write, SET_ASIDE, others))
         run_together(database.spark, steps)
         _check(version)
 
@@ -72,7 +73,42 @@ def _with_fate(rows: DataFrame, reject_terms: Terms) -> DataFrame:
         .otherwise("kept")
     )
     winners = Lookup(latest.select(KEY, "_number").toDF("_key", "_latest"), "_key")
-    return winners.onto(rows).select(fate.alias("fate"), *COLUMNS)
+    return winners.onto(rows).select(fate.alias("fate"), "_key", *COLUMNS)
+
+
+def _store_events(version: Version, kept: DataFrame) -> None:
+    version.write("evento", _typed(kept.select(_raw_columns("evento"))))
+
+
+def _store_one_to_one(version: Version, kept: DataFrame) -> None:
+    """These children have one row per key, so they share one numbering."""
+    tables = [table for table in CHILD_IDS if table not in LIST_COLUMNS]
+    numbered = with_position(kept.select(_raw_columns(*tables)), ["_key"])
+    for table in tables:
+        child_id = F.col("position").alias(CHILD_IDS[table])
+        version.write(table, _typed(numbered.select(child_id, *_raw_columns(table))))
+
+
+def _store_one_to_many(version: Version, kept: DataFrame) -> None:
+    """These children share one sort: cleaning and splitting the lists keep each slice in order."""
+    sliced = sort_into_slices(kept.select(_raw_columns(*LIST_COLUMNS)), ["_key"])
+    totals = (F.sum(entity_row_count(table)).alias(table) for table in LIST_COLUMNS)
+    slices = sliced.groupBy(SLICE).agg(*totals).collect()
+    for table, lists in LIST_COLUMNS.items():
+        child_id, sizes = CHILD_IDS[table], {each[SLICE]: each[table] for each in slices}
+        rows = entity_rows(_typed(sliced.select(_raw_columns(table)), lists), table)
+        numbered = number_slices(rows.withColumn(SLICE, F.spark_partition_id()), sizes, child_id)
+        version.write(table, numbered.select(child_id, *MODEL.entities[table].names))
+
+
+def _raw_columns(*tables: str) -> list[str]:
+    """The columns of some tables, with the cleaned `_key` in place of the raw one."""
+    return ["_key", *(name for t in tables for name in MODEL.entities[t].names if name != KEY)]
+
+
+def _typed(cells: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
+    """Clean and type raw cells. Sort before this: a sort computes its input twice, to sample it."""
+    return typed_rows(cells, lists, reject_terms=()).withColumnRenamed("_key", KEY)
 
 
 def _check(version: Version) -> None:
@@ -80,13 +116,10 @@ def _check(version: Version) -> None:
     children = {
         link.child: (version.read(link.child), link.cardinality) for link in MODEL.relationships
     }
-    version.write(LINK_CHECK, integrity.check_relationships(version.read("evento"), children, KEY))
-    broken = version.read(LINK_CHECK).where("null_key_rows + orphan_keys + broken_keys > 0")
-    keys = {
-        table: version.read(table).selectExpr(f"string({CHILD_IDS.get(table, KEY)}) AS key")
-        for table in MODEL.entities
-    }
-    counts = count_by(integrity.stack_labelled(keys, "table"), ["table", "key"])
-    faulty = counts.where("key IS NULL OR n_rows > 1").select("table").union(broken.select("child"))
-    if tables := sorted(table for (table,) in faulty.distinct().collect()):
+    events = version.read("evento")
+    report = checkpoint(integrity.check_relationships(events, children, KEY, CHILD_IDS))
+    version.write(LINK_CHECK, report.drop("faulty_ids", "faulty_parent_keys"))
+    broken = report.where("null_key_rows + orphan_keys + broken_keys + faulty_ids > 0")
+    parent = report.where("faulty_parent_keys > 0").select(F.lit("evento"))
+    if tables := sorted({table for (table,) in broken.select("child").union(parent).collect()}):
         raise RuntimeError(f"A key or link of {', '.join(tables)} is broken; nothing was replaced")

@@ -1,8 +1,9 @@
 """Other shapes of the register: one row per dose, per latest version, per case or per year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.functions.text import item_count
 from casebook.operators.ordering import first_per_key
 from casebook.register.cases import cases, severity_label
 from casebook.register.prepare import Terms, explode_items, kept_rows, typed_rows
@@ -46,6 +47,13 @@ def entity_rows(notifications: DataFrame, table: str) -> DataFrame:
     return explode_items(notifications, lists, repeated).select(*columns, "position")
 
 
+def entity_row_count(table: str) -> Column:
+    """How many rows `entity_rows` gives a 1:N table for a notification, from its raw cells."""
+    lists = LIST_COLUMNS[table]
+    has_repeated = any(name not in (KEY, *lists) for name in MODEL.entities[table].names)
+    return F.greatest(F.lit(1 if has_repeated else 0), *map(item_count, lists))
+
+
 def latest_versions(raw: DataFrame, reject_terms: Terms = REJECT_TERMS) -> DataFrame:
     """The latest event row of each key, with the key's `n_rows`. All columns break ties."""
     events = typed_rows(raw.select(KEY, *EVENT_COLUMNS), reject_terms=reject_terms)
