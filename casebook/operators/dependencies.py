column_dependencies: shuffle integer codes instead of text

Symptom: The job shuffled 856 MB for 27 MB of tables.
Evidence: Values travelled as text or 32-byte digests: 263 MB of whole rows into the coding joins, 431 MB of counted pairs and 130 MB of groups.
Fix: Code each cell as an integer before it is shuffled. Dates and integers stand for themselves, labels get a short hash that is tested for collisions on all their values, and varied or colliding columns keep the salted join. One count of each table's values serves all three; nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1625 -> 1564 s, shuffle 6.67 -> 4.17 GB, spill 0.02 -> 0.00 GB, read 0.79 -> 0.67 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 957 -> 756 MB; at 6 GB of input CPU 7661 -> 6869 s, shuffle 37.88 -> 22.14 GB, spill 4.24 -> 3.76 GB, read 4.73 -> 4.01 GB, longest task 44 -> 69 s, peak JVM execution memory of a task 1279 -> 1220 MB; with hot keys, at 1 GB of input CPU 1716 -> 1500 s, shuffle 6.53 -> 4.10 GB, spill 0.01 -> 0.00 GB, read 0.78 -> 0.66 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 957 -> 588 MB.

@@ -1,8 +1,9 @@
 """How nearly one column of a table determines another."""
 
+from collections.abc import Mapping
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casebook.operators.counting import count_by, value_counts
@@ -10,14 +11,20 @@ from casebook.operators.joins import Side, find_hot_keys, one_per_key, salted_jo
 from casebook.sources.local import from_rows
 from casebook.sources.workspace import checkpoint
 
-# A column is coded before pairing if it has this many values, and this many for each filled row.
+# A column is coded by a join if it has this many values, and this many for each filled row.
 MIN_CODED_VALUES = 5000
 MIN_CODED_SHARE = 0.05
 
 _DIGEST_BYTES = 32
 
-# In a coded column, the code of all values that occur only once.
-_LONE = "X''"
+# Values of these types are their own codes.
+_NUMBER_TYPES = ("tinyint", "smallint", "int")
+
+# With these bits to spare, two hashes collide in under one column in 500.
+_SPARE_HASH_BITS = 8
+
+# In a joined column, the code of all values that occur only once. No other code is this low.
+_LONE = -(2**63)
 
 
 def column_dependencies(frame: DataFrame) -> DataFrame:
@@ -25,31 +32,32 @@ def column_dependencies(frame: DataFrame) -> DataFrame:
 
     `n_violations` is the fewest rows to remove for the dependency to hold, `n_baseline` the fewest
     for the dependent to be constant, and `strength` the share of those that the determinant saves.
-    Each pair of columns is counted once for both directions, with long values as their digests.
+    Each pair of columns is counted once for both directions, and values are shuffled as integers
+    that are equal exactly when the values are.
 
     A value that occurs once is a group of its own and agrees with no other row, whatever it is.
     In keys and free text such values are therefore counted together, and their pairs collapse
     before the shuffle.
     """
     table = frame.toDF(*(f"c{i}" for i in range(len(frame.columns))))
-    varied = _varied_columns(table)
-    cells = (name if name in varied else _shortened(name) for name in table.columns)
+    table = table.withColumns({c: F.unix_date(c) for c, kind in table.dtypes if kind == "date"})
     pairs = (
-        _coded(table, varied)
-        .selectExpr(f"array({', '.join(cells)}) AS cells")
+        _coded(table, _counted_values(table))
+        .selectExpr(f"array({', '.join(table.columns)}) AS cells")
         .selectExpr("cells", "posexplode(cells) AS (i, a)")
         .where("a IS NOT NULL")
         .selectExpr("i", "a", "posexplode(cells) AS (j, b)")
         .where("i < j AND b IS NOT NULL")
     )
-    is_coded = f"array({', '.join(str(name in varied) for name in table.columns)})"
-    lone_a, lone_b = f"{is_coded}[i] AND a = {_LONE}", f"{is_coded}[j] AND b = {_LONE}"
-    directions = f"stack(2, i, j, a, {lone_a}, {lone_b}, j, i, b, {lone_b}, {lone_a})"
     groups = (
-        count_by(pairs, pairs.columns)
-        .selectExpr(f"{directions} AS (source, target, value, lone, lone_target)", "n_rows")
-        .groupBy("source", "target", "value", "lone")
-        .agg(F.expr("sum(n_rows) AS size"), F.expr("max(if(lone_target, 1, n_rows)) AS agreeing"))
+        count_by(pairs, ["i", "j", "a", "b"])
+        .selectExpr("stack(2, i, j, a, b, j, i, b, a) AS (source, target, value, other)", "n_rows")
+        .groupBy("source", "target", "value")
+        .agg(
+            F.expr("sum(n_rows) AS size"),
+            F.expr(f"max(if(other = {_LONE}, 1, n_rows)) AS agreeing"),
+        )
+        .withColumn("lone", F.expr(f"value = {_LONE}"))
     )
     measured = groups.groupBy("source", "target").agg(
         F.expr("sum(size) AS n_rows"),
@@ -70,30 +78,69 @@ def column_dependencies(frame: DataFrame) -> DataFrame:
     return complete.selectExpr("*", "try_divide(n_baseline - n_violations, n_baseline) AS strength")
 
 
-def _varied_columns(table: DataFrame) -> list[str]:
-    """The columns that are worth coding. Results never depend on this estimate, only the cost."""
-    tests = (
-        f"approx_count_distinct({_as_bytes(name)})"
-        f" >= greatest({MIN_CODED_VALUES}, {MIN_CODED_SHARE} * count({name})) AS {name}"
-        for name in table.columns
-    )
-    is_varied = table.selectExpr(*tests).first()
-    return [name for name in table.columns if is_varied[name]]
-
-
-def _coded(table: DataFrame, columns: list[str]) -> DataFrame:
-    """Give each repeated value of the `columns` a short code, and all others `_LONE`."""
-    coded = short = table.withColumns({name: F.expr(_shortened(name)) for name in columns})
-    for name in columns:
-        repeated = value_counts(short, name).where("n_rows > 1")
-        codes = checkpoint(repeated.select(name, F.monotonically_increasing_id().alias("code")))
-        rows = Side(coded, find_hot_keys(short, name))
-        joined = salted_join(name, rows, one_per_key(codes), how="left")
-        code = F.expr(f"nvl2({name}, coalesce(unhex(hex(code)), {_LONE}), NULL)")
-        coded = joined.withColumn(name, code).drop("code")
+def _counted_values(table: DataFrame) -> DataFrame:
+    """Each distinct `value` of column `i`, long ones as digests, with `n_rows` and a `code`."""
+    values = ", ".join(map(_shortened, table.columns))
+    filled = table.selectExpr(f"posexplode(array({values})) AS (i, value)").dropna()
+    counts = value_counts(filled.selectExpr("struct(i, value) AS cell"), "cell")
+    return checkpoint(counts.selectExpr("cell.*", "n_rows", "monotonically_increasing_id() code"))
+
+
+def _coded(table: DataFrame, values: DataFrame) -> DataFrame:
+    """The table with an integer code for each value.
+
+    Numbers stay as they are and labels become a short hash, so neither needs a lookup. Varied
+    columns, and any whose hashes collide, join the codes of their repeated values instead, and
+    give all others `_LONE`. The rows are already narrow when those joins shuffle them.
+    """
+    totals = values.groupBy("i").agg(F.expr("count(*) n_values"), F.expr("sum(n_rows) n_rows"))
+    sizes = {table.columns[size.i]: size for size in totals.collect()}
+    varied = _varied_columns(sizes)
+    widths = {
+        name: _hash_bits(sizes[name].n_values if name in sizes else 0)
+        for name, kind in table.dtypes
+        if name not in varied and kind not in _NUMBER_TYPES
+    }
+    looked_up = varied | _colliding_columns(values, table.columns, widths)
+    cells = {c: f"nvl2({c}, {_hashed(_shortened(c), bits)}, NULL)" for c, bits in widths.items()}
+    cells |= {name: _shortened(name) for name in looked_up}
+    coded = short = table.withColumns({name: F.expr(cell) for name, cell in cells.items()})
+    for i, name in enumerate(table.columns):
+        if name in looked_up:
+            codes = values.where(f"i = {i} AND n_rows > 1").selectExpr(f"value AS {name}", "code")
+            rows = Side(coded, find_hot_keys(short, name))
+            joined = salted_join(name, rows, one_per_key(codes), how="left")
+            code = F.expr(f"nvl2({name}, coalesce(code, {_LONE}), NULL)")
+            coded = joined.withColumn(name, code).drop("code")
     return coded
 
 
+def _varied_columns(sizes: Mapping[str, Row]) -> set[str]:
+    """The columns that are worth a join. Results never depend on this choice, only the cost."""
+    return {
+        name
+        for name, size in sizes.items()
+        if size.n_values >= max(MIN_CODED_VALUES, MIN_CODED_SHARE * size.n_rows)
+    }
+
+
+def _colliding_columns(values: DataFrame, names: list[str], widths: Mapping[str, int]) -> set[str]:
+    """The columns in which two different values have the same hash of the given width."""
+    bits = f"array({', '.join(str(widths.get(name, 0)) for name in names)})[i]"
+    hashes = values.where(f"{bits} > 0").selectExpr(f"struct(i, {_hashed('value', bits)}) AS cell")
+    shared = value_counts(hashes, "cell").where("n_rows > 1")
+    return {names[i] for (i,) in shared.select("cell.i").distinct().collect()}
+
+
+def _hash_bits(n_values: int) -> int:
+    """A width at which so many values seldom collide. The risk grows with their number squared."""
+    return min(2 * n_values.bit_length() + _SPARE_HASH_BITS, 63)
+
+
+def _hashed(value: str, bits: int | str) -> str:
+    return f"shiftrightunsigned(xxhash64({value}), 64 - {bits})"
+
+
 def _as_bytes(column: str) -> str:
     return f"binary(string({column}))"
 

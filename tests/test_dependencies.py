@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import permutations
 
+import pytest
+
 from casebook.operators import dependencies
 from casebook.operators.counting import count_by
 from casebook.sources.local import from_rows
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, physical_plan, rows
 
 
 def brute_force(frame):
@@ -52,3 +55,33 @@ def test_coding_keeps_hot_empty_long_and_null_values_apart(spark, as_if_large, m
     schema = "key string, `free.text` string, code string, unused int"
     frame = from_rows(spark, records + records[-20:], schema)
     assert_same_rows(dependencies.column_dependencies(frame), brute_force(frame))
+
+
+def test_pairs_are_shuffled_as_integers_and_labels_need_no_join(spark, monkeypatch):
+    paired = []
+
+    def recorded(pairs, keys):
+        paired.append(pairs)
+        return count_by(pairs, keys)
+
+    monkeypatch.setattr(dependencies, "count_by", recorded)
+    records = [
+        ("a", date(1, 1, 1), -(2**31), -(2**63)),
+        ("a", date(1970, 1, 1), 0, -(2**63)),
+        ("A", date(1970, 1, 1), -1, 0),
+        ("", None, -1, 0),
+        ("é" * 40, date(9999, 12, 31), None, 1),
+        (None, None, None, None),
+    ]
+    frame = from_rows(spark, records * 2, "label string, day date, age int, big bigint")
+    assert_same_rows(dependencies.column_dependencies(frame), brute_force(frame))
+    (pairs,) = paired
+    assert {kind for _, kind in pairs.dtypes} <= {"int", "bigint"}
+    assert "Join" not in physical_plan(pairs)
+
+
+@pytest.mark.parametrize("n_rows", [0, 60])
+def test_values_whose_hashes_collide_stay_apart(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(dependencies, "_hash_bits", lambda n_values: 1)
+    frame = spark.range(n_rows).selectExpr("string(id % 45) a", "string(id % 5) b", "int(id % 2) c")
+    assert_same_rows(dependencies.column_dependencies(frame), brute_force(frame))
