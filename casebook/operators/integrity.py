@@ -100,20 +100,9 @@ def first_rows_as_text(frame: DataFrame, n: int) -> DataFrame:
 def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, non-null and distinct values, and the extremes as text.
 
-    Only the distinct values are shuffled, each table's on their own. The rest comes from a plain
-    scan, since the extremes of text by group would make every task sort all its values.
+    Each table is read once, and only its distinct values are shuffled, with their counts.
     """
-    totals = stack_labelled({name: _totals(rows) for name, rows in tables.items()}, "table_name")
-    values = stack_labelled({name: _distinct(rows) for name, rows in tables.items()}, "table_name")
-    return totals.join(values, ["table_name", "position"], "left").selectExpr(
-        "table_name",
-        "column_name",
-        "n_rows",
-        "n_filled",
-        "coalesce(n_distinct, 0) AS n_distinct",
-        "min_value",
-        "max_value",
-    )
+    return stack_labelled({name: _totals(rows) for name, rows in tables.items()}, "table_name")
 
 
 def _keys_and_ids(tables: Sequence[DataFrame], key: str, ids: Sequence[str]) -> DataFrame:
@@ -130,18 +119,29 @@ def _keys_and_ids(tables: Sequence[DataFrame], key: str, ids: Sequence[str]) ->
 
 
 def _totals(table: DataFrame) -> DataFrame:
-    """Each column's rows, non-null values and extremes. Numbers and dates keep their order."""
+    """Each column's rows, non-null and distinct values, and extremes in the order of its type.
+
+    Columns are aggregated side by side, since the extremes of text by group would make every task
+    sort all its values.
+    """
+    n_rows = f"sum(if(position = {len(table.columns) + 1}, n_rows, 0))"
     measures = []
-    for field in table.schema:
-        name = quoted(field.name)
-        ordered = name if isinstance(field.dataType, NumericType | DateType) else f"string({name})"
+    for position, field in enumerate(table.schema, start=1):
+        is_own = f"position = {position}"
+        value = f"if({is_own}, value, NULL)"
+        if isinstance(field.dataType, NumericType | DateType):
+            value = f"cast({value} AS {field.dataType.simpleString()})"
         measures.append(
-            f"count(*) AS n_rows, count({name}) AS n_filled, "
-            f"string(min({ordered})) AS min_value, string(max({ordered})) AS max_value"
+            f"coalesce({n_rows}, 0) AS n_rows, "
+            f"coalesce(sum(if({is_own}, n_rows, 0)), 0) AS n_filled, "
+            f"count_if({is_own}) AS n_distinct, "
+            f"string(min({value})) AS min_value, string(max({value})) AS max_value"
         )
-    return one_row_per_column(table, measures).select(column_name(table.columns), "*")
+    totals = one_row_per_column(_distinct(table), measures)
+    return totals.select(column_name(table.columns), "*").drop("position")
 
 
 def _distinct(table: DataFrame) -> DataFrame:
-    """The number of distinct values of each column that has any."""
-    return count_by(count_cells(table, table.columns), ["position"], name="n_distinct")
+    """The cell counts of each column, and of a constant after the last that counts all rows."""
+    marked = table.selectExpr("*", "'' AS _every_row")
+    return count_cells(marked, marked.columns)

@@ -29,3 +29,20 @@ def test_tables_are_summarised_without_sorting_their_values(spark):
             ("empty", "number", 0, 0, 0, None, None),
         ],
     )
+
+
+def test_a_stored_table_is_summarised_from_one_scan(spark, database):
+    records = [("10", 10, date(1, 1, 1)), ("9", 9, date(9999, 12, 31)), ("x", -1, None)]
+    records = [*records, *records, (None, None, None)]
+    database.overwrite_table("t", from_rows(spark, records, "value string, position int, day date"))
+    summary = summarise_tables({"t": database.read_table("t")})
+    plan = physical_plan(summary)
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Sort [" not in plan
+    assert_same_rows(
+        summary,
+        [
+            ("t", "value", 7, 6, 3, "10", "x"),
+            ("t", "position", 7, 6, 3, "-1", "10"),
+            ("t", "day", 7, 4, 2, "0001-01-01", "9999-12-31"),
+        ],
+    )
